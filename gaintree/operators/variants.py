@@ -1,0 +1,158 @@
+"""Two variants of tree growth: numeric cuts chosen per node, and nulls treated as unknown.
+
+Both decide every level by cluster-wide aggregation, and are meant to be used with limits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaintree.functions import nodes as node_keys
+from gaintree.functions.information import denoise, two_way_bits
+from gaintree.functions.values import MISSING, category, finite
+from gaintree.operators.levels import (
+    UNLIMITED,
+    Limits,
+    any_split,
+    at_root,
+    decide_nodes,
+    next_node,
+    score_nodes,
+    split_value,
+    without_attributes,
+)
+from gaintree.operators.reshape import labelled, merge_patterns, stack_by_position
+from gaintree.operators.scores import pattern_counts, score_counts, summarize_classes
+from gaintree.operators.staging import Staged, checkpoint, materialize, union_all
+from gaintree.operators.thresholds import ValueRanges, best_cuts
+
+_WEIGHT_DECIMALS = 6
+
+
+def grow_with_node_thresholds(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    numeric: Collection[str],
+    limits: Limits = UNLIMITED,
+) -> DataFrame:
+    """Grow a tree that searches the ``numeric`` features for their best cut anew in every node.
+
+    A numeric split has the branches ``low`` (up to the threshold), ``high`` and, for null and
+    non-finite values, ``?``; its gain ratio counts all three. Returns a node table with the extra
+    column ``threshold``.
+    """
+    numbers = {attr: f"_number_{attr}" for attr, name in enumerate(features) if name in numeric}
+    # A constant stands in for each numeric feature, so that it is never chosen as a category.
+    categories = [F.lit("") if name in numeric else category(F.col(name)) for name in features]
+    rows = labelled(df, label).select(
+        F.array(*categories).alias("attr_values"),
+        *(finite(F.col(features[attr])).alias(name) for attr, name in numbers.items()),
+        "class_label",
+        F.expr("1L AS n_rows"),
+    )
+    rows = materialize(at_root(rows)).df
+    values = {attr: F.col(name) for attr, name in numbers.items()}
+    as_cells = ["node", stack_by_position(values, "x"), "class_label", "n_rows"]
+    ranges = ValueRanges.balanced(rows.select(as_cells))
+
+    number = F.coalesce(*(F.when(F.col("split_attr") == attr, x) for attr, x in values.items()))
+    branch = (
+        F.when(F.col("threshold").isNull(), split_value())
+        .when(number <= F.col("threshold"), "low")
+        .when(number > F.col("threshold"), "high")
+        .otherwise(MISSING)
+    )
+    child = node_keys.child(F.col("node"), F.col("split_attr"), branch)
+
+    levels = []
+    while True:
+        depth = len(levels)
+        if depth < limits.max_depth:
+            cuts = best_cuts(ranges.assign(rows.select(as_cells)), ["node", "attr"])
+            cuts = cuts.selectExpr("node", "attr", "gain", "gain_ratio", "separator AS threshold")
+            scores = score_nodes(rows).unionByName(cuts, allowMissingColumns=True)
+        else:
+            scores = score_nodes(without_attributes(rows)).withColumn("threshold", F.expr("double(NULL)"))
+        level = _keep_level(decide_nodes(scores, limits=limits, carry=["threshold"]))
+        levels.append(level.df)
+        if not level.facts["any_split"]:
+            return union_all(levels)
+        splits = level.df.where("stop IS NULL").select("node", "split_attr", "threshold")
+        routed = rows.join(level.lookup(splits), "node").withColumn("node", child)
+        rows = materialize(routed.select(rows.columns)).df
+
+
+def grow_with_missing_weights(
+    df: DataFrame, features: Sequence[str], label: str, limits: Limits = UNLIMITED
+) -> DataFrame:
+    """Grow a tree in which a null is an unknown value, not a category (Quinlan, *C4.5*, ch. 3).
+
+    A row whose value of the split attribute is unknown enters every branch, with its weight scaled
+    by that branch's share of the known weight. Returns a node table in which ``n_rows`` and
+    ``n_label`` are weights.
+    """
+    values = F.array(*(F.col(name).cast("string") for name in features))
+    rows = labelled(df, label).select(values.alias("attr_values"), "class_label")
+    rows = at_root(merge_patterns(rows)).withColumn("n_rows", F.expr("double(n_rows)"))
+
+    levels = []
+    while True:
+        depth = len(levels)
+        rows = materialize(rows).df
+        scores = _score_known(rows if depth < limits.max_depth else without_attributes(rows))
+        level = _keep_level(decide_nodes(scores, limits=limits, weight=F.max("weight")))
+        levels.append(level.df.withColumn("n_rows", F.col("weight")).drop("weight"))
+        if not level.facts["any_split"]:
+            return union_all(levels)
+        rows = _share_out(rows, level)
+
+
+def _keep_level(nodes: DataFrame) -> Staged:
+    return checkpoint(nodes, any_split=any_split())
+
+
+def _score_known(rows: DataFrame) -> DataFrame:
+    """Scores on known values, discounted by their share; unknowns are one more branch."""
+    class_weights = rows.groupBy("node", "class_label").agg(F.expr("sum(n_rows) AS weight"))
+    summary = summarize_classes(
+        class_weights.withColumn("n_rows", F.round("weight", _WEIGHT_DECIMALS)),
+        ["node"],
+        [F.expr("sum(weight) AS weight")],
+    )
+    counts = pattern_counts(rows, ["node"]).where("attr_value IS NOT NULL")
+    known = score_counts(counts, ["node"]).selectExpr(
+        "node", "attr", "n_values", "n_rows AS known", "gain", "split_info"
+    )
+    n_known, weight = F.col("known"), F.col("weight")
+    gain = denoise(F.col("gain") * n_known / weight)
+    n_unknown = F.greatest(weight - n_known, F.lit(0.0))
+    split_info = (n_known * F.col("split_info") + two_way_bits(n_known, n_unknown)) / weight
+    return summary.join(known, "node", "left").withColumns(
+        {
+            "n_rows": F.round(weight, _WEIGHT_DECIMALS),
+            "gain": gain,
+            "gain_ratio": F.when(F.col("n_values") > 1, F.try_divide(gain, split_info)),
+        }
+    )
+
+
+def _share_out(rows: DataFrame, level: Staged) -> DataFrame:
+    """Move known rows to their branch, and a share of each unknown row to every branch."""
+    splits = level.df.where("stop IS NULL").select("node", "split_attr")
+    placed = rows.join(level.lookup(splits), "node").withColumn("child", next_node())
+    known = placed.where("child IS NOT NULL")
+    sizes = checkpoint(known.groupBy("node", "child").agg(F.expr("sum(n_rows) AS size")))
+    totals = sizes.df.groupBy("node").agg(F.expr("sum(size) AS total"))
+    shared = (
+        placed.where("child IS NULL")
+        .drop("child")
+        .join(sizes.lookup(totals), "node")
+        .join(sizes.lookup(), "node")
+        .withColumn("n_rows", F.expr("n_rows * (size / total)"))
+    )
+    moved = ["attr_values", "class_label", "n_rows", "child AS node"]
+    return known.selectExpr(*moved).unionByName(shared.selectExpr(*moved))
