@@ -5,11 +5,10 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from gaintree.jobs.text import export_holdout, prepare_text, train_from_text
 from gaintree.operators.levels import UNLIMITED, Limits
 from gaintree.operators.parsing import TextFormat
+from gaintree.session import session_builder
 
 
 def _positions(text: str) -> tuple[int, ...]:
@@ -50,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         on_malformed="drop" if args.drop_malformed else "error",
         split_whitespace=not args.keep_spaces,
     )
-    spark = SparkSession.builder.appName("gaintree").getOrCreate()
+    spark = session_builder().getOrCreate()
     if args.prepare_only:
         prepare_text(spark, args.input, args.output, layout)
     else:

@@ -40,9 +40,11 @@ def two_way_bits(a: Column, b: Column) -> Column:
     """Bits needed to tell which of ``a + b`` rows lie on which side: entropy times row count.
 
     Written with ``log1p`` so that it stays precise when one side holds a trillionth of the rows.
+    An empty side gives 0.
     """
-    nats = a * F.log1p(F.try_divide(b, a)) + b * F.log1p(F.try_divide(a, b))
-    return F.coalesce(nats / math.log(2), F.lit(0.0))
+    tiny = F.lit(1e-100)
+    nats = a * F.log1p(b / F.greatest(a, tiny)) + b * F.log1p(a / F.greatest(b, tiny))
+    return nats * (1 / math.log(2))
 
 
 def denoise(bits: Column) -> Column:

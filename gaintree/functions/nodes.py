@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 ROOT = ""
 ESCAPES = (("%", "%25"), (":", "%3A"))
 
+CUT_BRANCHES = ("low", "high", "?")
+"""The branches of a node that cuts a number: up to its threshold, above it, and missing."""
+
 
 def child(node: Column, attr: Column, value: Column) -> Column:
     """Key of the branch of ``node`` on which attribute ``attr`` has ``value``."""
@@ -44,14 +47,17 @@ def lineage(node: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), depth(node)), lambda level: ancestor(node, level))
 
 
+def last_value(node: Column) -> Column:
+    """The value of the branch that leads to ``node`` from its parent."""
+    return _value(F.substring_index(node, ":", -1))
+
+
 def conditions(node: Column) -> Column:
     """The conditions of ``node`` from the root down, as ``array<struct<attr, attr_value>>``."""
 
     def parse(step: Column) -> Column:
-        return F.struct(
-            F.substring_index(step, "=", 1).cast("int").alias("attr"),
-            _unescape(F.substr(step, F.instr(step, "=") + 1)).alias("attr_value"),
-        )
+        attr = F.substring_index(step, "=", 1).cast("int")
+        return F.struct(attr.alias("attr"), _value(step).alias("attr_value"))
 
     return F.transform(F.array_remove(F.split(node, ":"), ""), parse)
 
@@ -78,6 +84,10 @@ def rule_text(path: Column, label: Column) -> Column:
     return F.concat(path, F.lit(":"), label)
 
 
+def _value(step: Column) -> Column:
+    return _unescape(F.substr(step, F.instr(step, "=") + 1))
+
+
 def _unescape(text: Column) -> Column:
     for character, code in reversed(ESCAPES):
         text = F.replace(text, F.lit(code), F.lit(character))

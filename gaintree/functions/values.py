@@ -62,5 +62,5 @@ def category(value: Column) -> Column:
 
 def bin_name(number: Column, threshold: Column, threshold_text: Column) -> Column:
     """``>t`` above the threshold, ``<t`` at or below it, null for null."""
-    side = F.when(number > threshold, ">").when(number <= threshold, "<")
-    return F.concat(side, threshold_text)
+    above, up_to = (F.concat(F.lit(sign), threshold_text) for sign in "><")
+    return F.when(number > threshold, above).when(number <= threshold, up_to)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.operators.datasets import binned_patterns, is_rejected, validate_lines
+from gaintree.operators.growth import grow_tree
 from gaintree.operators.parsing import OK
 from gaintree.operators.staging import literal_table, materialize
-from gaintree.operators.tree import grow_tree, tree_rules
+from gaintree.operators.tree import tree_rules
 from gaintree.sources.folders import subfolders
 from gaintree.sources.tables import VersionedTable, read_if_present, write_table
 from gaintree.sources.text import write_rules

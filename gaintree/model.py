@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.operators.descent import classify, stored_tree
 from gaintree.operators.discretize import Thresholds, binarize, discretize, fit_thresholds
+from gaintree.operators.growth import grow_tree
 from gaintree.operators.levels import UNLIMITED, Limits
 from gaintree.operators.reshape import to_patterns
 from gaintree.operators.staging import literal_table
-from gaintree.operators.tree import grow_tree, tree_rules, with_paths
+from gaintree.operators.tree import tree_rules, with_paths
 from gaintree.sources.folders import is_complete
 from gaintree.sources.tables import write_table
 

@@ -24,7 +24,7 @@ from gaintree.operators.parsing import (
 )
 from gaintree.operators.reshape import merge_patterns
 from gaintree.operators.staging import checkpoint, compute_once, materialize
-from gaintree.operators.thresholds import ValueRanges, best_cuts, count_distinct_values
+from gaintree.operators.thresholds import balanced_ranges, best_cuts, count_distinct_values
 
 _FIELD = ["dataset", "attr"]
 # 2^14 registers give a standard error of 0.8%.
@@ -126,7 +126,7 @@ def cut_numeric_fields(cells: DataFrame) -> DataFrame:
     """
     numeric = checkpoint(profile_numbers(cells, _FIELD).where("all_numeric").select(_FIELD))
     numbers = _as_numeric_cells(cells.join(numeric.lookup(), _FIELD, "semi"))
-    cuts = best_cuts(ValueRanges.balanced(numbers).assign(numbers), _FIELD)
+    cuts = best_cuts(balanced_ranges(numbers, _FIELD), _FIELD)
     found = count_distinct_values(numbers, _FIELD).join(cuts, _FIELD, "left")
     return found.select(*_FIELD, "n_distinct", "threshold", "gain_ratio", "n_left")
 
@@ -137,7 +137,7 @@ def binned_patterns(lines: DataFrame, registry: DataFrame) -> DataFrame:
     rows = materialize(valid.select("dataset", "numeric", "attr_values", "class_label")).df
     listed = rows.withColumn("attr", F.explode("numeric"))
     numbers = _as_numeric_cells(listed.withColumn("attr_value", F.expr("attr_values[attr]")))
-    cuts = best_cuts(ValueRanges.balanced(numbers).assign(numbers), _FIELD)
+    cuts = best_cuts(balanced_ranges(numbers, _FIELD), _FIELD)
 
     # A field without a cut holds a single number, which is printed in its place.
     bins = checkpoint(

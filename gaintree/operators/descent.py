@@ -9,29 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
 from gaintree.operators.reshape import value_array
 from gaintree.operators.staging import (
     Staged,
+    broadcast_if_fits,
     checkpoint,
-    fits_broadcast,
     join_null_safe,
     measure,
     total_bytes,
 )
 
+_STEP = "struct(node, split_attr, label AS predicted, n_label / n_rows AS confidence)"
 
-def keep_tree(nodes: DataFrame) -> Staged:
+
+def keep_tree(nodes: DataFrame, **facts: Column) -> Staged:
     """Checkpoint a freshly grown node table for :func:`descend`."""
-    return checkpoint(nodes, max_depth=F.zeroifnull(F.max("depth")))
+    return checkpoint(nodes, max_depth=F.expr("coalesce(max(depth), 0)"), **facts)
 
 
 def stored_tree(nodes: DataFrame) -> Staged:
     """Prepare a node table that was read from storage for :func:`descend`."""
-    return measure(nodes, max_depth=F.zeroifnull(F.max("depth")))
+    return measure(nodes, max_depth=F.expr("coalesce(max(depth), 0)"))
 
 
 def descend(rows: DataFrame, tree: Staged, by: Sequence[str] = ()) -> DataFrame:
@@ -40,37 +42,41 @@ def descend(rows: DataFrame, tree: Staged, by: Sequence[str] = ()) -> DataFrame:
     Adds that ``node``, its ``split_attr`` (null at a leaf), its label as ``predicted`` and that
     label's training share as ``confidence``. Rows whose group has no tree are left out.
     """
-    # Derived from the row: a constant key would turn the first join into a nested loop.
-    root = F.expr("array_join(slice(attr_values, 1, 0), '')")
-    branch = node_keys.child(
-        F.col("_key"), F.col("_step.split_attr"), F.expr("get(attr_values, _step.split_attr)")
-    )
-    advance = [
-        *map(F.col, rows.columns),
-        F.coalesce(branch, "_key").alias("_key"),
-        F.expr("coalesce(_step, _last) AS _last"),
-    ]
-    walking = rows.withColumns({"_key": root, "_last": F.lit(None)})
-    for level in _level_lookups(tree, by):
-        walking = join_null_safe(walking, level, [*by, "_key"], "left").select(advance)
-    return walking.where("_last IS NOT NULL").select(*rows.columns, "_last.*")
+    roots = tree.df.where("depth = 0").select(*by, F.expr(f"{_STEP} AS _at"))
+    if by:
+        walking = join_null_safe(rows, tree.lookup(roots), by)
+    else:
+        walking = rows.where(F.lit(tree.n_rows > 0)).withColumn("_at", roots.scalar())
 
+    same_tree = (f"`{name}` <=> `_tree_{name}`" for name in by)
+    same_branch = ["_at.node = _parent", "get(attr_values, _at.split_attr) = _value"]
+    has_branch = F.expr(" AND ".join([*same_tree, *same_branch]))
+    advance = [*map(F.col, rows.columns), F.expr("coalesce(_child, _at) AS _at")]
+    for branches in _branches_by_depth(tree, by):
+        walking = walking.join(branches, has_branch, "left").select(advance)
+    return walking.select(*rows.columns, "_at.*")
 
-def _level_lookups(tree: Staged, by: Sequence[str]) -> list[DataFrame]:
-    """The join side for each depth.
+
+def _branches_by_depth(tree: Staged, by: Sequence[str]) -> list[DataFrame]:
+    """The join side for each step down.
 
     A large tree is joined level by level. Its upper levels, whose keys are the hot ones, are
-    still small enough to broadcast; rows that have stopped keep their own key and stay spread.
+    still small enough to broadcast; rows that have stopped stay spread by their node.
     """
-    step = "struct(node, split_attr, label AS predicted, n_label / n_rows AS confidence)"
-    columns = [*by, F.expr("node AS _key"), F.expr(f"{step} AS _step")]
+    columns = [
+        *(F.col(name).alias(f"_tree_{name}") for name in by),
+        node_keys.ancestor(F.col("node"), F.col("depth") - 1).alias("_parent"),
+        node_keys.last_value(F.col("node")).alias("_value"),
+        F.expr(f"{_STEP} AS _child"),
+    ]
+    branches = tree.df.where("depth > 0")
     if tree.is_small:
-        return [tree.lookup(tree.df.select(columns))] * (tree.facts["max_depth"] + 1)
-    lookups = []
-    for depth, n_bytes in sorted(tree.df.groupBy("depth").agg(total_bytes(tree.df.schema)).collect()):
-        level = tree.df.where(F.col("depth") == depth).select(columns)
-        lookups.append(F.broadcast(level) if fits_broadcast(level.sparkSession, n_bytes) else level)
-    return lookups
+        return [tree.lookup(branches.select(columns))] * tree.facts["max_depth"]
+    sizes = branches.groupBy("depth").agg(total_bytes(branches.schema)).collect()
+    return [
+        broadcast_if_fits(branches.where(F.col("depth") == depth).select(columns), n_bytes)
+        for depth, n_bytes in sorted(sizes)
+    ]
 
 
 def classify(df: DataFrame, features: Sequence[str], tree: Staged) -> DataFrame:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.functions.values import bin_name, double_text, finite, format_double
 from gaintree.operators.reshape import Features
 from gaintree.operators.scores import summarize_classes
-from gaintree.operators.staging import checkpoint, join_null_safe, union_all
-from gaintree.operators.thresholds import ValueRanges, best_cuts, best_threshold, numeric_cells
-from gaintree.operators.windows import sum_before
+from gaintree.operators.staging import checkpoint, materialize, union_all
+from gaintree.operators.thresholds import balanced_ranges, best_cuts, best_threshold, numeric_cells
 
 Thresholds = Mapping[str, float | None]
 
-_INTERVAL = ["attr", "low", "high"]
+_INTERVAL = ["attr", "turns"]
 
 
 def fit_thresholds(df: DataFrame, numeric: Sequence[str], label: str) -> dict[str, float | None]:
@@ -54,75 +53,83 @@ def multiway_intervals(df: DataFrame, numeric: Features, label: str) -> DataFram
     columns are searched together. Returns ``(attr, bin_no, low, high, n_rows, label)``; an
     interval holds the values above ``low`` and up to ``high``, which are null at the open ends.
     """
-    cells = numeric_cells(df, numeric, label)
-    ranged = ValueRanges.balanced(cells).assign(cells)
-    unbounded = F.lit(None).cast("double")
-    members = ranged.withColumns({"low": unbounded, "high": unbounded})
+    cells = balanced_ranges(numeric_cells(df, numeric, label), ["attr"])
+    # An interval is named by the turns that lead to it, so the whole column has an empty name.
+    points = materialize(
+        cells.groupBy("attr", "range_no", "x", "class_label").agg(
+            F.expr("sum(n_rows) AS n_rows"), F.lit("").alias("turns")
+        )
+    ).df
 
-    finished = []
+    members, finished = points, []
     while True:
         judged = checkpoint(_judge_best_cuts(members), any_cut=F.bool_or("is_cut"))
-        finished.append(judged.df.where("NOT is_cut"))
+        finished.append(judged.df.where("NOT is_cut").select("attr", "whole.*"))
         if not judged.facts["any_cut"]:
             break
-        members = ranged.join(judged.lookup(_halves(judged.df)), ["attr", "range_no"]).where(
-            "(low IS NULL OR x > low) AND (high IS NULL OR x <= high)"
+        members = (
+            points.drop("turns")
+            .join(judged.lookup(_halves(judged.df)), ["attr", "range_no"])
+            .where("x BETWEEN lowest.x AND highest.x")
         )
 
-    numbered = sum_before(union_all(finished), F.lit(1), "bin_no", ["attr"], "first_range", "low")
-    return numbered.selectExpr("attr", "int(bin_no)", "low", "high", "whole.n_rows", "whole.label")
+    upwards = Window.partitionBy("attr").orderBy("lowest.x")
+    return union_all(finished).select(
+        "attr",
+        (F.row_number().over(upwards) - 1).alias("bin_no"),
+        ((F.lag("highest.x").over(upwards) + F.col("lowest.x")) / 2).alias("low"),
+        ((F.col("highest.x") + F.lead("lowest.x").over(upwards)) / 2).alias("high"),
+        "n_rows",
+        "label",
+    )
 
 
 def _judge_best_cuts(members: DataFrame) -> DataFrame:
-    """One row per open interval, with its best cut and whether that pays for itself."""
-    cuts = checkpoint(
-        best_cuts(members, _INTERVAL, "gain").selectExpr(
-            *_INTERVAL, "struct(separator, range_no, gain) AS cut"
-        )
-    )
-    keys = [*_INTERVAL, "cut"]
-    sided = join_null_safe(members, cuts.lookup(), _INTERVAL, "left").withColumn(
-        "is_right", F.expr("coalesce(x > cut.separator, false)")
-    )
-    counts = sided.groupBy(*keys, "is_right", "class_label").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("min(range_no) AS first_range"),
-        F.expr("max(range_no) AS last_range"),
-    )
-    # A null side stands for the whole interval.
+    """Per open interval: its summary, those of the sides of its best cut, and whether that pays."""
+    cuts = checkpoint(best_cuts(members, _INTERVAL, "gain").select(*_INTERVAL, "separator"))
+    span = [F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest")]
     counts = (
-        counts.withColumn("is_right", F.explode(F.expr("array(is_right, NULL)")))
-        .groupBy(*keys, "is_right", "class_label")
-        .agg(F.expr("sum(n_rows) AS n_rows"), *_range_span())
-    )
-    summary = "struct(n_rows, n_classes, entropy, label)"
-    intervals = (
-        summarize_classes(counts, [*keys, "is_right"], _range_span())
-        .groupBy(*keys)
+        members.join(cuts.lookup(), _INTERVAL, "left")
+        .groupBy(*_INTERVAL, F.expr("if(x > separator, 'R', 'L')").alias("turn"), "class_label")
         .agg(
-            F.expr(f"max({summary}) FILTER (WHERE is_right IS NULL) AS whole"),
-            F.expr("sum(n_classes * entropy) FILTER (WHERE is_right IS NOT NULL) AS side_tables"),
-            *_range_span(),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("struct(min(x) AS x, min(range_no) AS range_no) AS lowest"),
+            F.expr("struct(max(x) AS x, max(range_no) AS range_no) AS highest"),
         )
+        .repartition(*_INTERVAL)
+        .withColumn("turn", F.explode(F.expr("array(turn, '')")))
+        .groupBy(*_INTERVAL, "turn", "class_label")
+        .agg(F.expr("sum(n_rows) AS n_rows"), *span)
     )
-    # log2(3^k - 2), in a form that does not overflow with many classes.
-    class_lists = "whole.n_classes * log2(3) + log2(1 - 2 * pow(3, -whole.n_classes))"
-    cost = f"log2(whole.n_rows - 1) + {class_lists} - whole.n_classes * whole.entropy + side_tables"
-    return intervals.withColumn(
-        "is_cut", F.expr(f"coalesce(whole.n_rows * cut.gain > {cost}, false)")
+    summary = "struct(turn, n_rows, n_classes, entropy, label, lowest, highest)"
+    n, k = "whole.n_rows", "whole.n_classes"
+    saved = f"{n} * whole.entropy - side_rows"
+    # The middle terms are log2(3^k - 2), in a form that does not overflow with many classes.
+    spent = f"""log2({n} - 1) + {k} * log2(3) + log2(1 - 2 * pow(3, -{k}))
+                + side_classes - {k} * whole.entropy"""
+    return (
+        summarize_classes(counts, [*_INTERVAL, "turn"], span)
+        .groupBy(*_INTERVAL)
+        .agg(
+            F.expr(f"max({summary}) FILTER (WHERE turn = '') AS whole"),
+            F.expr(f"collect_list({summary}) FILTER (WHERE turn != '') AS sides"),
+            F.expr("sum(n_rows * entropy) FILTER (WHERE turn != '') AS side_rows"),
+            F.expr("sum(n_classes * entropy) FILTER (WHERE turn != '') AS side_classes"),
+        )
+        .withColumn("is_cut", F.expr(f"size(sides) = 2 AND {k} > 1 AND {saved} > {spent}"))
     )
 
 
-def _range_span() -> list[Column]:
-    return [F.expr("min(first_range) AS first_range"), F.expr("max(last_range) AS last_range")]
-
-
 def _halves(judged: DataFrame) -> DataFrame:
     """Both sides of every accepted cut, once per range that they touch, for an equi-join."""
-    halves = judged.where("is_cut").selectExpr(
-        "attr",
-        """stack(2, low, cut.separator, sequence(first_range, cut.range_no),
-                    cut.separator, high, sequence(cut.range_no, last_range))
-           AS (low, high, range_nos)""",
+    return (
+        judged.where("is_cut")
+        .select(*_INTERVAL, F.inline("sides"))
+        .selectExpr(
+            "attr",
+            "turns || turn AS turns",
+            "lowest",
+            "highest",
+            "explode(sequence(lowest.range_no, highest.range_no)) AS range_no",
+        )
     )
-    return halves.select(*_INTERVAL, F.explode("range_nos").alias("range_no"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from gaintree.functions.information import majority
 from gaintree.operators.descent import descend, keep_tree, stored_tree
+from gaintree.operators.growth import grow_tree, stage_patterns
 from gaintree.operators.levels import Limits
 from gaintree.operators.reshape import labelled, to_patterns, value_array
 from gaintree.operators.staging import Staged, materialize, union_all
-from gaintree.operators.tree import grow_tree
 
 # The chance that a row is drawn more often than this is below 1e-10.
 _MAX_DRAWS = 12
@@ -107,14 +107,12 @@ def boost_trees(
     weighted = patterns.withColumn("n_rows", F.col("n_rows") * unit)
     limits = replace(limits, min_rows=limits.min_rows * unit)
 
+    n_wrong = F.expr("sum(if(split_attr IS NULL, n_rows - n_label, 0))")
     members: list[tuple[DataFrame, float]] = []
     while len(members) < n_trees:
-        tree = keep_tree(grow_tree(weighted, limits=limits))
-        judged = materialize(
-            descend(weighted, tree).selectExpr(*weighted.columns, "class_label != predicted AS wrong"),
-            error=F.expr("sum(if(wrong, n_rows, 0)) / sum(n_rows)"),
-        )
-        error = judged.facts["error"]
+        staged = stage_patterns(weighted)
+        tree = keep_tree(grow_tree(staged, limits=limits), error=n_wrong / F.max("n_rows"))
+        error = tree.facts["error"]
         if not error:
             members = [(tree.df, 1.0)]
             break
@@ -123,9 +121,14 @@ def boost_trees(
             members = members or [(tree.df, 1.0)]
             break
         members.append((tree.df, say))
-        boost = math.exp(say)
-        factor = F.when(F.col("wrong"), boost).otherwise(1.0) / (1 - error + error * boost)
-        weighted = judged.df.withColumn("n_rows", F.ceil(F.col("n_rows") * factor)).drop("wrong")
+        weighted = _reweigh(staged.df.drop("node"), tree, math.exp(say), error)
 
     trees = union_all(nodes.withColumn("tree_no", F.lit(no)) for no, (nodes, _) in enumerate(members))
     return Ensemble(stored_tree(trees), features, [math.ceil(say * _SAY_UNIT) for _, say in members])
+
+
+def _reweigh(patterns: DataFrame, tree: Staged, boost: float, error: float) -> DataFrame:
+    """Make misclassified patterns ``boost`` times as heavy as the rest, keeping the total."""
+    factor = F.when(F.col("class_label") != F.col("predicted"), boost).otherwise(1.0)
+    weight = F.ceil(F.col("n_rows") * factor / (1 - error + error * boost))
+    return descend(patterns, tree).withColumn("n_rows", weight).select(patterns.columns)

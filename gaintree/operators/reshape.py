@@ -10,12 +10,13 @@ gives each column its own position.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.functions.values import MISSING, as_text, category
+from gaintree.operators.staging import compute_once, literal_table
 
 Features = Sequence[str] | Mapping[int, str]
 
@@ -25,6 +26,11 @@ def by_position(features: Features) -> dict[int, str]:
     return dict(features) if isinstance(features, Mapping) else dict(enumerate(features))
 
 
+def position_table(spark: SparkSession, positions: Iterable[int]) -> DataFrame:
+    """One row per ``attr``, for reports that list an attribute even if it has no data."""
+    return literal_table(spark, ([attr] for attr in positions), "attr int")
+
+
 def attribute_name(attr: Column, features: Sequence[str]) -> Column:
     """Column name of the attribute at position ``attr``."""
     return F.get(F.lit(list(features)), attr)
@@ -103,15 +109,18 @@ def gather_records(cells: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def answers_at(positions: Sequence[int]) -> Column:
+    """The values of a sparse record at ``positions``, null where it has none."""
+    wanted = F.lit(list(positions)).cast("array<int>")
+    return F.transform(wanted, lambda attr: F.try_element_at("answers", attr))
+
+
 def pivot_attributes(cells: DataFrame, id_cols: Sequence[str], features: Features) -> DataFrame:
     """Cells to rows ``(*id_cols, n_cells, *features, class_label)``; absent cells are null."""
-    values = [
-        f"try_element_at(answers, {attr}) AS `{name}`"
-        for attr, name in sorted(by_position(features).items())
-    ]
-    return gather_records(cells, id_cols).select(
-        *id_cols, F.size("answers").alias("n_cells"), *map(F.expr, values), "class_label"
-    )
+    names = dict(sorted(by_position(features).items()))
+    records = compute_once(gather_records(cells, id_cols), "_values", answers_at(list(names)))
+    values = [F.col("_values")[place].alias(name) for place, name in enumerate(names.values())]
+    return records.select(*id_cols, F.size("answers").alias("n_cells"), *values, "class_label")
 
 
 def split_rows(

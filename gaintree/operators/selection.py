@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.functions.information import denoise
-from gaintree.functions.values import MISSING
-from gaintree.operators.reshape import labelled, merge_patterns, to_patterns
+from gaintree.functions.values import MISSING, category
+from gaintree.operators.reshape import (
+    answers_at,
+    labelled,
+    merge_patterns,
+    position_table,
+    to_patterns,
+)
 from gaintree.operators.scores import attribute_scores, preference, score_counts
 from gaintree.operators.staging import literal_table, materialize
 
@@ -64,7 +70,7 @@ def sampled_gains(
     """Estimate each attribute's gain from one random sample: ``(attr, n_sample, gain)``."""
     sample = labelled(df, label).select(*features, "class_label").sample(fraction, seed)
     scores = attribute_scores(sample, features, "class_label")
-    attrs = literal_table(df.sparkSession, ([attr] for attr in range(len(features))), "attr int")
+    attrs = position_table(df.sparkSession, range(len(features)))
     return attrs.join(scores, "attr", "left").selectExpr(
         "attr", "coalesce(n_rows, 0) AS n_sample", "gain"
     )
@@ -108,11 +114,8 @@ def top_attributes(scores: DataFrame, count: int) -> list[int]:
 
 def sparse_patterns(records: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Patterns of the labelled sparse records over the given ``positions``."""
-    values = ", ".join(f"coalesce(try_element_at(answers, {p}), '{MISSING}')" for p in positions)
-    dense = labelled(records, "class_label").selectExpr(
-        f"cast(array({values}) AS array<string>) AS attr_values", "class_label"
-    )
-    return merge_patterns(dense)
+    values = F.transform(answers_at(positions), category)
+    return merge_patterns(labelled(records, "class_label").withColumn("attr_values", values))
 
 
 def forward_selection(patterns: DataFrame, count: int) -> DataFrame:

@@ -42,7 +42,7 @@ class Staged:
     def is_small(self) -> bool:
         """Whether the rows were measured and fit the broadcast limit."""
         n_bytes = self.facts.get("n_bytes")
-        return n_bytes is not None and fits_broadcast(self.df.sparkSession, n_bytes)
+        return n_bytes is not None and n_bytes <= _broadcast_limit(self.df.sparkSession)
 
     def lookup(self, part: DataFrame | None = None) -> DataFrame:
         """The rows, or a ``part`` derived from them, as a join side: broadcast if small.
@@ -53,9 +53,13 @@ class Staged:
         return F.broadcast(side) if self.is_small else side
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether ``n_bytes`` may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_if_fits(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a join side of ``n_bytes`` for broadcast, if the limit allows it."""
+    return F.broadcast(df) if n_bytes <= _broadcast_limit(df.sparkSession) else df
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def total_bytes(schema: T.StructType) -> Column:

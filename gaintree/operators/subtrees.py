@@ -4,12 +4,14 @@ Spark has already split every large node and shuffled the patterns of the small
 of bounded size. Another cluster-wide shuffle per level would move several times more counts than
 there are patterns, so each batch is finished in place, all its nodes of a level at once. The
 choices are those of :func:`gaintree.operators.levels.decide_nodes`.
+
+Arrays named ``<thing>_of`` give the number of that thing for each pattern.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +19,51 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from gaintree.functions.information import NOISE, SCORE_DECIMALS
-from gaintree.functions.nodes import ESCAPES
+from gaintree.functions.nodes import CUT_BRANCHES, ESCAPES
 
 # These functions travel with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def finish_subtrees(
-    patterns: pa.Table, by: Sequence[str], max_depth: int, min_rows: float, schema: pa.Schema
+    patterns: pa.Table,
+    by: Sequence[str],
+    numbers: Mapping[int, str],
+    max_depth: int,
+    min_rows: float,
+    schema: pa.Schema,
 ) -> pa.Table:
     """Grow the subtree below each distinct ``(*by, node)`` of ``patterns``; return its nodes."""
-    lists = patterns["attr_values"].combine_chunks()
-    codes, values = _encode(lists.flatten())
-    widths = pc.list_value_length(lists).to_numpy()
-    codes = _pad(codes, widths)
+    codes, values, widths = _encode_values(patterns["attr_values"].combine_chunks())
     classes = pc.unique(patterns["class_label"]).sort()
-    class_of = pc.index_in(patterns["class_label"], classes).to_numpy().astype(np.int64)
+    class_of = pc.index_in(patterns["class_label"], classes).to_numpy()
     weight = patterns["n_rows"].to_numpy().astype(np.float64)
+    readings = {attr: patterns[name].to_numpy() for attr, name in numbers.items()}
 
     node_of = np.zeros(len(patterns), np.int64)
     for name in [*by, "node"]:
         node_of, _, _ = _pairs(node_of, _encode(patterns[name].combine_chunks())[0])
     first = np.unique(node_of, return_index=True)[1]
-    nodes = patterns.select([*by, "node", "depth"]).append_column("width", [widths]).take(first)
+    nodes = patterns.select([*by, "node"]).append_column("width", [widths]).take(first)
 
     levels = []
     while len(nodes):
-        found = _score(node_of, codes, class_of, weight, classes)
-        found |= _decide(nodes, found, max_depth, min_rows)
-        found |= {name: nodes[name] for name in nodes.column_names}
+        thresholds = np.full((len(nodes), len(codes)), np.nan)
+        for attr, x in readings.items():
+            thresholds[:, attr] = _best_cuts(node_of, x, class_of, weight)
+            cut = thresholds[node_of, attr]
+            codes[attr] = np.select([np.isnan(cut) | (x <= cut), x > cut], [0, 1], 2)
+
+        found = {name: nodes[name] for name in nodes.column_names}
+        found |= _score(node_of, codes, class_of, weight, classes)
+        found |= _decide(found, thresholds, max_depth, min_rows)
         if "candidates" in schema.names:
             found |= _details(found, classes)
         levels.append(pa.table({name: found[name] for name in schema.names}).cast(schema))
 
         stays = found["splits"][node_of]
         node_of, class_of, weight = node_of[stays], class_of[stays], weight[stays]
-        codes = codes[:, stays]
+        codes, readings = codes[:, stays], {attr: x[stays] for attr, x in readings.items()}
         chosen = codes[found["best"][node_of], np.arange(len(node_of))]
         node_of, parent, value = _pairs(node_of, chosen)
         nodes = _children(nodes.take(parent), found["best"][parent], values.take(value))
@@ -60,16 +71,21 @@ def finish_subtrees(
 
 
 def _encode(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Number the distinct values of a column; return the numbers and the values."""
+    """Number the distinct values in order of appearance; return the numbers and the values."""
     encoded = column.dictionary_encode(null_encoding="encode")
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 
-def _pad(codes: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """Lay the codes out as attributes by patterns; attributes a tree lacks are constant."""
+def _encode_values(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Value numbers as attributes by patterns, the values behind them, and each pattern's width.
+
+    The first numbers stand for the branches of a cut. Attributes that a tree lacks are constant.
+    """
+    flat, widths = lists.flatten(), pc.list_value_length(lists).to_numpy()
+    codes, values = _encode(pa.concat_arrays([pa.array(CUT_BRANCHES, flat.type), flat]))
     matrix = np.zeros((len(widths), max(widths.max(), 1)), np.int32)
-    matrix[np.arange(matrix.shape[1]) < widths[:, None]] = codes
-    return np.ascontiguousarray(matrix.T)
+    matrix[np.arange(matrix.shape[1]) < widths[:, None]] = codes[len(CUT_BRANCHES) :]
+    return np.ascontiguousarray(matrix.T), values, widths
 
 
 def _pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +99,50 @@ def _sum_n_log_n(node: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(node, counts * np.log2(counts))
 
 
+def _two_way_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * np.log1p(b / np.maximum(a, 1)) + b * np.log1p(a / np.maximum(b, 1))) / np.log(2)
+
+
+def _running_sum(amount: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Cumulative sums within each group, in the given order."""
+    order = np.argsort(group, kind="stable")
+    sums = np.empty_like(amount)
+    sums[order] = np.cumsum(amount[order])
+    opening = order[np.searchsorted(group[order], group)]
+    return sums - (sums - amount)[opening]
+
+
+def _best_cuts(
+    node_of: np.ndarray, x: np.ndarray, class_of: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """Each node's best threshold, or NaN, by the sweep of :mod:`gaintree.operators.thresholds`."""
+    cell_of, cell_node, _ = _pairs(node_of, class_of)
+    cell_missing = np.bincount(cell_of, weight * np.isnan(x))
+    cell_known = np.bincount(cell_of, weight) - cell_missing
+    order = np.lexsort((x, node_of))
+    order = order[~np.isnan(x[order])]
+    node, cell, x, n = node_of[order], cell_of[order], x[order], weight[order]
+
+    left, total = _running_sum(n, cell), cell_known[cell]
+    change = _two_way_bits(left, total - left) - _two_way_bits(left - n, total - left + n)
+    at = np.flatnonzero((node[:-1] == node[1:]) & (x[:-1] < x[1:]))
+    known, missing, gap_bits = (
+        np.bincount(cell_node, amount)[node[at]]
+        for amount in (cell_known, cell_missing, _two_way_bits(cell_known, cell_missing))
+    )
+    n_left = _running_sum(n, node)[at]
+    side_bits = _two_way_bits(n_left, known - n_left) + _two_way_bits(known, missing)
+    gain_bits = side_bits - gap_bits - _running_sum(change, node)[at]
+    ratio = np.where(gain_bits < NOISE * (known + missing), 0, gain_bits / side_bits)
+
+    best_first = at[np.lexsort((-at, -np.rint(ratio * 10.0**SCORE_DECIMALS)))]
+    best = best_first[np.unique(node[best_first], return_index=True)[1]]
+    middle = x[best] / 2 + x[best + 1] / 2
+    thresholds = np.full(cell_node.max() + 1, np.nan)
+    thresholds[node[best]] = np.where(middle < x[best + 1], middle, x[best])
+    return thresholds
+
+
 def _score(
     node_of: np.ndarray,
     codes: np.ndarray,
@@ -122,25 +182,28 @@ def _score(
     }
 
 
-def _decide(nodes: pa.Table, found: dict, max_depth: int, min_rows: float) -> dict:
+def _decide(found: dict, thresholds: np.ndarray, max_depth: int, min_rows: float) -> dict:
     """The split or the reason to stop for every node."""
     ranks = np.rint(found["ratios"] * 10.0**SCORE_DECIMALS)
     best = ranks.shape[1] - 1 - ranks[:, ::-1].argmax(axis=1)
     at_best = np.arange(len(best)), best
-    depth = nodes["depth"].to_numpy()
+    depth = pc.count_substring(found["node"], ":").to_numpy()
+    all_constant = ranks[at_best] < 0
     reasons = {
         "pure": found["n_classes"] == 1,
         "max_depth": depth >= max_depth,
         "min_rows": found["n_rows"] < min_rows,
-        "exhausted": depth >= nodes["width"].to_numpy(),
-        "no_split": ranks[at_best] < 0,
+        "exhausted": all_constant & (depth >= found["width"].to_numpy()),
+        "no_split": all_constant,
     }
     applies = np.array(list(reasons.values()))
     is_leaf = applies.any(axis=0)
     return {
         "best": best,
         "splits": ~is_leaf,
+        "depth": depth,
         "split_attr": pa.array(best, mask=is_leaf),
+        "threshold": pa.array(thresholds[at_best], mask=is_leaf | np.isnan(thresholds[at_best])),
         "gain": pa.array(found["gains"][at_best], mask=is_leaf),
         "gain_ratio": pa.array(found["ratios"][at_best], mask=is_leaf),
         "stop": pa.array(list(reasons)).take(pa.array(applies.argmax(axis=0), mask=~is_leaf)),
@@ -174,8 +237,7 @@ def _details(found: dict, classes: pa.Array) -> dict:
 def _children(parents: pa.Table, attr: np.ndarray, value: pa.Array) -> pa.Table:
     for character, code in ESCAPES:
         value = pc.replace_substring(value, character, code)
-    condition = pc.binary_join_element_wise(pa.array(attr).cast(value.type), value, "=")
-    columns = {name: parents[name] for name in parents.column_names}
-    columns["node"] = pc.binary_join_element_wise(parents["node"], condition, ":")
-    columns["depth"] = pc.add(parents["depth"], 1)
-    return pa.table(columns)
+    equals, colon = pa.array(["=", ":"], value.type)
+    condition = pc.binary_join_element_wise(pa.array(attr).cast(value.type), value, equals)
+    keys = pc.binary_join_element_wise(parents["node"], condition, colon)
+    return parents.drop_columns("node").append_column("node", keys)

@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
@@ -39,8 +40,7 @@ from gaintree.operators.staging import Staged, checkpoint, join_null_safe, liter
 
 Criterion = Literal["gain", "gain_ratio"]
 
-_RANGES_PER_TASK = 16
-_MIN_RANGES = 128
+_RANGES_PER_TASK = 128
 _MAX_RANGES = 65_536
 
 # Ranges within this distance of the best known score are swept, so that no tie is lost.
@@ -48,34 +48,57 @@ _BOUND_SLACK = 1e-7
 # Changes of the residual cancel exactly in decimals, even after a trillion rows.
 _EXACT = "decimal(36, 20)"
 
+_INTERNAL = ("range_no", "separator", "n_missing")
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-class ValueRanges:
-    """A division of the number line; each of ``tops`` is the last value of its range."""
+@dataclass(frozen=True)
+class ValueSample:
+    """Distinct values drawn evenly from numeric cells, and the number of those cells."""
 
-    def __init__(self, tops: Iterable[float]) -> None:
-        starts = {math.nextafter(top, math.inf) for top in [0.0, *tops]}
-        self._bucketizer = Bucketizer(
-            splits=sorted({-math.inf, *starts, math.inf}), inputCol="x", outputCol="range_no"
-        )
+    values: Sequence[float]
+    n_cells: int
+    n_tasks: int
 
     @classmethod
-    def balanced(cls, cells: DataFrame) -> ValueRanges:
-        """Ranges that end at distinct values drawn evenly, by their hashes, in one pass."""
-        wanted = _RANGES_PER_TASK * parallelism(cells.sparkSession)
-        n_ranges = min(max(wanted, _MIN_RANGES), _MAX_RANGES)
-        drawn = (
+    def draw(cls, cells: DataFrame) -> ValueSample:
+        """Keep the value with the lowest hash in each of a fixed number of slots, in one pass."""
+        n_tasks = parallelism(cells.sparkSession)
+        n_slots = min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES)
+        slots = (
             cells.where("x IS NOT NULL")
-            .groupBy(F.expr(f"pmod(hash(x), {n_ranges})"))
-            .agg(F.expr("min_by(x, xxhash64(x)) AS top"))
+            .groupBy(F.expr(f"pmod(hash(x), {n_slots})"))
+            .agg(F.expr("min_by(x, xxhash64(x)) AS x"), F.expr("count(*) AS n"))
+            .collect()
         )
-        return cls(row.top for row in drawn.collect())
+        return cls(sorted(slot.x for slot in slots), sum(slot.n for slot in slots), n_tasks)
+
+    def assign_ranges(self, cells: DataFrame, n_groups: int = 1) -> DataFrame:
+        """:func:`assign_ranges` for cells that fall into about ``n_groups`` groups.
+
+        Each group pays for each range with a summary row, so small groups get fewer ranges. There
+        are always enough to spread a single large group over all tasks.
+        """
+        n_ranges = max(2 * self.n_tasks, math.isqrt(self.n_cells // max(n_groups, 1)) // 2)
+        stride = max(len(self.values) // n_ranges, 1)
+        return assign_ranges(cells, self.values[stride - 1 :: stride])
+
 
-    def assign(self, cells: DataFrame) -> DataFrame:
-        """Add ``range_no``, which rises with ``x`` and is null where ``x`` is."""
-        return self._bucketizer.transform(cells).withColumn("range_no", F.expr("int(range_no)"))
+def assign_ranges(cells: DataFrame, tops: Iterable[float]) -> DataFrame:
+    """Add ``range_no``, which rises after each of ``tops`` and is null where ``x`` is."""
+    starts = {math.nextafter(top, math.inf) for top in [0.0, *tops]}
+    splits = sorted({-math.inf, *starts, math.inf})
+    ranged = Bucketizer(splits=splits, inputCol="x", outputCol="range_no").transform(cells)
+    return ranged.withColumn("range_no", F.expr("int(range_no)"))
+
+
+def balanced_ranges(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``range_no`` that suits the values and the number of groups of ``cells``."""
+    groups = Observation()
+    estimate = F.approx_count_distinct(F.hash(*keys), rsd=0.2).alias("n_groups")
+    sample = ValueSample.draw(cells.observe(groups, estimate))
+    return sample.assign_ranges(cells, groups.get["n_groups"] if sample.values else 1)
 
 
 def numeric_cells(
@@ -105,10 +128,10 @@ def threshold_scores(
     df: DataFrame, numeric: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Every candidate cut: ``(*by, attr, threshold, n_left, n_right, gain, gain_ratio)``."""
-    cells = numeric_cells(df, numeric, label, by)
-    ranged, keys = ValueRanges.balanced(cells).assign(cells), [*by, "attr"]
+    keys = [*by, "attr"]
+    ranged = balanced_ranges(numeric_cells(df, numeric, label, by), keys)
     cuts = _sweep(ranged, keys, checkpoint(_summarize_ranges(ranged, keys)))
-    return cuts.drop("range_no", "separator")
+    return cuts.drop(*_INTERNAL)
 
 
 def best_threshold(
@@ -118,9 +141,9 @@ def best_threshold(
 
     The highest threshold wins a tie. An attribute without two distinct values has no row.
     """
-    cells = numeric_cells(df, numeric, label, by)
-    cuts = best_cuts(ValueRanges.balanced(cells).assign(cells), [*by, "attr"])
-    return cuts.drop("range_no", "separator")
+    keys = [*by, "attr"]
+    cuts = best_cuts(balanced_ranges(numeric_cells(df, numeric, label, by), keys), keys)
+    return cuts.drop(*_INTERNAL)
 
 
 def best_cuts(
@@ -128,9 +151,9 @@ def best_cuts(
 ) -> DataFrame:
     """The best cut for each group of numeric cells that have a ``range_no``.
 
-    Besides the columns of :func:`threshold_scores` it gives the ``range_no`` of the value left of
-    the cut, and ``separator``. That is the threshold, except between two doubles so close or so
-    large that their midpoint does not separate them, where it is the left value.
+    Besides the columns of :func:`threshold_scores` it gives ``n_missing``, the ``range_no`` of the
+    value left of the cut, and ``separator``. That is the threshold, except between two doubles so
+    close or so large that their midpoint does not separate them, where it is the left value.
     """
     ranges = checkpoint(_promising(_summarize_ranges(ranged, keys), keys, criterion))
     if ranges.is_small:
@@ -160,14 +183,14 @@ def percentile_scores(
         for pct, value in enumerate(values, start=1)
     ]
 
-    ranges = ValueRanges(value for _, _, value in percentiles)
-    summary = _summarize_ranges(ranges.assign(numeric_cells(df, numeric, label)), ["attr"])
-    cuts = summary.select(
+    tops = [value for _, _, value in percentiles]
+    summary = _summarize_ranges(assign_ranges(numeric_cells(df, numeric, label), tops), ["attr"])
+    cuts = _score_range_ends(summary).select(
         "attr",
         F.col("n_known").alias("n_rows"),
         F.col("highest").alias("threshold"),
         F.expr("n_before + n AS n_left"),
-        _scores_at_range_end()["gain_ratio"].alias("gain_ratio"),
+        "gain_ratio",
     )
     wanted = literal_table(df.sparkSession, percentiles, "attr int, pct int, threshold double")
     best_pct = F.max_by("pct", preference(tie_break="pct")).over(Window.partitionBy("attr"))
@@ -204,21 +227,21 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     after = _class_residual(before + n) + two_way_bits(total, F.col("n_missing"))
     ranges = (
-        counts.withColumn("change", after.cast(_EXACT) - _class_residual(before).cast(_EXACT))
+        counts.withColumns({"start": _class_residual(before), "end": after})
         .groupBy(*keys, "range_no")
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(n_missing) AS n_missing"),
             F.expr("min(lowest) AS lowest"),
             F.expr("max(highest) AS highest"),
-            F.expr("sum(change) AS change"),
-            F.expr("sum(least(double(change), 0)) AS largest_fall"),
-            F.expr("collect_list(struct(class_label, class_before, class_total)) AS classes"),
+            F.expr(f"sum(cast(end AS {_EXACT}) - cast(start AS {_EXACT})) AS change"),
+            F.expr("""collect_list(struct(class_label, class_before, class_total,
+                                          n AS class_n, end - start AS class_change)) AS classes"""),
         )
     )
     in_order = Window.partitionBy(*keys).orderBy("range_no")
     so_far, change = in_order.rowsBetween(*_SO_FAR), F.col("change")
-    return ranges.withColumns(
+    ranges = ranges.withColumns(
         {
             "n_before": F.sum(n).over(so_far) - n,
             "n_known": F.sum(n).over(in_order.rowsBetween(*_ALL)),
@@ -227,29 +250,40 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
             "change": change.cast("double"),
             "next_lowest": F.lead("lowest").over(in_order),
         }
-    ).where("range_no IS NOT NULL")
+    )
+    missing_bits = two_way_bits(F.col("n_known"), F.col("n_missing"))
+    return ranges.where("range_no IS NOT NULL").withColumn("missing_bits", missing_bits)
 
 
 def _promising(ranges: DataFrame, keys: Sequence[str], criterion: Criterion) -> DataFrame:
     """Keep the ranges that could hold the best cut.
 
-    A class's residual is concave in its left count, so inside a range it is no lower than at one
-    of the two ends. The bits of the sides are highest at the cut closest to the middle.
+    The bits of the sides are concave in the left count, so they stay below their tangent at the
+    middle of a range. The tangent minus the residual is a sum of one convex term per class, and
+    each term is highest where the class lies wholly left or wholly right of the cut.
     """
-    most_even = F.expr("least(greatest(n_known / 2, n_before), n_before + n)")
-    optimistic = _scores(most_even, F.expr("residual + largest_fall"))[criterion]
-    reached = F.when(F.col("next_lowest").isNotNull(), _scores_at_range_end()[criterion])
-    to_beat = F.coalesce(F.max(reached).over(Window.partitionBy(*keys)), F.lit(0.0))
-    promising = optimistic >= to_beat - _BOUND_SLACK
-    return ranges.withColumn("promising", promising).where("promising").drop("promising")
+    middle, slope = F.expr("n_before + n / 2"), "log2(n_known / (n_before + n / 2) - 1)"
+    rises = "aggregate(classes, 0D, (up, c) -> up + greatest(slope * c.class_n - c.class_change, 0))"
+    most_bits = _side_bits(middle) + F.expr(f"{rises} - slope * n / 2 - residual")
+    if criterion == "gain":
+        least_divisor = F.expr("n_known + n_missing")
+    else:
+        first, last = F.expr("n_before + 1"), F.expr("least(n_before + n, n_known - 1)")
+        least_divisor = F.least(_side_bits(first), _side_bits(last))
+    reached = F.max(F.expr(f"if(next_lowest IS NULL, 0, {criterion})")).over(Window.partitionBy(*keys))
+    return (
+        _score_range_ends(ranges)
+        .withColumns({"slope": F.expr(slope), "to_beat": reached - _BOUND_SLACK})
+        .where(most_bits >= F.col("to_beat") * least_divisor)
+        .select(ranges.columns)
+    )
 
 
 def _sweep(ranged: DataFrame, keys: Sequence[str], ranges: Staged) -> DataFrame:
     """Score every cut whose left value lies in one of ``ranges``."""
     in_range = [*keys, "range_no"]
-    starts = ranges.df.select(
-        *in_range, "n_before", "n_known", "n_missing", "residual", "next_lowest", F.inline("classes")
-    )
+    sums = ["n_before", "n_known", "n_missing", "missing_bits", "residual", "next_lowest"]
+    starts = ranges.df.select(*in_range, *sums, F.inline("classes"))
     # Counting first keeps a value that fills a third of the rows from filling one task.
     points = (
         ranged.groupBy(*in_range, "x", "class_label")
@@ -273,16 +307,16 @@ def _sweep(ranged: DataFrame, keys: Sequence[str], ranges: Staged) -> DataFrame:
             }
         )
         .where("next_x > x")
-        .withColumn("threshold", F.expr("(x + next_x) / 2"))
     )
-    scores = _scores(F.col("n_left"), F.col("residual"))
-    return cuts.select(
+    return _score(cuts, F.col("n_left"), F.col("residual")).select(
         *in_range,
-        "threshold",
+        F.expr("(x + next_x) / 2 AS threshold"),
         F.expr("if(threshold >= x AND threshold < next_x, threshold, x) AS separator"),
         "n_left",
         F.expr("n_known - n_left AS n_right"),
-        *(score.alias(name) for name, score in scores.items()),
+        "n_missing",
+        "gain",
+        "gain_ratio",
     )
 
 
@@ -290,13 +324,18 @@ def _class_residual(class_left: Column) -> Column:
     return two_way_bits(class_left, F.col("class_total") - class_left)
 
 
-def _scores_at_range_end() -> dict[str, Column]:
-    return _scores(F.expr("n_before + n"), F.expr("residual + change"))
+def _side_bits(n_left: Column) -> Column:
+    return two_way_bits(n_left, F.col("n_known") - n_left) + F.col("missing_bits")
+
 
+def _score_range_ends(ranges: DataFrame) -> DataFrame:
+    return _score(ranges, F.expr("n_before + n"), F.expr("residual + change"))
 
-def _scores(n_left: Column, residual: Column) -> dict[str, Column]:
-    n_known, n_missing = F.col("n_known"), F.col("n_missing")
-    n_rows = n_known + n_missing
-    side_bits = two_way_bits(n_left, n_known - n_left) + two_way_bits(n_known, n_missing)
-    gain = denoise((side_bits - residual) / n_rows)
-    return {"gain": gain, "gain_ratio": F.try_divide(gain * n_rows, side_bits)}
+
+def _score(cuts: DataFrame, n_left: Column, residual: Column) -> DataFrame:
+    """Add the ``gain`` and ``gain_ratio`` of the cut after ``n_left`` rows."""
+    n_rows, split_info = F.expr("n_known + n_missing"), F.col("split_info")
+    gain = denoise(split_info - residual / n_rows)
+    return cuts.withColumn("split_info", _side_bits(n_left) / n_rows).withColumns(
+        {"gain": gain, "gain_ratio": F.try_divide(gain, split_info)}
+    )

@@ -1,14 +1,4 @@
-"""Growing multiway gain-ratio trees, and reading rules and importances off them.
-
-Growth has three phases, after Panda et al., *PLANET* (VLDB 2009):
-
-1. Equal rows are merged into weighted patterns, in one scan of the input.
-2. *Large* nodes are decided breadth-first by cluster-wide aggregation. There are few of them per
-   level, so their counts combine to almost nothing before the shuffle, however skewed they are.
-3. The patterns of all *small* nodes are shuffled once, and tasks finish their subtrees.
-
-Nodes are never collected; the tree is a DataFrame from start to end.
-"""
+"""Reading a node table: its paths, its rules, and what its attributes contribute."""
 
 from __future__ import annotations
 
@@ -16,157 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaintree.functions import nodes as node_keys
 from gaintree.functions.information import denoise
-from gaintree.operators.levels import (
-    NODE_SCHEMA,
-    UNLIMITED,
-    Limits,
-    at_root,
-    decide_nodes,
-    limit_lineage,
-    next_node,
-    split_value,
-)
-from gaintree.operators.scores import pattern_counts, rank_candidates, score_counts
-from gaintree.operators.staging import (
-    Staged,
-    checkpoint,
-    join_null_safe,
-    materialize,
-    union_all,
-)
-from gaintree.operators.subtrees import finish_subtrees
-
-SUBTREE_SETTING = "spark.gaintree.subtreeCells"
-DEFAULT_SUBTREE_CELLS = 2_000_000
-
-_MAX_SUBTREE_SHARE = 0.25
-
-_DETAIL_SCHEMA = """
-    classes array<struct<class_label: string, n_class: bigint>>,
-    candidates array<struct<attr: int, n_values: bigint, gain: double, gain_ratio: double>>"""
-
-
-def grow_tree(
-    patterns: DataFrame,
-    by: Sequence[str] = (),
-    limits: Limits = UNLIMITED,
-    detail: bool = False,
-) -> DataFrame:
-    """Grow a tree on ``(*by, attr_values, class_label, n_rows)`` and return its node table.
-
-    Each ``by`` group gets a tree of its own and may have its own number of attributes. ``detail``
-    adds to every node its ``classes`` with their counts and the scores of all its ``candidates``.
-    """
-    staged = materialize(
-        at_root(patterns.select(*by, "attr_values", "class_label", "n_rows")),
-        width=F.max(F.size("attr_values")),
-    )
-    task_size = _task_size(staged)
-    rows, any_large = _mark_large_roots(staged, by, task_size)
-
-    levels: list[DataFrame] = []
-    while any_large:
-        level = checkpoint(
-            _decide_large_nodes(rows.where("is_large"), by, limits, task_size, detail),
-            any_large=F.expr("bool_or(array_size(large_branches) > 0)"),
-        )
-        levels.append(level.df.drop("large_branches"))
-        any_large = level.facts["any_large"]
-        rows = _route(rows, level, by)
-        if any_large:
-            rows = limit_lineage(rows, level, len(levels))
-
-    n_batches = max(
-        patterns.sparkSession.sparkContext.defaultParallelism, 2 * staged.n_rows // task_size
-    )
-    return union_all([*levels, _finish_small_nodes(rows, by, limits, n_batches, detail)])
-
-
-def _task_size(patterns: Staged) -> int:
-    """The most patterns that a node may hold and still be finished by one task."""
-    cells = int(patterns.df.sparkSession.conf.get(SUBTREE_SETTING, str(DEFAULT_SUBTREE_CELLS)))
-    fits_memory = cells // ((patterns.facts["width"] or 0) + 1)
-    return max(1, min(fits_memory, int(patterns.n_rows * _MAX_SUBTREE_SHARE)))
-
-
-def _mark_large_roots(
-    patterns: Staged, by: Sequence[str], task_size: int
-) -> tuple[DataFrame, bool]:
-    """Mark the patterns whose root is large; also tell whether there are any."""
-    rows = patterns.df
-    if not by:
-        return rows.withColumn("is_large", F.lit(True)), patterns.n_rows > task_size
-    sizes = rows.groupBy(*by).agg(F.expr(f"count(*) > {task_size} AS is_large"))
-    large = checkpoint(sizes.where("is_large"))
-    if large.n_rows == 0:
-        return rows, False
-    return join_null_safe(rows, large.lookup(), by, "left"), True
-
-
-def _decide_large_nodes(
-    rows: DataFrame, by: Sequence[str], limits: Limits, task_size: int, detail: bool
-) -> DataFrame:
-    """Decide one level; ``large_branches`` lists the values whose child is again large."""
-    node = [*by, "node"]
-    scores = score_counts(
-        pattern_counts(rows, node),
-        node,
-        per_margin=[F.expr("sum(n_patterns) AS n_patterns")],
-        per_attribute=[
-            F.expr(f"collect_list(if(n_patterns > {task_size}, attr_value, NULL)) AS large_branches"),
-            F.expr("collect_list(if(n_class > 0, struct(class_label, n_class), NULL)) AS classes"),
-        ],
-    )
-    details = {
-        "classes": "first(classes)",
-        "candidates": "collect_list(if(n_values > 1, struct(attr, n_values, gain, gain_ratio), NULL))",
-    }
-    per_node = {name: F.expr(sql) for name, sql in details.items() if detail}
-    return decide_nodes(scores, by, limits, ["large_branches"], **per_node)
-
-
-def _route(rows: DataFrame, level: Staged, by: Sequence[str]) -> DataFrame:
-    """Move the rows of split nodes down, drop those of leaves, and let small nodes wait."""
-    decisions = level.df.select(*by, "node", "split_attr", "stop", "large_branches")
-    return (
-        join_null_safe(rows, level.lookup(decisions), [*by, "node"], "left")
-        .where("stop IS NULL")
-        .select(
-            *by,
-            "attr_values",
-            "class_label",
-            "n_rows",
-            F.coalesce(next_node(), "node").alias("node"),
-            F.array_contains("large_branches", split_value()).alias("is_large"),
-        )
-    )
-
-
-def _finish_small_nodes(
-    rows: DataFrame, by: Sequence[str], limits: Limits, n_batches: int, detail: bool
-) -> DataFrame:
-    columns = T.StructType.fromDDL(f"{NODE_SCHEMA},{_DETAIL_SCHEMA}" if detail else NODE_SCHEMA)
-    schema = T.StructType([*(rows.schema[name] for name in by), *columns])
-    arguments = (list(by), limits.max_depth, limits.min_rows, to_arrow_schema(schema))
-    return (
-        rows.select(
-            *by,
-            "node",
-            node_keys.depth(F.col("node")).alias("depth"),
-            "attr_values",
-            "class_label",
-            "n_rows",
-            F.pmod(F.hash(*by, "node"), F.lit(n_batches)).alias("_batch"),
-        )
-        .repartitionById(n_batches, "_batch")
-        .groupBy("_batch")
-        .applyInArrow(lambda batch: finish_subtrees(batch, *arguments), schema)
-    )
+from gaintree.operators.reshape import position_table
+from gaintree.operators.scores import rank_candidates
+from gaintree.operators.staging import checkpoint
 
 
 def with_paths(nodes: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -227,17 +72,19 @@ def attribute_importance(nodes: DataFrame, n_attributes: int) -> DataFrame:
 
     ``importance`` sums the gain of the attribute's splits, each weighted by its share of the rows.
     """
-    # The root reports to every attribute, which supplies the row total and the unused attributes.
-    reports_to = f"if(depth = 0, sequence(0, {n_attributes - 1}), array(split_attr))"
-    own = "FILTER (WHERE attr = split_attr)"
-    bits = f"coalesce(sum(gain * n_rows) {own}, 0) / max(n_rows)"
-    return (
-        nodes.where("depth = 0 OR split_attr IS NOT NULL")
-        .withColumn("attr", F.explode(F.expr(reports_to)))
-        .groupBy("attr")
+    splits = checkpoint(
+        nodes.where("split_attr IS NOT NULL")
+        .groupBy(F.col("split_attr").alias("attr"))
         .agg(
-            F.expr(f"count(*) {own} AS n_splits"),
-            F.expr(f"min(depth) {own} AS min_depth"),
-            denoise(F.expr(bits)).alias("importance"),
-        )
+            F.expr("count(*) AS n_splits"),
+            F.expr("min(depth) AS min_depth"),
+            F.expr("sum(gain * n_rows) AS bits"),
+            F.expr("max(n_rows) AS largest"),
+        ),
+        n_root=F.expr("coalesce(max(largest), 1)"),
+    )
+    importance = denoise(F.zeroifnull("bits") / splits.facts["n_root"]).alias("importance")
+    attrs = position_table(nodes.sparkSession, range(n_attributes))
+    return attrs.join(splits.lookup(), "attr", "left").select(
+        "attr", F.zeroifnull("n_splits").alias("n_splits"), "min_depth", importance
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaintree.model import write_attributes
 from gaintree.operators import thresholds
 from gaintree.operators.discretize import binarize, discretize, fit_thresholds, multiway_intervals
-from gaintree.operators.staging import literal_table
+from gaintree.operators.reshape import position_table
 from gaintree.plans.catalog import (
     FEATURES,
     LABEL,
@@ -38,7 +38,7 @@ def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = labelled_claims(spark, data_dir)
     cells = thresholds.numeric_cells(claims, NUMERIC_BY_POSITION, LABEL)
     return (
-        literal_table(spark, ([attr] for attr in NUMERIC_BY_POSITION), "attr int")
+        position_table(spark, NUMERIC_BY_POSITION)
         .join(thresholds.count_distinct_values(cells, ["attr"]), "attr", "left")
         .join(thresholds.best_threshold(claims, NUMERIC_BY_POSITION, LABEL), "attr", "left")
         .selectExpr(

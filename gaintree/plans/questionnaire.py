@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.jobs.text import publish_rules
+from gaintree.operators.growth import grow_tree
 from gaintree.operators.parsing import attribute_names
 from gaintree.operators.reshape import gather_records, pivot_attributes
 from gaintree.operators.scores import rank_attributes
@@ -16,7 +17,7 @@ from gaintree.operators.selection import (
     top_attributes,
 )
 from gaintree.operators.staging import materialize
-from gaintree.operators.tree import grow_tree, tree_rules
+from gaintree.operators.tree import tree_rules
 from gaintree.plans.catalog import N_QUESTIONS, output_folder
 from gaintree.sources.tables import read_table, write_table
 

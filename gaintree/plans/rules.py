@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.operators import rulebooks, rulesets
-from gaintree.operators.staging import materialize, store
-from gaintree.operators.tree import grow_tree
+from gaintree.operators.growth import grow_tree, stage_patterns
+from gaintree.operators.staging import Staged, store
 from gaintree.plans.catalog import (
     CATEGORICAL,
     FEATURES,
@@ -56,20 +56,21 @@ def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.withColumnRenamed("n_rows", "n_claims")
 
 
-def _shortened(patterns: DataFrame) -> DataFrame:
-    return rulesets.shorten_rules(grow_tree(patterns, limits=READABLE), patterns, len(CATEGORICAL))
+def _shortened(patterns: Staged) -> DataFrame:
+    nodes = grow_tree(patterns, limits=READABLE)
+    return rulesets.shorten_rules(nodes, patterns.df, len(CATEGORICAL))
 
 
 def shorten_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the limited tree without the conditions that do not lower their error."""
-    rules = _shortened(materialize(claim_patterns(spark, data_dir)).df)
+    rules = _shortened(stage_patterns(claim_patterns(spark, data_dir)))
     return rules.select(rulesets.rule_text().alias("rule"), "n_rows", "n_errors", "n_leaves")
 
 
 def select_ordered_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short first-match rule list, closed by a default class, that can replace the tree."""
-    patterns = materialize(claim_patterns(spark, data_dir)).df
-    return rulesets.select_rule_list(_shortened(patterns), patterns, len(CATEGORICAL)).select(
+    patterns = stage_patterns(claim_patterns(spark, data_dir))
+    return rulesets.select_rule_list(_shortened(patterns), patterns.df, len(CATEGORICAL)).select(
         "rule_no",
         rulesets.rule_text().alias("rule"),
         "label",

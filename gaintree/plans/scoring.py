@@ -9,9 +9,9 @@ from gaintree.model import TreeModel
 from gaintree.operators import evaluation
 from gaintree.operators.baselines import naive_bayes
 from gaintree.operators.descent import keep_tree
+from gaintree.operators.growth import grow_tree, stage_patterns
 from gaintree.operators.reshape import value_array
-from gaintree.operators.staging import materialize
-from gaintree.operators.tree import grow_tree, with_paths
+from gaintree.operators.tree import with_paths
 from gaintree.plans.catalog import (
     CATEGORICAL,
     FEATURES,
@@ -48,9 +48,9 @@ def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_branch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes and values at which new claims find no branch."""
-    training = materialize(claim_patterns(spark, data_dir)).df
+    training = stage_patterns(claim_patterns(spark, data_dir))
     tree = keep_tree(grow_tree(training))
-    gaps = evaluation.unseen_branches(_new_patterns(spark, data_dir), tree, training)
+    gaps = evaluation.unseen_branches(_new_patterns(spark, data_dir), tree, training.df)
     return with_paths(gaps).selectExpr(
         "path", "attr_value", "attr", "n_rows AS n_claims", "seen_in_training"
     )

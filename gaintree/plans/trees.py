@@ -10,9 +10,11 @@ from gaintree.jobs.resumable import train_by_level
 from gaintree.jobs.text import publish_rules
 from gaintree.operators import pruning, tree
 from gaintree.operators.descent import keep_tree
+from gaintree.operators.growth import grow_tree
 from gaintree.operators.levels import Limits
+from gaintree.operators.node_cuts import to_mixed_patterns
 from gaintree.operators.staging import measure
-from gaintree.operators.variants import grow_with_missing_weights, grow_with_node_thresholds
+from gaintree.operators.unknowns import grow_with_missing_weights
 from gaintree.plans.catalog import (
     CATEGORICAL,
     FEATURES,
@@ -31,14 +33,14 @@ _SIZES = ("label", "n_rows", "n_label")
 
 def fit_tree(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Grow the full tree on the categorical attributes and store its node table in ``out``."""
-    nodes = tree.with_paths(tree.grow_tree(claim_patterns(spark, data_dir)))
+    nodes = tree.with_paths(grow_tree(claim_patterns(spark, data_dir)))
     stored = write_table(nodes, output_folder(spark, out))
     return stored.select("path", "depth", "split_attr", "gain_ratio", *_SIZES, "stop")
 
 
 def fit_tree_limited(spark: SparkSession, data_dir: str, limits: Limits = READABLE) -> DataFrame:
     """Grow a tree of readable size by limiting its depth and node size."""
-    nodes = tree.grow_tree(claim_patterns(spark, data_dir), limits=limits)
+    nodes = grow_tree(claim_patterns(spark, data_dir), limits=limits)
     return tree.with_paths(nodes).select("path", "depth", "split_attr", *_SIZES, "stop")
 
 
@@ -75,7 +77,7 @@ def fit_tree_node_thresholds(
 ) -> DataFrame:
     """Grow a tree that can cut a numeric attribute differently in every node."""
     claims = labelled_claims(spark, data_dir)
-    nodes = grow_with_node_thresholds(claims, FEATURES, LABEL, NUMERIC, limits)
+    nodes = grow_tree(to_mixed_patterns(claims, FEATURES, LABEL, NUMERIC), limits=limits)
     return tree.with_paths(nodes).select("path", "split_attr", "threshold", *_SIZES)
 
 
@@ -99,7 +101,7 @@ def resume_tree_training(
 
 def node_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every split of the full tree by the scores of the winner and its rivals."""
-    rivals = tree.split_candidates(tree.grow_tree(claim_patterns(spark, data_dir), detail=True))
+    rivals = tree.split_candidates(grow_tree(claim_patterns(spark, data_dir), detail=True))
     return tree.with_paths(rivals).select(
         "path", "attr", "n_values", "gain", "gain_ratio", "attr_rank"
     )
@@ -107,26 +109,26 @@ def node_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the class entropy each attribute removes across the full tree."""
-    nodes = tree.grow_tree(claim_patterns(spark, data_dir))
+    nodes = grow_tree(claim_patterns(spark, data_dir))
     return tree.attribute_importance(nodes, len(CATEGORICAL))
 
 
 def readable_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the limited tree, by column name, with their support."""
-    nodes = tree.grow_tree(claim_patterns(spark, data_dir), limits=READABLE)
+    nodes = grow_tree(claim_patterns(spark, data_dir), limits=READABLE)
     return tree.tree_rules(nodes, CATEGORICAL).select("rule", "n_rows", "n_label", "stop")
 
 
 def write_rules(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write all rules of the full tree to ``out`` and return the lines of that folder."""
     out = output_folder(spark, out)
-    text.write_rules(tree.tree_rules(tree.grow_tree(claim_patterns(spark, data_dir))), out)
+    text.write_rules(tree.tree_rules(grow_tree(claim_patterns(spark, data_dir))), out)
     return spark.read.text(out).toDF("rule")
 
 
 def export_pure_rules(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write to ``out`` the rules that have no exception and leave an attribute unused."""
-    nodes = tree.grow_tree(claim_patterns(spark, data_dir))
+    nodes = grow_tree(claim_patterns(spark, data_dir))
     named = tree.tree_rules(nodes, CATEGORICAL, strict=True).withColumnRenamed("rule", "named_rule")
     rules = tree.tree_rules(named).select(
         "rule", "named_rule", F.col("depth").alias("n_conditions"), "n_rows"
@@ -136,6 +138,6 @@ def export_pure_rules(spark: SparkSession, data_dir: str, out: str | None = None
 
 def prune_pessimistic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prune the full tree by pessimistic error estimates and write its rules to ``out``."""
-    pruned = pruning.prune_pessimistic(keep_tree(tree.grow_tree(claim_patterns(spark, data_dir))))
+    pruned = pruning.prune_pessimistic(keep_tree(grow_tree(claim_patterns(spark, data_dir))))
     rules = tree.tree_rules(pruned).select("rule", "n_rows", "n_label")
     return publish_rules(rules, output_folder(spark, out))

@@ -17,10 +17,11 @@ from gaintree.operators.baselines import binary_tree
 from gaintree.operators.descent import keep_tree
 from gaintree.operators.discretize import binarize, fit_thresholds
 from gaintree.operators.ensembles import bag_trees, boost_trees
+from gaintree.operators.growth import grow_tree
 from gaintree.operators.holdout import held_out_rows, holdout_split, numbered_holdout, training_rows
 from gaintree.operators.reshape import merge_patterns, to_patterns
 from gaintree.operators.staging import Staged, materialize
-from gaintree.operators.tree import grow_tree, with_paths
+from gaintree.operators.tree import with_paths
 from gaintree.plans.catalog import (
     CATEGORICAL,
     FEATURES,

@@ -8,14 +8,7 @@ from datetime import timedelta
 from itertools import combinations
 
 from tests.brute import learning as ml
-from tests.brute.tables import (
-    CATEGORICAL,
-    NUMERIC,
-    NUMERIC_ATTRS,
-    category,
-    examples_of,
-    values_of,
-)
+from tests.brute.tables import CATEGORICAL, NUMERIC, NUMERIC_ATTRS, category, examples_of, values_of
 
 
 def month_of(instant):

@@ -1,8 +1,10 @@
-"""Comparing results as multisets of rows."""
+"""Fetching results, and comparing them as multisets of rows."""
 
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -27,3 +29,15 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def lines_in(folder):
+    """The sorted lines of a folder of text that Spark wrote."""
+    parts = Path(folder).glob("part-*")
+    return sorted(line for part in parts for line in part.read_text().split("\n")[:-1])
+
+
+def collect_all(spark, plan, folders):
+    """The rows of ``plan`` on each folder, computed side by side."""
+    with ThreadPoolExecutor(len(folders)) as pool:
+        return list(pool.map(lambda folder: plan(spark, folder).collect(), folders))
