@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from gaintree.functions import nodes as node_keys
 from gaintree.functions.information import DEFAULT_Z, comparable, error_bound
 from gaintree.operators.rulebooks import RuleMatcher
 from gaintree.operators.scores import summarize_classes
-from gaintree.operators.staging import checkpoint, materialize, union_all
+from gaintree.operators.staging import Staged, checkpoint, materialize, union_all
 from gaintree.operators.tree import leaves
 
 # One pass over the rows counts every way to drop up to this many conditions from each rule.
@@ -117,14 +118,14 @@ def _pick_variants(
 
 
 def select_rule_list(
-    rules: DataFrame, patterns: DataFrame, n_attributes: int, min_share: float = 0.002
+    rules: DataFrame, patterns: DataFrame, n_attributes: int, min_share: float = 0.001
 ) -> DataFrame:
     """Reduce overlapping rules to a short ordered list that ends in a default class.
 
-    ``rules`` are those of :func:`shorten_rules`, and are tried from the lowest pessimistic error
-    up. Every row that they classify correctly backs the broadest rule that gives it its class. A
-    rule stays if at least ``min_share`` of all rows back it, so at most ``1 / min_share`` remain.
-    The default is the most common class of the rows that they leave, or else of all rows.
+    ``rules`` are those of :func:`shorten_rules`; in the list they stand by rising pessimistic
+    error. Starting from the majority class alone, rules are added while each turns at least
+    ``min_share`` of all rows from wrong to right, net. The default is then the most common class
+    of the rows that no rule meets, or else of all rows.
 
     Returns ``(rule_no, conditions, label, n_rows, n_correct)``, numbered from 1, with the rows for
     which each rule is the first to match. The last rule has no conditions.
@@ -133,37 +134,82 @@ def select_rule_list(
         patterns.withColumn("pattern_id", F.monotonically_increasing_id()),
         total=F.zeroifnull(F.sum("n_rows")),
     )
+    min_gain = max(min_share * rows.facts["total"], 1)
     priority = F.struct(
         comparable(error_bound(F.col("n_rows"), F.col("n_errors"))).alias("bound"),
         F.xxhash64("conditions", "label").alias("tie"),
     )
-    candidates = rules.where("size(conditions) > 0").select(
-        "conditions", "label", priority.alias("priority"), F.expr("n_rows - n_errors AS breadth")
+    could_gain = (F.size("conditions") > 0) & (F.expr("n_rows - n_errors") >= min_gain)
+    candidates = _pattern_matcher(
+        rules.where(could_gain).select("conditions", "label", priority.alias("priority")),
+        n_attributes,
     )
-    chosen = _well_backed(
-        _pattern_matcher(candidates, n_attributes), rows.df, min_share * rows.facts["total"]
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("priority", "conditions", "label")))
+
+    cases = _cases(candidates, rows.df)
+    chosen: list[int] = []
+    while additions := _worthwhile_additions(cases, candidates.rules, chosen, min_gain):
+        chosen += additions
+
     numbered = (
-        chosen.agg(in_order.alias("rules"))
+        candidates.rules.df.where(F.col("rule_id").isin(chosen))
+        .selectExpr("sort_array(collect_list(struct(priority, conditions, label))) AS rules")
         .selectExpr("posexplode(rules) AS (place, rule)")
         .selectExpr("place + 1 AS rule_no", "rule.conditions", "rule.label")
     )
     return _close_list(_pattern_matcher(numbered, n_attributes), rows.df)
 
 
-def _well_backed(candidates: RuleMatcher, rows: DataFrame, min_rows: float) -> DataFrame:
-    broadest = "max_by(rule_id, struct(breadth, priority)) FILTER (WHERE label = class_label)"
-    backed = (
+def _majority_class(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("class_label").agg(F.expr("sum(n_rows) AS n_rows"))
+    return summarize_classes(counts).select("label")
+
+
+def _cases(candidates: RuleMatcher, rows: DataFrame) -> DataFrame:
+    """Merge the rows of one class that meet the same rules; ``met`` lists those in list order."""
+    met = "sort_array(collect_list(struct(priority, rule_id, label = class_label AS is_right)))"
+    return materialize(
         candidates.matches(rows)
         .groupBy("pattern_id", "class_label", "n_rows")
-        .agg(F.expr("min_by(label, priority) AS answer"), F.expr(f"{broadest} AS rule_id"))
-        .where("answer = class_label")
-        .groupBy("rule_id")
+        .agg(F.expr(f"{met} AS met"))
+        .groupBy("met", (F.col("class_label") == _majority_class(rows).scalar()).alias("is_usual"))
+        .agg(F.expr("sum(n_rows) AS n_rows"))
+        .withColumn("case_id", F.monotonically_increasing_id())
+    ).df
+
+
+def _worthwhile_additions(
+    cases: DataFrame, rules: Staged, chosen: Sequence[int], min_gain: float
+) -> list[int]:
+    """The ids of rules that can join ``chosen`` together, each for a gain of its own.
+
+    A misclassified row backs only the most useful of the rules that would mend it, so near-equal
+    rules are not added for the same rows. This also bounds the result by rows over ``min_gain``.
+    """
+    is_chosen = F.transform("met", lambda rule: rule["rule_id"].isin(*chosen))
+    changes = (
+        cases.withColumn("place", F.array_position(F.array_append(is_chosen, True), True))
+        .withColumn("is_right_now", F.expr("coalesce(get(met, int(place) - 1).is_right, is_usual)"))
+        .selectExpr("case_id", "n_rows", "is_right_now", "inline(slice(met, 1, int(place) - 1))")
+        .where("is_right != is_right_now")
+    )
+    useful = (
+        changes.groupBy("rule_id")
+        .agg(
+            F.expr("sum(if(is_right, n_rows, -n_rows)) AS gain"),
+            F.expr("sum(if(is_right, 0, n_rows)) AS loss"),
+        )
+        .where(F.col("gain") >= min_gain)
+    )
+    backed = (
+        changes.where("is_right")
+        .join(rules.lookup(useful), "rule_id")
+        .groupBy("case_id", "n_rows")
+        .agg(F.expr("max_by(struct(rule_id, loss), struct(gain, priority)) AS favourite"))
+        .groupBy("favourite.rule_id", "favourite.loss")
         .agg(F.expr("sum(n_rows) AS n_backers"))
-        .where(F.col("n_backers") >= min_rows)
+        .where(F.expr("n_backers - loss") >= min_gain)
     )
-    return candidates.rules.df.join(candidates.rules.lookup(backed), "rule_id", "semi")
+    return [row.rule_id for row in backed.collect()]
 
 
 def _close_list(ordered: RuleMatcher, rows: DataFrame) -> DataFrame:
@@ -177,8 +223,7 @@ def _close_list(ordered: RuleMatcher, rows: DataFrame) -> DataFrame:
     )
     last_no = ordered.rules.n_rows + 1
     voters = counts.df.where("rule_no IS NULL") if counts.facts["any_left"] else counts.df
-    votes = voters.groupBy("class_label").agg(F.expr("sum(n_rows) AS n_rows"))
-    default = summarize_classes(votes).selectExpr(
+    default = _majority_class(voters).selectExpr(
         f"{last_no} AS rule_no", "array() AS conditions", "label"
     )
     return (
