@@ -1,7 +1,7 @@
 """Readable decision trees and rules from large labelled tables, on Apache Spark.
 
 The names below cover the way from delimited text or a DataFrame to rules. Evaluation, pruning, rule
-books and ensembles are in :mod:`gaintree.operators`, and streaming jobs in :mod:`gaintree.streaming`.
+books and ensembles are in :mod:`gaintree.operators`, and streams in :mod:`gaintree.streaming`.
 """
 
 from gaintree.jobs.text import export_holdout, prepare_dataset, train_from_text

@@ -1,4 +1,4 @@
-"""What the library needs to know about the cluster: its shared folder and its parallelism."""
+"""What the library needs to know about the cluster: its shared folder, width and size limits."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING = "spark.gaintree.broadcastBytes"
+TASK_CELLS_SETTING = "spark.gaintree.taskCells"
+
+MAX_TASK_SHARE = 0.25
+"""However small the input, a group with more than this share of it is never left to one task."""
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,3 +41,13 @@ def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a large shuffle."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Return the largest measured size of a table that is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(64 * 2**20)))
+
+
+def task_cells(spark: SparkSession) -> int:
+    """Return the most cells (rows times columns) of one group that a task works on in memory."""
+    return int(spark.conf.get(TASK_CELLS_SETTING, "2000000"))

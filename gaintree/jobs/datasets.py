@@ -28,7 +28,8 @@ def ingest_lines(lines: DataFrame, registry: DataFrame, out: str) -> DataFrame:
     """
     origin = ["dataset", "file_name", "line_no"]
     validated = validate_lines(lines, registry).drop("numeric")
-    checked = materialize(validated.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))).df
+    evidence = F.when(is_rejected(), F.col("line_text"))
+    checked = materialize(validated.withColumn("line_text", evidence)).df
     accepted = checked.where(F.col("status") == OK).select(*origin, "attr_values", "class_label")
     rejected = checked.where(is_rejected()).selectExpr(*origin, "line_text", "status AS reason")
     write_table(accepted, f"{out}/rows", ["dataset"])

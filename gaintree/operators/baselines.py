@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -10,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.cluster import parallelism, shared_folder
+from gaintree.cluster import parallelism
 from gaintree.functions.information import comparable
 from gaintree.functions.values import category, finite
 from gaintree.operators.reshape import labelled
@@ -31,10 +32,36 @@ def naive_bayes(train: DataFrame, df: DataFrame, features: Sequence[str], label:
     """
     counts = checkpoint(value_class_counts(train, features, label)).df
     class_sizes = _class_sizes(counts)
-    labels, sizes = F.lit(list(class_sizes)), F.lit([float(n) for n in class_sizes.values()])
     if not class_sizes:
         return _no_predictions(df, "probability")
+    model = checkpoint(_log_likelihoods(counts, class_sizes))
 
+    joined = df
+    for attr, name in enumerate(features):
+        evidence = model.df.where(F.col("attr") == attr).selectExpr(
+            f"attr_value AS _value_{attr}", f"logs AS _logs_{attr}"
+        )
+        same_value = category(F.col(name)) == F.col(f"_value_{attr}")
+        joined = joined.join(model.lookup(evidence), same_value, "left")
+
+    def log_score(log_prior: Column, place: Column) -> Column:
+        terms = (F.zeroifnull(F.get(f"_logs_{attr}", place)) for attr in range(len(features)))
+        return sum(terms, log_prior)
+
+    log_priors = F.lit([math.log(size) for size in class_sizes.values()])
+    scored = compute_once(joined, "_scores", F.transform(log_priors, log_score))
+    scored = compute_once(scored.select(*df.columns, "_scores"), "_total", _log_sum("_scores"))
+    ranks = F.transform("_scores", lambda score: comparable(F.exp(score - F.col("_total"))))
+    winner = F.array_position(ranks, F.array_max(ranks)).cast("int")
+    return scored.select(
+        *df.columns,
+        F.element_at(F.lit(list(class_sizes)), winner).alias("predicted"),
+        F.exp(F.element_at("_scores", winner) - F.col("_total")).alias("probability"),
+    )
+
+
+def _log_likelihoods(counts: DataFrame, class_sizes: Mapping[str, int]) -> DataFrame:
+    """``(attr, attr_value, logs)``, with the smoothed log-likelihood under each class in order."""
     values = counts.groupBy("attr", "attr_value").agg(
         F.expr("map_from_entries(collect_list(struct(class_label, n_rows))) AS hits")
     )
@@ -44,29 +71,15 @@ def naive_bayes(train: DataFrame, df: DataFrame, features: Sequence[str], label:
         hits = F.zeroifnull(F.try_element_at("hits", name))
         return F.log((hits + 1) / (size + F.col("n_values")))
 
-    model = checkpoint(
-        values.join(n_values, "attr").select(
-            "attr", "attr_value", F.zip_with(labels, sizes, log_likelihood).alias("_evidence")
-        )
-    )
-
-    scored = df.withColumn("_logs", F.transform(sizes, lambda size: F.log(size)))
-    for attr, name in enumerate(features):
-        evidence = model.df.where(F.col("attr") == attr).selectExpr("attr_value AS _value", "_evidence")
-        scored = scored.join(model.lookup(evidence), category(F.col(name)) == F.col("_value"), "left")
-        combined = F.coalesce(F.zip_with("_logs", "_evidence", lambda a, b: a + b), "_logs")
-        scored = scored.select(*df.columns, combined.alias("_logs"))
-
-    odds = F.expr("transform(_logs, score -> exp(score - _top))")
-    scored = compute_once(compute_once(scored, "_top", F.array_max("_logs")), "_odds", odds)
-    scored = compute_once(scored, "_total", F.expr("aggregate(_odds, 0D, (a, b) -> a + b)"))
+    logs = F.zip_with(F.lit(list(class_sizes)), F.lit(list(class_sizes.values())), log_likelihood)
+    return values.join(n_values, "attr").select("attr", "attr_value", logs.alias("logs"))
 
-    def option(odd: Column, name: Column) -> Column:
-        share = odd / F.col("_total")
-        return F.struct(-comparable(share), name.alias("predicted"), share.alias("probability"))
 
-    scored = compute_once(scored, "_best", F.array_min(F.zip_with("_odds", labels, option)))
-    return scored.select(*df.columns, "_best.predicted", "_best.probability")
+def _log_sum(logs: str) -> Column:
+    """The logarithm of a sum that is given as an array of logarithms, without underflow."""
+    return F.aggregate(
+        logs, F.lit(-math.inf), lambda a, b: F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b)))
+    )
 
 
 def binary_tree(
@@ -83,8 +96,6 @@ def binary_tree(
     Adds ``predicted`` and its training share in the leaf, ``confidence``. The most frequent values
     of an attribute get a code each; rarer and unseen ones share the last of ``max_bins`` codes.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
     counts = checkpoint(value_class_counts(train, categorical or [label], label)).df
     classes = list(_class_sizes(counts))
     if not classes:
@@ -103,7 +114,7 @@ def binary_tree(
         labelled(train, label)
         .groupBy(*inputs, _code(F.col("class_label"), classes, "_class"))
         .agg(F.expr("double(count(*)) AS _weight"))
-        .repartition(parallelism(spark), *names)
+        .repartition(parallelism(train.sparkSession), *names)
         .sortWithinPartitions(*names, "_class")
     )
     model = DecisionTreeClassifier(

@@ -140,13 +140,14 @@ def binned_patterns(lines: DataFrame, registry: DataFrame) -> DataFrame:
     cuts = best_cuts(balanced_ranges(numbers, _FIELD), _FIELD)
 
     # A field without a cut holds a single number, which is printed in its place.
+    text = double_text(F.coalesce("threshold", "lowest"))
     bins = checkpoint(
         numbers.groupBy(*_FIELD)
         .agg(F.expr("min(x) AS lowest"))
         .join(cuts, _FIELD, "left")
-        .withColumn("text", double_text(F.coalesce("threshold", "lowest")))
+        .withColumn("cut", F.struct("threshold", text.alias("text")))
         .groupBy("dataset")
-        .agg(F.expr("map_from_entries(collect_list(struct(attr, struct(threshold, text)))) AS bins"))
+        .agg(F.expr("map_from_entries(collect_list(struct(attr, cut))) AS bins"))
     )
 
     def binned(value: Column, attr: Column) -> Column:
@@ -155,7 +156,8 @@ def binned_patterns(lines: DataFrame, registry: DataFrame) -> DataFrame:
         return F.when(cut.isNull(), value).otherwise(F.coalesce(side, cut["text"]))
 
     rows = rows.join(bins.lookup(), "dataset", "left")
-    return merge_patterns(rows.withColumn("attr_values", F.transform("attr_values", binned)), ["dataset"])
+    rows = rows.withColumn("attr_values", F.transform("attr_values", binned))
+    return merge_patterns(rows, ["dataset"])
 
 
 def _as_numeric_cells(cells: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sending rows down a grown tree.
 
 A row descends while its node has a branch for its value, so an unseen value stops it at an inner
-node and never drops it. Each level is one equi-join. With a small tree they all probe the same
-broadcast table inside one stage, and the rows are not shuffled at all.
+node and never drops it. Each step is one equi-join on node and value. With a small tree all steps
+probe the same broadcast table inside one stage, and the rows are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -13,15 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
+from gaintree.operators.joins import answer_once_per_value, join_null_safe
 from gaintree.operators.reshape import value_array
-from gaintree.operators.staging import (
-    Staged,
-    broadcast_if_fits,
-    checkpoint,
-    join_null_safe,
-    measure,
-    total_bytes,
-)
+from gaintree.operators.staging import Staged, checkpoint, measure, total_bytes
 
 _STEP = "struct(node, split_attr, label AS predicted, n_label / n_rows AS confidence)"
 
@@ -42,55 +36,63 @@ def descend(rows: DataFrame, tree: Staged, by: Sequence[str] = ()) -> DataFrame:
     Adds that ``node``, its ``split_attr`` (null at a leaf), its label as ``predicted`` and that
     label's training share as ``confidence``. Rows whose group has no tree are left out.
     """
-    roots = tree.df.where("depth = 0").select(*by, F.expr(f"{_STEP} AS _at"))
-    if by:
-        walking = join_null_safe(rows, tree.lookup(roots), by)
-    else:
-        walking = rows.where(F.lit(tree.n_rows > 0)).withColumn("_at", roots.scalar())
+    return _walk(rows, tree, _levels(tree), by)
 
-    same_tree = (f"`{name}` <=> `_tree_{name}`" for name in by)
-    same_branch = ["_at.node = _parent", "get(attr_values, _at.split_attr) = _value"]
-    has_branch = F.expr(" AND ".join([*same_tree, *same_branch]))
-    advance = [*map(F.col, rows.columns), F.expr("coalesce(_child, _at) AS _at")]
-    for branches in _branches_by_depth(tree, by):
-        walking = walking.join(branches, has_branch, "left").select(advance)
-    return walking.select(*rows.columns, "_at.*")
+
+def classify(df: DataFrame, features: Sequence[str], tree: Staged) -> DataFrame:
+    """Add ``predicted``, ``confidence``, ``path`` and ``at_leaf`` to a table or a stream."""
+    rows, levels = df.withColumn("attr_values", value_array(features)), _levels(tree)
+    if df.isStreaming or all(level.is_small for level in levels):
+        ended = _walk(rows, tree, levels)
+    else:
+        # Only distinct value combinations take the shuffles of a large tree's levels.
+        ended = answer_once_per_value(rows, "attr_values", lambda keys: _walk(keys, tree, levels))
+    return ended.select(
+        *df.columns,
+        "predicted",
+        "confidence",
+        node_keys.path_text(F.col("node")).alias("path"),
+        F.expr("split_attr IS NULL AS at_leaf"),
+    )
 
 
-def _branches_by_depth(tree: Staged, by: Sequence[str]) -> list[DataFrame]:
-    """The join side for each step down.
+def _levels(tree: Staged) -> list[Staged]:
+    """The nodes to search at each step down.
 
     A large tree is joined level by level. Its upper levels, whose keys are the hot ones, are
     still small enough to broadcast; rows that have stopped stay spread by their node.
     """
-    columns = [
-        *(F.col(name).alias(f"_tree_{name}") for name in by),
-        node_keys.ancestor(F.col("node"), F.col("depth") - 1).alias("_parent"),
-        node_keys.last_value(F.col("node")).alias("_value"),
-        F.expr(f"{_STEP} AS _child"),
-    ]
     branches = tree.df.where("depth > 0")
     if tree.is_small:
-        return [tree.lookup(branches.select(columns))] * tree.facts["max_depth"]
+        return [Staged(branches, tree.facts)] * tree.facts["max_depth"]
     sizes = branches.groupBy("depth").agg(total_bytes(branches.schema)).collect()
     return [
-        broadcast_if_fits(branches.where(F.col("depth") == depth).select(columns), n_bytes)
+        Staged(branches.where(F.col("depth") == depth), {"n_bytes": n_bytes})
         for depth, n_bytes in sorted(sizes)
     ]
 
 
-def classify(df: DataFrame, features: Sequence[str], tree: Staged) -> DataFrame:
-    """Add ``predicted``, ``confidence``, ``path`` and ``at_leaf`` to a table or a stream."""
-    rows = df.withColumn("attr_values", value_array(features))
-    if tree.is_small or df.isStreaming:
-        ended = descend(rows, tree)
+def _walk(
+    rows: DataFrame, tree: Staged, levels: Sequence[Staged], by: Sequence[str] = ()
+) -> DataFrame:
+    roots = tree.df.where("depth = 0").select(*by, F.expr(f"{_STEP} AS _at"))
+    if by:
+        sized = tree if tree.is_small else measure(roots)
+        walking = join_null_safe(rows, sized.lookup(roots), by)
     else:
-        # Only distinct value combinations take the shuffles of a large tree's levels.
-        ended = rows.join(descend(rows.select("attr_values").distinct(), tree), "attr_values")
-    return ended.select(
-        *df.columns,
-        "predicted",
-        "confidence",
-        node_keys.path_text(F.col("node")).alias("path"),
-        F.expr("split_attr IS NULL AS at_leaf"),
-    )
+        walking = rows.where(F.lit(tree.n_rows > 0)).withColumn("_at", roots.scalar())
+
+    branch = [
+        *(F.col(name).alias(f"_tree_{name}") for name in by),
+        node_keys.ancestor(F.col("node"), F.col("depth") - 1).alias("_parent"),
+        node_keys.last_value(F.col("node")).alias("_value"),
+        F.expr(f"{_STEP} AS _child"),
+    ]
+    same_tree = (f"`{name}` <=> `_tree_{name}`" for name in by)
+    same_branch = ["_at.node = _parent", "get(attr_values, _at.split_attr) = _value"]
+    has_branch = F.expr(" AND ".join([*same_tree, *same_branch]))
+    advance = [*map(F.col, rows.columns), F.expr("coalesce(_child, _at) AS _at")]
+    for level in levels:
+        branches = level.lookup(level.df.select(branch))
+        walking = walking.join(branches, has_branch, "left").select(advance)
+    return walking.select(*rows.columns, "_at.*")

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.values import bin_name, double_text, finite, format_double
-from gaintree.operators.reshape import Features
-from gaintree.operators.scores import summarize_classes
-from gaintree.operators.staging import checkpoint, materialize, union_all
-from gaintree.operators.thresholds import balanced_ranges, best_cuts, best_threshold, numeric_cells
+from gaintree.operators.thresholds import best_threshold
 
 Thresholds = Mapping[str, float | None]
 
-_INTERVAL = ["attr", "turns"]
-
 
 def fit_thresholds(df: DataFrame, numeric: Sequence[str], label: str) -> dict[str, float | None]:
     """The best threshold of each column, or None if it lacks two distinct finite values."""
@@ -43,93 +38,3 @@ def _bin(value: Column, threshold: float | None) -> Column:
 def discretize(df: DataFrame, numeric: Sequence[str], label: str) -> DataFrame:
     """Cut each of the ``numeric`` columns in two at its best threshold; keep all rows."""
     return binarize(df, fit_thresholds(df, numeric, label))
-
-
-def multiway_intervals(df: DataFrame, numeric: Features, label: str) -> DataFrame:
-    """Cut each column into as many intervals as the classes justify.
-
-    This is the method of Fayyad and Irani (IJCAI 1993): cut at the highest gain, and repeat on
-    both sides while the cut saves more bits than it takes to describe. All open intervals of all
-    columns are searched together. Returns ``(attr, bin_no, low, high, n_rows, label)``; an
-    interval holds the values above ``low`` and up to ``high``, which are null at the open ends.
-    """
-    cells = balanced_ranges(numeric_cells(df, numeric, label), ["attr"])
-    # An interval is named by the turns that lead to it, so the whole column has an empty name.
-    points = materialize(
-        cells.groupBy("attr", "range_no", "x", "class_label").agg(
-            F.expr("sum(n_rows) AS n_rows"), F.lit("").alias("turns")
-        )
-    ).df
-
-    members, finished = points, []
-    while True:
-        judged = checkpoint(_judge_best_cuts(members), any_cut=F.bool_or("is_cut"))
-        finished.append(judged.df.where("NOT is_cut").select("attr", "whole.*"))
-        if not judged.facts["any_cut"]:
-            break
-        members = (
-            points.drop("turns")
-            .join(judged.lookup(_halves(judged.df)), ["attr", "range_no"])
-            .where("x BETWEEN lowest.x AND highest.x")
-        )
-
-    upwards = Window.partitionBy("attr").orderBy("lowest.x")
-    return union_all(finished).select(
-        "attr",
-        (F.row_number().over(upwards) - 1).alias("bin_no"),
-        ((F.lag("highest.x").over(upwards) + F.col("lowest.x")) / 2).alias("low"),
-        ((F.col("highest.x") + F.lead("lowest.x").over(upwards)) / 2).alias("high"),
-        "n_rows",
-        "label",
-    )
-
-
-def _judge_best_cuts(members: DataFrame) -> DataFrame:
-    """Per open interval: its summary, those of the sides of its best cut, and whether that pays."""
-    cuts = checkpoint(best_cuts(members, _INTERVAL, "gain").select(*_INTERVAL, "separator"))
-    span = [F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest")]
-    counts = (
-        members.join(cuts.lookup(), _INTERVAL, "left")
-        .groupBy(*_INTERVAL, F.expr("if(x > separator, 'R', 'L')").alias("turn"), "class_label")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("struct(min(x) AS x, min(range_no) AS range_no) AS lowest"),
-            F.expr("struct(max(x) AS x, max(range_no) AS range_no) AS highest"),
-        )
-        .repartition(*_INTERVAL)
-        .withColumn("turn", F.explode(F.expr("array(turn, '')")))
-        .groupBy(*_INTERVAL, "turn", "class_label")
-        .agg(F.expr("sum(n_rows) AS n_rows"), *span)
-    )
-    summary = "struct(turn, n_rows, n_classes, entropy, label, lowest, highest)"
-    n, k = "whole.n_rows", "whole.n_classes"
-    saved = f"{n} * whole.entropy - side_rows"
-    # The middle terms are log2(3^k - 2), in a form that does not overflow with many classes.
-    spent = f"""log2({n} - 1) + {k} * log2(3) + log2(1 - 2 * pow(3, -{k}))
-                + side_classes - {k} * whole.entropy"""
-    return (
-        summarize_classes(counts, [*_INTERVAL, "turn"], span)
-        .groupBy(*_INTERVAL)
-        .agg(
-            F.expr(f"max({summary}) FILTER (WHERE turn = '') AS whole"),
-            F.expr(f"collect_list({summary}) FILTER (WHERE turn != '') AS sides"),
-            F.expr("sum(n_rows * entropy) FILTER (WHERE turn != '') AS side_rows"),
-            F.expr("sum(n_classes * entropy) FILTER (WHERE turn != '') AS side_classes"),
-        )
-        .withColumn("is_cut", F.expr(f"size(sides) = 2 AND {k} > 1 AND {saved} > {spent}"))
-    )
-
-
-def _halves(judged: DataFrame) -> DataFrame:
-    """Both sides of every accepted cut, once per range that they touch, for an equi-join."""
-    return (
-        judged.where("is_cut")
-        .select(*_INTERVAL, F.inline("sides"))
-        .selectExpr(
-            "attr",
-            "turns || turn AS turns",
-            "lowest",
-            "highest",
-            "explode(sequence(lowest.range_no, highest.range_no)) AS range_no",
-        )
-    )

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from gaintree.functions.information import majority
 from gaintree.operators.descent import descend, keep_tree, stored_tree
 from gaintree.operators.growth import grow_tree, stage_patterns
+from gaintree.operators.joins import answer_once_per_value
 from gaintree.operators.levels import Limits
 from gaintree.operators.reshape import labelled, to_patterns, value_array
 from gaintree.operators.staging import Staged, materialize, union_all
 
+BAGGING_LIMITS = Limits(max_depth=6, min_rows=50)
+BOOSTING_LIMITS = Limits(max_depth=4, min_rows=50)
+
 # The chance that a row is drawn more often than this is below 1e-10.
 _MAX_DRAWS = 12
 # Boosting weights are integers with about this total, so their sums never depend on task order.
 _TOTAL_WEIGHT = 2**48
 # Likewise, a tree's say in the vote is counted in millionths.
-_SAY_UNIT = 1_000_000
+_VOTES_PER_SAY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -34,24 +38,23 @@ class Ensemble:
     votes: Sequence[int]
 
     def classify(self, df: DataFrame) -> DataFrame:
-        """Add the class with the most votes as ``predicted`` (ties: smallest), and ``n_votes``.
-
-        Each distinct combination of values is put to the vote once.
-        """
+        """Add the class with the most votes as ``predicted`` (ties: smallest), and ``n_votes``."""
         rows = df.withColumn("attr_values", value_array(self.features))
-        voters = F.posexplode(F.lit(list(self.votes)).cast("array<bigint>"))
-        ballots = rows.select("attr_values").distinct().select("*", voters.alias("tree_no", "votes"))
-        winners = (
+        return answer_once_per_value(rows, "attr_values", self._vote).drop("attr_values")
+
+    def _vote(self, cases: DataFrame) -> DataFrame:
+        votes = F.lit(list(self.votes)).cast("array<bigint>")
+        ballots = cases.select("*", F.posexplode(votes).alias("tree_no", "votes"))
+        return (
             descend(ballots, self.trees, ["tree_no"])
-            .groupBy("attr_values", "predicted")
+            .groupBy(*cases.columns, "predicted")
             .agg(F.expr("sum(votes) AS votes"))
-            .groupBy("attr_values")
+            .groupBy(*cases.columns)
             .agg(
                 majority(F.col("predicted"), F.col("votes")).alias("predicted"),
                 F.expr("max(votes) AS n_votes"),
             )
         )
-        return rows.join(winners, "attr_values").drop("attr_values")
 
 
 def bag_trees(
@@ -60,7 +63,7 @@ def bag_trees(
     label: str,
     row_key: str,
     n_trees: int = 9,
-    limits: Limits = Limits(max_depth=6, min_rows=50),
+    limits: Limits = BAGGING_LIMITS,
     seed: int = 0,
 ) -> Ensemble:
     """Grow trees on bootstrap samples (Breiman, 1996), all in one pass over ``df``.
@@ -92,7 +95,7 @@ def boost_trees(
     features: Sequence[str],
     label: str,
     n_trees: int = 5,
-    limits: Limits = Limits(max_depth=4, min_rows=50),
+    limits: Limits = BOOSTING_LIMITS,
     learning_rate: float = 0.5,
 ) -> Ensemble:
     """Grow trees in turn, each with more weight on the rows that the last one got wrong.
@@ -106,25 +109,24 @@ def boost_trees(
     unit = max(1, _TOTAL_WEIGHT // (n_rows or 1))
     weighted = patterns.withColumn("n_rows", F.col("n_rows") * unit)
     limits = replace(limits, min_rows=limits.min_rows * unit)
+    training_error = F.expr("sum(if(split_attr IS NULL, n_rows - n_label, 0)) / max(n_rows)")
 
-    n_wrong = F.expr("sum(if(split_attr IS NULL, n_rows - n_label, 0))")
-    members: list[tuple[DataFrame, float]] = []
-    while len(members) < n_trees:
+    trees, votes = [], []
+    while len(trees) < n_trees:
         staged = stage_patterns(weighted)
-        tree = keep_tree(grow_tree(staged, limits=limits), error=n_wrong / F.max("n_rows"))
+        tree = keep_tree(grow_tree(staged, limits=limits), error=training_error)
         error = tree.facts["error"]
-        if not error:
-            members = [(tree.df, 1.0)]
-            break
-        say = learning_rate * math.log((1 - error) / error * (n_classes - 1))
+        say = learning_rate * math.log((1 - error) / error * (n_classes - 1)) if error else 0
         if say <= 0:
-            members = members or [(tree.df, 1.0)]
+            if not error or not trees:
+                trees, votes = [tree.df], [1]
             break
-        members.append((tree.df, say))
+        trees.append(tree.df)
+        votes.append(math.ceil(say * _VOTES_PER_SAY))
         weighted = _reweigh(staged.df.drop("node"), tree, math.exp(say), error)
 
-    trees = union_all(nodes.withColumn("tree_no", F.lit(no)) for no, (nodes, _) in enumerate(members))
-    return Ensemble(stored_tree(trees), features, [math.ceil(say * _SAY_UNIT) for _, say in members])
+    numbered = (nodes.withColumn("tree_no", F.lit(no)) for no, nodes in enumerate(trees))
+    return Ensemble(stored_tree(union_all(numbered)), features, votes)
 
 
 def _reweigh(patterns: DataFrame, tree: Staged, boost: float, error: float) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from gaintree.functions import nodes as node_keys
 from gaintree.functions.information import denoise
 from gaintree.operators.descent import descend
+from gaintree.operators.joins import join_null_safe
 from gaintree.operators.levels import split_value
-from gaintree.operators.staging import Staged, checkpoint, join_null_safe
+from gaintree.operators.staging import Staged, checkpoint
 from gaintree.operators.windows import sum_before
 
 _SCORE_BUCKETS = 4096

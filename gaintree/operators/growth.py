@@ -7,7 +7,7 @@ Growth has three phases, after Panda et al., *PLANET* (VLDB 2009):
    level, so their counts combine to almost nothing before the shuffle, however skewed they are.
 3. The patterns of all *small* nodes are shuffled once, and tasks finish their subtrees.
 
-A node is small if its patterns have at most ``spark.gaintree.subtreeCells`` cells and are at most a
+A node is small if its patterns have at most ``spark.gaintree.taskCells`` cells and are at most a
 quarter of all patterns. Nodes are never collected; the tree is a DataFrame from start to end.
 """
 
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gaintree.cluster import MAX_TASK_SHARE, task_cells
 from gaintree.functions import nodes as node_keys
+from gaintree.operators.joins import join_null_safe
 from gaintree.operators.levels import (
     NODE_SCHEMA,
     UNLIMITED,
@@ -32,14 +34,9 @@ from gaintree.operators.levels import (
 )
 from gaintree.operators.node_cuts import NodeCuts, number_columns
 from gaintree.operators.scores import pattern_counts, score_counts
-from gaintree.operators.staging import Staged, checkpoint, join_null_safe, materialize, union_all
+from gaintree.operators.staging import Staged, checkpoint, materialize, union_all
 from gaintree.operators.subtrees import finish_subtrees
 
-SUBTREE_SETTING = "spark.gaintree.subtreeCells"
-DEFAULT_SUBTREE_CELLS = 2_000_000
-
-_MAX_SUBTREE_SHARE = 0.25
-
 _DETAIL_SCHEMA = """
     classes array<struct<class_label: string, n_class: bigint>>,
     candidates array<struct<attr: int, n_values: bigint, gain: double, gain_ratio: double>>"""
@@ -100,10 +97,8 @@ class _Growth:
         self.patterns, self.by, self.limits, self.detail = patterns, list(by), limits, detail
         self.node = [*by, "node"]
 
-        spark = patterns.df.sparkSession
-        cells = int(spark.conf.get(SUBTREE_SETTING, str(DEFAULT_SUBTREE_CELLS)))
-        fits_memory = cells // (patterns.facts["width"] + 1)
-        self.task_size = max(1, min(fits_memory, int(patterns.n_rows * _MAX_SUBTREE_SHARE)))
+        fits_memory = task_cells(patterns.df.sparkSession) // (patterns.facts["width"] + 1)
+        self.task_size = max(1, min(fits_memory, int(patterns.n_rows * MAX_TASK_SHARE)))
 
         self.numbers = number_columns(patterns.df, by)
         if self.numbers and detail:

@@ -1,4 +1,7 @@
-"""Repeatable splits into training and test rows."""
+"""Repeatable splits into training and test rows.
+
+For ``from_scan`` see :func:`gaintree.operators.windows.index_rows`.
+"""
 
 from __future__ import annotations
 
@@ -37,13 +40,13 @@ def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("subset") == TEST)
 
 
-def numbered_holdout(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def numbered_holdout(df: DataFrame, order_by: Sequence[str], from_scan: bool = False) -> DataFrame:
     """Add ``row_index`` and ``subset``. This sorts all rows; :func:`holdout_split` does not."""
-    numbered = number_sorted(df, order_by)
+    numbered = number_sorted(df, order_by, from_scan)
     return numbered.df.withColumn("subset", subset_of(F.col("row_index"), numbered.n_rows))
 
 
-def holdout_split(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def holdout_split(df: DataFrame, order_by: Sequence[str], from_scan: bool = False) -> DataFrame:
     """Add ``subset``: ``train`` for the first :func:`training_size` rows, else ``test``.
 
     If the order starts with a number or a timestamp, approximate quantiles locate a thin band
@@ -51,7 +54,7 @@ def holdout_split(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     counts confirm that the band holds the boundary, so the result is that of a full sort.
     """
     if not isinstance(df.schema[order_by[0]].dataType, (T.NumericType, T.TimestampType)):
-        return numbered_holdout(df, order_by).drop("row_index")
+        return numbered_holdout(df, order_by, from_scan).drop("row_index")
 
     lead = F.coalesce(F.col(order_by[0]).cast("double"), F.lit(float("-inf")))
     shares = [_TRAINING_SHARE - 2 * _QUANTILE_ERROR, _TRAINING_SHARE + 2 * _QUANTILE_ERROR]
@@ -65,7 +68,7 @@ def holdout_split(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
         below, n_below = F.lit(False), 0
     if n_above > n_rows - n_train:
         above = F.lit(False)
-    band = index_rows(df.where(~below & ~above), order_by)
+    band = index_rows(df.where(~below & ~above), order_by, from_scan)
     band = band.withColumn("subset", subset_of(F.col("row_index") + n_below, n_rows))
     rest = df.where(below | above).withColumn("subset", F.when(below, TRAIN).otherwise(TEST))
     return rest.unionByName(band.drop("row_index"))

@@ -101,7 +101,14 @@ def any_split() -> Column:
 def to_children(rows: DataFrame, level: Staged) -> DataFrame:
     """Move patterns from the nodes of ``level`` to their children; those in leaves are done."""
     splits = level.df.where("stop IS NULL").select("node", "split_attr")
-    return rows.join(level.lookup(splits), "node").withColumn("node", next_node()).drop("split_attr")
+    moved = rows.join(level.lookup(splits), "node").withColumn("node", next_node())
+    return moved.drop("split_attr")
+
+
+def undo_splits(node_table: DataFrame, keep: Column, reason: str) -> DataFrame:
+    """Turn the inner nodes for which ``keep`` is false into leaves that stop for ``reason``."""
+    split = {name: F.when(keep, F.col(name)) for name in ("split_attr", "gain", "gain_ratio")}
+    return node_table.withColumns({**split, "stop": F.coalesce("stop", F.when(~keep, reason))})
 
 
 def limit_lineage(rows: DataFrame, level: Staged, depth: int) -> DataFrame:

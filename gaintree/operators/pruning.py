@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaintree.functions import nodes as node_keys
 from gaintree.functions.information import DEFAULT_Z, error_bound
 from gaintree.operators.evaluation import node_quality
+from gaintree.operators.levels import undo_splits
 from gaintree.operators.staging import Staged, checkpoint
 
 _COST_TOLERANCE = 1e-6
@@ -61,13 +62,9 @@ def _prune(nodes: DataFrame, max_depth: int) -> DataFrame:
         .where("has_parent OR depth = 0")
         .join(splits.lookup(), "node", "left")
     )
-    still_splits = F.col("subtree_cost").isNotNull()
-    changes = {name: F.when(still_splits, F.col(name)) for name in ("split_attr", "gain", "gain_ratio")}
-    changes["stop"] = F.when(~still_splits, F.coalesce("stop", F.lit("pruned")))
-    kept = nodes.drop("leaf_cost", "split_cost").columns
-    return remaining.withColumns(changes).select(
-        *kept, F.coalesce("subtree_cost", "leaf_cost").alias("cost")
-    )
+    pruned = undo_splits(remaining, F.col("subtree_cost").isNotNull(), "pruned")
+    cost = F.coalesce("subtree_cost", "leaf_cost").alias("cost")
+    return pruned.select(*nodes.drop("leaf_cost", "split_cost").columns, cost)
 
 
 def _subtree_costs(nodes: DataFrame, max_depth: int) -> DataFrame:

@@ -48,7 +48,8 @@ def apply_reviews(ledger: DataFrame, reviews: DataFrame, open_claims: DataFrame)
     """Update a ledger; a reviewed claim that it lacks is taken from ``open_claims``."""
     latest = latest_reviews(reviews)
     missing = latest.join(ledger, "claim_id", "anti")
-    arrivals = open_claims.join(missing, "claim_id", "semi").selectExpr("*", "string(NULL) AS outcome")
+    undecided = open_claims.selectExpr("*", "string(NULL) AS outcome")
+    arrivals = undecided.join(missing, "claim_id", "semi")
     review = F.col("review")
     applies = review.isNotNull() & F.expr(
         "struct(review.reviewed_at, review.review_id) > struct(reviewed_at, review_id)"

@@ -1,130 +1,19 @@
-"""Parsing rule files, and matching rows against rules that may overlap.
-
-Rules are matched by an equi-join, never by testing every rule on every row. A rule's *shape* is the
-set of categorical attributes that it tests, and its *key* combines the hashes of the values that it
-wants there. A row computes its own key once per shape in use and finds the rules with that key. The
-join condition then checks the actual values and the numeric bounds.
-"""
+"""Books of rules in the exported text format: parsing, applying and auditing them."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.fields import without_last
 from gaintree.functions.values import category, finite, parse_number
+from gaintree.operators.matching import RuleMatcher
 from gaintree.operators.reshape import labelled
-from gaintree.operators.staging import checkpoint, compute_once
-
-# Keys use the most tested attributes only, which allows at most 2^8 shapes.
-_MAX_KEY_ATTRIBUTES = 8
-
-
-class RuleMatcher:
-    """Rules prepared for joining with rows.
-
-    Args:
-        rules: any table with ``conditions``, an ``array<struct<attr, attr_value>>``. On a numeric
-            attribute the value is ``<t`` (at most ``t``) or ``>t`` (above ``t``).
-        categories: for each categorical position, the expression that gives a row's value.
-        numbers: the same for numeric positions; a null meets no condition.
-    """
-
-    def __init__(
-        self,
-        rules: DataFrame,
-        categories: Mapping[int, Column],
-        numbers: Mapping[int, Column] | None = None,
-    ) -> None:
-        self._categories = categories
-        self._numbers = numbers or {}
-        self.rules = checkpoint(rules.withColumn("rule_id", F.monotonically_increasing_id()))
-        self._keyed = self._key_attributes()
-        self._index = checkpoint(self._compile(), shapes=F.collect_set("_rule_shape"))
-
-    def matches(self, rows: DataFrame) -> DataFrame:
-        """One record per row and rule that it meets, with the columns of both but ``conditions``."""
-        values = {**self._categories, **self._numbers}
-        cells = [value.alias(f"value_{attr}") for attr, value in values.items()]
-        hashes = [_hash(attr, values[attr]).alias(f"hash_{attr}") for attr in self._keyed]
-        key = " ^ ".join(
-            f"if(_shape & {1 << bit} = 0, 0L, _row.hash_{attr})"
-            for bit, attr in enumerate(self._keyed)
-        )
-        shapes = F.lit(sorted(self._index.facts["shapes"])).cast("array<int>")
-        probes = (
-            compute_once(rows, "_row", F.struct(*cells, *hashes))
-            .withColumn("_shape", F.explode(shapes))
-            .withColumn("_key", F.expr(key or "0L"))
-        )
-        checks = [
-            "_key = _rule_key",
-            "_shape ^ _rule_shape = 0",
-            *(f"(_is_{a} IS NULL OR _row.value_{a} = _is_{a})" for a in self._categories),
-            *(f"(_above_{a} IS NULL OR _row.value_{a} > _above_{a})" for a in self._numbers),
-            *(f"(_up_to_{a} IS NULL OR _row.value_{a} <= _up_to_{a})" for a in self._numbers),
-        ]
-        matched = probes.join(self._index.lookup(), F.expr(" AND ".join(checks)))
-        return matched.select(*rows.columns, *self.rules.df.drop("conditions").columns)
-
-    def coverage(self, rows: DataFrame) -> DataFrame:
-        """Every rule with ``n_matched``, and ``n_correct`` for the rows of the rule's ``label``.
-
-        ``rows`` carry ``class_label`` and their weight ``n_rows``.
-        """
-        counts = (
-            self.matches(rows)
-            .groupBy("rule_id")
-            .agg(
-                F.expr("sum(n_rows) AS n_matched"),
-                F.expr("sum(if(class_label = label, n_rows, 0)) AS n_correct"),
-            )
-        )
-        covered = self.rules.df.join(self.rules.lookup(counts), "rule_id", "left")
-        return covered.fillna(0, ["n_matched", "n_correct"]).drop("rule_id")
-
-    def _key_attributes(self) -> list[int]:
-        if len(self._categories) <= _MAX_KEY_ATTRIBUTES:
-            return list(self._categories)
-        tested = self.rules.df.select(F.explode("conditions.attr").alias("attr"))
-        counts = tested.where(F.col("attr").isin(*self._categories)).groupBy("attr").count()
-        most_tested = counts.orderBy(F.desc("count"), "attr").take(_MAX_KEY_ATTRIBUTES)
-        return [row.attr for row in most_tested]
-
-    def _compile(self) -> DataFrame:
-        """One column per test; rules that want two values of one attribute are left out."""
-
-        def wanted(attr: int, prefix: str = "") -> str:
-            own = f"c -> c.attr = {attr} AND startswith(c.attr_value, '{prefix}')"
-            return f"array_distinct(filter(conditions, {own}).attr_value)"
-
-        def bounds(attr: int, sign: str) -> str:
-            return f"transform({wanted(attr, sign)}, bound -> double(substr(bound, 2)))"
-
-        tests = [
-            *(f"get({wanted(attr)}, 0) AS _is_{attr}" for attr in self._categories),
-            *(f"array_max({bounds(attr, '>')}) AS _above_{attr}" for attr in self._numbers),
-            *(f"array_min({bounds(attr, '<')}) AS _up_to_{attr}" for attr in self._numbers),
-        ]
-        can_hold = ["conditions IS NOT NULL", *(f"size({wanted(a)}) < 2" for a in self._categories)]
-        compiled = self.rules.df.where(" AND ".join(can_hold)).selectExpr("*", *tests)
-
-        wants = {attr: F.col(f"_is_{attr}") for attr in self._keyed}
-        hashes = (F.nvl2(value, _hash(attr, value), F.lit(0)) for attr, value in wants.items())
-        bits = (F.nvl2(value, F.lit(1 << bit), F.lit(0)) for bit, value in enumerate(wants.values()))
-        return compiled.drop("conditions").withColumns(
-            {
-                "_rule_key": reduce(lambda a, b: a.bitwiseXOR(b), hashes, F.expr("0L")),
-                "_rule_shape": sum(bits, F.lit(0)),
-            }
-        )
 
-
-def _hash(attr: int, value: Column) -> Column:
-    return F.xxhash64(F.lit(attr), value)
+_RULE = ["rule_book", "line_no", "conditions", "label"]
 
 
 def parse_rules(lines: DataFrame, n_attributes: int, numeric: Collection[int] = ()) -> DataFrame:
@@ -139,20 +28,16 @@ def parse_rules(lines: DataFrame, n_attributes: int, numeric: Collection[int] =
     steps = without_last(parts)
     steps = F.when(steps == F.array(F.lit("")), F.slice(steps, 1, 0)).otherwise(steps)
 
-    def position(step: Column) -> Column:
-        return F.when(step.contains("="), F.substring_index(step, "=", 1))
-
-    def value(step: Column) -> Column:
-        return F.substr(step, F.instr(step, "=") + 1)
-
     def is_valid(step: Column) -> Column:
-        is_bound = value(step).rlike("^[<>]") & parse_number(F.substr(value(step), F.lit(2))).isNotNull()
-        is_known = position(step).isin([str(attr) for attr in range(n_attributes)])
-        is_numeric = position(step).isin([str(attr) for attr in numeric])
-        return F.when(is_numeric, is_bound).otherwise(F.coalesce(is_known, F.lit(False)))
+        bound = parse_number(F.substr(_value(step), F.lit(2)))
+        is_bound = _value(step).rlike("^[<>]") & bound.isNotNull()
+        is_known = _position(step).isin([str(attr) for attr in range(n_attributes)])
+        is_numeric = _position(step).isin([str(attr) for attr in numeric])
+        return step.contains("=") & F.when(is_numeric, is_bound).otherwise(is_known)
 
     def condition(step: Column) -> Column:
-        return F.struct(position(step).try_cast("int").alias("attr"), value(step).alias("attr_value"))
+        attr = _position(step).try_cast("int")
+        return F.struct(attr.alias("attr"), _value(step).alias("attr_value"))
 
     has_class = (F.size(parts) > 1) & (label != "") & ~label.contains("=")
     well_formed = F.col("well_formed")
@@ -164,72 +49,97 @@ def parse_rules(lines: DataFrame, n_attributes: int, numeric: Collection[int] =
     )
 
 
-def _matcher(rules: DataFrame, features: Sequence[str], numeric: Collection[int]) -> RuleMatcher:
-    columns = {attr: F.col(name) for attr, name in enumerate(features)}
-    return RuleMatcher(
-        rules,
-        {attr: category(column) for attr, column in columns.items() if attr not in numeric},
-        {attr: finite(column) for attr, column in columns.items() if attr in numeric},
-    )
+def _position(step: Column) -> Column:
+    return F.substring_index(step, "=", 1)
+
+
+def _value(step: Column) -> Column:
+    return F.substr(step, F.instr(step, "=") + 1)
 
 
-def apply_rule_books(
-    df: DataFrame, rules: DataFrame, id_col: str, features: Sequence[str], numeric: Collection[int] = ()
-) -> DataFrame:
-    """Classify each row by the first matching line of every book of parsed ``rules``.
+@dataclass(frozen=True)
+class RuleBooks:
+    """Independent books of rules over the same ``features``, of which some are ``numeric``.
 
-    Returns ``(rule_book, id_col, n_matches, line_no, predicted)``; the last two are null where no
-    line of the book matches.
+    ``lines`` is ``(rule_book, line_no, rule_text)``. Lines that are not rules never match.
     """
-    lines = rules.select("rule_book", "line_no", "conditions", "label")
-    # A nameless rule without conditions closes each book, so that every row meets every book.
-    closers = rules.select("rule_book").distinct().withColumn("conditions", F.array())
-    matcher = _matcher(lines.unionByName(closers, allowMissingColumns=True), features, numeric)
-    labels = matcher.rules.df.selectExpr("rule_book", "line_no", "label AS predicted")
-    return (
-        matcher.matches(df.select(id_col, *features))
-        .groupBy("rule_book", id_col)
-        .agg(F.expr("count(line_no) AS n_matches"), F.expr("min(line_no) AS line_no"))
-        .join(matcher.rules.lookup(labels), ["rule_book", "line_no"], "left")
-        .select("rule_book", id_col, "n_matches", "line_no", "predicted")
-    )
 
+    lines: DataFrame
+    features: Sequence[str]
+    numeric: Collection[str] = ()
 
-def audit_rules(
-    df: DataFrame, rules: DataFrame, features: Sequence[str], label: str, numeric: Collection[int] = ()
-) -> DataFrame:
-    """Judge each parsed rule alone on labelled rows.
+    def parsed(self) -> DataFrame:
+        """The lines with the columns of :func:`parse_rules`."""
+        positions = [self.features.index(name) for name in self.numeric]
+        return parse_rules(self.lines, len(self.features), positions)
 
-    Adds ``n_matched``, ``n_correct`` and their ratio ``confidence``; all are null for lines that
-    are not well-formed.
-    """
-    rows = labelled(df, label).select(*features, "class_label", F.expr("1L AS n_rows"))
-    covered = _matcher(rules, features, numeric).coverage(rows)
-    counts = {name: F.when(F.col("well_formed"), F.col(name)) for name in ("n_matched", "n_correct")}
-    return covered.withColumns({**counts, "confidence": F.try_divide("n_correct", "n_matched")})
+    def malformed(self) -> DataFrame:
+        """The lines that are not well-formed rules."""
+        return self.parsed().where("NOT well_formed").select(self.lines.columns)
 
+    def classify(self, df: DataFrame, id_col: str) -> DataFrame:
+        """Classify each row, known by its unique ``id_col``, by every book's first matching line.
 
-def rule_conflicts(
-    df: DataFrame, rules: DataFrame, id_col: str, features: Sequence[str], numeric: Collection[int] = ()
-) -> DataFrame:
-    """Lines of one book that give the same rows different classes.
+        Returns ``(rule_book, id_col, n_matches, line_no, predicted)``; the last two are null where
+        no line of the book matches.
+        """
+        # An unnumbered rule without conditions closes each book, so every row meets every book.
+        closers = self.lines.select("rule_book").distinct().withColumn("conditions", F.array())
+        rules = self.parsed().select(_RULE).unionByName(closers, allowMissingColumns=True)
+        matcher = self._matcher(rules)
+        labels = matcher.rules.df.selectExpr("rule_book", "line_no", "label AS predicted")
+        return (
+            matcher.matches(df.select(id_col, *self.features))
+            .groupBy("rule_book", id_col)
+            .agg(F.expr("count(line_no) AS n_matches"), F.expr("min(line_no) AS line_no"))
+            .join(matcher.rules.lookup(labels), ["rule_book", "line_no"], "left")
+            .select("rule_book", id_col, "n_matches", "line_no", "predicted")
+        )
 
-    Returns ``(rule_book, line_a, line_b, n_rows)``. Rows that meet the same set of lines are merged
-    first, and only the pairs that belong in the result are formed.
-    """
-    matcher = _matcher(rules.select("rule_book", "line_no", "conditions", "label"), features, numeric)
-    disputes = (
-        matcher.matches(df.select(id_col, *features))
-        .groupBy("rule_book", id_col)
-        .agg(F.expr("sort_array(collect_list(struct(line_no, label))) AS lines"))
-        .where("size(array_distinct(lines.label)) > 1")
-        .groupBy("rule_book", "lines")
-        .agg(F.expr("count(*) AS n_rows"))
-    )
-    rivals = "filter(lines, other -> other.line_no > line.line_no AND other.label != line.label)"
-    return (
-        disputes.withColumn("line", F.explode("lines"))
-        .selectExpr("rule_book", "line.line_no AS line_a", f"explode({rivals}.line_no) AS line_b", "n_rows")
-        .groupBy("rule_book", "line_a", "line_b")
-        .agg(F.expr("sum(n_rows) AS n_rows"))
-    )
+    def audit(self, df: DataFrame, label: str) -> DataFrame:
+        """Judge each rule alone on labelled rows.
+
+        Returns ``(rule_book, line_no, well_formed, n_matched, n_correct, confidence)``; the figures
+        are null for lines that are not well-formed.
+        """
+        rows = labelled(df, label).select(*self.features, "class_label", F.expr("1L AS n_rows"))
+        covered = self._matcher(self.parsed().select(*_RULE, "well_formed")).coverage(rows)
+        return covered.selectExpr(
+            "rule_book",
+            "line_no",
+            "well_formed",
+            "if(well_formed, n_matched, NULL) AS n_matched",
+            "if(well_formed, n_correct, NULL) AS n_correct",
+            "try_divide(n_correct, n_matched) AS confidence",
+        )
+
+    def conflicts(self, df: DataFrame, id_col: str) -> DataFrame:
+        """Lines of one book that give the same rows different classes.
+
+        Returns ``(rule_book, line_a, line_b, n_rows)``. Rows that meet the same set of lines are
+        merged first, and only the pairs that belong in the result are formed.
+        """
+        disputes = (
+            self._matcher(self.parsed().select(_RULE))
+            .matches(df.select(id_col, *self.features))
+            .groupBy("rule_book", id_col)
+            .agg(F.expr("sort_array(collect_list(struct(line_no, label))) AS lines"))
+            .where("size(array_distinct(lines.label)) > 1")
+            .groupBy("rule_book", "lines")
+            .agg(F.expr("count(*) AS n_rows"))
+        )
+        rivals = "filter(lines, other -> other.line_no > line_no AND other.label != label)"
+        return (
+            disputes.select("*", F.inline("lines"))
+            .withColumn("line_b", F.explode(F.expr(f"{rivals}.line_no")))
+            .groupBy("rule_book", F.col("line_no").alias("line_a"), "line_b")
+            .agg(F.expr("sum(n_rows) AS n_rows"))
+        )
+
+    def _matcher(self, rules: DataFrame) -> RuleMatcher:
+        columns = list(enumerate(self.features))
+        return RuleMatcher(
+            rules,
+            {attr: category(F.col(name)) for attr, name in columns if name not in self.numeric},
+            {attr: finite(F.col(name)) for attr, name in columns if name in self.numeric},
+        )

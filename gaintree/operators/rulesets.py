@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
 from gaintree.functions.information import DEFAULT_Z, comparable, error_bound
-from gaintree.operators.rulebooks import RuleMatcher
+from gaintree.operators.matching import RuleMatcher
 from gaintree.operators.scores import summarize_classes
-from gaintree.operators.staging import Staged, checkpoint, materialize, union_all
+from gaintree.operators.staging import Staged, checkpoint, materialize, store, union_all
 from gaintree.operators.tree import leaves
 
 # One pass over the rows counts every way to drop up to this many conditions from each rule.
@@ -47,7 +47,7 @@ def shorten_rules(
     finished = [rules.df.where("NOT is_open")]
     while rules.facts["longest"] is not None:
         variants = _variants(rules.df.where("is_open"), rules.facts["longest"])
-        rules = checkpoint(_pick_variants(variants, patterns, n_attributes, z), longest=longest)
+        rules = store(_pick_variants(variants, patterns, n_attributes, z), longest=longest)
         finished.append(rules.df.where("NOT is_open"))
     return (
         union_all(finished)

@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gaintree.cluster import shared_folder
+from gaintree.cluster import broadcast_bytes, shared_folder
 from gaintree.sources.folders import scratch_folder
 from gaintree.sources.tables import write_table
 
-BROADCAST_SETTING = "spark.gaintree.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
 _BYTES_PER_FIELD = 16
 
 
@@ -42,7 +39,7 @@ class Staged:
     def is_small(self) -> bool:
         """Whether the rows were measured and fit the broadcast limit."""
         n_bytes = self.facts.get("n_bytes")
-        return n_bytes is not None and n_bytes <= _broadcast_limit(self.df.sparkSession)
+        return n_bytes is not None and n_bytes <= broadcast_bytes(self.df.sparkSession)
 
     def lookup(self, part: DataFrame | None = None) -> DataFrame:
         """The rows, or a ``part`` derived from them, as a join side: broadcast if small.
@@ -53,15 +50,6 @@ class Staged:
         return F.broadcast(side) if self.is_small else side
 
 
-def broadcast_if_fits(df: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a join side of ``n_bytes`` for broadcast, if the limit allows it."""
-    return F.broadcast(df) if n_bytes <= _broadcast_limit(df.sparkSession) else df
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def total_bytes(schema: T.StructType) -> Column:
     """Aggregate: an estimate of the memory that rows of ``schema`` take in a hash table."""
     terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
@@ -74,17 +62,21 @@ def total_bytes(schema: T.StructType) -> Column:
 
 
 def checkpoint(df: DataFrame, **facts: Column) -> Staged:
-    """Checkpoint a summary that will be joined, observing its size and the aggregates ``facts``."""
+    """Checkpoint a summary that will be joined, observing its size and the aggregates ``facts``.
+
+    A checkpoint keeps the planner's size estimate, which multiplies at every join. In a loop that
+    feeds on its own result the estimate soon has millions of digits, so use :func:`store` there.
+    """
     shared_folder(df.sparkSession)
     observed, observation = _observe(df, n_bytes=total_bytes(df.schema), **facts)
     return Staged(observed.checkpoint(), observation.get)
 
 
 def materialize(df: DataFrame, **facts: Column) -> Staged:
-    """Store rows that will be scanned repeatedly, observing their count and ``facts``.
+    """Write rows that will be scanned repeatedly, observing their count and ``facts``.
 
-    Parquet is several times smaller than a checkpoint, lets each scan skip columns, and gives the
-    planner a true size in place of an estimate that compounds from one iteration to the next.
+    Parquet is several times smaller than a checkpoint and lets each scan skip columns. The table
+    lasts until the application ends.
     """
     spark = df.sparkSession
     path = scratch_folder(spark)
@@ -93,9 +85,12 @@ def materialize(df: DataFrame, **facts: Column) -> Staged:
     return Staged(spark.read.schema(df.schema).parquet(path), observation.get)
 
 
-def store(df: DataFrame, path: str, **facts: Column) -> Staged:
-    """Replace the table at ``path``, observing its size and ``facts``."""
-    observed, observation = _observe(df, n_bytes=total_bytes(df.schema), **facts)
+def store(df: DataFrame, path: str | None = None, **facts: Column) -> Staged:
+    """:func:`materialize` that also takes the size, and replaces the table at ``path`` if given."""
+    facts["n_bytes"] = total_bytes(df.schema)
+    if path is None:
+        return materialize(df, **facts)
+    observed, observation = _observe(df, **facts)
     return Staged(write_table(observed, path), observation.get)
 
 
@@ -123,16 +118,6 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Equi-join on ``keys``, with null matching null. The result keeps the left side's keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union one or more DataFrames by column name."""
     return reduce(DataFrame.unionByName, frames)

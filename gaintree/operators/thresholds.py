@@ -34,14 +34,15 @@ from pyspark.sql import functions as F
 from gaintree.cluster import parallelism
 from gaintree.functions.information import denoise, two_way_bits
 from gaintree.functions.values import finite
+from gaintree.operators.joins import join_null_safe
 from gaintree.operators.reshape import Features, by_position, labelled, stack_by_position
 from gaintree.operators.scores import preference
-from gaintree.operators.staging import Staged, checkpoint, join_null_safe, literal_table
+from gaintree.operators.staging import Staged, checkpoint, literal_table
 
 Criterion = Literal["gain", "gain_ratio"]
 
 _RANGES_PER_TASK = 128
-_MAX_RANGES = 65_536
+_MAX_RANGES = 16_384
 
 # Ranges within this distance of the best known score are swept, so that no tie is lost.
 _BOUND_SLACK = 1e-7
@@ -226,6 +227,9 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
         }
     )
     after = _class_residual(before + n) + two_way_bits(total, F.col("n_missing"))
+    per_class = F.expr(
+        "struct(class_label, class_before, class_total, n AS class_n, end - start AS class_change)"
+    )
     ranges = (
         counts.withColumns({"start": _class_residual(before), "end": after})
         .groupBy(*keys, "range_no")
@@ -235,8 +239,7 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("min(lowest) AS lowest"),
             F.expr("max(highest) AS highest"),
             F.expr(f"sum(cast(end AS {_EXACT}) - cast(start AS {_EXACT})) AS change"),
-            F.expr("""collect_list(struct(class_label, class_before, class_total,
-                                          n AS class_n, end - start AS class_change)) AS classes"""),
+            F.collect_list(per_class).alias("classes"),
         )
     )
     in_order = Window.partitionBy(*keys).orderBy("range_no")
@@ -262,18 +265,19 @@ def _promising(ranges: DataFrame, keys: Sequence[str], criterion: Criterion) ->
     middle of a range. The tangent minus the residual is a sum of one convex term per class, and
     each term is highest where the class lies wholly left or wholly right of the cut.
     """
-    middle, slope = F.expr("n_before + n / 2"), "log2(n_known / (n_before + n / 2) - 1)"
-    rises = "aggregate(classes, 0D, (up, c) -> up + greatest(slope * c.class_n - c.class_change, 0))"
-    most_bits = _side_bits(middle) + F.expr(f"{rises} - slope * n / 2 - residual")
+    rise = "greatest(slope * c.class_n - c.class_change, 0)"
+    above_middle = f"aggregate(classes, 0D, (total, c) -> total + {rise}) - slope * n / 2"
+    most_bits = _side_bits(F.col("middle")) + F.expr(above_middle) - F.col("residual")
     if criterion == "gain":
         least_divisor = F.expr("n_known + n_missing")
     else:
         first, last = F.expr("n_before + 1"), F.expr("least(n_before + n, n_known - 1)")
         least_divisor = F.least(_side_bits(first), _side_bits(last))
-    reached = F.max(F.expr(f"if(next_lowest IS NULL, 0, {criterion})")).over(Window.partitionBy(*keys))
+    reached = F.max(F.expr(f"if(next_lowest IS NULL, 0, {criterion})"))
     return (
         _score_range_ends(ranges)
-        .withColumns({"slope": F.expr(slope), "to_beat": reached - _BOUND_SLACK})
+        .withColumn("to_beat", reached.over(Window.partitionBy(*keys)) - _BOUND_SLACK)
+        .selectExpr("*", "n_before + n / 2 AS middle", "log2(n_known / middle - 1) AS slope")
         .where(most_bits >= F.col("to_beat") * least_divisor)
         .select(ranges.columns)
     )

@@ -26,7 +26,14 @@ from gaintree.operators.levels import (
 )
 from gaintree.operators.reshape import labelled, merge_patterns
 from gaintree.operators.scores import pattern_counts, score_counts, summarize_classes
-from gaintree.operators.staging import Staged, checkpoint, literal_table, materialize, union_all
+from gaintree.operators.staging import (
+    Staged,
+    checkpoint,
+    literal_table,
+    materialize,
+    store,
+    union_all,
+)
 
 _WEIGHT_DECIMALS = 6
 
@@ -35,8 +42,8 @@ def grow_with_missing_weights(
     df: DataFrame, features: Sequence[str], label: str, limits: Limits = UNLIMITED
 ) -> DataFrame:
     """Grow the tree level by level. In its node table ``n_rows`` and ``n_label`` are weights."""
-    values = F.array(*(F.col(name).cast("string") for name in features))
-    patterns = merge_patterns(labelled(df, label).select(values.alias("attr_values"), "class_label"))
+    values = F.array(*(F.col(name).cast("string") for name in features)).alias("attr_values")
+    patterns = merge_patterns(labelled(df, label).select(values, "class_label"))
     rows = materialize(patterns.withColumn("cohort", F.lit(node_keys.ROOT))).df
     everything = [(node_keys.ROOT, node_keys.ROOT, 1.0)]
     shares = checkpoint(
@@ -122,6 +129,6 @@ def _divide_shares(counts: DataFrame) -> Staged:
     fractions = direct.groupBy("node", "child").agg(F.expr("sum(fraction) AS fraction"))
     spread = flows.where("child IS NULL").drop("child", "fraction").join(fractions, "node")
     keys = ["subcohort AS cohort", "child AS node"]
-    return checkpoint(
+    return store(
         direct.selectExpr(*keys, "share").union(spread.selectExpr(*keys, "share * fraction"))
     )

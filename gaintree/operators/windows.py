@@ -8,23 +8,29 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.operators.staging import Staged, join_null_safe, literal_table, materialize
+from gaintree.cluster import parallelism
+from gaintree.operators.joins import join_null_safe
+from gaintree.operators.staging import Staged, literal_table, materialize
 
+_ROWS_PER_BLOCK = 4096
 
-def index_rows(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+
+def index_rows(df: DataFrame, order_by: Sequence[str], from_scan: bool = False) -> DataFrame:
     """Add ``row_index``: the place of each row in ascending ``order_by``, from 0 without gaps.
 
-    Rows that tie take consecutive numbers.
+    Rows that tie take consecutive numbers. However many they are, they are spread over tasks by
+    where they came from, which a retried task reproduces: their input partition or, if ``df`` comes
+    ``from_scan`` of files without a shuffle, their block of rows in it.
     """
-    return number_sorted(df, order_by).df
+    return number_sorted(df, order_by, from_scan).df
 
 
-def number_sorted(df: DataFrame, order_by: Sequence[str]) -> Staged:
+def number_sorted(df: DataFrame, order_by: Sequence[str], from_scan: bool = False) -> Staged:
     """:func:`index_rows` together with the row count."""
-    # Ties are spread by the input partition they come from, which a retried task reproduces.
+    block = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_BLOCK}")
     ordered = (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        df.withColumn("_origin", block if from_scan else F.spark_partition_id())
+        .repartitionByRange(parallelism(df.sparkSession), *order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .drop("_origin")
     )

@@ -1,6 +1,6 @@
 """Ready-made queries and jobs over a folder of tables; :mod:`.catalog` describes the tables.
 
 Each is a function ``(spark, data_dir) -> DataFrame``. Those that write take a third argument,
-``out``: the folder for their output, by default a new one in the cluster's shared folder. Giving the
-same folder again replaces the output or, for incremental and streaming jobs, carries on from it.
+``out``: the folder for their output, by default a new one in the cluster's shared folder. Giving
+the same folder again replaces the output or, for incremental and streaming jobs, carries on.
 """

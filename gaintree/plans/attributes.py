@@ -101,8 +101,8 @@ def sampled_attribute_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_attribute_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attribute's gain ratio and rank per filing month, beside its rank a month earlier."""
-    claims = labelled_claims(spark, data_dir).withColumn("filed_month", utc_month(F.col("filed_at")))
-    by = ["filed_month"]
+    claims, by = labelled_claims(spark, data_dir), ["filed_month"]
+    claims = claims.withColumn("filed_month", utc_month(F.col("filed_at")))
     ranked = scores.rank_attributes(scores.attribute_scores(claims, CATEGORICAL, LABEL, by), by)
     history = Window.partitionBy("attr").orderBy("filed_month")
     follows_directly = F.lag("filed_month").over(history) == F.add_months("filed_month", -1)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.model import write_attributes
 from gaintree.operators import thresholds
-from gaintree.operators.discretize import binarize, discretize, fit_thresholds, multiway_intervals
+from gaintree.operators.discretize import binarize, discretize, fit_thresholds
+from gaintree.operators.intervals import multiway_intervals
 from gaintree.operators.reshape import position_table
 from gaintree.plans.catalog import (
     FEATURES,

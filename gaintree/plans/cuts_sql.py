@@ -22,7 +22,8 @@ def _with_cuts(group: str) -> str:
     sides AS (
         SELECT grp, attr, (x + next_x) / 2 AS threshold, sum(total) AS n,
                sum(l)::BIGINT AS n_left, sum(r)::BIGINT AS n_right,
-               sum(total * log2(total) - l * log2(greatest(l, 1)) - r * log2(greatest(r, 1))) AS rest
+               sum(total * log2(total)
+                   - l * log2(greatest(l, 1)) - r * log2(greatest(r, 1))) AS rest
         FROM running WHERE next_x IS NOT NULL GROUP BY grp, attr, x, next_x),
     cuts AS (
         SELECT *, (n_left * log2(n / n_left) + n_right * log2(n / n_right)) / n AS split_info,

@@ -26,7 +26,7 @@ def ingest_labelled_lines(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def read_fields_keep_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of every data line when only the separator splits, and whether their count fits."""
+    """Each data line split at its separator only, and whether the number of fields fits."""
     lines = datasets.split_lines(*_lines_and_registry(spark, data_dir), split_whitespace=False)
     return lines.where("NOT is_header AND size(fields) > 0").selectExpr(
         "dataset",

@@ -14,8 +14,8 @@ MERGE_CLAIM_REVIEWS = """
         WHERE review_kind = 'withdraw' OR review_kind = 'decide' AND outcome IS NOT NULL
         QUALIFY 1 = row_number() OVER (
             PARTITION BY claim_id ORDER BY reviewed_at DESC, review_id DESC))
-    SELECT DISTINCT claim_id, office_id, cause, coalesce(r.outcome, c.outcome) AS outcome, review_id,
-           if(review_id IS NULL OR r.outcome = c.outcome, 'kept', 'updated') AS change
+    SELECT DISTINCT claim_id, office_id, cause, coalesce(r.outcome, c.outcome) AS outcome,
+           review_id, if(review_id IS NULL OR r.outcome = c.outcome, 'kept', 'updated') AS change
     FROM claims c LEFT JOIN latest r USING (claim_id)
     WHERE review_kind IS DISTINCT FROM 'withdraw'
     UNION ALL

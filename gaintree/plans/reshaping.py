@@ -58,13 +58,14 @@ def split_rows_on_best_attribute(
 def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All claims numbered from 0 in order of arrival."""
     arrivals = read_table(spark, data_dir, "claims").select("received_at", "claim_id")
-    return windows.index_rows(arrivals, arrivals.columns).select("row_index", "claim_id")
+    numbered = windows.index_rows(arrivals, arrivals.columns, from_scan=True)
+    return numbered.select("row_index", "claim_id")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Number the labelled claims by filing time; write ``out/train`` and ``out/test``."""
     out = output_folder(spark, out)
-    split = numbered_holdout(labelled_claims(spark, data_dir), FILING_ORDER)
+    split = numbered_holdout(labelled_claims(spark, data_dir), FILING_ORDER, from_scan=True)
     write_table(training_rows(split).drop("subset"), f"{out}/train")
     write_table(held_out_rows(split).drop("subset"), f"{out}/test")
     return split.select("row_index", "claim_id", "subset")

@@ -7,14 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.operators import rulebooks, rulesets
+from gaintree.operators import rulesets
 from gaintree.operators.growth import grow_tree, stage_patterns
+from gaintree.operators.rulebooks import RuleBooks
 from gaintree.operators.staging import Staged, store
 from gaintree.plans.catalog import (
     CATEGORICAL,
     FEATURES,
     LABEL,
-    NUMERIC_BY_POSITION,
+    NUMERIC,
     READABLE,
     claim_patterns,
     labelled_claims,
@@ -25,34 +26,28 @@ from gaintree.sources.tables import read_table
 _log = logging.getLogger(__name__)
 
 
-def _rule_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "rule_lines")
-    return rulebooks.parse_rules(lines, len(FEATURES), NUMERIC_BY_POSITION)
+def _rule_books(spark: SparkSession, data_dir: str) -> RuleBooks:
+    return RuleBooks(read_table(spark, data_dir, "rule_lines"), FEATURES, NUMERIC)
 
 
 def apply_rule_books(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Classify new claims by each book's first matching rule; list malformed lines in ``out``."""
     out = output_folder(spark, out)
-    rules = _rule_books(spark, data_dir)
-    malformed = rules.where("NOT well_formed").select("rule_book", "line_no", "rule_text")
-    if n_malformed := store(malformed, out).n_rows:
+    books = _rule_books(spark, data_dir)
+    if n_malformed := store(books.malformed(), out).n_rows:
         _log.warning("Ignoring %d lines that are not well-formed rules; see %s", n_malformed, out)
-    new_claims = read_table(spark, data_dir, "new_claims")
-    return rulebooks.apply_rule_books(new_claims, rules, "claim_id", FEATURES, NUMERIC_BY_POSITION)
+    return books.classify(read_table(spark, data_dir, "new_claims"), "claim_id")
 
 
 def audit_rule_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every line of every book: is it a rule, how often does it match, how often is it right?"""
-    claims, rules = labelled_claims(spark, data_dir), _rule_books(spark, data_dir)
-    return rulebooks.audit_rules(claims, rules, FEATURES, LABEL, NUMERIC_BY_POSITION).select(
-        "rule_book", "line_no", "well_formed", "n_matched", "n_correct", "confidence"
-    )
+    """For each line of each book: whether it is a rule, and how often it matches and is right."""
+    return _rule_books(spark, data_dir).audit(labelled_claims(spark, data_dir), LABEL)
 
 
 def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of rules in one book that give the same new claims different outcomes."""
-    claims, rules = read_table(spark, data_dir, "new_claims"), _rule_books(spark, data_dir)
-    conflicts = rulebooks.rule_conflicts(claims, rules, "claim_id", FEATURES, NUMERIC_BY_POSITION)
+    new_claims = read_table(spark, data_dir, "new_claims")
+    conflicts = _rule_books(spark, data_dir).conflicts(new_claims, "claim_id")
     return conflicts.withColumnRenamed("n_rows", "n_claims")
 
 

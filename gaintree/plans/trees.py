@@ -92,7 +92,7 @@ def fit_tree_missing_weights(
 def resume_tree_training(
     spark: SparkSession, data_dir: str, out: str | None = None, pause_depth: int = 2
 ) -> DataFrame:
-    """Train in two runs: the first stops after ``pause_depth``, the second finishes from ``out``."""
+    """Train in two runs: one stops after ``pause_depth``, the next finishes from ``out``."""
     out = output_folder(spark, out)
     train_by_level(claim_patterns(spark, data_dir), out, until_depth=pause_depth)
     nodes = train_by_level(claim_patterns(spark, data_dir), out)

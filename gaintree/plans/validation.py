@@ -43,14 +43,14 @@ def _tree_and_test_patterns(
 ) -> tuple[Staged, DataFrame]:
     features = [*CATEGORICAL, *numeric]
     claims = labelled_claims(spark, data_dir).select(*FILING_ORDER, *features, LABEL)
-    split = _binned_by_training(holdout_split(claims, FILING_ORDER), numeric)
+    split = _binned_by_training(holdout_split(claims, FILING_ORDER, from_scan=True), numeric)
     patterns = materialize(to_patterns(split, features, LABEL, ["subset"])).df
     return keep_tree(grow_tree(training_rows(patterns), detail=detail)), held_out_rows(patterns)
 
 
 def _numbered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = labelled_claims(spark, data_dir).select(*FILING_ORDER, *FEATURES, LABEL)
-    return numbered_holdout(claims, FILING_ORDER)
+    return numbered_holdout(claims, FILING_ORDER, from_scan=True)
 
 
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def write_branches(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by one folder per ``branch`` and return the stored rows.
 
     A value may be empty, too long for a file name, or differ from another only in ways that a file
-    system ignores. So a folder is named by a readable hint and a digest, and the rows keep the value.
+    system ignores. So a folder is named by a hint and a digest, and the rows keep the value.
     """
     hint = F.regexp_extract("branch", "[A-Za-z0-9_]{1,32}", 0)
     named = df.withColumn("branch_folder", F.concat_ws("-", hint, F.md5("branch")))

@@ -58,7 +58,7 @@ def _positioned(text: DataFrame, is_first: Column) -> DataFrame:
 def read_delimited(
     spark: SparkSession, path: str, sep: str, split_whitespace: bool = True, mark_first: bool = True
 ) -> DataFrame:
-    """:func:`read_lines`, with each line split into ``fields`` at the regular expression ``sep``."""
+    """:func:`read_lines`, with each line split into ``fields`` at the pattern ``sep``."""
     return with_fields(read_lines(spark, path, mark_first), sep, split_whitespace)
 
 

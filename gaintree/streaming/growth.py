@@ -25,6 +25,7 @@ from gaintree.operators.levels import (
     limit_lineage,
     next_node,
     to_children,
+    undo_splits,
 )
 from gaintree.operators.reshape import to_patterns
 from gaintree.operators.scores import add_counts, pattern_counts, score_counts
@@ -86,8 +87,8 @@ def current_tree(spark: SparkSession, out: str) -> DataFrame:
     ``stop`` reason ``undecided`` or ``min_rows``.
     """
     state = f"{out}/state"
-    batches = sorted((int(name.partition("=")[2]) for name in subfolders(spark, state)), reverse=True)
-    paths = (f"{batch_folder(state, batch_id)}/nodes" for batch_id in batches)
+    batches = sorted(int(name.partition("=")[2]) for name in subfolders(spark, state))
+    paths = (f"{batch_folder(state, batch_id)}/nodes" for batch_id in reversed(batches))
     newest = next((path for path in paths if is_complete(spark, path)), f"{state}/none")
     return read_if_present(spark, newest, NODE_SCHEMA)
 
@@ -125,6 +126,4 @@ def _test_leaves(counts: DataFrame, test: SplitTest) -> DataFrame:
     best = F.col("gain_ratio")
     bound = F.sqrt(math.log(1 / test.doubt) / (2 * F.col("n_rows")))
     is_clear = (best > bound) & ((best - F.col("runner_up") > bound) | (bound < test.tie_margin))
-    outcome = {name: F.when(is_clear, F.col(name)) for name in ("split_attr", "gain", "gain_ratio")}
-    outcome["stop"] = F.coalesce("stop", F.when(~is_clear, "undecided"))
-    return proposed.withColumns(outcome).drop("runner_up")
+    return undo_splits(proposed, is_clear, "undecided").drop("runner_up")

@@ -24,7 +24,7 @@ from gaintree.streaming.io import batch_folder, start
 def start_text_ingest(
     lines: DataFrame, layout: TextFormat, out: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the valid ``lines`` to the typed table ``out/rows``, the rest to ``out/quarantine``."""
+    """Append valid ``lines`` to the typed table ``out/rows`` and bad ones to ``out/quarantine``."""
     if layout.header or layout.n_attributes is None:
         raise ValueError("a stream has no first line: give n_attributes and no header")
     names = attribute_names(layout.n_attributes)

@@ -39,7 +39,8 @@ def start_attribute_scores(
         return score_counts(counts).select("attr", "n_rows", "n_values", "gain", "gain_ratio")
 
     counts = value_class_counts(rows, features, label)
-    return _publish_after_each_batch(counts, scores, score_table(rows.sparkSession, out), out, every)
+    table = score_table(rows.sparkSession, out)
+    return _publish_after_each_batch(counts, scores, table, out, every)
 
 
 def class_mix_table(spark: SparkSession, out: str) -> VersionedTable:

@@ -22,7 +22,11 @@ def count_table(spark: SparkSession, out: str) -> VersionedTable:
 
 
 def start_revised_counts(
-    claims: DataFrame, reviews: DataFrame, features: Sequence[str], out: str, every: str | None = None
+    claims: DataFrame,
+    reviews: DataFrame,
+    features: Sequence[str],
+    out: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Count ``claims`` once, then correct the counts from the stream ``reviews``.
 

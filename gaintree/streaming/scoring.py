@@ -11,7 +11,9 @@ from gaintree.sources.tables import read_if_present, write_table
 from gaintree.streaming.io import batch_folder, start
 
 
-def start_prediction_log(predictions: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
+def start_prediction_log(
+    predictions: DataFrame, out: str, every: str | None = None
+) -> StreamingQuery:
     """Append a classified stream to the table ``out/predictions``, each row exactly once."""
     writer = predictions.writeStream.format("parquet").option("path", f"{out}/predictions")
     return start(writer, out, every)

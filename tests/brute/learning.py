@@ -66,8 +66,9 @@ def score(examples, *attrs):
 
 def ranking(examples):
     """Pairs of position and score, best first."""
-    scores = [(attr, score(examples, attr)) for attr in range(len(examples[0][0]) if examples else 0)]
-    return sorted(scores, key=lambda s: (-1 if s[1].ratio is None else round(s[1].ratio, 9), s[0]))[::-1]
+    width = len(examples[0][0]) if examples else 0
+    scores = [(attr, score(examples, attr)) for attr in reversed(range(width))]
+    return sorted(scores, key=lambda s: 1 if s[1].ratio is None else -round(s[1].ratio, 9))
 
 
 def is_finite(value):
@@ -103,6 +104,22 @@ def best_cut(points, measure="ratio", missing_branch=False):
     )
 
 
+def intervals(points, low=None, high=None):
+    """Bounds, size and label of the intervals left by description-length cuts."""
+
+    def table_bits(counts):
+        return len(counts) * entropy(counts.values())
+
+    counts, n, cut = classes(points), len(points), best_cut(points, "gain")
+    if cut:
+        cost = math.log2(n - 1) + math.log2(3 ** len(counts) - 2) - table_bits(counts)
+        if n * cut.score.gain > cost + table_bits(cut.left) + table_bits(cut.right):
+            left = [point for point in points if point[0] <= cut.threshold]
+            right = [point for point in points if point[0] > cut.threshold]
+            return intervals(left, low, cut.threshold) + intervals(right, cut.threshold, high)
+    return [(low, high, n, majority(counts))]
+
+
 def column(examples, attr):
     return [(values[attr], label) for values, label in examples]
 
@@ -183,7 +200,8 @@ def grow(examples, max_depth=math.inf, min_rows=0, conditions=()):
     else:
         node.rivals, node.attr = rivals, rivals[0][0]
         for value, branch in group(examples, lambda example: example[0][node.attr]).items():
-            node.children[value] = grow(branch, max_depth, min_rows, (*conditions, (node.attr, value)))
+            path = (*conditions, (node.attr, value))
+            node.children[value] = grow(branch, max_depth, min_rows, path)
     return node
 
 

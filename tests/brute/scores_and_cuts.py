@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
@@ -172,22 +171,9 @@ def best_thresholds_per_product(t):
 
 
 def multiway_discretize(t):
-    def table_bits(counts):
-        return len(counts) * ml.entropy(counts.values())
-
-    def intervals(points, low, high):
-        counts, n, cut = ml.classes(points), len(points), ml.best_cut(points, "gain")
-        if cut:
-            cost = math.log2(n - 1) + math.log2(3 ** len(counts) - 2) - table_bits(counts)
-            if n * cut.score.gain > cost + table_bits(cut.left) + table_bits(cut.right):
-                left = [point for point in points if point[0] <= cut.threshold]
-                right = [point for point in points if point[0] > cut.threshold]
-                return intervals(left, low, cut.threshold) + intervals(right, cut.threshold, high)
-        return [(low, high, n, ml.majority(counts))]
-
     for attr in NUMERIC_ATTRS:
         if points := [p for p in ml.column(t.mixed_examples, attr) if ml.is_finite(p[0])]:
-            yield from ((attr, no, *row) for no, row in enumerate(intervals(points, None, None)))
+            yield from ((attr, no, *row) for no, row in enumerate(ml.intervals(points)))
 
 
 def _bins(claim, thresholds):

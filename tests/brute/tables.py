@@ -163,7 +163,11 @@ class Tables:
     def records(self):
         """Questionnaire records as id, answers by position, and class."""
         return [
-            (row_id, {c.attr: c.attr_value for c in cells}, max(cells, key=lambda c: c.attr).class_label)
+            (
+                row_id,
+                {cell.attr: cell.attr_value for cell in cells},
+                max(cells, key=lambda cell: cell.attr).class_label,
+            )
             for row_id, cells in group(self.survey_cells, lambda cell: cell.row_id).items()
         ]
 

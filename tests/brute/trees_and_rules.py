@@ -24,7 +24,8 @@ def _rules(root, names=None):
 
 def fit_tree(t):
     for n in ml.nodes(t.tree):
-        yield n.path, n.depth, n.attr, n.rivals[0][1].ratio if n.rivals else None, *_sizes(n), n.stop
+        ratio = n.rivals[0][1].ratio if n.rivals else None
+        yield n.path, n.depth, n.attr, ratio, *_sizes(n), n.stop
 
 
 def fit_tree_limited(t):
@@ -43,7 +44,9 @@ def fit_trees_per_office(t):
 
 def fit_tree_joined_offices(t):
     offices = {o.office_id: (category(o.area), category(o.office_kind)) for o in t.offices}
-    examples = [(values_of(c)[:6] + offices.get(c.office_id, ("?", "?")), c.outcome) for c in t.labelled]
+    examples = [
+        (values_of(c)[:6] + offices.get(c.office_id, ("?", "?")), c.outcome) for c in t.labelled
+    ]
     return _rules(ml.grow(examples), [*CATEGORICAL[:6], "area", "office_kind"])
 
 
@@ -175,7 +178,7 @@ def holdout_confusion_matrix(t):
     train, test = examples_of(t.train, numbers=True), examples_of(t.test, numbers=True)
     thresholds = ml.fit_thresholds(train, NUMERIC_ATTRS)
     root = ml.grow(ml.binned(train, thresholds))
-    pairs = Counter((y, root.end(values).label) for values, y in ml.binned(test, thresholds) if root)
+    pairs = Counter((y, root.end(row).label) for row, y in ml.binned(test, thresholds) if root)
     return [(*pair, n) for pair, n in pairs.items()]
 
 
@@ -218,11 +221,12 @@ def quarterly_backtest(t):
         known = (c for c in t.labelled if max(c.filed_at, c.received_at).date() < start)
         test = examples_of(claims)
         if root := ml.grow(examples_of(known)):
-            yield start, root.n_rows, len(test), ml.n_correct(root, test), ml.classes(test)[root.label]
+            n_majority = ml.classes(test)[root.label]
+            yield start, root.n_rows, len(test), ml.n_correct(root, test), n_majority
 
 
 def score_new_claims(t):
-    rows = [(values_of(claim, numbers=True), claim.claim_id) for claim in t.new_claims if t.examples]
+    rows = [(values_of(c, numbers=True), c.claim_id) for c in t.new_claims if t.examples]
     for values, claim_id in ml.binned(rows, t.thresholds):
         end = t.binned_tree.end(values)
         yield claim_id, end.label, end.path, end.n_label / end.n_rows, not end.children
@@ -301,7 +305,8 @@ def _matches(t, claims):
     everything = set(range(len(rows)))
     for line in sorted(t.rule_lines, key=lambda line: line.line_no):
         conditions, label = _parse_rule(line.rule_text) or ([], None)
-        yield line, label, everything.intersection(*(meeting(*c) for c in conditions)) if label else ()
+        places = everything.intersection(*(meeting(*condition) for condition in conditions))
+        yield line, label, places if label else ()
 
 
 def _matches_per_claim(t):
@@ -315,7 +320,8 @@ def _matches_per_claim(t):
 
 def apply_rule_books(t):
     hits = _matches_per_claim(t)
-    for book, (place, claim) in product({r.rule_book for r in t.rule_lines}, enumerate(t.new_claims)):
+    books = {line.rule_book for line in t.rule_lines}
+    for book, (place, claim) in product(books, enumerate(t.new_claims)):
         own = hits.get((book, place), [])
         yield book, claim.claim_id, len(own), *(own[0][2:] if own else (None, None))
 
@@ -380,7 +386,8 @@ def _merged(t):
             change = "inserted"
             if claim_id in known:
                 change = "kept" if claim.outcome == review.outcome else "updated"
-            yield SimpleNamespace(**vars(claim) | {"outcome": review.outcome}), review.review_id, change
+            decided = SimpleNamespace(**vars(claim) | {"outcome": review.outcome})
+            yield decided, review.review_id, change
 
 
 def merge_claim_reviews(t):
@@ -408,7 +415,8 @@ def stream_prediction_feedback(t):
     for review in {review.review_id: review for review in t.claim_reviews}.values():
         claim = claims.get(review.claim_id)
         is_decision = review.review_kind == "decide" and review.outcome is not None
-        if claim and is_decision and timedelta() <= review.reviewed_at - claim.filed_at <= timedelta(30):
+        in_time = claim and timedelta() <= review.reviewed_at - claim.filed_at <= timedelta(30)
+        if is_decision and in_time:
             predicted = t.limited_tree.end(values_of(claim)).label
             matches.append(((review.reviewed_at.date(), predicted), review.outcome))
     for (day, predicted), members in ml.group(matches, lambda match: match[0]).items():

@@ -65,4 +65,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def weather(spark):
     """The textbook weather data (Quinlan, 1986), with its numeric readings."""
-    return spark.read.csv(str(Path(__file__).with_name("weather.csv")), header=True, inferSchema=True)
+    path = Path(__file__).with_name("weather.csv")
+    return spark.read.csv(str(path), header=True, inferSchema=True)

@@ -66,13 +66,13 @@ _CATEGORIES = [
     ["home", "motor", "Home", None],
     ["web", "web ", "", "?", None],
     ["fire", "other:misc", "a=b", "100%3A", "hail, large"],
-    ["café", "café", "x/" * 200],
+    ["caf\u00e9", "cafe\u0301", "x/" * 200],
     ["photo", "none", None],
     ["yearly"],
     [None, None, None, "r#1", "r_2", "r 3", "'", "\\"],
 ]
 # The last two order differently by code point than by UTF-16 unit.
-_OUTCOMES = ["paid", "denied", "Paid", "ｚ", "\U0001d41a"]
+_OUTCOMES = ["paid", "denied", "Paid", "\uff5a", "\U0001d41a"]
 _AMOUNTS = [None, math.inf, -math.inf, 0.0, -0.0, 2500.0, 2e23, 1e7, 5e-4, -12.5]
 _START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -156,10 +156,10 @@ def _files(rng, prefix, n_lines, sep, fields, header=()):
 
 def _text_tables(rng):
     def word():
-        return rng.choice(["oak", "oak", "Oak", "?", "", "1:20", "a b"])
+        return rng.choice(["oak", "oak", "Oak", "?", "", "1:20", "a\u00a0b"])
 
     def reading():
-        junk = ["?", "n/a", "1e999", "0x1p3", "1d", "NaN", "7 "]
+        junk = ["?", "n/a", "1e999", "0x1p3", "1d", "NaN", "7\u2028"]
         return rng.choice(junk) if rng.random() < 0.03 else str(rng.randrange(-40, 40) / 8)
 
     def three():

@@ -82,7 +82,8 @@ def test_a_short_rule_list_does_as_well_as_the_tree(spark, data_root, odd_dir, e
 
     rules, tree, test = results[0], load(train_dir).limited_tree, examples_of(tables.test)
     taken = ml.group(examples_of(tables.train), lambda example: first_match(rules, example[0]))
-    assert all((r.n_rows, r.n_correct) == (len(e), ml.classes(e)[r.label]) for r, e in taken.items())
+    for rule, examples in taken.items():
+        assert (rule.n_rows, rule.n_correct) == (len(examples), ml.classes(examples)[rule.label])
     assert len(rules) < len(ml.leaves(tree)) / 20
     n_correct = sum(first_match(rules, values).label == label for values, label in test)
     assert n_correct >= ml.n_correct(tree, test) - 0.01 * len(test)
@@ -94,7 +95,8 @@ def test_a_streamed_tree_only_grows_and_predicts_well(spark, data_root, tmp_path
     landing.mkdir(parents=True)
     splits = []
     for part, claims in enumerate([tables.train[:40], tables.train[40:1500], tables.train[1500:]]):
-        odd_tables.write_rows(landing / f"{part}.parquet", "claims", [vars(c).values() for c in claims])
+        rows = [vars(claim).values() for claim in claims]
+        odd_tables.write_rows(landing / f"{part}.parquet", "claims", rows)
         nodes = stream_grow_tree(spark, str(landing.parent), str(out)).collect()
         splits.append({(node.path, node.split_attr) for node in nodes if node.stop is None})
     assert set() == splits[0] <= splits[1] < splits[2]

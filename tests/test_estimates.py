@@ -24,7 +24,8 @@ def folder(request, odd_dir, empty_dir, data_root):
 def test_percentile_cuts_are_close_in_rank_and_scored_exactly(spark, folder):
     found = ml.group(sorted(approx_threshold_scores(spark, folder).collect()), lambda row: row.attr)
     for attr in NUMERIC_ATTRS:
-        points = sorted(p for p in ml.column(load(folder).mixed_examples, attr) if ml.is_finite(p[0]))
+        column = ml.column(load(folder).mixed_examples, attr)
+        points = sorted(point for point in column if ml.is_finite(point[0]))
         values, n, rows = [x for x, _ in points], len(points), found.get(attr, [])
         assert [row.pct for row in rows] == (list(range(1, 100)) if n else [])
         assert [row.threshold for row in rows] == sorted(row.threshold for row in rows)

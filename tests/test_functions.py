@@ -41,8 +41,8 @@ def test_double_text_is_shortest_for_any_bit_pattern(spark):
 
 
 def test_parse_number_accepts_only_plain_finite_numbers(spark):
-    texts = ["3", "+3.", "-.5e-3", "1E3", "", ".", "e3", " 3", "3\n", "3 ", "1d", "0x1p3"]
-    texts += ["NaN", "Infinity", "1e999", "1_000", "٣", "9" * 5000 + "x"]
+    texts = ["3", "+3.", "-.5e-3", "1E3", "", ".", "e3", " 3", "3\n", "3\u2028", "1d", "0x1p3"]
+    texts += ["NaN", "Infinity", "1e999", "1_000", "\u0663", "9" * 5000 + "x"]
     assert evaluate(spark, parse_number, texts, "string") == list(map(number, texts))
 
 
@@ -50,7 +50,7 @@ def test_parse_number_accepts_only_plain_finite_numbers(spark):
 @pytest.mark.parametrize("sep", [",", r",\s*", r"\|", r"\.", "::", "[;,]", " ", r"\t"])
 def test_split_fields_matches_a_plain_split(spark, sep, whitespace):
     rng = random.Random(1)
-    lines = ["".join(rng.choices("ab,;:|. \t\x0b ", k=rng.randrange(9))) for _ in range(300)]
+    lines = ["".join(rng.choices("ab,;:|. \t\x0b\u00a0", k=rng.randrange(9))) for _ in range(300)]
     expected = [split(line, sep, whitespace) if line.strip(WHITESPACE) else [] for line in lines]
     assert evaluate(spark, lambda x: split_fields(x, sep, whitespace), lines, "string") == expected
 

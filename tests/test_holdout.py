@@ -36,13 +36,14 @@ def test_text_order_index_equals_a_sort(spark, n):
 def test_sorting_only_a_band_equals_a_full_sort(spark, n, key):
     rows = spark.range(n, numPartitions=3).selectExpr(f"{key} AS key", "id")
     ordered = [row.id for row in rows.orderBy("key", "id").collect()]
-    expected = [(i, "train" if place < training_size(n) else "test") for place, i in enumerate(ordered)]
+    sides = ["train" if place < training_size(n) else "test" for place in range(n)]
+    expected = zip(ordered, sides, strict=True)
     assert_same_rows(gaintree.holdout_split(rows, ["key", "id"]).select("id", "subset"), expected)
 
 
-def test_copies_of_one_row_are_numbered_by_several_tasks(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    copies = spark.range(4000, numPartitions=8).selectExpr("if(id < 0, id, 7) AS key")
-    numbered = gaintree.index_rows(copies, ["key"])
-    assert sorted(row.row_index for row in numbered.collect()) == list(range(4000))
+@pytest.mark.parametrize(("n_partitions", "from_scan"), [(8, False), (1, True)])
+def test_copies_of_one_row_are_numbered_by_several_tasks(spark, n_partitions, from_scan):
+    copies = spark.range(40_000, numPartitions=n_partitions).selectExpr("if(id < 0, id, 7) AS key")
+    numbered = gaintree.index_rows(copies, ["key"], from_scan)
+    assert sorted(row.row_index for row in numbered.collect()) == list(range(40_000))
     assert len(numbered.inputFiles()) >= 3

@@ -36,7 +36,7 @@ def test_training_resumes_from_committed_levels_only(weather, tmp_path):
     half_written(tmp_path / "level-0001")
 
     nodes = train_by_level(patterns, str(tmp_path), stride=1).collect()
-    assert sorted((row.depth, row.run_no) for row in nodes) == [(0, 1), *[(1, 2)] * 3, *[(2, 2)] * 4]
+    assert sorted((n.depth, n.run_no) for n in nodes) == [(0, 1), *[(1, 2)] * 3, *[(2, 2)] * 4]
     finished = files_in(tmp_path)
     assert first_run.items() <= finished.items()
 
@@ -135,13 +135,14 @@ def test_holdout_tables_hold_all_columns(spark, odd_dir, tmp_path):
 
 
 def test_every_branch_value_gets_a_folder_of_its_own(spark, tmp_path):
-    values = [[v] for v in ["", "?", "web", "Web", "web ", "../x", "x" * 400, "é", "é"]]
-    assert_same_rows(write_branches(literal_table(spark, values, "branch string"), str(tmp_path)), values)
+    values = [[v] for v in ["", "?", "web", "Web", "web ", "../x", "x" * 400, "\u00e9", "e\u0301"]]
+    rows = literal_table(spark, values, "branch string")
+    assert_same_rows(write_branches(rows, str(tmp_path)), values)
     assert len({path.name.lower() for path in tmp_path.glob("branch_folder=*")}) == len(values)
 
 
 def test_malformed_rules_are_reported(spark, odd_dir, tmp_path, caplog):
     rules.apply_rule_books(spark, odd_dir, str(tmp_path))
-    broken = [vars(line).values() for line in load(odd_dir).rule_lines if line.rule_book == "broken"]
+    broken = [vars(x).values() for x in load(odd_dir).rule_lines if x.rule_book == "broken"]
     assert_same_rows(spark.read.parquet(str(tmp_path)), broken)
     assert f"Ignoring {len(broken)} lines" in caplog.text

@@ -10,8 +10,7 @@ from importlib import import_module
 import pytest
 
 import gaintree.plans
-from gaintree.operators.growth import SUBTREE_SETTING
-from gaintree.operators.staging import BROADCAST_SETTING
+from gaintree.cluster import BROADCAST_SETTING, TASK_CELLS_SETTING
 from tests.brute import scores_and_cuts, tables, text_jobs, trees_and_rules
 from tests.compare import assert_same_rows
 
@@ -44,7 +43,7 @@ INEXACT = {
 # As on a huge input, nothing is broadcast and nodes stay large; the session is unusual besides.
 STRAINED_SETTINGS = {
     BROADCAST_SETTING: "0",
-    SUBTREE_SETTING: "200",
+    TASK_CELLS_SETTING: "200",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -79,7 +78,8 @@ def results(request, spark, folders):
     def run(case, name):
         return PLANS[name](strained if case == "strained" else spark, folders[case]).collect()
 
-    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    items = (item for item in request.session.items if "results" in item.fixturenames)
+    selected = (item.callspec.params for item in items)
     pool = ThreadPoolExecutor(5)
     yield {(params["case"], params["name"]): pool.submit(run, **params) for params in selected}
     pool.shutdown(cancel_futures=True)

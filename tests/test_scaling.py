@@ -8,10 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import gaintree
-from gaintree.cluster import CHECKPOINT_SETTING, shared_folder
+from gaintree.cluster import (
+    BROADCAST_SETTING,
+    CHECKPOINT_SETTING,
+    TASK_CELLS_SETTING,
+    shared_folder,
+)
 from gaintree.operators import growth
 from gaintree.operators.reshape import to_patterns
-from gaintree.operators.staging import BROADCAST_SETTING, checkpoint, materialize
+from gaintree.operators.staging import checkpoint, materialize
 from gaintree.plans import attributes, reshaping, rules, text
 
 
@@ -57,7 +62,7 @@ def test_only_measured_small_tables_are_broadcast(spark, settings, plan_of):
 
 
 def test_no_task_finishes_a_node_above_the_size_limit(spark, settings, monkeypatch):
-    settings({growth.SUBTREE_SETTING: "400"})
+    settings({TASK_CELLS_SETTING: "400"})
     finish = growth.finish_subtrees
 
     def checked(batch, **arguments):
@@ -78,7 +83,9 @@ def test_no_task_finishes_a_node_above_the_size_limit(spark, settings, monkeypat
 
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared"})

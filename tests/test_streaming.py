@@ -1,4 +1,4 @@
-"""Streams give the batch result whatever the arrival order, across restarts and replayed batches."""
+"""Streams give the batch result in any arrival order, across restarts and replayed batches."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ def crash(monkeypatch):
         return attach(writer, write_and_fail)
 
     def run(job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        failure = pytest.raises(StreamingQueryException, match="made-up crash")
+        with monkeypatch.context() as patch, failure:
             patch.setattr(DataStreamWriter, "foreachBatch", attach_failing)
             job()
 
@@ -48,7 +49,8 @@ def arrivals(folder, streamed):
         odd_tables.write_rows(folder / f"{name}.parquet", name, tables[name])
     for half in (0, 1):
         for name in streamed:
-            odd_tables.write_rows(folder / f"{name}.parquet/{half}.parquet", name, tables[name][half::2])
+            path = folder / f"{name}.parquet/{half}.parquet"
+            odd_tables.write_rows(path, name, tables[name][half::2])
         yield str(folder)
 
 
@@ -78,11 +80,13 @@ def test_scoring_resumes_with_its_stored_tree(spark, odd_dir, tmp_path):
 
 
 def test_watermarks_wider_than_the_lateness_change_nothing(spark, odd_dir, tmp_path):
-    claims = read_table_stream(spark, f"{odd_dir}/new_claims.parquet").selectExpr("*", "'' AS predicted")
+    claims = read_table_stream(spark, f"{odd_dir}/new_claims.parquet")
+    claims = claims.selectExpr("*", "'paid' AS predicted")
     reviews = read_table_stream(spark, f"{odd_dir}/claim_reviews.parquet")
     scoring.start_feedback(claims, reviews, str(tmp_path), max_delay="500 days").awaitTermination()
     matched = sum(row.n_reviews for row in scoring.feedback_report(spark, str(tmp_path)).collect())
-    assert matched == sum(row[2] for row in trees_and_rules.stream_prediction_feedback(load(odd_dir)))
+    expected = trees_and_rules.stream_prediction_feedback(load(odd_dir))
+    assert matched == sum(n_reviews for _, _, n_reviews, _ in expected)
 
 
 def test_text_files_are_ingested_once_each(spark, odd_dir, tmp_path, crash):

@@ -30,7 +30,7 @@ def test_header_and_id_are_removed_with_any_separator(spark, tmp_path, character
     assert_same_rows(rows, [line.split(",")[1:] for line in WEATHER.splitlines()[1:]])
 
 
-def test_lines_keep_their_order_and_lose_one_header_across_files_and_splits(spark, settings, tmp_path):
+def test_order_holds_and_one_header_goes_across_files_and_splits(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     folder = tmp_path / "in put"
     folder.mkdir()
@@ -48,10 +48,13 @@ def test_lines_keep_their_order_and_lose_one_header_across_files_and_splits(spar
 
 def test_blank_lines_and_trailing_separators_are_harmless(spark, tmp_path):
     path = text_file(tmp_path, "\n \na,,yes,,\n,b,no\n")
-    assert_same_rows(read_labeled_text(spark, path, TextFormat()), [("a", "", "yes"), ("", "b", "no")])
+    rows = read_labeled_text(spark, path, TextFormat())
+    assert_same_rows(rows, [("a", "", "yes"), ("", "b", "no")])
 
 
-@pytest.mark.parametrize(("line", "reason"), [("2,no", "width"), ("2", "width"), ("2,?,no", "number")])
+@pytest.mark.parametrize(
+    ("line", "reason"), [("2,no", "width"), ("2", "width"), ("2,?,no", "number")]
+)
 def test_malformed_lines_fail_or_are_dropped(spark, tmp_path, line, reason):
     path = text_file(tmp_path, f"1,7,yes\n{line}\n")
     layout = {"has_id": True, "numeric": (0,)}
@@ -68,7 +71,8 @@ def test_output_must_not_contain_the_input(spark, tmp_path, source, out):
     (tmp_path / "link").symlink_to(tmp_path / "data")
     path = text_file(tmp_path / "data", WEATHER)
     with pytest.raises(ValueError, match="contains the input"):
-        gaintree.train_from_text(spark, f"{tmp_path}/{source}", f"file:{tmp_path}/{out}", TextFormat())
+        paths = f"{tmp_path}/{source}", f"file:{tmp_path}/{out}"
+        gaintree.train_from_text(spark, *paths, TextFormat())
     assert Path(path).read_text() == WEATHER
 
 

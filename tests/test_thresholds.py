@@ -8,6 +8,8 @@ import random
 import pytest
 
 import gaintree
+from gaintree.cluster import TASK_CELLS_SETTING
+from gaintree.operators.intervals import multiway_intervals
 from gaintree.operators.staging import literal_table
 from gaintree.operators.thresholds import assign_ranges, best_cuts
 from tests.brute import learning as ml
@@ -84,3 +86,23 @@ def test_separator_divides_neighbouring_doubles(spark):
     cells = literal_table(spark, [(0, low, "a", 1), (0, math.nextafter(low, 2), "b", 1)], CELLS)
     best = best_cuts(assign_ranges(cells, []), ["attr"]).first()
     assert best.separator == low < best.threshold
+
+
+@pytest.mark.parametrize("task_cells", ["0", "1000000"], ids=["aggregated", "in tasks"])
+def test_multiway_cuts_stop_where_they_no_longer_pay(spark, settings, task_cells):
+    settings({TASK_CELLS_SETTING: task_cells})
+    rng = random.Random(4)
+    labels = rng.choices("abcd", k=60)
+    # Ever more noise moves the cuts from clearly paying, through borderline, to useless.
+    columns = {
+        f"x{step}": [round(rng.gauss(ord(label), step / 20), 1) for label in labels]
+        for step in range(40)
+    }
+    schema = ", ".join([*(f"{name} double" for name in columns), "y string"])
+    rows = literal_table(spark, zip(*columns.values(), labels, strict=True), schema)
+    expected = [
+        (attr, bin_no, *interval)
+        for attr, xs in enumerate(columns.values())
+        for bin_no, interval in enumerate(ml.intervals(list(zip(xs, labels, strict=True))))
+    ]
+    assert_same_rows(multiway_intervals(rows, list(columns), "y"), expected)

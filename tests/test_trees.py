@@ -11,7 +11,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 import gaintree
-from gaintree.operators.growth import SUBTREE_SETTING, grow_tree
+from gaintree.cluster import TASK_CELLS_SETTING
+from gaintree.operators.growth import grow_tree
 from gaintree.operators.reshape import merge_patterns
 from gaintree.operators.rulesets import rule_text, shorten_rules
 from gaintree.operators.staging import literal_table
@@ -20,6 +21,8 @@ from tests.brute import learning as ml
 from tests.brute.trees_and_rules import shortened
 from tests.compare import assert_same_rows
 
+LETTERS = st.sampled_from("abc")
+
 # Rows with the class last, and the rules with their reasons to stop.
 EDGE_CASES = {
     "xor splits at zero gain": (
@@ -54,7 +57,8 @@ def test_textbook_tree(weather):
 def test_numeric_model_survives_saving_and_classifies(spark, weather, tmp_path):
     numeric = ["temp_f", "humidity_pct"]
     assert not gaintree.TreeModel.is_stored(spark, str(tmp_path))
-    gaintree.TreeModel.fit(weather, ["outlook", *numeric, "wind"], "play", numeric).save(str(tmp_path))
+    fitted = gaintree.TreeModel.fit(weather, ["outlook", *numeric, "wind"], "play", numeric)
+    fitted.save(str(tmp_path))
     model = gaintree.TreeModel.load(spark, str(tmp_path))
     assert rules_of(model.rules(strict=True)) == {
         "1=<84.0:0=overcast:yes",
@@ -73,9 +77,9 @@ def test_numeric_model_survives_saving_and_classifies(spark, weather, tmp_path):
     assert {(row.outlook, row.path) for row in scored if not row.at_leaf} == {("fog", "1=<84.0")}
 
 
-@pytest.mark.parametrize("subtree_cells", ["0", "1000000"], ids=["aggregated", "in tasks"])
-def test_edge_cases_as_one_forest(spark, settings, subtree_cells):
-    settings({SUBTREE_SETTING: subtree_cells})
+@pytest.mark.parametrize("task_cells", ["0", "1000000"], ids=["aggregated", "in tasks"])
+def test_edge_cases_as_one_forest(spark, settings, task_cells):
+    settings({TASK_CELLS_SETTING: task_cells})
     rows = [
         (case, row.split()[:-1], row.split()[-1])
         for case, (text, _) in EDGE_CASES.items()
@@ -96,14 +100,15 @@ def test_nodes_with_the_same_printed_path_stay_apart(spark):
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.tuples(*[st.sampled_from("abc")] * 3), st.sampled_from("xyz")), min_size=1))
+@given(st.lists(st.tuples(st.tuples(*[LETTERS] * 3), LETTERS), min_size=1))
 def test_subtrees_match_the_recursive_definition(examples):
     patterns = pa.Table.from_pylist(
         [{"node": "", "attr_values": v, "class_label": y, "n_rows": 1} for v, y in examples]
     )
     schema = pa.schema({"node": "string", "label": "string", "n_rows": "int64", "stop": "string"})
     nodes = finish_subtrees(patterns, [], {}, max_depth=9, min_rows=0, schema=schema)
-    expected = [(n.path and f":{n.path}", n.label, n.n_rows, n.stop) for n in ml.nodes(ml.grow(examples))]
+    grown = ml.nodes(ml.grow(examples))
+    expected = [(n.path and f":{n.path}", n.label, n.n_rows, n.stop) for n in grown]
     assert_same_rows([row.values() for row in nodes.to_pylist()], expected)
 
 
