@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from gaintree.sources.folders import subfolders
 from gaintree.sources.tables import VersionedTable, read_if_present, write_table
 from gaintree.sources.text import write_rules
 
+_LAST_WAVE = "last-wave"
 _LEAF_COLUMNS = ["dataset", "rule", "n_rows", "n_label", "stop"]
 _LEAF_SCHEMA = "dataset string, rule string, n_rows bigint, n_label bigint, stop string"
 
@@ -38,32 +39,48 @@ def ingest_lines(lines: DataFrame, registry: DataFrame, out: str) -> DataFrame:
 
 
 def train_datasets(
-    lines: DataFrame, registry: DataFrame, out: str, batch: str, wave_size: int = 32
+    lines: DataFrame, registry: DataFrame, out: str, wave_size: int = 32, restart: bool = False
 ) -> DataFrame:
     """Learn the rules of every data set and write them to ``out/rules/dataset=<name>``.
 
-    Up to ``wave_size`` data sets are trained together, and are then recorded as finished under
-    ``out/batches/<batch>``. Calling again with the same ``batch`` does only the open ones; a new
-    ``batch`` replaces all rules. Returns ``(dataset, rule, n_rows, n_label, stop)``.
+    Up to ``wave_size`` data sets are trained together and then recorded as finished. If the last
+    batch in ``out`` was stopped, this call does only its open data sets, unless told to
+    ``restart``. Otherwise it begins a new batch, which replaces all rules.
+
+    Returns ``(dataset, rule, n_rows, n_label, stop)`` for the whole batch.
     """
     spark = lines.sparkSession
-    leaves_path = f"{out}/batches/{batch}/leaves"
-    finished = VersionedTable(spark, f"{out}/batches/{batch}/finished", "dataset string")
-    while True:
+    batch = _open_batch(spark, f"{out}/batches", restart)
+    finished = _finished_datasets(spark, batch)
+    while _LAST_WAVE not in finished.updates():
         still_open = registry.select("dataset").join(finished.read(), "dataset", "anti")
-        names = [row.dataset for row in still_open.orderBy("dataset").take(wave_size)]
-        if not names:
-            return read_if_present(spark, leaves_path, _LEAF_SCHEMA).select(_LEAF_COLUMNS)
-        in_wave = F.col("dataset").isin(names)
-        nodes = grow_tree(binned_patterns(lines.where(in_wave), registry), ["dataset"])
-        leaves = materialize(
-            tree_rules(nodes).select(_LEAF_COLUMNS), trained=F.collect_set("dataset")
-        )
-        _replace_partitions(leaves.df, "parquet", leaves_path)
-        _replace_partitions(leaves.df.select("dataset", "rule"), "text", f"{out}/rules")
-        _clear_rules(spark, f"{out}/rules", set(names) - set(leaves.facts["trained"]))
-        done = literal_table(spark, ([name] for name in names), "dataset string")
-        finished.publish("wave", finished.read().unionByName(done))
+        waiting = [row.dataset for row in still_open.orderBy("dataset").take(wave_size + 1)]
+        wave = waiting[:wave_size]
+        _train_wave(lines, registry, wave, f"{batch}/leaves", f"{out}/rules")
+        done = finished.read().union(literal_table(spark, zip(wave), "dataset string"))
+        finished.publish(_LAST_WAVE if wave == waiting else "wave", done)
+    return read_if_present(spark, f"{batch}/leaves", _LEAF_SCHEMA).select(_LEAF_COLUMNS)
+
+
+def _finished_datasets(spark: SparkSession, batch: str) -> VersionedTable:
+    return VersionedTable(spark, f"{batch}/finished", "dataset string")
+
+
+def _open_batch(spark: SparkSession, folder: str, restart: bool) -> str:
+    newest = max(map(int, subfolders(spark, folder)), default=0)
+    is_over = restart or _LAST_WAVE in _finished_datasets(spark, f"{folder}/{newest}").updates()
+    return f"{folder}/{newest + 1 if is_over else newest}"
+
+
+def _train_wave(
+    lines: DataFrame, registry: DataFrame, wave: Sequence[str], leaves_path: str, rules_path: str
+) -> None:
+    patterns = binned_patterns(lines.where(F.col("dataset").isin(wave)), registry)
+    rules = tree_rules(grow_tree(patterns, ["dataset"]))
+    leaves = materialize(rules.select(_LEAF_COLUMNS), trained=F.collect_set("dataset"))
+    _replace_partitions(leaves.df, "parquet", leaves_path)
+    _replace_partitions(leaves.df.select("dataset", "rule"), "text", rules_path)
+    _clear_rules(lines.sparkSession, rules_path, set(wave) - set(leaves.facts["trained"]))
 
 
 def _replace_partitions(df: DataFrame, file_format: str, path: str) -> None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaintree.operators.descent import classify, stored_tree
+from gaintree.operators.descent import classify, keep_tree
 from gaintree.operators.discretize import Thresholds, binarize, discretize, fit_thresholds
 from gaintree.operators.growth import grow_tree
 from gaintree.operators.levels import UNLIMITED, Limits
@@ -87,7 +87,7 @@ class TreeModel:
             {copies[name]: threshold for name, threshold in self.thresholds.items()},
         )
         columns = [copies.get(name, name) for name in self.features]
-        return classify(binned, columns, stored_tree(self.nodes)).drop(*copies.values())
+        return classify(binned, columns, keep_tree(self.nodes)).drop(*copies.values())
 
 
 def write_attributes(

@@ -11,7 +11,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.cluster import parallelism
 from gaintree.functions.information import comparable
 from gaintree.functions.values import category, finite
 from gaintree.operators.reshape import labelled
@@ -37,12 +36,10 @@ def naive_bayes(train: DataFrame, df: DataFrame, features: Sequence[str], label:
     model = checkpoint(_log_likelihoods(counts, class_sizes))
 
     joined = df
-    for attr, name in enumerate(features):
-        evidence = model.df.where(F.col("attr") == attr).selectExpr(
-            f"attr_value AS _value_{attr}", f"logs AS _logs_{attr}"
-        )
-        same_value = category(F.col(name)) == F.col(f"_value_{attr}")
-        joined = joined.join(model.lookup(evidence), same_value, "left")
+    for attr, part in enumerate(model.parts("attr", range(len(features)))):
+        evidence = part.df.selectExpr(f"attr_value AS _value_{attr}", f"logs AS _logs_{attr}")
+        same_value = category(F.col(features[attr])) == F.col(f"_value_{attr}")
+        joined = joined.join(part.lookup(evidence), same_value, "left")
 
     def log_score(log_prior: Column, place: Column) -> Column:
         terms = (F.zeroifnull(F.get(f"_logs_{attr}", place)) for attr in range(len(features)))
@@ -97,7 +94,8 @@ def binary_tree(
     of an attribute get a code each; rarer and unseen ones share the last of ``max_bins`` codes.
     """
     counts = checkpoint(value_class_counts(train, categorical or [label], label)).df
-    classes = list(_class_sizes(counts))
+    class_sizes = _class_sizes(counts)
+    classes = list(class_sizes)
     if not classes:
         return _no_predictions(df, "confidence")
 
@@ -109,12 +107,13 @@ def binary_tree(
     names = [f"_in_{name}" for name in [*categorical, *numeric]]
     assembler = VectorAssembler(inputCols=names, outputCol="_features")
 
-    # MLlib samples numeric cuts per partition, so a fixed layout makes the tree repeatable.
+    # MLlib samples numeric cuts per partition; a layout set by the data alone is repeatable.
+    n_partitions = math.isqrt(sum(class_sizes.values())) // 40 + 1
     examples = (
         labelled(train, label)
         .groupBy(*inputs, _code(F.col("class_label"), classes, "_class"))
         .agg(F.expr("double(count(*)) AS _weight"))
-        .repartition(parallelism(train.sparkSession), *names)
+        .repartition(n_partitions, *names)
         .sortWithinPartitions(*names, "_class")
     )
     model = DecisionTreeClassifier(

@@ -22,9 +22,11 @@ from gaintree.operators.parsing import (
     profile_numbers,
     with_fields,
 )
+from gaintree.operators.ranges import balanced_ranges
 from gaintree.operators.reshape import merge_patterns
 from gaintree.operators.staging import checkpoint, compute_once, materialize
-from gaintree.operators.thresholds import balanced_ranges, best_cuts, count_distinct_values
+from gaintree.operators.sweep import best_cuts
+from gaintree.operators.thresholds import count_distinct_values
 
 _FIELD = ["dataset", "attr"]
 # 2^14 registers give a standard error of 0.8%.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaintree.functions import nodes as node_keys
 from gaintree.operators.joins import answer_once_per_value, join_null_safe
 from gaintree.operators.reshape import value_array
-from gaintree.operators.staging import Staged, checkpoint, measure, total_bytes
+from gaintree.operators.staging import Staged, checkpoint, measure
 
 _STEP = "struct(node, split_attr, label AS predicted, n_label / n_rows AS confidence)"
 
@@ -62,14 +62,10 @@ def _levels(tree: Staged) -> list[Staged]:
     A large tree is joined level by level. Its upper levels, whose keys are the hot ones, are
     still small enough to broadcast; rows that have stopped stay spread by their node.
     """
-    branches = tree.df.where("depth > 0")
+    depths = range(1, tree.facts["max_depth"] + 1)
     if tree.is_small:
-        return [Staged(branches, tree.facts)] * tree.facts["max_depth"]
-    sizes = branches.groupBy("depth").agg(total_bytes(branches.schema)).collect()
-    return [
-        Staged(branches.where(F.col("depth") == depth), {"n_bytes": n_bytes})
-        for depth, n_bytes in sorted(sizes)
-    ]
+        return [Staged(tree.df.where("depth > 0"), tree.facts)] * len(depths)
+    return tree.parts("depth", depths)
 
 
 def _walk(

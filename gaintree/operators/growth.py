@@ -37,6 +37,8 @@ from gaintree.operators.scores import pattern_counts, score_counts
 from gaintree.operators.staging import Staged, checkpoint, materialize, union_all
 from gaintree.operators.subtrees import finish_subtrees
 
+_MIN_BATCH_ROWS = 1000
+
 _DETAIL_SCHEMA = """
     classes array<struct<class_label: string, n_class: bigint>>,
     candidates array<struct<attr: int, n_values: bigint, gain: double, gain_ratio: double>>"""
@@ -161,7 +163,7 @@ class _Growth:
             "schema": to_arrow_schema(schema),
         }
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_batches = max(n_cores, 2 * self.patterns.n_rows // self.task_size)
+        n_batches = max(n_cores, self.patterns.n_rows // max(self.task_size // 2, _MIN_BATCH_ROWS))
         return (
             rows.drop("is_large")
             .withColumn("_batch", F.pmod(F.hash(*self.node), F.lit(n_batches)))

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from gaintree.cluster import MAX_TASK_SHARE, task_cells
 from gaintree.functions.information import SCORE_DECIMALS
+from gaintree.operators.ranges import balanced_ranges
 from gaintree.operators.reshape import Features
 from gaintree.operators.scores import summarize_classes
 from gaintree.operators.staging import Staged, checkpoint, materialize, measure, store, union_all
-from gaintree.operators.thresholds import balanced_ranges, best_cuts, numeric_cells
+from gaintree.operators.sweep import best_cuts
+from gaintree.operators.thresholds import numeric_cells
 
 # The task function travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gaintree.functions.nodes import CUT_BRANCHES
 from gaintree.functions.values import category, finite
 from gaintree.operators.levels import split_value
+from gaintree.operators.ranges import ValueSample
 from gaintree.operators.reshape import labelled, stack_by_position
-from gaintree.operators.thresholds import ValueSample, best_cuts
+from gaintree.operators.sweep import best_cuts
 
 _PREFIX = "number_"
 

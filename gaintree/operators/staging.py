@@ -49,6 +49,18 @@ class Staged:
         side = self.df if part is None else part
         return F.broadcast(side) if self.is_small else side
 
+    def parts(self, column: str, values: Sequence[int]) -> list[Staged]:
+        """The rows with each of ``values`` in ``column``, so that small parts can be broadcast."""
+        if self.is_small:
+            sizes = dict.fromkeys(values, self.facts["n_bytes"])
+        else:
+            listed = self.df.where(F.col(column).isin(*values))
+            sizes = dict(listed.groupBy(column).agg(total_bytes(self.df.schema)).collect())
+        return [
+            Staged(self.df.where(F.col(column) == value), {"n_bytes": sizes.get(value, 0)})
+            for value in values
+        ]
+
 
 def total_bytes(schema: T.StructType) -> Column:
     """Aggregate: an estimate of the memory that rows of ``schema`` take in a hash table."""

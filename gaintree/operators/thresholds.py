@@ -1,105 +1,20 @@
-"""Exact search for two-way cuts of numeric attributes.
-
-Scoring a cut needs the class counts to its left, which is a running sum over sorted values. One
-window per attribute would sort a whole column in one task, so the number line is first divided
-into *ranges* of about equally many distinct values:
-
-1. Class counts per range, a small table, give the state of the running sums where each range
-   starts. They also bound the best score inside each range, as in Alsabti et al., *CLOUDS* (1998).
-2. The values are sorted and swept range by range, in parallel. When only the best cut is wanted,
-   ranges whose bound is below a score already reached are discarded before the shuffle.
-
-The ranges affect only the amount of work, never the result.
-
-Gain is computed from the side of the cut rather than the class: ``n * gain`` equals the bits needed
-to tell the sides of all rows, minus the *residual* bits still needed once their class is known.
-Passing a value changes only its own class's term of the residual, so a single running sum serves
-any number of classes.
-
-The functions here take *numeric cells* ``(*keys, x, class_label, n_rows)``, where the keys include
-``attr``. Cells with a null ``x``, if the caller keeps any, form a third branch of every cut.
-"""
+"""Where to cut numeric columns in two. Null and non-finite values take no part."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.cluster import parallelism
-from gaintree.functions.information import denoise, two_way_bits
 from gaintree.functions.values import finite
-from gaintree.operators.joins import join_null_safe
+from gaintree.operators.ranges import assign_ranges, balanced_ranges
 from gaintree.operators.reshape import Features, by_position, labelled, stack_by_position
 from gaintree.operators.scores import preference
-from gaintree.operators.staging import Staged, checkpoint, literal_table
-
-Criterion = Literal["gain", "gain_ratio"]
-
-_RANGES_PER_TASK = 128
-_MAX_RANGES = 16_384
-
-# Ranges within this distance of the best known score are swept, so that no tie is lost.
-_BOUND_SLACK = 1e-7
-# Changes of the residual cancel exactly in decimals, even after a trillion rows.
-_EXACT = "decimal(36, 20)"
-
-_INTERNAL = ("range_no", "separator", "n_missing")
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-@dataclass(frozen=True)
-class ValueSample:
-    """Distinct values drawn evenly from numeric cells, and the number of those cells."""
-
-    values: Sequence[float]
-    n_cells: int
-    n_tasks: int
-
-    @classmethod
-    def draw(cls, cells: DataFrame) -> ValueSample:
-        """Keep the value with the lowest hash in each of a fixed number of slots, in one pass."""
-        n_tasks = parallelism(cells.sparkSession)
-        n_slots = min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES)
-        slots = (
-            cells.where("x IS NOT NULL")
-            .groupBy(F.expr(f"pmod(hash(x), {n_slots})"))
-            .agg(F.expr("min_by(x, xxhash64(x)) AS x"), F.expr("count(*) AS n"))
-            .collect()
-        )
-        return cls(sorted(slot.x for slot in slots), sum(slot.n for slot in slots), n_tasks)
-
-    def assign_ranges(self, cells: DataFrame, n_groups: int = 1) -> DataFrame:
-        """:func:`assign_ranges` for cells that fall into about ``n_groups`` groups.
+from gaintree.operators.staging import literal_table
+from gaintree.operators.sweep import all_cuts, best_cuts, range_end_cuts
 
-        Each group pays for each range with a summary row, so small groups get fewer ranges. There
-        are always enough to spread a single large group over all tasks.
-        """
-        n_ranges = max(2 * self.n_tasks, math.isqrt(self.n_cells // max(n_groups, 1)) // 2)
-        stride = max(len(self.values) // n_ranges, 1)
-        return assign_ranges(cells, self.values[stride - 1 :: stride])
-
-
-def assign_ranges(cells: DataFrame, tops: Iterable[float]) -> DataFrame:
-    """Add ``range_no``, which rises after each of ``tops`` and is null where ``x`` is."""
-    starts = {math.nextafter(top, math.inf) for top in [0.0, *tops]}
-    splits = sorted({-math.inf, *starts, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol="x", outputCol="range_no").transform(cells)
-    return ranged.withColumn("range_no", F.expr("int(range_no)"))
-
-
-def balanced_ranges(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a ``range_no`` that suits the values and the number of groups of ``cells``."""
-    groups = Observation()
-    estimate = F.approx_count_distinct(F.hash(*keys), rsd=0.2).alias("n_groups")
-    sample = ValueSample.draw(cells.observe(groups, estimate))
-    return sample.assign_ranges(cells, groups.get["n_groups"] if sample.values else 1)
+_CUT = ("threshold", "n_left", "n_right", "gain", "gain_ratio")
 
 
 def numeric_cells(
@@ -130,9 +45,8 @@ def threshold_scores(
 ) -> DataFrame:
     """Every candidate cut: ``(*by, attr, threshold, n_left, n_right, gain, gain_ratio)``."""
     keys = [*by, "attr"]
-    ranged = balanced_ranges(numeric_cells(df, numeric, label, by), keys)
-    cuts = _sweep(ranged, keys, checkpoint(_summarize_ranges(ranged, keys)))
-    return cuts.drop(*_INTERNAL)
+    cuts = all_cuts(balanced_ranges(numeric_cells(df, numeric, label, by), keys), keys)
+    return cuts.select(*keys, *_CUT)
 
 
 def best_threshold(
@@ -144,26 +58,7 @@ def best_threshold(
     """
     keys = [*by, "attr"]
     cuts = best_cuts(balanced_ranges(numeric_cells(df, numeric, label, by), keys), keys)
-    return cuts.drop(*_INTERNAL)
-
-
-def best_cuts(
-    ranged: DataFrame, keys: Sequence[str], criterion: Criterion = "gain_ratio"
-) -> DataFrame:
-    """The best cut for each group of numeric cells that have a ``range_no``.
-
-    Besides the columns of :func:`threshold_scores` it gives ``n_missing``, the ``range_no`` of the
-    value left of the cut, and ``separator``. That is the threshold, except between two doubles so
-    close or so large that their midpoint does not separate them, where it is the left value.
-    """
-    ranges = checkpoint(_promising(_summarize_ranges(ranged, keys), keys, criterion))
-    if ranges.is_small:
-        in_range = [*keys, "range_no"]
-        ranged = join_null_safe(ranged, ranges.lookup(ranges.df.select(in_range)), in_range, "semi")
-    cuts = _sweep(ranged, keys, ranges)
-    details = F.struct(*(name for name in cuts.columns if name not in keys))
-    best = F.max_by(details, preference(criterion, "n_left"))
-    return cuts.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    return cuts.select(*keys, *_CUT)
 
 
 def percentile_scores(
@@ -185,14 +80,7 @@ def percentile_scores(
     ]
 
     tops = [value for _, _, value in percentiles]
-    summary = _summarize_ranges(assign_ranges(numeric_cells(df, numeric, label), tops), ["attr"])
-    cuts = _score_range_ends(summary).select(
-        "attr",
-        F.col("n_known").alias("n_rows"),
-        F.col("highest").alias("threshold"),
-        F.expr("n_before + n AS n_left"),
-        "gain_ratio",
-    )
+    cuts = range_end_cuts(assign_ranges(numeric_cells(df, numeric, label), tops), ["attr"])
     wanted = literal_table(df.sparkSession, percentiles, "attr int, pct int, threshold double")
     best_pct = F.max_by("pct", preference(tie_break="pct")).over(Window.partitionBy("attr"))
     return wanted.join(cuts, ["attr", "threshold"]).select(
@@ -204,142 +92,3 @@ def percentile_scores(
         "gain_ratio",
         ((F.col("pct") == best_pct) & F.col("gain_ratio").isNotNull()).alias("is_best"),
     )
-
-
-def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and range, with the running sums at its start and their change in it."""
-    counts = (
-        ranged.groupBy(*keys, "range_no", "class_label")
-        .agg(
-            F.expr("if(range_no IS NULL, 0, sum(n_rows)) AS n"),
-            F.expr("if(range_no IS NULL, sum(n_rows), 0) AS n_missing"),
-            F.expr("min(x) AS lowest"),
-            F.expr("max(x) AS highest"),
-        )
-        .repartition(*keys)
-    )
-    n, before, total = F.col("n"), F.col("class_before"), F.col("class_total")
-    of_class = Window.partitionBy(*keys, "class_label").orderBy("range_no")
-    counts = counts.withColumns(
-        {
-            "class_before": F.sum(n).over(of_class.rowsBetween(*_SO_FAR)) - n,
-            "class_total": F.sum(n).over(of_class.rowsBetween(*_ALL)),
-        }
-    )
-    after = _class_residual(before + n) + two_way_bits(total, F.col("n_missing"))
-    per_class = F.expr(
-        "struct(class_label, class_before, class_total, n AS class_n, end - start AS class_change)"
-    )
-    ranges = (
-        counts.withColumns({"start": _class_residual(before), "end": after})
-        .groupBy(*keys, "range_no")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n_missing) AS n_missing"),
-            F.expr("min(lowest) AS lowest"),
-            F.expr("max(highest) AS highest"),
-            F.expr(f"sum(cast(end AS {_EXACT}) - cast(start AS {_EXACT})) AS change"),
-            F.collect_list(per_class).alias("classes"),
-        )
-    )
-    in_order = Window.partitionBy(*keys).orderBy("range_no")
-    so_far, change = in_order.rowsBetween(*_SO_FAR), F.col("change")
-    ranges = ranges.withColumns(
-        {
-            "n_before": F.sum(n).over(so_far) - n,
-            "n_known": F.sum(n).over(in_order.rowsBetween(*_ALL)),
-            "n_missing": F.sum("n_missing").over(so_far),
-            "residual": (F.sum(change).over(so_far) - change).cast("double"),
-            "change": change.cast("double"),
-            "next_lowest": F.lead("lowest").over(in_order),
-        }
-    )
-    missing_bits = two_way_bits(F.col("n_known"), F.col("n_missing"))
-    return ranges.where("range_no IS NOT NULL").withColumn("missing_bits", missing_bits)
-
-
-def _promising(ranges: DataFrame, keys: Sequence[str], criterion: Criterion) -> DataFrame:
-    """Keep the ranges that could hold the best cut.
-
-    The bits of the sides are concave in the left count, so they stay below their tangent at the
-    middle of a range. The tangent minus the residual is a sum of one convex term per class, and
-    each term is highest where the class lies wholly left or wholly right of the cut.
-    """
-    rise = "greatest(slope * c.class_n - c.class_change, 0)"
-    above_middle = f"aggregate(classes, 0D, (total, c) -> total + {rise}) - slope * n / 2"
-    most_bits = _side_bits(F.col("middle")) + F.expr(above_middle) - F.col("residual")
-    if criterion == "gain":
-        least_divisor = F.expr("n_known + n_missing")
-    else:
-        first, last = F.expr("n_before + 1"), F.expr("least(n_before + n, n_known - 1)")
-        least_divisor = F.least(_side_bits(first), _side_bits(last))
-    reached = F.max(F.expr(f"if(next_lowest IS NULL, 0, {criterion})"))
-    return (
-        _score_range_ends(ranges)
-        .withColumn("to_beat", reached.over(Window.partitionBy(*keys)) - _BOUND_SLACK)
-        .selectExpr("*", "n_before + n / 2 AS middle", "log2(n_known / middle - 1) AS slope")
-        .where(most_bits >= F.col("to_beat") * least_divisor)
-        .select(ranges.columns)
-    )
-
-
-def _sweep(ranged: DataFrame, keys: Sequence[str], ranges: Staged) -> DataFrame:
-    """Score every cut whose left value lies in one of ``ranges``."""
-    in_range = [*keys, "range_no"]
-    sums = ["n_before", "n_known", "n_missing", "missing_bits", "residual", "next_lowest"]
-    starts = ranges.df.select(*in_range, *sums, F.inline("classes"))
-    # Counting first keeps a value that fills a third of the rows from filling one task.
-    points = (
-        ranged.groupBy(*in_range, "x", "class_label")
-        .agg(F.expr("sum(n_rows) AS n"))
-        .repartition(*in_range)
-    )
-    points = join_null_safe(points, ranges.lookup(starts), [*in_range, "class_label"])
-
-    n, class_left = F.col("n"), F.col("class_left")
-    of_class = Window.partitionBy(*in_range, "class_label").orderBy("x").rowsBetween(*_SO_FAR)
-    in_order = Window.partitionBy(*in_range).orderBy("x")
-    so_far = in_order.rowsBetween(*_SO_FAR)
-    change = _class_residual(class_left) - _class_residual(class_left - n)
-    cuts = (
-        points.withColumn("class_left", F.col("class_before") + F.sum(n).over(of_class))
-        .withColumns(
-            {
-                "n_left": F.col("n_before") + F.sum(n).over(so_far),
-                "residual": F.col("residual") + F.sum(change).over(so_far),
-                "next_x": F.coalesce(F.lead("x").over(in_order), "next_lowest"),
-            }
-        )
-        .where("next_x > x")
-    )
-    return _score(cuts, F.col("n_left"), F.col("residual")).select(
-        *in_range,
-        F.expr("(x + next_x) / 2 AS threshold"),
-        F.expr("if(threshold >= x AND threshold < next_x, threshold, x) AS separator"),
-        "n_left",
-        F.expr("n_known - n_left AS n_right"),
-        "n_missing",
-        "gain",
-        "gain_ratio",
-    )
-
-
-def _class_residual(class_left: Column) -> Column:
-    return two_way_bits(class_left, F.col("class_total") - class_left)
-
-
-def _side_bits(n_left: Column) -> Column:
-    return two_way_bits(n_left, F.col("n_known") - n_left) + F.col("missing_bits")
-
-
-def _score_range_ends(ranges: DataFrame) -> DataFrame:
-    return _score(ranges, F.expr("n_before + n"), F.expr("residual + change"))
-
-
-def _score(cuts: DataFrame, n_left: Column, residual: Column) -> DataFrame:
-    """Add the ``gain`` and ``gain_ratio`` of the cut after ``n_left`` rows."""
-    n_rows, split_info = F.expr("n_known + n_missing"), F.col("split_info")
-    gain = denoise(split_info - residual / n_rows)
-    return cuts.withColumn("split_info", _side_bits(n_left) / n_rows).withColumns(
-        {"gain": gain, "gain_ratio": F.try_divide(gain, split_info)}
-    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.jobs.datasets import ingest_lines, train_datasets
@@ -55,9 +53,6 @@ def cut_detected_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame
     return datasets.cut_numeric_fields(_cells(spark, data_dir))
 
 
-def train_all_datasets(
-    spark: SparkSession, data_dir: str, out: str | None = None, batch: str | None = None
-) -> DataFrame:
-    """Write each data set's rules to ``out/rules``. Name the ``batch`` to be able to resume it."""
-    lines, registry = _lines_and_registry(spark, data_dir)
-    return train_datasets(lines, registry, output_folder(spark, out), batch or uuid.uuid4().hex)
+def train_all_datasets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each data set's rules to ``out/rules``, finishing a stopped batch if there is one."""
+    return train_datasets(*_lines_and_registry(spark, data_dir), output_folder(spark, out))

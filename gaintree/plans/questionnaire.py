@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.jobs.text import publish_rules
+from gaintree.jobs.publish import publish_rules
 from gaintree.operators.growth import grow_tree
 from gaintree.operators.parsing import attribute_names
 from gaintree.operators.reshape import gather_records, pivot_attributes

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree import model
+from gaintree.jobs.publish import publish_rules
 from gaintree.jobs.resumable import train_by_level
-from gaintree.jobs.text import publish_rules
 from gaintree.operators import pruning, tree
 from gaintree.operators.descent import keep_tree
 from gaintree.operators.growth import grow_tree

@@ -1,14 +1,19 @@
-"""Questions about folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from gaintree.cluster import fresh_folder
 
+_made_in_scope: ContextVar[list | None] = ContextVar("scratch_folders", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,9 +46,28 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((file_system, location))
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for long-running programs.
+
+    Results that were computed inside the block must be written elsewhere before that.
+    """
+    made: list[tuple[JavaObject, JavaObject]] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def refuse_overwriting_input(spark: SparkSession, source: str, output: str) -> None:
     """Raise if replacing ``output`` would destroy ``source``, which may be a glob pattern."""
     file_system, location = _locate(spark, source)

@@ -30,7 +30,7 @@ from gaintree.operators.levels import (
 from gaintree.operators.reshape import to_patterns
 from gaintree.operators.scores import add_counts, pattern_counts, score_counts
 from gaintree.operators.staging import checkpoint, materialize, union_all
-from gaintree.sources.folders import is_complete, subfolders
+from gaintree.sources.folders import is_complete, scratch_scope, subfolders
 from gaintree.sources.tables import read_if_present, write_table
 from gaintree.streaming.io import batch_folder, start
 
@@ -65,6 +65,7 @@ def start_tree_growth(
     Each batch derives its state from that of the batch before, so a replay gives the same tree.
     """
 
+    @scratch_scope()
     def grow(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before, after = (batch_folder(f"{out}/state", n) for n in (batch_id - 1, batch_id))

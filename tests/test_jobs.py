@@ -93,10 +93,10 @@ def test_a_stopped_batch_of_data_sets_is_finished_and_stale_rules_go(
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         only_once = iter([dataset_jobs.binned_patterns])
         patch.setattr(dataset_jobs, "binned_patterns", lambda *args: next(only_once)(*args))
-        dataset_jobs.train_datasets(lines, registry, str(tmp_path), "nightly", wave_size=3)
+        dataset_jobs.train_datasets(lines, registry, str(tmp_path), wave_size=3)
     first_wave = files_in(tmp_path / "rules/dataset=plain")
 
-    result = dataset_jobs.train_datasets(lines, registry, str(tmp_path), "nightly", wave_size=3)
+    result = dataset_jobs.train_datasets(lines, registry, str(tmp_path), wave_size=3)
     expected = list(text_jobs.train_all_datasets(load(odd_dir)))
     assert_same_rows(result, expected)
     assert first_wave and files_in(tmp_path / "rules/dataset=plain") == first_wave
@@ -104,6 +104,10 @@ def test_a_stopped_batch_of_data_sets_is_finished_and_stale_rules_go(
         wanted = sorted(row[1] for row in expected if row[0] == name)
         assert lines_in(tmp_path / f"rules/dataset={name}") == wanted
 
+    dataset_jobs.train_datasets(lines.where("dataset = 'pure'"), registry, str(tmp_path))
+    assert lines_in(tmp_path / "rules/dataset=pure") == [":ok"]
+    assert lines_in(tmp_path / "rules/dataset=plain") == []
+
 
 def test_ingest_separates_rows_from_quarantined_lines(spark, odd_dir, tmp_path):
     datasets.ingest_labelled_lines(spark, odd_dir, str(tmp_path))

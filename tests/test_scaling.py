@@ -15,9 +15,11 @@ from gaintree.cluster import (
     shared_folder,
 )
 from gaintree.operators import growth
+from gaintree.operators.joins import answer_once_per_value
 from gaintree.operators.reshape import to_patterns
 from gaintree.operators.staging import checkpoint, materialize
 from gaintree.plans import attributes, reshaping, rules, text
+from gaintree.sources.folders import exists, scratch_scope
 
 
 @pytest.fixture
@@ -90,3 +92,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared"})
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
+
+
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    kept = materialize(spark.range(3)).df
+    with scratch_scope():
+        files = materialize(kept).df.inputFiles()
+    assert files and not any(exists(spark, path) for path in files)
+    assert kept.count() == 3
+
+
+def test_hot_values_bypass_the_shuffle_to_large_answers(spark, settings):
+    settings(
+        {
+            BROADCAST_SETTING: "1000",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = spark.range(9000, numPartitions=6).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    answered = answer_once_per_value(rows, "key", lambda keys: keys.selectExpr("*", "-key AS x"))
+    sizes = answered.where("key + x = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in sizes) == 9000 and max(n for _, n in sizes) < 1500

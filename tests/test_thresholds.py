@@ -10,8 +10,9 @@ import pytest
 import gaintree
 from gaintree.cluster import TASK_CELLS_SETTING
 from gaintree.operators.intervals import multiway_intervals
+from gaintree.operators.ranges import assign_ranges
 from gaintree.operators.staging import literal_table
-from gaintree.operators.thresholds import assign_ranges, best_cuts
+from gaintree.operators.sweep import best_cuts
 from tests.brute import learning as ml
 from tests.compare import assert_same_rows
 
