@@ -126,7 +126,7 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     in_order = Window.partitionBy(*keys).orderBy("range_no")
-    so_far, change = in_order.rowsBetween(*_SO_FAR), F.col("change")
+    so_far, n, change = in_order.rowsBetween(*_SO_FAR), F.col("n"), F.col("change")
     ranges = ranges.withColumns(
         {
             "n_before": F.sum(n).over(so_far) - n,
