@@ -1,4 +1,4 @@
-"""Two simple classifiers against which a multiway tree can be judged."""
+"""Two simple classifiers against which a multiway tree can be measured."""
 
 from __future__ import annotations
 
@@ -145,6 +145,7 @@ def _class_sizes(counts: DataFrame) -> dict[str, int]:
 
 
 def _frequent_values(counts: DataFrame, n_values: int) -> dict[int, list[str]]:
+    """The ``n_values`` most frequent values per attribute; each task passes on only its own."""
     by_size = Window.partitionBy("attr").orderBy(F.desc("n_rows"), "attr_value")
     return dict(
         counts.groupBy("attr", "attr_value")

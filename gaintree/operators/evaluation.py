@@ -100,7 +100,7 @@ def node_quality(test: DataFrame, tree: Staged) -> DataFrame:
 def tune_limits(
     test: DataFrame, tree: Staged, max_depths: Sequence[int], min_rows: Sequence[int]
 ) -> DataFrame:
-    """Judge a grid of limits: ``(max_depth, min_rows, n_leaves, n_correct, is_best)``.
+    """Try a grid of limits: ``(max_depth, min_rows, n_leaves, n_correct, is_best)``.
 
     A limited tree is a part of the full one, so nothing is retrained: each split changes the number
     of leaves and of right answers by a fixed amount, and a pair of limits keeps some of the splits.

@@ -37,6 +37,8 @@ from gaintree.operators.scores import pattern_counts, score_counts
 from gaintree.operators.staging import Staged, checkpoint, materialize, union_all
 from gaintree.operators.subtrees import finish_subtrees
 
+# Batches are far below the size limit on average, so that big subtrees seldom share one.
+_BATCH_FILL = 1 / 8
 _MIN_BATCH_ROWS = 1000
 
 _DETAIL_SCHEMA = """
@@ -101,6 +103,7 @@ class _Growth:
 
         fits_memory = task_cells(patterns.df.sparkSession) // (patterns.facts["width"] + 1)
         self.task_size = max(1, min(fits_memory, int(patterns.n_rows * MAX_TASK_SHARE)))
+        self.batch_size = max(int(fits_memory * _BATCH_FILL), _MIN_BATCH_ROWS)
 
         self.numbers = number_columns(patterns.df, by)
         if self.numbers and detail:
@@ -151,7 +154,7 @@ class _Growth:
         return joined.where("stop IS NULL").withColumns(moved).drop(*decision)
 
     def finish(self, rows: DataFrame) -> DataFrame:
-        """Hash the small nodes into batches, on average half the task size, and finish each."""
+        """Hash the small nodes into batches, and finish each batch in a task of its own."""
         parts = [NODE_SCHEMA, *(f"{name} double" for name in self.cut_columns)]
         columns = T.StructType.fromDDL(",".join([*parts, _DETAIL_SCHEMA] if self.detail else parts))
         schema = T.StructType([*(rows.schema[name] for name in self.by), *columns])
@@ -163,7 +166,7 @@ class _Growth:
             "schema": to_arrow_schema(schema),
         }
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_batches = max(n_cores, self.patterns.n_rows // max(self.task_size // 2, _MIN_BATCH_ROWS))
+        n_batches = max(n_cores, self.patterns.n_rows // self.batch_size)
         return (
             rows.drop("is_large")
             .withColumn("_batch", F.pmod(F.hash(*self.node), F.lit(n_batches)))

@@ -57,6 +57,7 @@ def multiway_intervals(df: DataFrame, numeric: Features, label: str) -> DataFram
     found = measure(union_all(outcome.df for outcome in passes))
     small = _members(points.df, found, "small").groupBy(*_INTERVAL)
     finished = small.applyInArrow(_finish_interval, _FINAL_SCHEMA)
+    # Every cut had to pay for itself, so a column has few intervals.
     upwards = Window.partitionBy("attr").orderBy("lowest")
     return finished.union(found.df.where("state = 'final'").select(finished.columns)).select(
         "attr",

@@ -97,7 +97,7 @@ class RuleBooks:
         )
 
     def audit(self, df: DataFrame, label: str) -> DataFrame:
-        """Judge each rule alone on labelled rows.
+        """Measure each rule alone on labelled rows.
 
         Returns ``(rule_book, line_no, well_formed, n_matched, n_correct, confidence)``; the figures
         are null for lines that are not well-formed.

@@ -27,7 +27,7 @@ def rule_text() -> Column:
 def shorten_rules(
     nodes: DataFrame, patterns: DataFrame, n_attributes: int, z: float = DEFAULT_Z
 ) -> DataFrame:
-    """Generalise the leaf rules of a tree, judged on all ``patterns``.
+    """Generalise the leaf rules of a tree, measured on all ``patterns``.
 
     While a rule has several conditions, the one whose removal gives the lowest pessimistic error
     is dropped, unless that error rises. The highest position goes on a tie. Rules that become equal

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
-from gaintree.functions.information import denoise, two_way_bits
+from gaintree.functions.information import denoise, majority, n_log_n
 from gaintree.operators.levels import (
     UNLIMITED,
     Limits,
@@ -25,7 +25,7 @@ from gaintree.operators.levels import (
     without_attributes,
 )
 from gaintree.operators.reshape import labelled, merge_patterns
-from gaintree.operators.scores import pattern_counts, score_counts, summarize_classes
+from gaintree.operators.scores import pattern_counts, score_counts
 from gaintree.operators.staging import (
     Staged,
     checkpoint,
@@ -46,18 +46,12 @@ def grow_with_missing_weights(
     patterns = merge_patterns(labelled(df, label).select(values, "class_label"))
     rows = materialize(patterns.withColumn("cohort", F.lit(node_keys.ROOT))).df
     everything = [(node_keys.ROOT, node_keys.ROOT, 1.0)]
-    shares = checkpoint(
-        literal_table(df.sparkSession, everything, "cohort string, node string, share double")
-    )
+    shares = literal_table(df.sparkSession, everything, "cohort string, node string, share double")
 
     levels = []
     while True:
         scored = rows if len(levels) < limits.max_depth else without_attributes(rows)
-        counts = (
-            materialize(pattern_counts(scored, ["cohort"]))
-            .df.join(shares.lookup(), "cohort")
-            .withColumn("weight", F.expr("n_rows * share"))
-        )
+        counts = materialize(pattern_counts(scored, ["cohort"])).df.join(shares, "cohort")
         level = checkpoint(
             decide_nodes(_score(counts), limits=limits, carry=["known"], weight=F.max("weight")),
             any_split=any_split(),
@@ -65,44 +59,54 @@ def grow_with_missing_weights(
         levels.append(level.df.withColumn("n_rows", F.col("weight")).drop("known", "weight"))
         if not level.facts["any_split"]:
             return union_all(levels)
-        splits = level.lookup(level.df.where("stop IS NULL").select("node", "split_attr", "known"))
-        rows = _divide_cohorts(rows, shares, splits)
+        flows = _flows(counts, level)
+        rows, shares = _divide_cohorts(rows, flows), store(_divide_shares(flows)).lookup()
         if len(levels) < limits.max_depth:
             rows = materialize(rows).df
-        shares = _divide_shares(counts.join(splits, "node").where("attr = split_attr"))
 
 
 def _score(counts: DataFrame) -> DataFrame:
-    """One row per node with its class summary, and one per attribute that has known values.
+    """Attribute scores per node, with the ``weight`` of the node and of its ``known`` rows.
 
-    Gain is that among the known rows times their share; the unknown count as one more branch.
+    The unknown rows count as one more branch in the split information. Gain is that among the
+    known rows, times their share of the weight.
     """
-    class_weights = (
-        counts.where("coalesce(attr, 0) = 0")
-        .groupBy("node", "class_label")
-        .agg(F.expr("sum(weight) AS weight"))
-        .withColumn("n_rows", F.round("weight", _WEIGHT_DECIMALS))
+    cells = counts.groupBy("node", "attr", "attr_value", "class_label").agg(
+        F.expr("sum(n_rows * share) AS n_rows"), F.expr("attr_value IS NOT NULL AS is_known")
     )
-    summary = summarize_classes(class_weights, ["node"], [F.expr("sum(weight) AS weight")])
-    known_cells = (
-        counts.where("attr_value IS NOT NULL")
-        .groupBy("node", "attr", "attr_value", "class_label")
-        .agg(F.expr("sum(weight) AS n_rows"))
+    of_class = F.expr("if(class_label IS NULL, NULL, n_known)")
+    of_value = F.expr("if(class_label IS NULL, n_known, NULL)")
+    before = n_log_n(F.sum(of_class)) - F.sum(n_log_n(of_class))
+    after = F.sum(n_log_n(of_value) - F.col("cell_bits"))
+    scores = score_counts(
+        cells,
+        ["node"],
+        per_margin=[F.expr("sum(n_rows) FILTER (WHERE is_known) AS n_known")],
+        per_attribute=[
+            F.sum(of_value).alias("known"),
+            F.count(of_value).alias("n_branches"),
+            denoise((before - after) / F.sum("n_value")).alias("known_gain"),
+            majority(F.col("class_label"), F.round("n_class", _WEIGHT_DECIMALS)).alias("heaviest"),
+        ],
     )
-    among_known = score_counts(known_cells, ["node"]).selectExpr(
-        "node", "attr", "n_values", "n_rows AS known", "gain", "split_info"
+    return scores.withColumns(
+        {
+            "weight": F.col("n_rows"),
+            "n_rows": F.round("n_rows", _WEIGHT_DECIMALS),
+            "label": F.col("heaviest"),
+            "gain": F.col("known_gain"),
+            "gain_ratio": F.expr("if(n_branches > 1, try_divide(known_gain, split_info), NULL)"),
+        }
     )
 
-    known, weight = F.col("known"), F.col("weight")
-    gain = denoise(F.col("gain") * known / weight)
-    unknown = F.greatest(weight - known, F.lit(0.0))
-    split_info = (known * F.col("split_info") + two_way_bits(known, unknown)) / weight
-    ratio = F.when(F.col("n_values") > 1, F.try_divide(gain, split_info))
-    return (
-        summary.withColumn("n_rows", F.round(weight, _WEIGHT_DECIMALS))
-        .unionByName(among_known, allowMissingColumns=True)
-        .withColumn("weight", F.max(weight).over(Window.partitionBy("node")))
-        .withColumns({"gain": gain, "gain_ratio": ratio})
+
+def _flows(counts: DataFrame, level: Staged) -> Staged:
+    """Each split node's cohorts by value, with their ``fraction`` of its known weight."""
+    splits = level.df.where("stop IS NULL").selectExpr("node", "split_attr AS attr", "known")
+    return checkpoint(
+        counts.join(level.lookup(splits), ["node", "attr"])
+        .groupBy("node", F.col("attr").alias("split_attr"), "cohort", "attr_value")
+        .agg(F.expr("max(share) AS share"), F.expr("sum(n_rows * share / known) AS fraction"))
     )
 
 
@@ -112,23 +116,20 @@ def _subcohort(value: Column) -> Column:
     return node_keys.child(F.col("cohort"), F.col("split_attr"), marked)
 
 
-def _divide_cohorts(rows: DataFrame, shares: Staged, splits: DataFrame) -> DataFrame:
+def _divide_cohorts(rows: DataFrame, flows: Staged) -> DataFrame:
     """Divide each cohort by every attribute on which one of its nodes splits."""
-    divisions = shares.df.join(splits, "node").select("cohort", "split_attr").distinct()
-    divided = rows.join(shares.lookup(divisions), "cohort")
+    divisions = flows.df.select("cohort", "split_attr").distinct()
+    divided = rows.join(flows.lookup(divisions), "cohort")
     return divided.withColumn("cohort", _subcohort(split_value())).drop("split_attr")
 
 
-def _divide_shares(counts: DataFrame) -> Staged:
-    """The shares of the next level, from the cohorts' counts of each node's split attribute."""
-    child = node_keys.child(F.col("node"), F.col("split_attr"), F.col("attr_value"))
-    flows = counts.groupBy(
-        "node", child.alias("child"), _subcohort(F.col("attr_value")).alias("subcohort")
-    ).agg(F.expr("max(share) AS share"), F.expr("sum(weight / known) AS fraction"))
-    direct = flows.where("child IS NOT NULL")
+def _divide_shares(flows: Staged) -> DataFrame:
+    """The next level's shares: a known value leads to its own child, a gap to every child."""
+    value = F.col("attr_value")
+    child = node_keys.child(F.col("node"), F.col("split_attr"), value)
+    moves = flows.df.withColumns({"cohort": _subcohort(value), "child": child})
+    direct, gaps = moves.where(value.isNotNull()), moves.where(value.isNull())
     fractions = direct.groupBy("node", "child").agg(F.expr("sum(fraction) AS fraction"))
-    spread = flows.where("child IS NULL").drop("child", "fraction").join(fractions, "node")
-    keys = ["subcohort AS cohort", "child AS node"]
-    return store(
-        direct.selectExpr(*keys, "share").union(spread.selectExpr(*keys, "share * fraction"))
-    )
+    spread = gaps.select("node", "cohort", "share").join(flows.lookup(fractions), "node")
+    keys = ["cohort", "child AS node"]
+    return direct.selectExpr(*keys, "share").union(spread.selectExpr(*keys, "share * fraction"))

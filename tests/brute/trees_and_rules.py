@@ -1,4 +1,4 @@
-"""Expected rows of the plans that grow, judge and apply trees and rules."""
+"""Expected rows of the plans that grow, evaluate and apply trees and rules."""
 
 from __future__ import annotations
 

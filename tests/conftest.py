@@ -13,9 +13,10 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session on four cores that, like a cluster, retries a failed task."""
     session = (
         session_builder("gaintree-tests")
-        .master("local[4]")
+        .master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

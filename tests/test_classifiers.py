@@ -1,4 +1,4 @@
-"""Classifiers without one exact answer are judged by their accuracy on held-out claims."""
+"""Classifiers without one exact answer are checked by their accuracy on held-out claims."""
 
 from __future__ import annotations
 

@@ -1,10 +1,11 @@
-"""Properties of the physical plans that matter only on large inputs."""
+"""Properties that matter only on large inputs and real clusters."""
 
 from __future__ import annotations
 
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import gaintree
@@ -20,6 +21,7 @@ from gaintree.operators.reshape import to_patterns
 from gaintree.operators.staging import checkpoint, materialize
 from gaintree.plans import attributes, reshaping, rules, text
 from gaintree.sources.folders import exists, scratch_scope
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -114,3 +116,27 @@ def test_hot_values_bypass_the_shuffle_to_large_answers(spark, settings):
     answered = answer_once_per_value(rows, "key", lambda keys: keys.selectExpr("*", "-key AS x"))
     sizes = answered.where("key + x = 0").groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in sizes) == 9000 and max(n for _, n in sizes) < 1500
+
+
+def test_failed_tasks_neither_lose_nor_double_rows(spark, monkeypatch):
+    def fail_first_attempt():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def flaky_scan(batches):
+        yield from batches
+        fail_first_attempt()
+
+    def flaky_finish(batch, finish=growth.finish_subtrees, **arguments):
+        fail_first_attempt()
+        return finish(batch, **arguments)
+
+    def train(rows):
+        split = gaintree.numbered_holdout(rows, ["a", "id"]).where("subset = 'train'")
+        return gaintree.fit_tree(split, ["a", "b"], "y").collect()
+
+    columns = ["id", "id % 9 AS a", "id % 7 AS b", "pmod(hash(id), 3) AS y"]
+    rows = spark.range(900, numPartitions=2).selectExpr(*columns)
+    expected = train(rows)
+    monkeypatch.setattr(growth, "finish_subtrees", flaky_finish)
+    assert_same_rows(train(rows.mapInArrow(flaky_scan, rows.schema)), expected)
