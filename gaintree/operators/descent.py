@@ -36,7 +36,7 @@ def descend(rows: DataFrame, tree: Staged, by: Sequence[str] = ()) -> DataFrame:
     Adds that ``node``, its ``split_attr`` (null at a leaf), its label as ``predicted`` and that
     label's training share as ``confidence``. Rows whose group has no tree are left out.
     """
-    return _walk(rows, tree, _levels(tree), by)
+    return _walk(rows, tree, _levels(tree), by).select(*rows.columns, "_at.*")
 
 
 def classify(df: DataFrame, features: Sequence[str], tree: Staged) -> DataFrame:
@@ -49,10 +49,10 @@ def classify(df: DataFrame, features: Sequence[str], tree: Staged) -> DataFrame:
         ended = answer_once_per_value(rows, "attr_values", lambda keys: _walk(keys, tree, levels))
     return ended.select(
         *df.columns,
-        "predicted",
-        "confidence",
-        node_keys.path_text(F.col("node")).alias("path"),
-        F.expr("split_attr IS NULL AS at_leaf"),
+        "_at.predicted",
+        "_at.confidence",
+        node_keys.path_text(F.col("_at.node")).alias("path"),
+        F.expr("_at.split_attr IS NULL AS at_leaf"),
     )
 
 
@@ -71,6 +71,7 @@ def _levels(tree: Staged) -> list[Staged]:
 def _walk(
     rows: DataFrame, tree: Staged, levels: Sequence[Staged], by: Sequence[str] = ()
 ) -> DataFrame:
+    """Add the struct ``_at``, which describes the last node that each row reaches."""
     roots = tree.df.where("depth = 0").select(*by, F.expr(f"{_STEP} AS _at"))
     if by:
         sized = tree if tree.is_small else measure(roots)
@@ -91,4 +92,4 @@ def _walk(
     for level in levels:
         branches = level.lookup(level.df.select(branch))
         walking = walking.join(branches, has_branch, "left").select(advance)
-    return walking.select(*rows.columns, "_at.*")
+    return walking

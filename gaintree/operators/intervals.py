@@ -92,12 +92,13 @@ def _cut_once(members: DataFrame) -> DataFrame:
         .groupBy(*_INTERVAL, "turn", "class_label")
         .agg(F.expr("sum(n_rows) AS n_rows"), *combined)
     )
-    # The whole interval has no turn. Its last terms are log2(3^k - 2), safe for many classes.
-    saving = F.expr("""
-        if(turn = '', 1, -1) * (n_rows + n_classes) * entropy
-        - if(turn = '',
-             log2(greatest(n_rows - 1, 1)) + n_classes * log2(3) + log2(1 - 2 * pow(3, -n_classes)),
-             0)""")
+    # A cut pays if (n + k) H of the whole, less that of both sides, exceeds the bits that name the
+    # cut: log2(n - 1) + log2(3^k - 2). The whole interval is the row with an empty turn.
+    bits = F.expr("(n_rows + n_classes) * entropy")
+    naming = F.expr(
+        "log2(greatest(n_rows - 1, 1)) + n_classes * log2(3) + log2(1 - 2 * pow(3, -n_classes))"
+    )
+    saving = F.when(F.col("turn") == "", bits - naming).otherwise(-bits)
     interval = Window.partitionBy(*_INTERVAL)
     pays = (F.sum(saving).over(interval) > 0) & (F.max("n_classes").over(interval) > 1)
     return (

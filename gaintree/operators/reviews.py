@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.operators.staging import checkpoint
+
 _BOOKKEEPING = ["filed_outcome", "is_new", "review_id", "reviewed_at", "state"]
 
 
@@ -80,7 +82,9 @@ def current_claims(ledger: DataFrame) -> DataFrame:
 
 def rejected_reviews(reviews: DataFrame, known_ids: DataFrame) -> DataFrame:
     """The reviews that cannot be applied, each once, with ``invalid`` or ``unknown_claim``."""
-    distinct = reviews.distinct()
-    invalid = distinct.where(~is_valid_review()).withColumn("reason", F.lit("invalid"))
-    unknown = distinct.where(is_valid_review()).join(known_ids, "claim_id", "anti")
-    return invalid.unionByName(unknown.withColumn("reason", F.lit("unknown_claim")))
+    valid = reviews.where(is_valid_review())
+    # Ids are compared once each, so a claim with very many reviews makes no hot join key.
+    strays = checkpoint(valid.select("claim_id").distinct().join(known_ids, "claim_id", "anti"))
+    unknown = valid.join(strays.lookup(), "claim_id", "semi")
+    invalid = reviews.where(~is_valid_review()).withColumn("reason", F.lit("invalid"))
+    return invalid.unionByName(unknown.withColumn("reason", F.lit("unknown_claim"))).distinct()

@@ -1,7 +1,12 @@
 """Durable intermediate results, and joins that broadcast only what was measured to be small.
 
-Staged results are written to the cluster's shared folder, so a lost executor costs one task and
-not the iterations before it. The size of the result is observed by the same job.
+Staged results are written to the cluster's shared folder, so a lost executor never costs the
+iterations before it. The size of the result is observed by the job that writes it.
+
+* :func:`checkpoint`: a summary that will be joined;
+* :func:`materialize`: many rows that will be scanned again;
+* :func:`store`: a join side that a loop feeds back, or that belongs at a given path;
+* :func:`measure`: a join side that is stored already.
 """
 
 from __future__ import annotations
@@ -42,7 +47,7 @@ class Staged:
         return n_bytes is not None and n_bytes <= broadcast_bytes(self.df.sparkSession)
 
     def lookup(self, part: DataFrame | None = None) -> DataFrame:
-        """The rows, or a ``part`` derived from them, as a join side: broadcast if small.
+        """The rows, or a ``part`` of no larger size, as a join side: broadcast if small.
 
         Otherwise the join shuffles, and adaptive execution splits its skewed partitions.
         """

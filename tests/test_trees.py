@@ -77,6 +77,25 @@ def test_numeric_model_survives_saving_and_classifies(spark, weather, tmp_path):
     assert {(row.outlook, row.path) for row in scored if not row.at_leaf} == {("fog", "1=<84.0")}
 
 
+def test_columns_may_have_any_atomic_type_and_share_names_with_working_columns(spark):
+    rows = spark.range(120).selectExpr(
+        "id % 3 AS node",
+        "id % 2 = 0 AS attr",
+        "date_add('2020-01-01', int(id % 5)) AS n_rows",
+        "decimal(id) AS x",
+        "int(id >= 60) + id % 3 AS label",
+    )
+    model = gaintree.TreeModel.fit(rows, rows.columns[:-1], "label", numeric=["x"])
+    scored = model.classify(rows)
+    assert scored.columns == [*rows.columns, "predicted", "confidence", "path", "at_leaf"]
+
+    answers = scored.collect()
+    examples = [((*row[:3], float(row.x)), str(row.label)) for row in answers]
+    examples = ml.binned(examples, ml.fit_thresholds(examples, [3]))
+    root = ml.grow(examples)
+    assert [row.predicted for row in answers] == [root.end(values).label for values, _ in examples]
+
+
 @pytest.mark.parametrize("task_cells", ["0", "1000000"], ids=["aggregated", "in tasks"])
 def test_edge_cases_as_one_forest(spark, settings, task_cells):
     settings({TASK_CELLS_SETTING: task_cells})
