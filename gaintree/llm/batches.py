@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-SLICE_BYTES = 2**20
-SLICE_ROWS = 1024
+_ROWS_PER_MEGABYTE = 1024
 
 
-def batch_udf(kernel: Callable[[pa.Array], Any], result: str) -> Callable[[Column], Column]:
-    """A column function that gives ``kernel`` about a megabyte of values at a time.
+def batch_udf(
+    kernel: Callable[[pa.Array], Any], result: str, megabytes: int = 1
+) -> Callable[[Column], Column]:
+    """A column function that gives ``kernel`` at most ``megabytes`` of values at a time.
 
     The kernel returns one value of the DDL type ``result`` per row: an array, a list or, for a
     struct, a dictionary of those. A single larger value is passed whole.
@@ -28,17 +29,18 @@ def batch_udf(kernel: Callable[[pa.Array], Any], result: str) -> Callable[[Colum
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, megabytes):
                 yield _as_arrow(kernel(part), arrow_type)
 
     return F.arrow_udf(run, spark_type)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array into non-empty consecutive parts that fit the slice limits."""
-    if len(values) > SLICE_ROWS or (len(values) > 1 and values.nbytes > SLICE_BYTES):
-        yield from slices(values[: len(values) // 2])
-        yield from slices(values[len(values) // 2 :])
+def slices(values: pa.Array, megabytes: int = 1) -> Iterator[pa.Array]:
+    """Cut an array into non-empty consecutive parts of bounded size and row count."""
+    size = max(values.nbytes / 2**20, len(values) / _ROWS_PER_MEGABYTE)
+    if size > megabytes and len(values) > 1:
+        yield from slices(values[: len(values) // 2], megabytes)
+        yield from slices(values[len(values) // 2 :], megabytes)
     elif len(values):
         yield values
 
@@ -63,6 +65,12 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(starts_of(sizes), pa.int32()), values)
 
 
+def concatenated(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of non-null strings laid end to end, and their :func:`starts_of`."""
+    joined = pc.binary_join(as_lists(values.cast(pa.binary()), [len(values)]), b"")
+    return joined[0].as_py(), starts_of(np.asarray(pc.binary_length(values)))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of numbers as the rows of a matrix, padded with zeros to ``width``."""
     flat = np.asarray(pc.list_flatten(vectors))

@@ -2,32 +2,32 @@
 
 A token sequence is the BPE encoding of its bytes exactly if every two neighbours would be encoded
 as themselves (Berglund and van der Merwe, 2023). So the encoding of a word is fixed by the last
-token of each of its prefixes. Every task keeps a trie of the distinct words that it has met, with
-that last token at each node, and a prefix that many words share is worked out once. Nothing is
-shuffled.
+token of each of its prefixes. A task puts the distinct words of some megabytes of text into a trie
+and passes that last token down from node to node, so a prefix that many words share is worked out
+once. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from array import array
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
-from gaintree.llm.batches import as_lists, batch_udf
+from gaintree.llm.batches import as_lists, batch_udf, concatenated, slices, starts_of
+from gaintree.llm.bpe_words import WordSplitter
 from gaintree.llm.columns import column, text_of
 
-# How byte-level BPE cuts a text into words.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_MEGABYTES_PER_TRIE = 10
+_REMEMBERED_PAIRS = 300_000
+_ROOT = -1
 
 
 class Vocabulary:
@@ -100,98 +100,88 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class PrefixTrie:
-    """Encodes distinct words, keeping the last token of every prefix that it has seen."""
+class TrieEncoder:
+    """Encodes a batch of texts by one depth-first walk over the trie of its distinct words."""
 
-    def __init__(self, vocabulary: Vocabulary, max_nodes: int) -> None:
-        self._vocabulary = vocabulary
-        self._max_nodes = max_nodes
-        self._clear()
+    def __init__(self, vocabulary: Vocabulary, match_special: bool) -> None:
+        special = vocabulary.special if match_special else {}
+        self._vocabulary, self._splitter = vocabulary, WordSplitter(special)
+        self._special = {text.encode(): number for text, number in special.items()}
+        self._fits: dict[int, bool] = {}
 
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._last_token = [-1]
-        self._encoded: dict[str, bytes] = {}
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, per_text = zip(*map(self._splitter.split, slices(texts)), strict=True)
+        coded = pa.concat_arrays(words).dictionary_encode()
+        order = pc.sort_indices(coded.dictionary)
+        encodings = self._walk(coded.dictionary.take(order))
+        ids = encodings.take(np.argsort(order)).take(coded.indices)
+        text_edges = np.asarray(ids.offsets)[starts_of(np.concatenate(per_text))]
+        return as_lists(ids.flatten(), np.diff(text_edges))
 
-    def encode(self, words: set[str]) -> dict[str, bytes]:
-        """A mapping of at least ``words`` to their ids, packed as 32-bit integers.
+    def _walk(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the sorted ``words``.
 
-        New words are inserted in sorted order, which is a depth-first walk of the trie. A trie
-        that has outgrown its limit starts afresh, which costs time and changes no result.
+        Sorted words are a trie in depth-first order: each adds the nodes beyond the prefix that it
+        shares with the one before. ``path`` is the stack of last tokens from the root down. The
+        token that last followed the same token and byte is tried first, and is mostly right.
         """
-        if len(self._last_token) > self._max_nodes:
-            self._clear()
-        for word in sorted(words.difference(self._encoded)):
-            self._encoded[word] = self._insert(word.encode())
-        return self._encoded
-
-    def _insert(self, word: bytes) -> bytes:
-        children, last_token = self._children, self._last_token
-        node, path = 0, [-1]
-        for byte in word:
-            node = children.setdefault(node << 8 | byte, len(last_token))
-            if node == len(last_token):
-                last_token.append(self._next_state(word, path))
-            path.append(last_token[node])
-        ids, end = [], len(word)
-        while end:
-            ids.append(path[end].to_bytes(4, "little"))
-            end -= len(self._vocabulary.token_bytes[path[end]])
-        return b"".join(reversed(ids))
-
-    def _next_state(self, word: bytes, path: list[int]) -> int:
-        """The one token that ends the next prefix and fits the encoding of what precedes it."""
-        vocabulary, end = self._vocabulary, len(path)
+        token_bytes, fits, followers = self._vocabulary.token_bytes, self._fits, {}
+        size_of = list(map(len, token_bytes))
+        if len(fits) > _REMEMBERED_PAIRS:
+            fits.clear()
+        path = [_ROOT] * ((pc.max(pc.binary_length(words)).as_py() or 0) + 1)
+        ids, ends = array("i"), [0]
+        for word, depth in zip(words.to_numpy(False), _shared_prefixes(words), strict=True):
+            for byte in word[depth:]:
+                token = followers.get(step := path[depth] << 8 | byte, 0)
+                depth += 1
+                if not (
+                    word.endswith(token_bytes[token], 0, depth)
+                    and fits.get(path[depth - size_of[token]] << 24 | token)
+                ):
+                    token = followers[step] = self._last_token(word, depth, path)
+                path[depth] = token
+            if word in self._special:
+                ids.append(self._special[word])
+            else:
+                while depth:
+                    ids.append(path[depth])
+                    depth -= size_of[path[depth]]
+            ends.append(len(ids))
+        backwards = as_lists(np.array(ids[::-1], np.int32), np.diff(ends)[::-1])
+        return backwards.take(np.arange(len(words))[::-1])
+
+    def _last_token(self, word: bytes, end: int, path: list[int]) -> int:
+        """The one token that ends ``word[:end]`` and fits the encoding of what precedes it."""
+        token_of = self._vocabulary.token_of
         for start in range(end - 1, 0, -1):
-            token = vocabulary.token_of.get(word[start:end])
-            if token is not None and vocabulary.stay_apart(path[start], token):
-                return token
-        return vocabulary.token_of[word[:end]]
-
-
-class _WordSplitter:
-    """Cuts texts into words and special tokens."""
-
-    def __init__(self, special: list[str]) -> None:
-        longest_first = sorted(special, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._words = regex.compile(_WORDS)
-
-    def split(self, text: str) -> list[str]:
-        words = []
-        for place, part in enumerate(self._special.split(text)):
-            words += [part] if place % 2 else self._plain(part)
-        return words
-
-    def _plain(self, text: str) -> list[str]:
-        if text.isascii() or "".join(text.split()).isprintable():
-            return self._words.findall(text)
-        # Engines disagree on the newest Unicode letters, so the tokenizer's own engine decides.
-        splitter = pre_tokenizers.Split(Regex(self._words.pattern), "isolated")
-        return [word for word, _ in splitter.pre_tokenize_str(text)]
-
-
-def encoder(
-    vocabulary: Vocabulary, match_special: bool = True, max_nodes: int = 500_000
-) -> Callable[[Column], Column]:
+            if (token := token_of.get(word[start:end])) is not None:
+                if (fits := self._fits.get(pair := path[start] << 24 | token)) is None:
+                    fits = self._fits[pair] = self._vocabulary.stay_apart(path[start], token)
+                if fits:
+                    return token
+        return token_of[word[:end]]
+
+
+def _shared_prefixes(words: pa.Array) -> list[int]:
+    """How many leading bytes each word has in common with the one before it."""
+    raw, edges = concatenated(words)
+    data, sizes = np.frombuffer(raw, np.uint8), np.diff(edges)
+    shared, alike, depth = np.zeros(len(words), int), np.arange(1, len(words)), 0
+    while len(alike):
+        alike = alike[np.minimum(sizes[alike], sizes[alike - 1]) > depth]
+        alike = alike[data[edges[alike] + depth] == data[edges[alike - 1] + depth]]
+        shared[alike] = depth = depth + 1
+    return shared.tolist()
+
+
+def encoder(vocabulary: Vocabulary, match_special: bool = True) -> Callable[[Column], Column]:
     """A column function from non-null text to token ids.
 
     With ``match_special``, the string of a special token in a text becomes that token; otherwise
-    it is ordinary text. ``max_nodes`` bounds the trie of a task at about 200 bytes a node.
+    it is ordinary text.
     """
-    special = vocabulary.special if match_special else {}
-    packed_special = {text: number.to_bytes(4, "little") for text, number in special.items()}
-    splitter, trie = _WordSplitter(list(special)), PrefixTrie(vocabulary, max_nodes)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        split = [splitter.split(text) for text in texts.to_pylist()]
-        known = trie.encode(set(chain.from_iterable(split)).difference(special))
-        known.update(packed_special)
-        packed = [b"".join(map(known.__getitem__, words)) for words in split]
-        sizes = np.array([len(ids) // 4 for ids in packed])
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), sizes)
-
-    return batch_udf(encode_texts, "array<int>")
+    return batch_udf(TrieEncoder(vocabulary, match_special), "array<int>", _MEGABYTES_PER_TRIE)
 
 
 def encode(

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gaintree.llm.batches import as_lists, scramble, split_words
+from gaintree.llm.batches import concatenated, scramble, split_words
 
 N_FEATURES = 15
 N_BINS = 12
@@ -64,12 +64,11 @@ def describe_lines(texts: pa.Array) -> Lines:
 
 def _character_shares(lines: pa.Array, n_chars: np.ndarray) -> list[np.ndarray]:
     """The share of each class of characters, and whether the line ends like a sentence."""
-    n_bytes, n_classes = np.asarray(pc.binary_length(lines)), _SYMBOL + 1
-    raw = pc.binary_join(as_lists(lines.cast(pa.binary()), [len(lines)]), b"")[0].as_py()
-    cells = np.repeat(np.arange(len(lines)) * n_classes, n_bytes)
+    (raw, edges), n_classes = concatenated(lines), _SYMBOL + 1
+    cells = np.repeat(np.arange(len(lines)) * n_classes, np.diff(edges))
     cells += np.frombuffer(raw.translate(_CLASS_OF), np.uint8)
     counts = np.bincount(cells, minlength=len(lines) * n_classes).reshape(-1, n_classes)
-    last_bytes = np.frombuffer(raw, np.uint8)[np.cumsum(n_bytes) - 1]
+    last_bytes = np.frombuffer(raw, np.uint8)[edges[1:] - 1]
     return [*np.delete(counts, _CONTINUATION, 1).T / n_chars, np.isin(last_bytes, list(b'.!?"'))]
 
 
