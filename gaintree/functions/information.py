@@ -11,24 +11,46 @@ SCORE_DECIMALS = 9
 """Scores that agree to this many decimals are tied, so summation order never picks a winner."""
 
 NOISE = 1e-12
-"""Differences of entropies smaller than this are floating-point noise and count as 0."""
+"""A difference smaller than this share of its terms is floating-point noise and counts as 0."""
 
 DEFAULT_Z = 0.69
 """Normal deviate of the customary 25% confidence level for pessimistic error estimates."""
 
 
-def n_log_n(n: Column) -> Column:
-    """``n * log2(n)``; null where ``n`` is null or 0, so that sums skip it."""
-    return n * F.log2(n)
+def total_bits(n: Column) -> Column:
+    """Aggregate: the entropy of the counts ``n`` times their sum, exactly 0 for a single count.
+
+    The usual one-pass form ``N log N - sum(n log n)`` cancels when one count is nearly all of
+    ``N``. So the largest count's term is written with ``log1p`` of the rest, and only the others,
+    which are at most half of ``N``, take the usual form. The result is good to about 14 digits.
+    """
+    largest = F.max(n).cast("double")
+    rest = _sum_except(n.cast("double"), largest)
+    rest_terms = _sum_except(n * F.log2(n), largest * F.log2(largest))
+    largest_bits = largest * F.log1p(rest / largest) * (1 / math.log(2))
+    bits = largest_bits + rest * F.log2(largest + rest) - rest_terms
+    return F.when(F.count(n) > 1, bits).otherwise(0.0)
+
+
+def _sum_except(term: Column, one_term: Column) -> Column:
+    """Aggregate: a sum without one of its terms. Whole parts are summed apart, which is exact."""
+    wholes = F.sum(F.rint(term)) - F.rint(one_term)
+    return wholes + (F.sum(term - F.rint(term)) - (one_term - F.rint(one_term)))
 
 
 def entropy(n: Column) -> Column:
-    """Aggregate: the entropy of the counts ``n``, exactly 0 for a single count.
+    """Aggregate: the entropy of the counts ``n``."""
+    return F.zeroifnull(total_bits(n) / F.sum(n))
+
+
+def gained_bits(split_bits: Column, residual_bits: Column) -> Column:
+    """Information gain times rows: the bits that tell a row's branch, less those given its class.
 
-    The form ``log2(N) - sum(n log2 n) / N`` needs no earlier pass for the total ``N``.
+    Seen from the branches, both terms are of the size of the gain ratio's divisor, so the ratio
+    stays precise however lopsided the split.
     """
-    total = F.sum(n)
-    return F.when(F.count(n) > 1, F.log2(total) - F.sum(n_log_n(n)) / total).otherwise(0.0)
+    gained = split_bits - residual_bits
+    return F.when(gained > NOISE * split_bits, gained).otherwise(0.0)
 
 
 def majority(label: Column, n: Column) -> Column:

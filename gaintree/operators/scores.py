@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaintree.functions.information import comparable, denoise, entropy, majority, n_log_n
+from gaintree.functions.information import comparable, entropy, gained_bits, majority, total_bits
 from gaintree.functions.values import category
 from gaintree.operators.reshape import Features, by_position, labelled, stack_by_position
 
@@ -135,24 +135,28 @@ def score_counts(
     ).agg(
         F.expr("if(class_label IS NULL, sum(n_rows), NULL) AS n_value"),
         F.expr("if(class_label IS NULL, NULL, sum(n_rows)) AS n_class"),
-        F.sum(n_log_n(F.col("n_rows"))).alias("cell_bits"),
+        total_bits(F.col("n_rows")).alias("cell_bits"),
         *per_margin,
     )
     n_value, n_class = F.col("n_value"), F.col("n_class")
-    before = entropy(n_class)
-    after = F.sum(n_log_n(n_value) - F.col("cell_bits")) / F.sum(n_value)
     scores = margins.groupBy(*keys).agg(
         F.expr("sum(n_class) AS n_rows"),
         F.expr("count(n_class) AS n_classes"),
         F.expr("max(n_class) AS n_label"),
         F.expr("count(n_value) AS n_values"),
         majority(F.col("class_label"), n_class).alias("label"),
-        before.alias("entropy"),
-        denoise(before - after).alias("gain"),
-        entropy(n_value).alias("split_info"),
+        entropy(n_class).alias("entropy"),
+        total_bits(n_value).alias("split_bits"),
+        F.expr("sum(if(n_class IS NULL, 0, cell_bits)) AS residual_bits"),
         *per_attribute,
     )
-    return scores.withColumn("gain_ratio", F.try_divide("gain", "split_info"))
+    split_bits, n_rows = F.col("split_bits"), F.col("n_rows")
+    gain = F.least(gained_bits(split_bits, F.col("residual_bits")) / n_rows, "entropy")
+    return (
+        scores.withColumns({"gain": gain, "split_info": split_bits / n_rows})
+        .withColumn("gain_ratio", F.try_divide("gain", "split_info"))
+        .drop("split_bits", "residual_bits")
+    )
 
 
 def attribute_scores(

@@ -95,8 +95,9 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return numbers, *np.divmod(pairs.to_numpy(), base)
 
 
-def _sum_n_log_n(node: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.bincount(node, counts * np.log2(counts))
+def _sum_bits(node: np.ndarray, n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Per node, the sum of ``n * log2(total / n)``, precise also where ``n`` is nearly all."""
+    return np.bincount(node, n * np.log1p((total - n) / n)) / np.log(2)
 
 
 def _two_way_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ def _best_cuts(
     n_left = _running_sum(n, node)[at]
     side_bits = _two_way_bits(n_left, known - n_left) + _two_way_bits(known, missing)
     gain_bits = side_bits - gap_bits - _running_sum(change, node)[at]
-    ratio = np.where(gain_bits < NOISE * (known + missing), 0, gain_bits / side_bits)
+    ratio = np.where(gain_bits <= NOISE * side_bits, 0, gain_bits / side_bits)
 
     best_first = at[np.lexsort((-at, -np.rint(ratio * 10.0**SCORE_DECIMALS)))]
     best = best_first[np.unique(node[best_first], return_index=True)[1]]
@@ -156,19 +157,18 @@ def _score(
     n_rows, n_classes = np.bincount(cell_node, cell_n), np.bincount(cell_node)
     order = np.lexsort((cell_class, -cell_n, cell_node))
     top = order[np.cumsum(n_classes) - n_classes]
-    class_bits = _sum_n_log_n(cell_node, cell_n)
 
     n_values, gain, split_info = (np.zeros((len(n_rows), len(codes))) for _ in range(3))
     for attr, value_of in enumerate(codes):
         joint_of, joint_cell, joint_value = _pairs(cell_of, value_of)
         joint_n, joint_node = np.bincount(joint_of, weight), cell_node[joint_cell]
         branch_of, branch_node, _ = _pairs(joint_node, joint_value)
-        branch_bits = _sum_n_log_n(branch_node, np.bincount(branch_of, joint_n))
+        branch_n = np.bincount(branch_of, joint_n)
         n_values[:, attr] = np.bincount(branch_node)
-        split_info[:, attr] = np.log2(n_rows) - branch_bits / n_rows
-        within_classes = (class_bits - _sum_n_log_n(joint_node, joint_n)) / n_rows
+        split_info[:, attr] = _sum_bits(branch_node, branch_n, n_rows[branch_node]) / n_rows
+        within_classes = _sum_bits(joint_node, joint_n, cell_n[joint_cell]) / n_rows
         gain[:, attr] = split_info[:, attr] - within_classes
-    gain[gain < NOISE] = 0.0
+    gain[gain <= NOISE * split_info] = 0.0
     return {
         "n_rows": n_rows,
         "n_classes": n_classes,

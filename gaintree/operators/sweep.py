@@ -26,7 +26,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.functions.information import denoise, two_way_bits
+from gaintree.functions.information import gained_bits, two_way_bits
 from gaintree.operators.joins import join_null_safe
 from gaintree.operators.scores import preference
 from gaintree.operators.staging import Staged, checkpoint
@@ -222,7 +222,7 @@ def _score_range_ends(ranges: DataFrame) -> DataFrame:
 def _score(cuts: DataFrame, n_left: Column, residual: Column) -> DataFrame:
     """Add the ``gain`` and ``gain_ratio`` of the cut after ``n_left`` rows."""
     n_rows, split_info = F.expr("n_known + n_missing"), F.col("split_info")
-    gain = denoise(split_info - residual / n_rows)
+    gain = gained_bits(split_info, residual / n_rows)
     return cuts.withColumn("split_info", _side_bits(n_left) / n_rows).withColumns(
         {"gain": gain, "gain_ratio": F.try_divide(gain, split_info)}
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
-from gaintree.functions.information import denoise, majority, n_log_n
+from gaintree.functions.information import gained_bits, majority, total_bits
 from gaintree.operators.levels import (
     UNLIMITED,
     Limits,
@@ -74,18 +74,16 @@ def _score(counts: DataFrame) -> DataFrame:
     cells = counts.groupBy("node", "attr", "attr_value", "class_label").agg(
         F.expr("sum(n_rows * share) AS n_rows"), F.expr("attr_value IS NOT NULL AS is_known")
     )
-    of_class = F.expr("if(class_label IS NULL, NULL, n_known)")
-    of_value = F.expr("if(class_label IS NULL, n_known, NULL)")
-    before = n_log_n(F.sum(of_class)) - F.sum(n_log_n(of_class))
-    after = F.sum(n_log_n(of_value) - F.col("cell_bits"))
+    of_value = F.expr("if(attr_value IS NULL, NULL, n_value)")
+    gained = gained_bits(total_bits(of_value), F.expr("sum(if(n_class IS NULL, 0, known_bits))"))
     scores = score_counts(
         cells,
         ["node"],
-        per_margin=[F.expr("sum(n_rows) FILTER (WHERE is_known) AS n_known")],
+        per_margin=[total_bits(F.expr("if(is_known, n_rows, NULL)")).alias("known_bits")],
         per_attribute=[
             F.sum(of_value).alias("known"),
             F.count(of_value).alias("n_branches"),
-            denoise((before - after) / F.sum("n_value")).alias("known_gain"),
+            (gained / F.sum("n_value")).alias("known_gain"),
             majority(F.col("class_label"), F.round("n_class", _WEIGHT_DECIMALS)).alias("heaviest"),
         ],
     )
