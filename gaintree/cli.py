@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from gaintree.jobs.text import export_holdout, prepare_text, train_from_text
+from gaintree.jobs.text import export_holdout, holdout_folder, prepare_text, train_from_text
 from gaintree.operators.levels import UNLIMITED, Limits
 from gaintree.operators.parsing import TextFormat
 from gaintree.session import session_builder
+from gaintree.sources.folders import refuse_overlap
 
 
 def _positions(text: str) -> tuple[int, ...]:
@@ -26,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     add("header", type=int, help="1 if the first line is a header")
     add("id", type=int, help="1 if the first field is an ID")
     add("numeric", nargs="?", type=_positions, default=(), help="numeric positions, like 1,3")
-    add("--attributes", type=int, help="number of attributes (default: that of the first line)")
+    add("--attributes", type=int, help="number of attributes (default: that of most lines)")
     add("--drop-malformed", action="store_true", help="skip bad lines instead of failing")
     add("--keep-spaces", action="store_true", help="do not split fields at white space")
     add("--max-depth", type=int, default=UNLIMITED.max_depth, help="most conditions per rule")
@@ -34,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="only pure rules that leave an attribute unused")
     add("--prepare-only", action="store_true", help="write the prepared rows instead of rules")
     add("--export-test", action="store_true", help="also write a third of the rows to INPUT_test")
+    add("--test-output", help="write those test rows to this folder instead")
     return parser
 
 
@@ -50,10 +52,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         split_whitespace=not args.keep_spaces,
     )
     spark = session_builder().getOrCreate()
+    test_output = args.test_output or (args.export_test and holdout_folder(args.input))
+    if test_output:
+        refuse_overlap(spark, args.output, test_output)
     if args.prepare_only:
         prepare_text(spark, args.input, args.output, layout)
     else:
         limits = Limits(args.max_depth, args.min_rows)
         train_from_text(spark, args.input, args.output, layout, limits, args.strict)
-    if args.export_test:
-        export_holdout(spark, args.input, layout)
+    if test_output:
+        export_holdout(spark, args.input, layout, test_output)

@@ -19,6 +19,11 @@ _UNAMBIGUOUS_LENGTH = 16
 _SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
+def column(name: str) -> Column:
+    """The caller's top-level column ``name``, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def finite(number: Column) -> Column:
     """``number`` as a double; null for NaN and infinities, and 0.0 for -0.0."""
     double = number.cast("double")

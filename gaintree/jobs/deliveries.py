@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from gaintree.sources.tables import VersionedTable
 
 _COUNT_SCHEMA = """
     filed_month date, attr int, attr_value string, class_label string, n_rows bigint,
-    last_delivery date"""
+    delivery date"""
 
 
 def add_deliveries(rows: DataFrame, features: Sequence[str], label: str, path: str) -> DataFrame:
@@ -24,21 +23,28 @@ def add_deliveries(rows: DataFrame, features: Sequence[str], label: str, path: s
 
     A delivery is all the rows whose ``received_at`` lies in one UTC month. They are counted under
     the month of their ``filed_at``, however late they come. Each delivery is one committed update,
-    so one that was added before is skipped, and a stopped run goes on with the first that is open.
+    so a stopped run goes on with the first that is open.
+
+    The newest stored delivery may have been counted before its month was over. It is therefore
+    read again, and its counts are replaced if it has grown. All earlier ones are skipped.
     """
     table = VersionedTable(rows.sparkSession, path, _COUNT_SCHEMA)
-    for month in table.updates():
+    stored_sizes = dict(name.split("_") for name in table.updates())
+    for month in sorted(stored_sizes)[:-1]:
         rows = rows.where(~_received_in(month))
-    months = {"filed_month": "filed_at", "last_delivery": "received_at"}
+    months = {"filed_month": "filed_at", "delivery": "received_at"}
     dated = rows.withColumns({name: utc_month(F.col(source)) for name, source in months.items()})
-    counts = checkpoint(
-        value_class_counts(dated, features, label, list(months)),
-        deliveries=F.collect_set("last_delivery"),
+    counts = checkpoint(value_class_counts(dated, features, label, list(months))).df
+    for delivery, size in sorted(counts.groupBy("delivery").sum("n_rows").collect()):
+        if size > int(stored_sizes.get(str(delivery), 0)):
+            is_delivered = F.col("delivery") == delivery
+            upserted = table.read().where(~is_delivered).unionByName(counts.where(is_delivered))
+            table.publish(f"{delivery}_{size}", upserted.hint("rebalance"))
+    return (
+        table.read()
+        .groupBy("filed_month", "attr", "attr_value", "class_label")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(delivery) AS last_delivery"))
     )
-    for delivery in sorted(counts.facts["deliveries"]):
-        delivered = counts.df.where(F.col("last_delivery") == delivery)
-        table.update(delivery.isoformat(), partial(_upsert, delivered))
-    return table.read()
 
 
 def _received_in(month: str) -> Column:
@@ -46,11 +52,3 @@ def _received_in(month: str) -> Column:
     start = datetime.fromisoformat(month).replace(tzinfo=UTC)
     end = (start + timedelta(days=31)).replace(day=1)
     return (F.col("received_at") >= start) & (F.col("received_at") < end)
-
-
-def _upsert(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(delivered)
-        .groupBy("filed_month", "attr", "attr_value", "class_label")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(last_delivery) AS last_delivery"))
-    )

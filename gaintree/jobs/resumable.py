@@ -2,65 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.operators.growth import grow_tree, stage_patterns
+from gaintree.operators.growth import stage_patterns
 from gaintree.operators.levels import (
     NO_DEPTH_LIMIT,
     NODE_SCHEMA,
     UNLIMITED,
     Limits,
     any_split,
+    decide_nodes,
+    limit_lineage,
     to_children,
 )
-from gaintree.operators.staging import Staged, checkpoint, measure, store, union_all
+from gaintree.operators.scores import pattern_counts, score_counts
+from gaintree.operators.staging import Staged, measure, store, union_all
 from gaintree.sources.folders import is_complete
 
 
 def train_by_level(
-    patterns: DataFrame,
-    folder: str,
-    limits: Limits = UNLIMITED,
-    until_depth: int = NO_DEPTH_LIMIT,
-    stride: int = 3,
+    patterns: DataFrame, folder: str, limits: Limits = UNLIMITED, until_depth: int = NO_DEPTH_LIMIT
 ) -> DataFrame:
     """Decide and store the levels of a tree that ``folder`` lacks, up to ``until_depth``.
 
-    ``stride`` levels are grown together and then committed one by one, so a crash costs at most
-    that many. Stored levels are only replayed, to place the patterns in the open nodes. A level
+    Each level is committed by the job that decides it, so a crash costs only the level in
+    progress. Stored levels are only replayed, to place the patterns in the open nodes. A level
     whose write was not committed counts as absent, and a finished tree is left untouched. Returns
     all stored nodes with the ``run_no`` that stored them, counted from 1.
     """
     levels = _stored_levels(patterns.sparkSession, folder)
     run_no = levels[-1].facts["run_no"] + 1 if levels else 1
-
-    def continues_to(depth: int) -> bool:
-        return not levels or (levels[-1].facts["any_split"] and len(levels) <= depth)
-
-    placed, n_replayed = None, 0
-    while continues_to(until_depth):
-        placed = _replay(placed or stage_patterns(patterns), levels[n_replayed:])
-        n_replayed = len(levels)
-        last = min(len(levels) + stride - 1, until_depth)
-        # Growing one level further, and dropping it, leaves the nodes of the last level decided.
-        reach = replace(limits, max_depth=min(limits.max_depth, last + 1))
-        grown = grow_tree(placed, limits=reach).where(F.col("depth") <= last)
-        nodes = checkpoint(grown.withColumn("run_no", F.lit(run_no))).df
-        while continues_to(last):
-            level = nodes.where(F.col("depth") == len(levels))
-            levels.append(store(level, _level_path(folder, len(levels)), any_split=any_split()))
+    rows, depth = None, 0
+    while not levels or (levels[-1].facts["any_split"] and len(levels) <= until_depth):
+        rows = stage_patterns(patterns).df if rows is None else rows
+        for level in levels[depth:]:
+            depth += 1
+            rows = limit_lineage(to_children(rows, level), level, depth)
+        scores = score_counts(pattern_counts(rows, ["node"]), ["node"])
+        nodes = decide_nodes(scores, limits=limits).withColumn("run_no", F.lit(run_no))
+        levels.append(store(nodes, _level_path(folder, depth), any_split=any_split()))
     return union_all(level.df for level in levels)
 
 
-def _replay(patterns: Staged, levels: Sequence[Staged]) -> Staged:
-    return stage_patterns(reduce(to_children, levels, patterns.df)) if levels else patterns
-
-
 def _level_path(folder: str, depth: int) -> str:
     return f"{folder}/level-{depth:04d}"
 

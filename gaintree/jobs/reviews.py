@@ -1,29 +1,60 @@
-"""Keeping the stored training table current as reviews come in."""
+"""Keeping the stored training table current as reviews come in.
+
+The table is stored in three parts, so that a delivery writes only what it changes:
+
+``claims``    the filed claims with all their columns, written once;
+``inserted``  the open claims that a review brought in, each written once;
+``changes``   ``(claim_id, review)`` for every review that was its claim's latest when it came.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaintree.operators.reviews import latest_reviews, rejected_reviews, superseding, with_reviews
+from gaintree.operators.staging import checkpoint
+from gaintree.sources.folders import is_complete
+from gaintree.sources.keyed import BatchLog, key_ranges, write_clustered
+from gaintree.sources.tables import write_table
 
-from gaintree.operators.reviews import apply_reviews, current_claims, rejected_reviews, start_ledger
-from gaintree.sources.tables import VersionedTable, write_table
+_KEY = ["claim_id"]
 
 
 def merge_reviews(
     claims: DataFrame, open_claims: DataFrame, reviews: DataFrame, out: str, delivery: str
 ) -> DataFrame:
-    """Apply one named ``delivery`` of reviews to the table in ``out/claims``; return the result.
+    """Apply one named ``delivery`` of reviews to the table in ``out``; return the standing claims.
 
     The first call loads the table from ``claims``. A decision sets a claim's class, or inserts the
     claim from ``open_claims``; a withdrawal removes it. Reviews that are invalid or name an unknown
-    claim go to ``out/quarantine``. Reviews that were applied before change nothing, under whatever
-    name they come again.
+    claim go to ``out/quarantine``. Reviews that were applied before write nothing else, under
+    whatever name they come again. Only the key ranges that a delivery touches are read.
     """
-    initial = start_ledger(claims)
-    table = VersionedTable(claims.sparkSession, f"{out}/claims", initial.schema, ["state"])
-    table.update("load", lambda _: initial)
-
-    ledger = table.read()
-    known_ids = ledger.select("claim_id").union(open_claims.select("claim_id"))
-    write_table(rejected_reviews(reviews, known_ids), f"{out}/quarantine/delivery={delivery}")
-    table.publish(f"reviews-{delivery}", apply_reviews(ledger, reviews, open_claims))
-    return current_claims(table.read())
+    spark, incoming = claims.sparkSession, checkpoint(latest_reviews(reviews))
+    if not is_complete(spark, f"{out}/claims"):
+        write_clustered(claims.dropDuplicates(_KEY), f"{out}/claims", _KEY)
+    filed = spark.read.schema(claims.schema).parquet(f"{out}/claims")
+    inserted = BatchLog(spark, f"{out}/inserted", claims.schema, _KEY)
+    changes = BatchLog(spark, f"{out}/changes", incoming.df.schema, _KEY)
+    number, touched = changes.n_batches(), key_ranges(incoming.df, "claim_id")
+
+    stored_ids = filed.union(inserted.before(number)).where(touched).select(_KEY)
+    undecided = open_claims.where(touched).withColumn("outcome", F.lit(None).cast("string"))
+    rejected = rejected_reviews(reviews, stored_ids.union(undecided.select(_KEY)))
+    write_table(rejected, f"{out}/quarantine/delivery={delivery}")
+
+    applied = checkpoint(
+        superseding(incoming, changes.before(number).where(touched))
+        .join(stored_ids.union(undecided.select(_KEY)), _KEY, "semi")
+        .drop("replaced")
+    )
+    if applied.n_rows:
+        missing = applied.lookup(applied.df.join(stored_ids, _KEY, "anti"))
+        inserted.append(number, undecided.join(missing, _KEY, "semi").dropDuplicates(_KEY))
+        # This write commits the delivery. Until then, no reader looks at the one above.
+        changes.append(number, applied.df)
+        number += 1
+    latest = changes.before(number).groupBy(_KEY).agg(F.max("review").alias("review"))
+    reviewed = with_reviews(filed, inserted.before(number), latest)
+    return reviewed.where("change != 'withdrawn'").drop("filed_outcome")

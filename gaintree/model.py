@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaintree.functions.values import category, column
 from gaintree.operators.descent import classify, keep_tree
-from gaintree.operators.discretize import Thresholds, binarize, discretize, fit_thresholds
+from gaintree.operators.discretize import Thresholds, bin_of, binarize, discretize, fit_thresholds
 from gaintree.operators.growth import grow_tree
 from gaintree.operators.levels import UNLIMITED, Limits
 from gaintree.operators.reshape import to_patterns
-from gaintree.operators.staging import literal_table
+from gaintree.operators.staging import Staged, literal_table
 from gaintree.operators.tree import tree_rules, with_paths
-from gaintree.sources.folders import is_complete
-from gaintree.sources.tables import write_table
+from gaintree.sources.tables import newest_version, next_version, write_table
 
 _ATTRIBUTE_SCHEMA = "attr int, name string, is_numeric boolean, threshold double"
+_LAST_PART = "attributes"
 
 
 def fit_tree(
@@ -59,20 +62,28 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
-        """Read a model written by :meth:`save`."""
-        features, thresholds = read_attributes(spark, f"{path}/attributes")
-        return cls(features, thresholds, spark.read.parquet(f"{path}/nodes").drop("path"))
+        """Read the model that was last saved to ``path`` in full."""
+        folder = newest_version(spark, path, _LAST_PART)
+        if folder is None:
+            raise FileNotFoundError(f"no model was saved to {path!r}")
+        features, thresholds = read_attributes(spark, f"{folder}/{_LAST_PART}")
+        return cls(features, thresholds, spark.read.parquet(f"{folder}/nodes").drop("path"))
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
         """Whether a model was saved to ``path`` in full."""
-        return all(is_complete(spark, f"{path}/{part}") for part in ("nodes", "attributes"))
+        return newest_version(spark, path, _LAST_PART) is not None
 
     def save(self, path: str) -> TreeModel:
-        """Replace the model at ``path`` and return the stored copy."""
+        """Store the model as the next version in ``path`` and return the stored copy.
+
+        A version counts only once both of its parts are written, and earlier ones stay untouched.
+        So a crash leaves the previous model in force, and a model can be saved to its own path.
+        """
         spark = self.nodes.sparkSession
-        write_table(with_paths(self.nodes), f"{path}/nodes")
-        write_attributes(spark, self.features, self.thresholds, f"{path}/attributes")
+        folder = next_version(spark, path, "model")
+        write_table(with_paths(self.nodes), f"{folder}/nodes")
+        write_attributes(spark, self.features, self.thresholds, f"{folder}/{_LAST_PART}")
         return self.load(spark, path)
 
     def rules(self, named: bool = False, strict: bool = False) -> DataFrame:
@@ -81,13 +92,15 @@ class TreeModel:
 
     def classify(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, ``confidence``, ``path`` and ``at_leaf`` to a table or a stream."""
-        copies = {name: f"_binned_{name}" for name in self.thresholds}
-        binned = binarize(
-            df.withColumns({copy: df[name] for name, copy in copies.items()}),
-            {copies[name]: threshold for name, threshold in self.thresholds.items()},
+        values = (
+            bin_of(column(name), self.thresholds[name]) if name in self.thresholds else column(name)
+            for name in self.features
         )
-        columns = [copies.get(name, name) for name in self.features]
-        return classify(binned, columns, keep_tree(self.nodes)).drop(*copies.values())
+        return classify(df, F.array(*map(category, values)).cast("array<string>"), self._tree)
+
+    @cached_property
+    def _tree(self) -> Staged:
+        return keep_tree(self.nodes)
 
 
 def write_attributes(

@@ -1,26 +1,29 @@
-"""Two simple classifiers against which a multiway tree can be measured."""
+"""Two simple classifiers against which a multiway tree can be measured.
+
+Values and classes stay in tables and reach the rows by joins, so there may be any number of both.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.functions.information import comparable
-from gaintree.functions.values import category, finite
-from gaintree.operators.reshape import labelled
-from gaintree.operators.scores import value_class_counts
-from gaintree.operators.staging import checkpoint, compute_once
-
-# Both models keep a vector with one entry per class for every row that they score.
-_MAX_CLASSES = 10_000
-# Non-finite numbers are put below all others, where one cut can set them apart.
+from gaintree.functions.values import column, finite
+from gaintree.operators.joins import answer_once_per_value
+from gaintree.operators.reshape import labelled, value_array
+from gaintree.operators.scores import class_counts, value_class_counts
+from gaintree.operators.staging import Staged, checkpoint
+from gaintree.operators.windows import index_rows
+
+# Non-finite numbers and unseen values are put below all others, where one cut can set them apart.
 _MISSING_NUMBER = -1e300
+_SHARES_PER_VALUE = 8
 
 
 def naive_bayes(train: DataFrame, df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -29,54 +32,46 @@ def naive_bayes(train: DataFrame, df: DataFrame, features: Sequence[str], label:
     Adds ``predicted`` (ties: smallest class) and its ``probability``. An attribute whose value
     never occurs in training is skipped. Without training rows there is no result.
     """
-    counts = checkpoint(value_class_counts(train, features, label)).df
-    class_sizes = _class_sizes(counts)
-    if not class_sizes:
-        return _no_predictions(df, "probability")
-    model = checkpoint(_log_likelihoods(counts, class_sizes))
-
-    joined = df
-    for attr, part in enumerate(model.parts("attr", range(len(features)))):
-        evidence = part.df.selectExpr(f"attr_value AS _value_{attr}", f"logs AS _logs_{attr}")
-        same_value = category(F.col(features[attr])) == F.col(f"_value_{attr}")
-        joined = joined.join(part.lookup(evidence), same_value, "left")
-
-    def log_score(log_prior: Column, place: Column) -> Column:
-        terms = (F.zeroifnull(F.get(f"_logs_{attr}", place)) for attr in range(len(features)))
-        return sum(terms, log_prior)
-
-    log_priors = F.lit([math.log(size) for size in class_sizes.values()])
-    scored = compute_once(joined, "_scores", F.transform(log_priors, log_score))
-    scored = compute_once(scored.select(*df.columns, "_scores"), "_total", _log_sum("_scores"))
-    ranks = F.transform("_scores", lambda score: comparable(F.exp(score - F.col("_total"))))
-    winner = F.array_position(ranks, F.array_max(ranks)).cast("int")
-    return scored.select(
-        *df.columns,
-        F.element_at(F.lit(list(class_sizes)), winner).alias("predicted"),
-        F.exp(F.element_at("_scores", winner) - F.col("_total")).alias("probability"),
-    )
-
-
-def _log_likelihoods(counts: DataFrame, class_sizes: Mapping[str, int]) -> DataFrame:
-    """``(attr, attr_value, logs)``, with the smoothed log-likelihood under each class in order."""
-    values = counts.groupBy("attr", "attr_value").agg(
-        F.expr("map_from_entries(collect_list(struct(class_label, n_rows))) AS hits")
-    )
-    n_values = values.groupBy("attr").agg(F.expr("count(*) AS n_values"))
-
-    def log_likelihood(name: Column, size: Column) -> Column:
-        hits = F.zeroifnull(F.try_element_at("hits", name))
-        return F.log((hits + 1) / (size + F.col("n_values")))
-
-    logs = F.zip_with(F.lit(list(class_sizes)), F.lit(list(class_sizes.values())), log_likelihood)
-    return values.join(n_values, "attr").select("attr", "attr_value", logs.alias("logs"))
-
-
-def _log_sum(logs: str) -> Column:
-    """The logarithm of a sum that is given as an array of logarithms, without underflow."""
-    return F.aggregate(
-        logs, F.lit(-math.inf), lambda a, b: F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b)))
+    model = checkpoint(_log_factors(checkpoint(value_class_counts(train, features, label)).df))
+
+    def most_probable(cases: DataFrame) -> DataFrame:
+        cells = F.posexplode(F.array_prepend("_values", "")).alias("place", "attr_value")
+        case = Window.partitionBy("_values")
+        weight = F.exp(F.col("log_score") - F.max("log_score").over(case))
+        rank = F.struct(-comparable(F.col("probability")), "class_label")
+        return (
+            cases.select("*", cells)
+            .join(model.lookup(), ["place", "attr_value"])
+            .groupBy(*cases.columns, "class_label")
+            .agg(F.sum("log_factor").alias("log_score"))
+            .withColumn("weight", weight)
+            .withColumn("probability", F.col("weight") / F.sum("weight").over(case))
+            .groupBy(*cases.columns)
+            .agg(F.min_by(F.struct("class_label", "probability"), rank).alias("_best"))
+        )
+
+    rows = df.withColumn("_values", value_array(features))
+    answers = {"predicted": F.col("_best.class_label"), "probability": F.col("_best.probability")}
+    scored = answer_once_per_value(rows, "_values", most_probable)
+    return scored.withColumns(answers).drop("_values", "_best")
+
+
+def _log_factors(counts: DataFrame) -> DataFrame:
+    """``(place, attr_value, class_label, log_factor)``: priors at place 0, then the attributes."""
+    classes = counts.groupBy("attr", "class_label").agg(F.expr("sum(n_rows) AS n_class"))
+    values = counts.select("attr", "attr_value").distinct()
+    likelihoods = (
+        values.join(classes.join(values.groupBy("attr").count(), "attr"), "attr")
+        .join(counts, ["attr", "attr_value", "class_label"], "left")
+        .selectExpr(
+            "attr + 1 AS place",
+            "attr_value",
+            "class_label",
+            "ln((zeroifnull(n_rows) + 1) / (n_class + count)) AS log_factor",
+        )
     )
+    priors = classes.where("attr = 0").selectExpr("0", "''", "class_label", "ln(n_class)")
+    return likelihoods.union(priors)
 
 
 def binary_tree(
@@ -90,80 +85,73 @@ def binary_tree(
 ) -> DataFrame:
     """Classify ``df`` by MLlib's two-way decision tree, learned from ``train``.
 
-    Adds ``predicted`` and its training share in the leaf, ``confidence``. The most frequent values
-    of an attribute get a code each; rarer and unseen ones share the last of ``max_bins`` codes.
+    Adds ``predicted`` and its training share in the leaf, ``confidence``. Every categorical value,
+    however rare, is passed as its training class shares, so a cut divides the values by them.
     """
-    counts = checkpoint(value_class_counts(train, categorical or [label], label)).df
-    class_sizes = _class_sizes(counts)
-    classes = list(class_sizes)
-    if not classes:
-        return _no_predictions(df, "confidence")
-
-    frequent = _frequent_values(counts, max_bins - 1)
+    sizes = checkpoint(class_counts(train, label), total=F.sum("n_rows"))
+    if not sizes.n_rows:
+        return df.limit(0).withColumns({"predicted": F.lit(""), "confidence": F.lit(0.0)})
+    classes = checkpoint(index_rows(sizes.df.select("class_label"), ["class_label"]))
+    n_shares = min(classes.n_rows, _SHARES_PER_VALUE)
+    counts = value_class_counts(train, categorical or [label], label)
+    shares = checkpoint(_class_shares(counts.join(classes.lookup(), "class_label"), n_shares))
+    numbers = (F.coalesce(finite(column(name)), F.lit(_MISSING_NUMBER)) for name in numeric)
     inputs = [
-        *(_code(category(F.col(c)), frequent[a], f"_in_{c}") for a, c in enumerate(categorical)),
-        *(F.coalesce(finite(F.col(c)), F.lit(_MISSING_NUMBER)).alias(f"_in_{c}") for c in numeric),
+        value_array(categorical).alias("_values"),
+        F.array(*numbers).cast("array<double>").alias("_numbers"),
     ]
-    names = [f"_in_{name}" for name in [*categorical, *numeric]]
-    assembler = VectorAssembler(inputCols=names, outputCol="_features")
 
     # MLlib samples numeric cuts per partition; a layout set by the data alone is repeatable.
-    n_partitions = math.isqrt(sum(class_sizes.values())) // 40 + 1
+    patterns = labelled(train, label, *inputs).groupBy("_values", "_numbers", "class_label").count()
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes.n_rows, 2)}}
     examples = (
-        labelled(train, label)
-        .groupBy(*inputs, _code(F.col("class_label"), classes, "_class"))
-        .agg(F.expr("double(count(*)) AS _weight"))
-        .repartition(n_partitions, *names)
-        .sortWithinPartitions(*names, "_class")
+        _with_features(patterns, shares, len(categorical), n_shares)
+        .join(classes.lookup(), "class_label")
+        .repartition(math.isqrt(sizes.facts["total"]) // 40 + 1, "_values", "_numbers")
+        .sortWithinPartitions("_values", "_numbers", "row_index")
+        .select("_features", "count", _as_double("row_index").alias("_class", metadata=nominal))
     )
     model = DecisionTreeClassifier(
         featuresCol="_features",
         labelCol="_class",
-        weightCol="_weight",
-        predictionCol="_prediction",
-        probabilityCol="_shares",
+        weightCol="count",
+        predictionCol="_class_no",
+        probabilityCol="_leaf",
         rawPredictionCol="",
         impurity="entropy",
         maxDepth=max_depth,
         maxBins=max_bins,
         seed=0,
-    ).fit(assembler.transform(examples))
-    winner = F.col("_prediction").cast("int")
-    return model.transform(assembler.transform(df.select("*", *inputs))).select(
-        *df.columns,
-        F.get(F.lit(classes), winner).alias("predicted"),
-        F.get(vector_to_array("_shares"), winner).alias("confidence"),
+    ).fit(examples)
+    names = classes.df.select(_as_double("row_index"), "class_label").toDF("_class_no", "_name")
+    confidence = F.array_max(vector_to_array("_leaf"))
+    return (
+        model.transform(_with_features(df.select("*", *inputs), shares, len(categorical), n_shares))
+        .join(classes.lookup(names), "_class_no")
+        .withColumns({"predicted": F.col("_name"), "confidence": confidence})
+        .drop("_values", "_numbers", "_features", "_class_no", "_leaf", "_name")
     )
 
 
-def _class_sizes(counts: DataFrame) -> dict[str, int]:
-    """Rows per class, in class order, from a contingency table."""
-    sizes = counts.where("attr = 0").groupBy("class_label").sum("n_rows").take(_MAX_CLASSES + 1)
-    if len(sizes) > _MAX_CLASSES:
-        raise ValueError(f"the baselines support at most {_MAX_CLASSES} classes")
-    return dict(sorted(sizes))
-
-
-def _frequent_values(counts: DataFrame, n_values: int) -> dict[int, list[str]]:
-    """The ``n_values`` most frequent values per attribute; each task passes on only its own."""
-    by_size = Window.partitionBy("attr").orderBy(F.desc("n_rows"), "attr_value")
-    return dict(
-        counts.groupBy("attr", "attr_value")
-        .agg(F.expr("sum(n_rows) AS n_rows"))
-        .withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= n_values)
-        .groupBy("attr")
-        .agg(F.sort_array(F.collect_list("attr_value")))
-        .collect()
-    )
+def _as_double(name: str) -> Column:
+    return F.col(name).cast("double")
 
 
-def _code(value: Column, known: Sequence[str], name: str) -> Column:
-    """The place of ``value`` in ``known``, or the next number, marked as nominal for MLlib."""
-    place = F.pmod(F.array_position(F.lit(list(known)), value) - 1, F.lit(len(known) + 1))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
-    return place.cast("double").alias(name, metadata=nominal)
-
-
-def _no_predictions(df: DataFrame, score: str) -> DataFrame:
-    return df.where(F.lit(False)).selectExpr("*", "'' AS predicted", f"0D AS {score}")
+def _class_shares(counts: DataFrame, n_shares: int) -> DataFrame:
+    """Each value's ``shares`` of the classes, which are dealt into ``n_shares`` groups in turn."""
+    shares = (
+        F.expr(f"sum(if(row_index % {n_shares} = {group}, n_rows, 0)) / sum(n_rows)")
+        for group in range(n_shares)
+    )
+    return counts.groupBy("attr", "attr_value").agg(F.array(*shares).alias("shares"))
+
+
+def _with_features(rows: DataFrame, shares: Staged, n_attributes: int, n_shares: int) -> DataFrame:
+    """Add the vector ``_features``: ``_numbers``, then the class shares of each of ``_values``."""
+    names, unseen = [], F.lit([_MISSING_NUMBER] * n_shares)
+    for attr, part in enumerate(shares.parts("attr", range(n_attributes))):
+        names.append(f"_shares_{attr}")
+        known = part.lookup(part.df.selectExpr("attr_value AS _value", f"shares AS {names[-1]}"))
+        rows = rows.join(known, F.col("_values")[attr] == F.col("_value"), "left").drop("_value")
+    features = F.concat("_numbers", *(F.coalesce(name, unseen) for name in names))
+    return rows.withColumn("_features", array_to_vector(features)).drop(*names)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
+from gaintree.functions.values import column
 from gaintree.operators.joins import answer_once_per_value, join_null_safe
-from gaintree.operators.reshape import value_array
 from gaintree.operators.staging import Staged, checkpoint, measure
 
 _STEP = "struct(node, split_attr, label AS predicted, n_label / n_rows AS confidence)"
@@ -39,21 +39,28 @@ def descend(rows: DataFrame, tree: Staged, by: Sequence[str] = ()) -> DataFrame:
     return _walk(rows, tree, _levels(tree), by).select(*rows.columns, "_at.*")
 
 
-def classify(df: DataFrame, features: Sequence[str], tree: Staged) -> DataFrame:
-    """Add ``predicted``, ``confidence``, ``path`` and ``at_leaf`` to a table or a stream."""
-    rows, levels = df.withColumn("attr_values", value_array(features)), _levels(tree)
+def classify(df: DataFrame, values: Column, tree: Staged) -> DataFrame:
+    """Add ``predicted``, ``confidence``, ``path`` and ``at_leaf`` for the categories ``values``.
+
+    A stream is best classified batch by batch, where hot values can bypass a large tree's shuffles.
+    """
+    rows, levels = df.withColumn("_values", values), _levels(tree)
+
+    def walk(cases: DataFrame) -> DataFrame:
+        return _walk(cases, tree, levels, values="_values")
+
     if df.isStreaming or all(level.is_small for level in levels):
-        ended = _walk(rows, tree, levels)
+        ended = walk(rows)
     else:
         # Only distinct value combinations take the shuffles of a large tree's levels.
-        ended = answer_once_per_value(rows, "attr_values", lambda keys: _walk(keys, tree, levels))
-    return ended.select(
-        *df.columns,
-        "_at.predicted",
-        "_at.confidence",
-        node_keys.path_text(F.col("_at.node")).alias("path"),
-        F.expr("_at.split_attr IS NULL AS at_leaf"),
-    )
+        ended = answer_once_per_value(rows, "_values", walk)
+    answers = {
+        "predicted": F.col("_at.predicted"),
+        "confidence": F.col("_at.confidence"),
+        "path": node_keys.path_text(F.col("_at.node")),
+        "at_leaf": F.expr("_at.split_attr IS NULL"),
+    }
+    return ended.withColumns(answers).drop("_values", "_at")
 
 
 def _levels(tree: Staged) -> list[Staged]:
@@ -69,7 +76,11 @@ def _levels(tree: Staged) -> list[Staged]:
 
 
 def _walk(
-    rows: DataFrame, tree: Staged, levels: Sequence[Staged], by: Sequence[str] = ()
+    rows: DataFrame,
+    tree: Staged,
+    levels: Sequence[Staged],
+    by: Sequence[str] = (),
+    values: str = "attr_values",
 ) -> DataFrame:
     """Add the struct ``_at``, which describes the last node that each row reaches."""
     roots = tree.df.where("depth = 0").select(*by, F.expr(f"{_STEP} AS _at"))
@@ -86,9 +97,9 @@ def _walk(
         F.expr(f"{_STEP} AS _child"),
     ]
     same_tree = (f"`{name}` <=> `_tree_{name}`" for name in by)
-    same_branch = ["_at.node = _parent", "get(attr_values, _at.split_attr) = _value"]
+    same_branch = ["_at.node = _parent", f"get({values}, _at.split_attr) = _value"]
     has_branch = F.expr(" AND ".join([*same_tree, *same_branch]))
-    advance = [*map(F.col, rows.columns), F.expr("coalesce(_child, _at) AS _at")]
+    advance = [*map(column, rows.columns), F.expr("coalesce(_child, _at) AS _at")]
     for level in levels:
         branches = level.lookup(level.df.select(branch))
         walking = walking.join(branches, has_branch, "left").select(advance)

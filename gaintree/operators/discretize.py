@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaintree.functions.values import bin_name, double_text, finite, format_double
+from gaintree.functions.values import bin_name, column, double_text, finite, format_double
 from gaintree.operators.thresholds import best_threshold
 
 Thresholds = Mapping[str, float | None]
@@ -26,10 +26,11 @@ def binarize(df: DataFrame, thresholds: Thresholds) -> DataFrame:
 
     A column whose threshold is None is only printed. Null and non-finite values give null.
     """
-    return df.withColumns({name: _bin(F.col(name), t) for name, t in thresholds.items()})
+    return df.withColumns({name: bin_of(column(name), t) for name, t in thresholds.items()})
 
 
-def _bin(value: Column, threshold: float | None) -> Column:
+def bin_of(value: Column, threshold: float | None) -> Column:
+    """The category that :func:`binarize` gives a number."""
     if threshold is None:
         return double_text(finite(value))
     return bin_name(finite(value), F.lit(float(threshold)), F.lit(format_double(threshold)))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.information import majority
+from gaintree.functions.values import column
 from gaintree.operators.descent import descend, keep_tree, stored_tree
 from gaintree.operators.growth import grow_tree, stage_patterns
 from gaintree.operators.joins import answer_once_per_value
@@ -21,8 +22,6 @@ from gaintree.operators.staging import Staged, materialize, union_all
 BAGGING_LIMITS = Limits(max_depth=6, min_rows=50)
 BOOSTING_LIMITS = Limits(max_depth=4, min_rows=50)
 
-# The chance that a row is drawn more often than this is below 1e-10.
-_MAX_DRAWS = 12
 # Boosting weights are integers with about this total, so their sums never depend on task order.
 _TOTAL_WEIGHT = 2**48
 # Likewise, a tree's say in the vote is counted in millionths.
@@ -71,10 +70,11 @@ def bag_trees(
     Each row enters each tree a Poisson-distributed number of times, drawn from the hash of its
     unique ``row_key``. The samples are thus the same on every run and after every task retry.
     """
-    draws = [F.sum(_poisson(row_key, seed, tree_no)) for tree_no in range(n_trees)]
+    draws = [F.sum(_poisson(seed, tree_no)) for tree_no in range(n_trees)]
+    values = value_array(features).alias("attr_values")
     samples = (
-        labelled(df, label)
-        .groupBy(value_array(features).alias("attr_values"), "class_label")
+        labelled(df, label, values, column(row_key).alias("row_key"))
+        .groupBy("attr_values", "class_label")
         .agg(F.array(*draws).alias("draws"))
         .select("attr_values", "class_label", F.posexplode("draws").alias("tree_no", "n_rows"))
         .where("n_rows > 0")
@@ -82,12 +82,16 @@ def bag_trees(
     return Ensemble(keep_tree(grow_tree(samples, ["tree_no"], limits)), features, [1] * n_trees)
 
 
-def _poisson(row_key: str, seed: int, tree_no: int) -> Column:
-    """A draw with mean 1, by inverting the distribution function at a uniform hash."""
-    uniform = f"xxhash64(`{row_key}`, {seed}, {tree_no}) / pow(2, 64) + 0.5D"
-    cumulative = accumulate(math.exp(-1) / math.factorial(k) for k in range(_MAX_DRAWS))
+def _poisson(seed: int, tree_no: int) -> Column:
+    """A draw with mean 1, by inverting the distribution function at a hash of ``row_key``.
+
+    The table goes on until a further term no longer changes a double.
+    """
+    uniform = f"xxhash64(row_key, {seed}, {tree_no}) / pow(2, 64) + 0.5D"
+    chances = (math.exp(-1) / math.factorial(k) for k in count())
+    cumulative = list(accumulate(takewhile(lambda chance: 1 - chance < 1, chances)))
     cases = " ".join(f"WHEN {uniform} < {p}D THEN {k}" for k, p in enumerate(cumulative))
-    return F.expr(f"CASE {cases} ELSE {_MAX_DRAWS} END")
+    return F.expr(f"CASE {cases} ELSE {len(cumulative)} END")
 
 
 def boost_trees(

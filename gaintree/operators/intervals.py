@@ -3,6 +3,10 @@
 This is the method of Fayyad and Irani (IJCAI 1993): cut at the highest gain, and repeat on both
 sides while the cut saves more bits than it takes to describe. As in tree growth, large intervals
 are searched by the whole cluster, all at once, and small ones are finished inside a task.
+
+The distinct points are stored once, clustered by value range, and scanned in full only twice: to
+count the classes per range, and to hand the small intervals to their tasks. In between, the
+recursion works on those counts and reads just the ranges that could hold a best cut.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.cluster import MAX_TASK_SHARE, task_cells
@@ -21,8 +25,8 @@ from gaintree.functions.information import SCORE_DECIMALS
 from gaintree.operators.ranges import balanced_ranges
 from gaintree.operators.reshape import Features
 from gaintree.operators.scores import summarize_classes
-from gaintree.operators.staging import Staged, checkpoint, materialize, measure, store, union_all
-from gaintree.operators.sweep import best_cuts
+from gaintree.operators.staging import checkpoint, materialize, measure, store, union_all
+from gaintree.operators.sweep import best_cuts_within, count_ranges, promising_ranges
 from gaintree.operators.thresholds import numeric_cells
 
 # The task function travels with the task, so executors need not have the package installed.
@@ -39,23 +43,27 @@ def multiway_intervals(df: DataFrame, numeric: Features, label: str) -> DataFram
     An interval holds the values above ``low`` and up to ``high``, which are null at the open ends.
     """
     cells = balanced_ranges(numeric_cells(df, numeric, label), ["attr"])
-    points = materialize(
-        cells.groupBy("attr", "range_no", "x", "class_label").agg(
-            F.expr("sum(n_rows) AS n_rows"), F.lit("").alias("turns")
-        )
-    )
-    is_large = f"""n_points * n_classes > {task_cells(df.sparkSession)}
-                   OR n_points > {points.n_rows * MAX_TASK_SHARE}"""
+    counted = cells.groupBy("attr", "range_no", "x", "class_label").agg(*_merged("n_rows"))
+    points = materialize(counted.repartition("range_no").sortWithinPartitions("range_no"))
+    is_large = f"""n_cells * n_classes > {task_cells(df.sparkSession)}
+                   OR n_cells > {points.n_rows * MAX_TASK_SHARE}"""
     state = F.expr(f"CASE WHEN is_final THEN 'final' WHEN {is_large} THEN 'large' ELSE 'small' END")
 
-    members, passes = points.df, []
+    counts, passes = count_ranges(points.df.withColumn("turns", F.lit("")), _INTERVAL), []
+    counts = materialize(counts).df
     while not passes or passes[-1].facts["any_large"]:
-        outcome = _cut_once(members).withColumn("state", state)
+        sides = materialize(_count_sides(counts, points.df)).df
+        outcome = _judge_cuts(sides).withColumn("state", state)
         passes.append(store(outcome, any_large=F.expr("bool_or(state = 'large')")))
-        members = _members(points.df, passes[-1], "large")
+        large = passes[-1].lookup(passes[-1].df.where("state = 'large'"))
+        halves = sides.withColumn("turns", F.concat("turns", "turn")).drop("turn")
+        counts = halves.join(large, _INTERVAL, "semi")
 
     found = measure(union_all(outcome.df for outcome in passes))
-    small = _members(points.df, found, "small").groupBy(*_INTERVAL)
+    spans = found.df.where("state = 'small'").selectExpr(
+        *_INTERVAL, "lowest", "highest", "explode(sequence(first_range, last_range)) AS range_no"
+    )
+    small = _within(points.df, found.lookup(spans)).groupBy(*_INTERVAL)
     finished = small.applyInArrow(_finish_interval, _FINAL_SCHEMA)
     # Every cut had to pay for itself, so a column has few intervals.
     upwards = Window.partitionBy("attr").orderBy("lowest")
@@ -69,28 +77,38 @@ def multiway_intervals(df: DataFrame, numeric: Features, label: str) -> DataFram
     )
 
 
-def _cut_once(members: DataFrame) -> DataFrame:
-    """The two sides of each interval's best cut if that pays, else the interval as ``is_final``."""
-    # For each figure: how it is taken from points, and how those of parts combine.
-    figures = {
-        "n_points": ("count(*)", "sum"),
-        "lowest": ("min(x)", "min"),
-        "highest": ("max(x)", "max"),
-        "first_range": ("min(range_no)", "min"),
-        "last_range": ("max(range_no)", "max"),
-    }
-    taken = [F.expr(f"{take} AS {name}") for name, (take, _) in figures.items()]
-    combined = [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in figures.items()]
+def _count_sides(counts: DataFrame, points: DataFrame) -> DataFrame:
+    """The range counts of each interval, by their ``turn`` at its best cut.
 
-    cuts = checkpoint(best_cuts(members, _INTERVAL, "gain").select(*_INTERVAL, "separator"))
+    Points are read only for the ranges that could hold that cut.
+    """
+    ranges = checkpoint(
+        promising_ranges(counts, _INTERVAL, "gain"), numbers=F.collect_set("range_no")
+    )
+    spans = ranges.lookup(ranges.df.select(*_INTERVAL, "range_no", "lowest", "highest"))
+    wanted = f"range_no IN ({', '.join(map(str, sorted(ranges.facts['numbers']))) or 'NULL'})"
+    opened = _within(points.where(wanted), spans)
+    cuts = best_cuts_within(opened, _INTERVAL, ranges, "gain").select(*_INTERVAL, "separator")
+    singles = opened.selectExpr("*", "1L AS n_cells", "x AS lowest", "x AS highest").drop("x")
+    return (
+        counts.join(spans, [*_INTERVAL, "range_no"], "anti")
+        .unionByName(singles)
+        .join(ranges.lookup(cuts), _INTERVAL, "left")
+        .withColumn("turn", F.expr("if(lowest > separator, 'R', 'L')"))
+        .groupBy(*_INTERVAL, "turn", "range_no", "class_label")
+        .agg(*_merged("n_rows", "n_cells", "lowest", "highest"))
+    )
+
+
+def _judge_cuts(sides: DataFrame) -> DataFrame:
+    """The two sides of each interval's best cut if that pays, else the interval as ``is_final``."""
+    combined = _merged("n_cells", "lowest", "highest", "first_range", "last_range")
     counts = (
-        members.join(cuts.lookup(), _INTERVAL, "left")
-        .groupBy(*_INTERVAL, F.expr("if(x > separator, 'R', 'L')").alias("turn"), "class_label")
-        .agg(F.expr("sum(n_rows) AS n_rows"), *taken)
-        .repartition(*_INTERVAL)
+        sides.selectExpr("*", "range_no AS first_range", "range_no AS last_range")
         .withColumn("turn", F.explode(F.expr("array(turn, '')")))
+        .repartition(*_INTERVAL)
         .groupBy(*_INTERVAL, "turn", "class_label")
-        .agg(F.expr("sum(n_rows) AS n_rows"), *combined)
+        .agg(*_merged("n_rows"), *combined)
     )
     # A cut pays if (n + k) H of the whole, less that of both sides, exceeds the bits that name the
     # cut: log2(n - 1) + log2(3^k - 2). The whole interval is the row with an empty turn.
@@ -106,17 +124,20 @@ def _cut_once(members: DataFrame) -> DataFrame:
         .withColumn("is_final", ~pays | (F.max("turn").over(interval) != "R"))
         .where("is_final = (turn = '')")
         .withColumn("turns", F.concat("turns", "turn"))
-        .select(*_INTERVAL, "is_final", "n_rows", "n_classes", "label", *figures)
+        .drop("turn", "entropy", "n_label")
     )
 
 
-def _members(points: DataFrame, intervals: Staged, state: str) -> DataFrame:
-    """The points of the intervals in ``state``, by an equi-join on the ranges that they touch."""
-    spans = intervals.df.where(F.col("state") == state).selectExpr(
-        *_INTERVAL, "lowest", "highest", "explode(sequence(first_range, last_range)) AS range_no"
-    )
-    joined = points.drop("turns").join(intervals.lookup(spans), ["attr", "range_no"])
-    return joined.where("x BETWEEN lowest AND highest").select(points.columns)
+def _merged(*figures: str) -> list[Column]:
+    """Aggregates that combine the ``figures`` of parts into those of their union."""
+    how = {"lowest": F.min, "first_range": F.min, "highest": F.max, "last_range": F.max}
+    return [how.get(name, F.sum)(name).alias(name) for name in figures]
+
+
+def _within(points: DataFrame, spans: DataFrame) -> DataFrame:
+    """The points inside ``spans``, with their ``turns``, by an equi-join on the range."""
+    joined = points.join(spans, ["attr", "range_no"])
+    return joined.where("x BETWEEN lowest AND highest").select(*points.columns, "turns")
 
 
 def _finish_interval(points: pa.Table) -> pa.Table:
@@ -163,5 +184,5 @@ def _paying_cut(running: np.ndarray) -> int:
 
 def _bits(counts: np.ndarray) -> np.ndarray:
     """Rows times class entropy, for class counts along the last axis."""
-    n = counts.sum(axis=-1)
-    return n * np.log2(n) - (counts * np.log2(np.maximum(counts, 1))).sum(axis=-1)
+    others = counts.sum(axis=-1, keepdims=True) - counts
+    return (counts * np.log1p(others / np.maximum(counts, 1))).sum(axis=-1) / math.log(2)

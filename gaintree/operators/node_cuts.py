@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.nodes import CUT_BRANCHES
-from gaintree.functions.values import category, finite
+from gaintree.functions.values import category, column, finite
 from gaintree.operators.levels import split_value
 from gaintree.operators.ranges import ValueSample
 from gaintree.operators.reshape import labelled, stack_by_position
@@ -28,15 +28,14 @@ def to_mixed_patterns(
 
     In ``attr_values`` a constant stands in for it. Such rows rarely repeat, so they are not merged.
     """
-    categories = [F.lit("") if name in numeric else category(F.col(name)) for name in features]
+    categories = [F.lit("") if name in numeric else category(column(name)) for name in features]
     numbers = [
-        finite(F.col(name)).alias(f"{_PREFIX}{attr}")
+        finite(column(name)).alias(f"{_PREFIX}{attr}")
         for attr, name in enumerate(features)
         if name in numeric
     ]
-    return labelled(df, label).select(
-        F.array(*categories).alias("attr_values"), *numbers, "class_label", F.expr("1L AS n_rows")
-    )
+    values = F.array(*categories).alias("attr_values")
+    return labelled(df, label, values, *numbers).selectExpr("*", "1L AS n_rows")
 
 
 def number_columns(patterns: DataFrame, by: Sequence[str] = ()) -> dict[int, str]:

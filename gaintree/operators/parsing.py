@@ -5,6 +5,7 @@ A line reads ``[ID SEP] attribute SEP ... SEP class``, without quoting.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.fields import split_fields, without_first
-from gaintree.functions.values import parse_number
+from gaintree.functions.values import column, parse_number
 from gaintree.operators.reshape import Features, by_position, stack_by_position
 from gaintree.operators.staging import compute_once
 
+_log = logging.getLogger(__name__)
+
 OnMalformed = Literal["error", "drop"]
 
 OK, BLANK, HEADER, BAD_WIDTH, BAD_NUMBER = "ok", "blank", "header", "bad_width", "bad_number"
@@ -33,7 +36,7 @@ class TextFormat:
         header: the first line of the whole input is a header. Later files keep their first line.
         has_id: the first field identifies the row and is not an attribute.
         numeric: positions of the attributes that hold numbers, from 0 and without the ID.
-        n_attributes: number of attributes; by default that of the first data line.
+        n_attributes: number of attributes; by default that of most data lines.
         on_malformed: fail on, or drop, lines with a wrong field count or a bad number.
         split_whitespace: ASCII white space separates fields too.
     """
@@ -107,13 +110,15 @@ def to_labeled_table(
 ) -> DataFrame:
     """Turn ``fields`` into the columns ``(*keep, *names, class_label)``, skipping blank lines.
 
-    Without ``names`` the first line that is not blank sets the width.
+    Without ``names`` the most common width is taken, or the larger of two equally common ones.
+    If lines of other widths are then dropped, a warning says how many.
     """
     if on_malformed not in ("error", "drop"):
         raise ValueError(f"on_malformed must be 'error' or 'drop', not {on_malformed!r}")
     if names is None:
-        first_width = F.min_by(F.size("fields"), F.struct("split", "serial"))
-        width = lines.where("NOT is_blank").agg(first_width).first()[0]
+        width, n_others = _most_common_width(lines)
+        if n_others and on_malformed == "drop":
+            _log.warning("Dropping %d lines that do not have %d fields", n_others, width)
         names = attribute_names(max(numeric, default=0) + 1 if width is None else width - 1)
 
     status = F.col("status")
@@ -124,6 +129,12 @@ def to_labeled_table(
     return check_lines(lines, names, numeric).where(accepted).select(*keep, *names, "class_label")
 
 
+def _most_common_width(lines: DataFrame) -> tuple[int | None, int | None]:
+    """That number of fields, and how many lines that are not blank have another."""
+    widths = lines.where("NOT is_blank").groupBy(F.size("fields").alias("width")).count()
+    return widths.selectExpr("max(struct(count, width)).width", "sum(count) - max(count)").first()
+
+
 def profile_numbers(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the texts in ``attr_value`` that are numbers.
 
@@ -138,5 +149,5 @@ def profile_numbers(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def numeric_columns(df: DataFrame, columns: Features) -> DataFrame:
     """Which columns hold only numbers: ``(attr, n_rows, n_numbers, all_numeric)``."""
-    texts = {attr: F.col(name).cast("string") for attr, name in by_position(columns).items()}
+    texts = {attr: column(name).cast("string") for attr, name in by_position(columns).items()}
     return profile_numbers(df.select(stack_by_position(texts, "attr_value")), ["attr"])

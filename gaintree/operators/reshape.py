@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.functions.values import MISSING, as_text, category
+from gaintree.functions.values import MISSING, as_text, category, column
 from gaintree.operators.staging import compute_once, literal_table
 
 Features = Sequence[str] | Mapping[int, str]
@@ -36,15 +36,18 @@ def attribute_name(attr: Column, features: Sequence[str]) -> Column:
     return F.get(F.lit(list(features)), attr)
 
 
-def labelled(df: DataFrame, label: str) -> DataFrame:
-    """The rows that have a class, which is copied as text to ``class_label``."""
-    known = df.where(F.col(label).isNotNull())
-    return known.withColumn("class_label", F.col(label).cast("string"))
+def labelled(df: DataFrame, label: str, *columns: Column | str) -> DataFrame:
+    """``columns`` of the rows that have a class, followed by that class as text, ``class_label``.
+
+    All are read in one projection, so the caller's names never meet the working ones.
+    """
+    known = df.where(column(label).isNotNull())
+    return known.select(*columns, column(label).cast("string").alias("class_label"))
 
 
 def value_array(features: Sequence[str]) -> Column:
     """The categories of a row in position order."""
-    return F.array(*(category(F.col(name)) for name in features)).cast("array<string>")
+    return F.array(*(category(column(name)) for name in features)).cast("array<string>")
 
 
 def stack_by_position(values: Mapping[int, Column], name: str) -> Column:
@@ -53,6 +56,16 @@ def stack_by_position(values: Mapping[int, Column], name: str) -> Column:
     return F.stack(F.lit(len(values)), *arguments).alias("attr", name)
 
 
+def labelled_cells(
+    df: DataFrame, label: str, values: Mapping[int, Column], name: str, *columns: Column | str
+) -> DataFrame:
+    """:func:`labelled` rows, each repeated with ``(attr, <name>)`` for every entry of ``values``."""
+    working = {attr: f"_value_{attr}" for attr in values}
+    rows = labelled(df, label, *columns, *(values[attr].alias(working[attr]) for attr in values))
+    cells = stack_by_position({attr: F.col(working[attr]) for attr in values}, name)
+    return rows.select("*", cells).drop(*working.values())
+
+
 def to_patterns(
     df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -60,10 +73,10 @@ def to_patterns(
 
     This is the only step of tree growth that sees every row, and it combines before it shuffles.
     """
-    values = {f"_value_{attr}": category(F.col(name)) for attr, name in enumerate(features)}
+    values = {f"_value_{attr}": category(column(name)) for attr, name in enumerate(features)}
     return (
-        labelled(df, label)
-        .groupBy(*by, *(value.alias(name) for name, value in values.items()), "class_label")
+        labelled(df, label, *by, *(value.alias(name) for name, value in values.items()))
+        .groupBy(*by, *values, "class_label")
         .agg(F.count("*").alias("n_rows"))
         .select(
             *by,
@@ -88,10 +101,11 @@ def melt_attributes(
     Values of any type become text. Null values and null classes are kept.
     """
     texts = {
-        attr: as_text(F.col(name), df.schema[name].dataType).alias(f"_text_{attr}")
+        attr: as_text(column(name), df.schema[name].dataType).alias(f"_text_{attr}")
         for attr, name in by_position(features).items()
     }
-    printed = df.select(*id_cols, *texts.values(), F.col(label).cast("string").alias("class_label"))
+    class_label = column(label).cast("string").alias("class_label")
+    printed = df.select(*id_cols, *texts.values(), class_label)
     cells = stack_by_position({attr: F.col(f"_text_{attr}") for attr in texts}, "attr_value")
     return printed.select(*id_cols, cells, "class_label")
 
@@ -124,15 +138,16 @@ def pivot_attributes(cells: DataFrame, id_cols: Sequence[str], features: Feature
 
 
 def split_rows(
-    df: DataFrame, feature: str, values: Sequence[str | None] | None = None
+    df: DataFrame, feature: str, values: Sequence[str | None] | None = None, into: str = "branch"
 ) -> DataFrame:
-    """Split rows on ``feature``, all branches at once: ``branch`` replaces that column.
+    """Split rows on ``feature``, all branches at once: the new column ``into`` replaces it.
 
     ``values`` keeps only the listed branches; None in it stands for the missing value.
     """
-    rows = df.select(
-        *(name for name in df.columns if name != feature), category(F.col(feature)).alias("branch")
-    )
+    others = [name for name in df.columns if name != feature]
+    if into in others:
+        raise ValueError(f"there is a column {into!r} already; pass another name as 'into'")
+    rows = df.select(*map(column, others), category(column(feature)).alias(into))
     if values is None:
         return rows
-    return rows.where(F.col("branch").isin([MISSING if v is None else v for v in values]))
+    return rows.where(column(into).isin([MISSING if v is None else v for v in values]))

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaintree.operators.staging import checkpoint
-
-_BOOKKEEPING = ["filed_outcome", "is_new", "review_id", "reviewed_at", "state"]
+from gaintree.operators.staging import Staged, checkpoint
 
 
 def is_valid_review() -> Column:
@@ -30,54 +28,36 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return valid.groupBy("claim_id").agg(F.expr(f"max({review}) AS review"))
 
 
-def start_ledger(claims: DataFrame, is_new: bool = False) -> DataFrame:
-    """One row per claim, with the columns in which :func:`apply_reviews` keeps its books.
-
-    ``state`` is ``current`` or ``withdrawn``. Withdrawn claims stay in the ledger, because a later
-    decision restores them and an earlier one that arrives late must not.
-    """
-    return claims.dropDuplicates(["claim_id"]).selectExpr(
-        "*",
-        "outcome AS filed_outcome",
-        f"{is_new} AS is_new",
-        "bigint(NULL) AS review_id",
-        "timestamp(NULL) AS reviewed_at",
-        "'current' AS state",
+def superseding(incoming: Staged, applied: DataFrame) -> DataFrame:
+    """The ``incoming`` reviews that are later than all ``applied``, with the one ``replaced``."""
+    standing = (
+        applied.join(incoming.lookup(), "claim_id", "semi")
+        .groupBy("claim_id")
+        .agg(F.max("review").alias("replaced"))
     )
+    compared = incoming.df.join(incoming.lookup(standing), "claim_id", "left")
+    return compared.where("replaced IS NULL OR review > replaced")
 
 
-def apply_reviews(ledger: DataFrame, reviews: DataFrame, open_claims: DataFrame) -> DataFrame:
-    """Update a ledger; a reviewed claim that it lacks is taken from ``open_claims``."""
-    latest = latest_reviews(reviews)
-    missing = latest.join(ledger, "claim_id", "anti")
-    undecided = open_claims.selectExpr("*", "string(NULL) AS outcome")
-    arrivals = undecided.join(missing, "claim_id", "semi")
-    review = F.col("review")
-    applies = review.isNotNull() & F.expr(
-        "struct(review.reviewed_at, review.review_id) > struct(reviewed_at, review_id)"
-    )
-    changes = {
-        "outcome": review["outcome"],
-        "review_id": review["review_id"],
-        "reviewed_at": review["reviewed_at"],
-        "state": F.when(review["outcome"].isNull(), "withdrawn").otherwise("current"),
-    }
-    return (
-        ledger.unionByName(start_ledger(arrivals, is_new=True))
-        .join(latest, "claim_id", "left")
-        .withColumns({c: F.when(applies, new).otherwise(F.col(c)) for c, new in changes.items()})
-        .drop("review")
-    )
-
+def with_reviews(filed: DataFrame, inserted: DataFrame, latest: DataFrame) -> DataFrame:
+    """Filed and inserted claims, each given once, with the ``outcome`` of their ``latest`` review.
 
-def current_claims(ledger: DataFrame) -> DataFrame:
-    """The claims that stand, with the ``review_id`` applied and the ``change`` that it made."""
-    change = """CASE WHEN is_new THEN 'inserted'
-                     WHEN outcome <=> filed_outcome THEN 'kept'
+    Adds the ``filed_outcome``, the ``review_id`` applied and the ``change`` that it made:
+    ``withdrawn``, ``inserted``, ``updated`` or ``kept``. A withdrawn claim has no outcome.
+    """
+    change = """CASE WHEN review IS NOT NULL AND review.outcome IS NULL THEN 'withdrawn'
+                     WHEN is_new THEN 'inserted'
+                     WHEN review IS NULL OR review.outcome <=> outcome THEN 'kept'
                      ELSE 'updated' END"""
-    return ledger.where("state = 'current'").select(
-        *ledger.drop(*_BOOKKEEPING).columns, "review_id", F.expr(change).alias("change")
-    )
+    effects = {
+        "outcome": F.expr("if(review IS NULL, outcome, review.outcome)"),
+        "filed_outcome": F.col("outcome"),
+        "review_id": F.col("review.review_id"),
+        "change": F.expr(change),
+    }
+    claims = filed.withColumn("is_new", F.lit(False))
+    claims = claims.unionByName(inserted.withColumn("is_new", F.lit(True)), True)
+    return claims.join(latest, "claim_id", "left").withColumns(effects).drop("is_new", "review")
 
 
 def rejected_reviews(reviews: DataFrame, known_ids: DataFrame) -> DataFrame:

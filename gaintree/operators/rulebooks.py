@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.fields import without_last
-from gaintree.functions.values import category, finite, parse_number
+from gaintree.functions.values import category, column, finite, parse_number
 from gaintree.operators.matching import RuleMatcher
 from gaintree.operators.reshape import labelled
 
@@ -89,7 +89,7 @@ class RuleBooks:
         matcher = self._matcher(rules)
         labels = matcher.rules.df.selectExpr("rule_book", "line_no", "label AS predicted")
         return (
-            matcher.matches(df.select(id_col, *self.features))
+            matcher.matches(df.select(id_col, *self._inputs()))
             .groupBy("rule_book", id_col)
             .agg(F.expr("count(line_no) AS n_matches"), F.expr("min(line_no) AS line_no"))
             .join(matcher.rules.lookup(labels), ["rule_book", "line_no"], "left")
@@ -102,7 +102,7 @@ class RuleBooks:
         Returns ``(rule_book, line_no, well_formed, n_matched, n_correct, confidence)``; the figures
         are null for lines that are not well-formed.
         """
-        rows = labelled(df, label).select(*self.features, "class_label", F.expr("1L AS n_rows"))
+        rows = labelled(df, label, *self._inputs(), F.expr("1L AS n_rows"))
         covered = self._matcher(self.parsed().select(*_RULE, "well_formed")).coverage(rows)
         return covered.selectExpr(
             "rule_book",
@@ -121,7 +121,7 @@ class RuleBooks:
         """
         disputes = (
             self._matcher(self.parsed().select(_RULE))
-            .matches(df.select(id_col, *self.features))
+            .matches(df.select(id_col, *self._inputs()))
             .groupBy("rule_book", id_col)
             .agg(F.expr("sort_array(collect_list(struct(line_no, label))) AS lines"))
             .where("size(array_distinct(lines.label)) > 1")
@@ -136,10 +136,14 @@ class RuleBooks:
             .agg(F.expr("sum(n_rows) AS n_rows"))
         )
 
+    def _inputs(self) -> list[Column]:
+        return [column(name).alias(f"_in_{attr}") for attr, name in enumerate(self.features)]
+
     def _matcher(self, rules: DataFrame) -> RuleMatcher:
-        columns = list(enumerate(self.features))
+        numeric = [self.features.index(name) for name in self.numeric]
+        inputs = {attr: F.col(f"_in_{attr}") for attr in range(len(self.features))}
         return RuleMatcher(
             rules,
-            {attr: category(F.col(name)) for attr, name in columns if name not in self.numeric},
-            {attr: finite(F.col(name)) for attr, name in columns if name in self.numeric},
+            {attr: category(value) for attr, value in inputs.items() if attr not in numeric},
+            {attr: finite(inputs[attr]) for attr in numeric},
         )

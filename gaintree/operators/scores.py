@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.information import comparable, entropy, gained_bits, majority, total_bits
-from gaintree.functions.values import category
-from gaintree.operators.reshape import Features, by_position, labelled, stack_by_position
+from gaintree.functions.values import category, column
+from gaintree.operators.reshape import Features, by_position, labelled, labelled_cells
 
 
 def class_counts(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per class: ``(*by, class_label, n_rows)``."""
-    return labelled(df, label).groupBy(*by, "class_label").agg(F.count("*").alias("n_rows"))
+    return labelled(df, label, *by).groupBy(*by, "class_label").agg(F.count("*").alias("n_rows"))
 
 
 def class_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -70,11 +70,10 @@ def value_class_counts(
 
     A row counts once, or as often as its ``weight`` column says.
     """
-    values = {attr: category(F.col(name)) for attr, name in by_position(features).items()}
-    n_rows = (F.col(weight) if weight else F.lit(1)).alias("n_rows")
+    values = {attr: category(column(name)) for attr, name in by_position(features).items()}
+    n_rows = (column(weight) if weight else F.lit(1)).alias("n_rows")
     return (
-        labelled(df, label)
-        .select(*by, stack_by_position(values, "attr_value"), "class_label", n_rows)
+        labelled_cells(df, label, values, "attr_value", *by, n_rows)
         .groupBy(*by, "attr", "attr_value", "class_label")
         .agg(F.expr("sum(n_rows) AS n_rows"))
     )

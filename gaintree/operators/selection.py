@@ -65,11 +65,20 @@ def pair_gains(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
 
 def sampled_gains(
-    df: DataFrame, features: Sequence[str], label: str, fraction: float = 0.1, seed: int = 0
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    row_key: Sequence[str],
+    fraction: float = 0.1,
+    seed: int = 0,
 ) -> DataFrame:
-    """Estimate each attribute's gain from one random sample: ``(attr, n_sample, gain)``."""
-    sample = labelled(df, label).select(*features, "class_label").sample(fraction, seed)
-    scores = attribute_scores(sample, features, "class_label")
+    """Estimate each attribute's gain from one random sample: ``(attr, n_sample, gain)``.
+
+    A row is drawn by the hash of ``row_key``, which should tell all rows apart, copies included.
+    The sample therefore does not depend on how the input is split into tasks.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_key), 11) / 2**53
+    scores = attribute_scores(df.where(draw < fraction), features, label)
     attrs = position_table(df.sparkSession, range(len(features)))
     return attrs.join(scores, "attr", "left").selectExpr(
         "attr", "coalesce(n_rows, 0) AS n_sample", "gain"
@@ -85,7 +94,7 @@ def sparse_scores(records: DataFrame, n_attributes: int) -> DataFrame:
     # Each record also counts once without an attribute, which gives the class totals.
     answers = f"filter(map_entries(answers), cell -> cell.value != '{MISSING}')"
     tallies = (
-        labelled(records, "class_label")
+        labelled(records, "class_label", "answers")
         .selectExpr("class_label", f"inline(array_append({answers}, NULL)) AS (answered, answer)")
         .groupBy("answered", "answer", "class_label")
         .agg(F.expr("count(*) AS n"))
@@ -115,7 +124,7 @@ def top_attributes(scores: DataFrame, count: int) -> list[int]:
 def sparse_patterns(records: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Patterns of the labelled sparse records over the given ``positions``."""
     values = F.transform(answers_at(positions), category)
-    return merge_patterns(labelled(records, "class_label").withColumn("attr_values", values))
+    return merge_patterns(labelled(records, "class_label", "answers").withColumn("attr_values", values))
 
 
 def forward_selection(patterns: DataFrame, count: int) -> DataFrame:

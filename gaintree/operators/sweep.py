@@ -49,7 +49,7 @@ def all_cuts(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``threshold`` is the midpoint. ``separator`` is the same, except between two doubles so close or
     so large that their midpoint does not separate them, where it is the left value.
     """
-    return _sweep(ranged, keys, checkpoint(_summarize_ranges(ranged, keys)))
+    return _sweep(ranged, keys, checkpoint(_summarize_ranges(count_ranges(ranged, keys), keys)))
 
 
 def range_end_cuts(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +57,7 @@ def range_end_cuts(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Returns ``(*keys, n_rows, threshold, n_left, gain_ratio)``, with that value as the threshold.
     """
-    return _score_range_ends(_summarize_ranges(ranged, keys)).select(
+    return _score_range_ends(_summarize_ranges(count_ranges(ranged, keys), keys)).select(
         *keys,
         F.expr("n_known AS n_rows"),
         F.expr("highest AS threshold"),
@@ -70,28 +70,42 @@ def best_cuts(
     ranged: DataFrame, keys: Sequence[str], criterion: Criterion = "gain_ratio"
 ) -> DataFrame:
     """Each group's best row of :func:`all_cuts`; the highest threshold wins a tie."""
-    ranges = checkpoint(_promising(_summarize_ranges(ranged, keys), keys, criterion))
+    ranges = checkpoint(promising_ranges(count_ranges(ranged, keys), keys, criterion))
     if ranges.is_small:
         in_range = [*keys, "range_no"]
         ranged = join_null_safe(ranged, ranges.lookup(ranges.df.select(in_range)), in_range, "semi")
+    return best_cuts_within(ranged, keys, ranges, criterion)
+
+
+def best_cuts_within(
+    ranged: DataFrame, keys: Sequence[str], ranges: Staged, criterion: Criterion
+) -> DataFrame:
+    """Each group's best cut in its :func:`promising_ranges`; other ranges' cells are not needed."""
     cuts = _sweep(ranged, keys, ranges)
     details = F.struct(*(name for name in cuts.columns if name not in keys))
     best = F.max_by(details, preference(criterion, "n_left"))
     return cuts.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
 
-def _count_classes(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, range_no, class_label, n_rows, n_cells, lowest, highest)``."""
+    return ranged.groupBy(*keys, "range_no", "class_label").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("count(*) AS n_cells"),
+        F.expr("min(x) AS lowest"),
+        F.expr("max(x) AS highest"),
+    )
+
+
+def _class_sums(range_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group, range and class.
 
     ``n`` counts its rows, ``class_before`` those of the class in lower ranges, and ``class_total``
     those in all ranges. ``start`` and ``end`` are the class's residual on either side of the range.
     Missing values form a null range, which comes first.
     """
-    counts = ranged.groupBy(*keys, "range_no", "class_label").agg(
-        F.expr("if(range_no IS NULL, 0, sum(n_rows)) AS n"),
-        F.expr("if(range_no IS NULL, sum(n_rows), 0) AS n_missing"),
-        F.expr("min(x) AS lowest"),
-        F.expr("max(x) AS highest"),
+    counts = range_counts.selectExpr(
+        "*", "if(range_no IS NULL, 0, n_rows) AS n", "if(range_no IS NULL, n_rows, 0) AS n_missing"
     )
     n, before, total = F.col("n"), F.col("class_before"), F.col("class_total")
     of_class = Window.partitionBy(*keys, "class_label").orderBy("range_no")
@@ -106,7 +120,7 @@ def _count_classes(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.repartition(*keys).withColumns(running).withColumns(residuals)
 
 
-def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _summarize_ranges(range_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and range, with the running sums at its start and their change in it.
 
     ``n_before`` and ``residual`` are those sums, and ``n`` and ``change`` their growth. ``n_known``
@@ -114,7 +128,7 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     per_class = "class_label, class_before, class_total, n AS class_n, end - start AS class_change"
     ranges = (
-        _count_classes(ranged, keys)
+        _class_sums(range_counts, keys)
         .groupBy(*keys, "range_no")
         .agg(
             F.expr("sum(n) AS n"),
@@ -141,13 +155,14 @@ def _summarize_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.where("range_no IS NOT NULL").withColumn("missing_bits", missing_bits)
 
 
-def _promising(ranges: DataFrame, keys: Sequence[str], criterion: Criterion) -> DataFrame:
-    """Keep the ranges that could hold the best cut.
+def promising_ranges(counts: DataFrame, keys: Sequence[str], criterion: Criterion) -> DataFrame:
+    """From :func:`count_ranges` alone, the ranges that could hold their group's best cut.
 
     The bits of the sides are concave in the left count, so they stay below their tangent at the
     middle of a range. The tangent minus the residual is a sum of one convex term per class, and
     each term is highest where the class lies wholly left or wholly right of the cut.
     """
+    ranges = _summarize_ranges(counts, keys)
     rise = "greatest(slope * c.class_n - c.class_change, 0)"
     above_middle = f"aggregate(classes, 0D, (total, c) -> total + {rise}) - slope * n / 2"
     most_bits = _side_bits(F.col("middle")) + F.expr(above_middle) - F.col("residual")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.functions.values import finite
+from gaintree.functions.values import column, finite
 from gaintree.operators.ranges import assign_ranges, balanced_ranges
-from gaintree.operators.reshape import Features, by_position, labelled, stack_by_position
+from gaintree.operators.reshape import Features, by_position, labelled, labelled_cells
 from gaintree.operators.scores import preference
 from gaintree.operators.staging import literal_table
 from gaintree.operators.sweep import all_cuts, best_cuts, range_end_cuts
@@ -21,12 +21,9 @@ def numeric_cells(
     df: DataFrame, numeric: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The finite values of the ``numeric`` columns of labelled rows, as numeric cells."""
-    numbers = {attr: finite(F.col(name)) for attr, name in by_position(numeric).items()}
-    return (
-        labelled(df, label)
-        .select(*by, stack_by_position(numbers, "x"), "class_label", F.expr("1L AS n_rows"))
-        .where("x IS NOT NULL")
-    )
+    numbers = {attr: finite(column(name)) for attr, name in by_position(numeric).items()}
+    cells = labelled_cells(df, label, numbers, "x", *by, F.expr("1L AS n_rows"))
+    return cells.where("x IS NOT NULL")
 
 
 def count_distinct_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,9 +67,9 @@ def percentile_scores(
     of the column; the other figures are exact for it.
     """
     columns = by_position(numeric)
-    numbers = labelled(df, label).select(*(finite(F.col(c)).alias(c) for c in columns.values()))
+    numbers = labelled(df, label, *(finite(column(c)).alias(f"x{a}") for a, c in columns.items()))
     shares = [pct / 100 for pct in range(1, 100)]
-    quantiles = numbers.approxQuantile(list(columns.values()), shares, relative_error)
+    quantiles = numbers.approxQuantile(numbers.columns[:-1], shares, relative_error)
     percentiles = [
         (attr, pct, value)
         for attr, values in zip(columns, quantiles, strict=True)

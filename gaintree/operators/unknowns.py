@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
 from gaintree.functions.information import gained_bits, majority, total_bits
+from gaintree.functions.values import column
 from gaintree.operators.levels import (
     UNLIMITED,
     Limits,
@@ -42,8 +43,8 @@ def grow_with_missing_weights(
     df: DataFrame, features: Sequence[str], label: str, limits: Limits = UNLIMITED
 ) -> DataFrame:
     """Grow the tree level by level. In its node table ``n_rows`` and ``n_label`` are weights."""
-    values = F.array(*(F.col(name).cast("string") for name in features)).alias("attr_values")
-    patterns = merge_patterns(labelled(df, label).select(values, "class_label"))
+    values = F.array(*(column(name).cast("string") for name in features)).alias("attr_values")
+    patterns = merge_patterns(labelled(df, label, values))
     rows = materialize(patterns.withColumn("cohort", F.lit(node_keys.ROOT))).df
     everything = [(node_keys.ROOT, node_keys.ROOT, 1.0)]
     shares = literal_table(df.sparkSession, everything, "cohort string, node string, share double")

@@ -96,7 +96,8 @@ def attribute_pair_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_attribute_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of each attribute's gain from a random tenth of the claims."""
-    return selection.sampled_gains(labelled_claims(spark, data_dir), CATEGORICAL, LABEL, 0.1)
+    place = ["claim_id", "_metadata.file_name", "_metadata.row_index"]
+    return selection.sampled_gains(labelled_claims(spark, data_dir), CATEGORICAL, LABEL, place)
 
 
 def monthly_attribute_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaintree.jobs.deliveries import add_deliveries
 from gaintree.jobs.reviews import merge_reviews
 from gaintree.model import fit_tree
-from gaintree.operators.reviews import apply_reviews, start_ledger
+from gaintree.operators.reviews import latest_reviews, with_reviews
 from gaintree.operators.staging import materialize
 from gaintree.operators.tree import compare_leaves, leaves, tree_rules, with_paths
 from gaintree.plans.catalog import CATEGORICAL, LABEL, labelled_claims, output_folder
@@ -39,13 +39,12 @@ def retrain_and_diff_rules(spark: SparkSession, data_dir: str, out: str | None =
     Both trees are grown in one job. The report is also written to ``out/changes``.
     """
     out = output_folder(spark, out)
-    ledger = apply_reviews(
-        start_ledger(read_table(spark, data_dir, "claims").select("claim_id", *CATEGORICAL, LABEL)),
-        read_table(spark, data_dir, "claim_reviews"),
-        read_table(spark, data_dir, "new_claims").select("claim_id", *CATEGORICAL),
-    )
+    filed = read_table(spark, data_dir, "claims").select("claim_id", *CATEGORICAL, LABEL).distinct()
+    undecided = read_table(spark, data_dir, "new_claims").select("claim_id", *CATEGORICAL)
+    latest = latest_reviews(read_table(spark, data_dir, "claim_reviews"))
+    reviewed = with_reviews(filed, undecided.join(filed, "claim_id", "anti"), latest)
     # Inserted claims have no filed outcome and withdrawn ones no outcome, so each misses one tree.
-    versions = ledger.selectExpr(
+    versions = reviewed.selectExpr(
         *CATEGORICAL, f"stack(2, 'old', filed_outcome, 'new', {LABEL}) AS (version, {LABEL})"
     )
     both = materialize(leaves(fit_tree(versions, CATEGORICAL, LABEL, by=["version"]))).df

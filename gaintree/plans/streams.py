@@ -6,6 +6,7 @@ Called again with the same ``out``, a plan takes up only the files that are new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from gaintree.model import TreeModel
 from gaintree.operators.levels import UNLIMITED, Limits
@@ -29,16 +30,17 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_stream(spark, table_path(data_dir, name))
 
 
-def _predictions(spark: SparkSession, data_dir: str, out: str, limits: Limits) -> DataFrame:
-    """New claims as a classified stream. A resumed job keeps the model that it started with."""
+def _model(spark: SparkSession, data_dir: str, out: str, limits: Limits) -> TreeModel:
+    """The tree in ``out/model``. A resumed job keeps the one that it started with."""
     path = f"{out}/model"
     if TreeModel.is_stored(spark, path):
-        model = TreeModel.load(spark, path)
-    else:
-        claims = labelled_claims(spark, data_dir)
-        model = TreeModel.fit(claims, CATEGORICAL, LABEL, limits=limits).save(path)
-    arrivals = _stream(spark, data_dir, "new_claims")
-    return model.classify(arrivals.select("claim_id", "filed_at", *CATEGORICAL))
+        return TreeModel.load(spark, path)
+    claims = labelled_claims(spark, data_dir)
+    return TreeModel.fit(claims, CATEGORICAL, LABEL, limits=limits).save(path)
+
+
+def _new_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "new_claims").select("claim_id", "filed_at", *CATEGORICAL)
 
 
 def stream_ingest_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -72,10 +74,14 @@ def stream_window_class_entropy(
 def stream_score_claims(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Classify the stream of new claims with the stored full tree, into ``out/predictions``."""
     out = output_folder(spark, out)
-    predictions = _predictions(spark, data_dir, out, UNLIMITED)
-    answers = predictions.select("claim_id", "predicted", "path", "at_leaf")
-    scoring.start_prediction_log(answers, out).awaitTermination()
-    return read_if_present(spark, f"{out}/predictions", answers.schema)
+    model, claims = _model(spark, data_dir, out, UNLIMITED), _new_claims(spark, data_dir)
+    schema = T.StructType.fromDDL("claim_id bigint, predicted string, path string, at_leaf boolean")
+
+    def answers(batch: DataFrame) -> DataFrame:
+        return model.classify(batch).select(schema.names)
+
+    scoring.start_prediction_log(claims, answers, out).awaitTermination()
+    return read_if_present(spark, f"{out}/predictions", schema).select(schema.names)
 
 
 def stream_prediction_feedback(
@@ -83,9 +89,9 @@ def stream_prediction_feedback(
 ) -> DataFrame:
     """Daily accuracy of the limited tree against decisions made within 30 days of filing."""
     out = output_folder(spark, out)
-    predictions = _predictions(spark, data_dir, out, READABLE)
+    model, claims = _model(spark, data_dir, out, READABLE), _new_claims(spark, data_dir)
     reviews = _stream(spark, data_dir, "claim_reviews")
-    scoring.start_feedback(predictions, reviews, out, within_hours=30 * 24).awaitTermination()
+    scoring.start_feedback(claims, model.classify, reviews, out, 30 * 24).awaitTermination()
     return scoring.feedback_report(spark, out)
 
 

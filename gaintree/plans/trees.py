@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree import model
-from gaintree.jobs.publish import publish_rules
+from gaintree.jobs.publish import publish_rules, publish_table
 from gaintree.jobs.resumable import train_by_level
 from gaintree.operators import pruning, tree
 from gaintree.operators.descent import keep_tree
@@ -26,7 +26,7 @@ from gaintree.plans.catalog import (
     output_folder,
 )
 from gaintree.sources import text
-from gaintree.sources.tables import read_table, write_table
+from gaintree.sources.tables import read_table
 
 _SIZES = ("label", "n_rows", "n_label")
 
@@ -34,7 +34,7 @@ _SIZES = ("label", "n_rows", "n_label")
 def fit_tree(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Grow the full tree on the categorical attributes and store its node table in ``out``."""
     nodes = tree.with_paths(grow_tree(claim_patterns(spark, data_dir)))
-    stored = write_table(nodes, output_folder(spark, out))
+    stored = publish_table(nodes, output_folder(spark, out))
     return stored.select("path", "depth", "split_attr", "gain_ratio", *_SIZES, "stop")
 
 
@@ -56,7 +56,7 @@ def fit_tree_binned(spark: SparkSession, data_dir: str, out: str | None = None)
 def fit_trees_per_office(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Grow one tree per office in a single job and store them in one node table in ``out``."""
     nodes = model.fit_tree(labelled_claims(spark, data_dir), CATEGORICAL, LABEL, by=["office_id"])
-    stored = write_table(tree.with_paths(nodes), output_folder(spark, out))
+    stored = publish_table(tree.with_paths(nodes), output_folder(spark, out))
     return stored.select("office_id", "path", "split_attr", *_SIZES, "stop")
 
 

@@ -77,6 +77,13 @@ def refuse_overwriting_input(spark: SparkSession, source: str, output: str) -> N
         raise ValueError(f"the output {output!r} is or contains the input {source!r}")
 
 
+def refuse_overlap(spark: SparkSession, first: str, second: str) -> None:
+    """Raise if one of two outputs is or contains the other."""
+    outer, inner = sorted((_canonical(spark, path) for path in (first, second)), key=len)
+    if inner.startswith(outer):
+        raise ValueError(f"the outputs {first!r} and {second!r} overlap")
+
+
 def _canonical(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     uri = file_system.makeQualified(location).toUri()

@@ -51,6 +51,18 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).parquet(path)
 
 
+def next_version(spark: SparkSession, path: str, name: str) -> str:
+    """The unused folder ``<number>-<name>`` in ``path`` that sorts after all earlier versions."""
+    numbers = (int(folder.partition("-")[0]) for folder in subfolders(spark, path))
+    return f"{path}/{max(numbers, default=-1) + 1:08d}-{name}"
+
+
+def newest_version(spark: SparkSession, path: str, last_part: str = "") -> str | None:
+    """The latest folder in ``path`` whose write, or that of its ``last_part``, was committed."""
+    folders = (f"{path}/{folder}" for folder in reversed(subfolders(spark, path)))
+    return next((x for x in folders if is_complete(spark, f"{x}/{last_part}".rstrip("/"))), None)
+
+
 class VersionedTable:
     """A table that changes by named updates, each of which takes effect exactly once.
 
@@ -73,8 +85,8 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first update."""
-        newest = next(filter(self._is_committed, reversed(self._folders())), "none")
-        return read_if_present(self._spark, f"{self._path}/{newest}", self._schema)
+        newest = newest_version(self._spark, self._path) or f"{self._path}/none"
+        return read_if_present(self._spark, newest, self._schema)
 
     def updates(self) -> list[str]:
         """Names of the updates applied so far, oldest first."""
@@ -88,8 +100,7 @@ class VersionedTable:
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the current version."""
-        number = max((int(folder.partition("-")[0]) + 1 for folder in self._folders()), default=0)
-        write_table(rows, f"{self._path}/{number:08d}-{name}", self._partition_by)
+        write_table(rows, next_version(self._spark, self._path, name), self._partition_by)
 
     def _folders(self) -> list[str]:
         return subfolders(self._spark, self._path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
-from gaintree.functions.values import category
+from gaintree.functions.values import category, column
 from gaintree.operators.parsing import (
     TextFormat,
     attribute_names,
@@ -91,7 +91,7 @@ def write_rules(rules: DataFrame, path: str) -> None:
 
 def row_text(features: Sequence[str], label: str) -> Column:
     """A row as its attributes and then its class, joined by single spaces; null prints as ``?``."""
-    return F.concat_ws(" ", *(category(F.col(name)) for name in [*features, label]))
+    return F.concat_ws(" ", *(category(column(name)) for name in [*features, label]))
 
 
 def write_rows(df: DataFrame, features: Sequence[str], label: str, path: str) -> None:

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaintree.operators.reviews import latest_reviews
+from gaintree.functions.values import column
+from gaintree.operators.reviews import latest_reviews, superseding
 from gaintree.operators.scores import add_counts, value_class_counts
-from gaintree.operators.staging import checkpoint, store
-from gaintree.sources.tables import VersionedTable, read_if_present
-from gaintree.streaming.io import batch_folder, start
+from gaintree.operators.staging import checkpoint
+from gaintree.sources.folders import is_complete
+from gaintree.sources.keyed import BatchLog, key_ranges, write_clustered
+from gaintree.sources.tables import VersionedTable
+from gaintree.streaming.io import start
 
 
 def count_table(spark: SparkSession, out: str) -> VersionedTable:
@@ -30,20 +33,28 @@ def start_revised_counts(
 ) -> StreamingQuery:
     """Count ``claims`` once, then correct the counts from the stream ``reviews``.
 
-    The reviews that took effect are logged in ``out/applied``. A review that is later than its
-    claim's entry there takes back the old class and adds the new one, so only the claims that a
-    batch changes are counted again.
+    The counted columns are stored once in ``out/claims``, and the reviews that took effect in
+    ``out/applied``. A review that is later than its claim's entry there takes back the old class
+    and adds the new one. Both tables are clustered by claim, and a batch reads only the key ranges
+    that it touches.
     """
-    claims = claims.select("claim_id", *features, "outcome")
-    counts = count_table(claims.sparkSession, out)
-    counts.update("load", lambda _: value_class_counts(claims.distinct(), features, "outcome"))
+    spark, stored = claims.sparkSession, f"{out}/claims"
+    claims = claims.select("claim_id", *map(column, features), "outcome")
+    if not is_complete(spark, stored):
+        write_clustered(claims.distinct(), stored, ["claim_id"])
+    claims = spark.read.schema(claims.schema).parquet(stored)
+    counts = count_table(spark, out)
+    counts.update("load", lambda _: value_class_counts(claims, features, "outcome"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        log = f"{out}/applied"
-        changes = store(_superseding(batch, log, batch_id), batch_folder(log, batch_id))
+        incoming = checkpoint(latest_reviews(batch))
+        touched = key_ranges(incoming.df, "claim_id")
+        log = BatchLog(spark, f"{out}/applied", incoming.df.schema, ["claim_id"])
+        changes = checkpoint(superseding(incoming, log.before(batch_id).where(touched)))
+        log.append(batch_id, changes.df.drop("replaced"))
         corrections = (
-            claims.join(changes.lookup(), "claim_id")
-            .distinct()
+            claims.where(touched)
+            .join(changes.lookup(), "claim_id")
             .selectExpr(
                 "*",
                 """stack(2, if(replaced IS NULL, outcome, replaced.outcome), -1, review.outcome, 1)
@@ -54,18 +65,3 @@ def start_revised_counts(
         counts.update(f"batch-{batch_id}", lambda current: add_counts(current, delta))
 
     return start(reviews.writeStream.foreachBatch(revise), out, every)
-
-
-def _superseding(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
-    """``(claim_id, review, replaced)`` for the claims whose latest review is in this batch."""
-    incoming = checkpoint(latest_reviews(batch))
-    schema = incoming.df.withColumn("batch", F.expr("0L")).schema
-    standing = (
-        read_if_present(batch.sparkSession, log, schema)
-        .where(F.col("batch") < batch_id)
-        .join(incoming.lookup(), "claim_id", "semi")
-        .groupBy("claim_id")
-        .agg(F.max("review").alias("replaced"))
-    )
-    compared = incoming.df.join(incoming.lookup(standing), "claim_id", "left")
-    return compared.where("replaced IS NULL OR review > replaced")

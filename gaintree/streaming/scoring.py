@@ -2,64 +2,92 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaintree.functions.dates import utc_day
+from gaintree.operators.staging import Staged, checkpoint
+from gaintree.sources.folders import scratch_scope
+from gaintree.sources.keyed import BatchLog, key_ranges
 from gaintree.sources.tables import read_if_present, write_table
 from gaintree.streaming.io import batch_folder, start
 
+_HISTORY_ORDER = ["claim_id", "review_id"]
+
+Classifier = Callable[[DataFrame], DataFrame]
+"""Adds ``predicted`` to a batch of rows. On a batch, hot values can bypass a tree's shuffles."""
+
 
 def start_prediction_log(
-    predictions: DataFrame, out: str, every: str | None = None
+    rows: DataFrame, classify: Classifier, out: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a classified stream to the table ``out/predictions``, each row exactly once."""
-    writer = predictions.writeStream.format("parquet").option("path", f"{out}/predictions")
-    return start(writer, out, every)
+    """Classify a stream and append it to the table ``out/predictions``, each row exactly once."""
+
+    @scratch_scope()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_table(classify(batch), batch_folder(f"{out}/predictions", batch_id))
+
+    return start(rows.writeStream.foreachBatch(append), out, every)
 
 
 def start_feedback(
-    predictions: DataFrame,
+    claims: DataFrame,
+    classify: Classifier,
     reviews: DataFrame,
     out: str,
     within_hours: int = 720,
-    max_delay: str | None = None,
-    n_salts: int = 4,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Match predicted claims with the decisions made on them within ``within_hours`` of filing.
+    """Match classified claims with the decisions made on them within ``within_hours`` of filing.
 
-    Either side may arrive first. By default it may be late by any time, so all rows stay in the
-    state store. If lateness has a known limit, ``max_delay`` (like ``"70 days"``) sets watermarks
-    that expire old state. The reviews of one claim are spread over ``n_salts`` join keys.
+    Either side may arrive first, and late by any time. So the history of both is kept not in
+    executor memory but in ``out/history``, clustered by claim. A batch reads the key ranges that it
+    touches, and counts the pairs of which at least one side is new.
     """
-    predictions = predictions.select("claim_id", "filed_at", "predicted")
-    decisions = reviews.where("review_kind = 'decide' AND outcome IS NOT NULL").selectExpr(
-        "review_id", "claim_id AS reviewed_claim", "reviewed_at", "outcome"
-    )
-    if max_delay is not None:
-        predictions = predictions.withWatermark("filed_at", max_delay)
-        decisions = decisions.withWatermark("reviewed_at", max_delay)
-
-    predictions = predictions.withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-    decisions = decisions.dropDuplicates(["review_id", "reviewed_at"]).withColumn(
-        "review_salt", F.pmod(F.hash("review_id"), F.lit(n_salts))
-    )
-    matches = predictions.join(
-        decisions,
-        F.expr(f"""
-            claim_id = reviewed_claim AND salt = review_salt AND reviewed_at >= filed_at
-            AND reviewed_at <= filed_at + INTERVAL {within_hours} HOURS"""),
+    decisions = reviews.where("review_kind = 'decide' AND outcome IS NOT NULL")
+    arrivals = claims.select(F.struct("*").alias("claim")).unionByName(
+        decisions.select("claim_id", "review_id", "reviewed_at", "outcome"), True
     )
 
+    @scratch_scope()
     def tally(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(utc_day(F.col("reviewed_at")).alias("review_day"), "predicted").agg(
-            F.expr("count(*) AS n_reviews"), F.expr("count_if(outcome = predicted) AS n_correct")
+        predicted = classify(batch.where("claim IS NOT NULL").select("claim.*"))
+        decided = batch.where("claim IS NULL").drop("claim").distinct()
+        events = checkpoint(
+            predicted.select("claim_id", "filed_at", "predicted").unionByName(decided, True)
+        )
+        log = BatchLog(batch.sparkSession, f"{out}/history", events.df.schema, _HISTORY_ORDER)
+        earlier = log.before(batch_id).where(key_ranges(events.df, "claim_id"))
+        related = checkpoint(
+            earlier.join(events.lookup(), "claim_id", "semi")
+            .selectExpr("*", "false AS is_new")
+            .union(events.df.selectExpr("*", "true"))
+            .groupBy(events.df.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
+        log.append(batch_id, related.df.where("is_new").drop("is_new"))
+        counts = _count_new_matches(related, within_hours)
         write_table(counts, batch_folder(f"{out}/tallies", batch_id))
 
-    return start(matches.writeStream.foreachBatch(tally), out, every)
+    return start(arrivals.writeStream.foreachBatch(tally), out, every)
+
+
+def _count_new_matches(events: Staged, within_hours: int) -> DataFrame:
+    filings = events.df.where("review_id IS NULL").selectExpr(
+        "claim_id", "filed_at", "predicted", "is_new AS just_filed"
+    )
+    return (
+        events.df.where("review_id IS NOT NULL")
+        .select("claim_id", "reviewed_at", "outcome", "is_new")
+        .join(events.lookup(filings), "claim_id")
+        .where("is_new OR just_filed")
+        .where(f"reviewed_at BETWEEN filed_at AND filed_at + INTERVAL {within_hours} HOURS")
+        .groupBy(utc_day(F.col("reviewed_at")).alias("review_day"), "predicted")
+        .agg(F.expr("count(*) AS n_reviews"), F.expr("count_if(outcome = predicted) AS n_correct"))
+    )
 
 
 def feedback_report(spark: SparkSession, out: str) -> DataFrame:

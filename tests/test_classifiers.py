@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from gaintree.operators.baselines import binary_tree, naive_bayes
 from gaintree.operators.ensembles import boost_trees
 from gaintree.plans.rules import select_ordered_rule_set
 from gaintree.plans.streams import stream_grow_tree
@@ -37,8 +38,15 @@ def meets(values, path):
     return sum(cell in f":{path}:" for cell in cells) == path.count("=")
 
 
-@pytest.mark.parametrize("plan", [bagged_tree_vote, boosted_tree_vote, binary_tree_baseline])
-def test_holdout_classifier(spark, data_root, odd_dir, empty_dir, tmp_path, plan):
+@pytest.mark.parametrize(
+    ("plan", "highest"),
+    [
+        (bagged_tree_vote, {"n_votes": 9}),
+        (boosted_tree_vote, {}),
+        (binary_tree_baseline, {"confidence": 1}),
+    ],
+)
+def test_holdout_classifier(spark, data_root, odd_dir, empty_dir, tmp_path, plan, highest):
     real_dir, odd = str(data_root / "sf0.01"), load(odd_dir)
     trained_ids = {claim.claim_id for claim in odd.train}
     blind = [
@@ -54,12 +62,25 @@ def test_holdout_classifier(spark, data_root, odd_dir, empty_dir, tmp_path, plan
     asked = [(i, c.claim_id, c.outcome) for i, c in enumerate(odd.test, len(odd.train))]
     assert_same_rows([row[:3] for row in on_odd], asked)
     assert {row.predicted for row in on_odd} <= {claim.outcome for claim in odd.train}
-    assert all(0 < row.asDict().get("confidence", 1) <= 1 for row in on_odd)
-    assert all(1 <= row.asDict().get("n_votes", 1) <= 9 for row in on_odd)
+    assert all(0 < row[name] <= limit for row in on_odd for name, limit in highest.items())
     assert_same_rows(*([(row.row_index, *row[3:]) for row in rows] for rows in (on_odd, on_blind)))
     assert on_empty == []
 
 
+def test_rare_values_can_decide_the_two_way_tree(spark):
+    common = spark.range(2000).selectExpr("'common' || id % 100 AS v", "'c' || id div 1000 AS y")
+    rare = spark.range(800).selectExpr("'rare' || id % 200 AS v", "'c' || id % 2 AS y")
+    scored = binary_tree(common.union(rare), rare, ["v"], [], "y").collect()
+    assert len(scored) == 800 and all(row.predicted == row.y for row in scored)
+
+
+def test_baselines_take_any_number_of_classes(spark):
+    train = spark.range(12_500).selectExpr("least(id, 12000) % 7 AS v", "least(id, 12000) AS y")
+    asked = spark.range(2, 3).toDF("v")
+    assert naive_bayes(train, asked, ["v"], "y").first().predicted == "12000"
+    assert binary_tree(train, asked, ["v"], [], "y", max_depth=2).first().predicted == "12000"
+
+
 def test_boosting_stops_at_a_perfect_tree(weather):
     ensemble = boost_trees(weather.where("play = 'yes'"), ["outlook"], "play")
     assert len(ensemble.votes) == 1

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaintree.jobs import datasets as dataset_jobs
+from gaintree.jobs import resumable
 from gaintree.jobs.deliveries import add_deliveries
+from gaintree.jobs.publish import publish_table
 from gaintree.jobs.resumable import train_by_level
 from gaintree.jobs.reviews import merge_reviews
+from gaintree.model import read_attributes
 from gaintree.operators.reshape import to_patterns
 from gaintree.operators.staging import literal_table
-from gaintree.plans import datasets, maintenance, reshaping, rules
+from gaintree.plans import cuts, datasets, maintenance, questionnaire, reshaping, rules, trees
 from gaintree.plans.catalog import CATEGORICAL, LABEL
 from gaintree.sources.tables import read_table, write_branches
 from tests.brute import scores_and_cuts, text_jobs, trees_and_rules
@@ -35,7 +38,7 @@ def test_training_resumes_from_committed_levels_only(weather, tmp_path):
     first_run = files_in(tmp_path)
     half_written(tmp_path / "level-0001")
 
-    nodes = train_by_level(patterns, str(tmp_path), stride=1).collect()
+    nodes = train_by_level(patterns, str(tmp_path)).collect()
     assert sorted((n.depth, n.run_no) for n in nodes) == [(0, 1), *[(1, 2)] * 3, *[(2, 2)] * 4]
     finished = files_in(tmp_path)
     assert first_run.items() <= finished.items()
@@ -44,6 +47,26 @@ def test_training_resumes_from_committed_levels_only(weather, tmp_path):
     assert files_in(tmp_path) == finished
 
 
+def test_a_crash_in_one_level_leaves_all_earlier_levels_stored(weather, tmp_path, monkeypatch):
+    patterns = to_patterns(weather, ["outlook", "temperature", "humidity", "wind"], "play")
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        only_twice = iter([resumable.score_counts] * 2)
+        patch.setattr(resumable, "score_counts", lambda *args: next(only_twice)(*args))
+        train_by_level(patterns, str(tmp_path))
+    nodes = train_by_level(patterns, str(tmp_path)).collect()
+    assert {(node.depth, node.run_no) for node in nodes} == {(0, 1), (1, 1), (2, 2)}
+
+
+def test_a_delivery_counted_in_mid_month_is_completed_later(spark, odd_dir, tmp_path):
+    claims = read_table(spark, odd_dir, "claims")
+    for day in ("02-10", "02-20"):
+        arrived = claims.where(f"received_at < timestamp'2024-{day} 00:00:00Z'")
+        counts = add_deliveries(arrived, CATEGORICAL, LABEL, str(tmp_path)).where("attr = 0")
+        assert sum(row.n_rows for row in counts.collect()) == arrived.dropna(subset=LABEL).count()
+    expected = scores_and_cuts.merge_monthly_counts(load(odd_dir))
+    assert_same_rows(add_deliveries(claims, CATEGORICAL, LABEL, str(tmp_path)), expected)
+
+
 def test_deliveries_count_once_across_stops_and_repeats(spark, odd_dir, tmp_path):
     claims = read_table(spark, odd_dir, "claims")
     spring = claims.where("received_at < timestamp'2024-04-01 00:00:00Z'")
@@ -67,9 +90,18 @@ def test_reviews_may_arrive_in_any_order_and_again(spark, odd_dir, tmp_path):
         assert merged.columns[:-2] == claims.columns
         return merged.select("claim_id", "office_id", "cause", "outcome", "review_id", "change")
 
+    def claim_files():
+        return {path: at for path, at in files_in(tmp_path).items() if "quarantine" not in str(path)}
+
     merge(reviews.where("review_id % 2 = 0"), "even")
+    loaded = claim_files()
+    half_written(tmp_path / "changes/000000000002")
     assert_same_rows(merge(reviews.where("review_id % 2 = 1"), "odd"), expected)
+    applied = claim_files()
+    assert loaded.items() < applied.items()
+    assert {path.parts[-3] for path in applied.keys() - loaded.keys()} == {"changes", "inserted"}
     assert_same_rows(merge(reviews, "again"), expected)
+    assert claim_files() == applied
 
     def reason(review):
         decides = review.review_kind == "decide" and review.outcome is not None
@@ -150,3 +182,38 @@ def test_malformed_rules_are_reported(spark, odd_dir, tmp_path, caplog):
     broken = [vars(x).values() for x in load(odd_dir).rule_lines if x.rule_book == "broken"]
     assert_same_rows(spark.read.parquet(str(tmp_path)), broken)
     assert f"Ignoring {len(broken)} lines" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        trees.export_pure_rules,
+        trees.prune_pessimistic,
+        trees.fit_tree_joined_offices,
+        questionnaire.fit_tree_from_cells,
+    ],
+)
+def test_the_rule_folder_holds_the_returned_rules(spark, odd_dir, tmp_path, plan):
+    (tmp_path / "part-00000").write_text(":stale\n")
+    returned = plan(spark, odd_dir, str(tmp_path)).collect()
+    assert returned and lines_in(tmp_path) == sorted(row.rule for row in returned)
+
+
+def test_the_binned_tree_writes_a_rule_per_leaf(spark, odd_dir, tmp_path):
+    leaves = trees.fit_tree_binned(spark, odd_dir, str(tmp_path)).where("stop IS NOT NULL").collect()
+    assert lines_in(tmp_path / "rules") == sorted(f"{leaf.path}:{leaf.label}" for leaf in leaves)
+
+
+def test_discretizing_writes_its_thresholds(spark, odd_dir, tmp_path):
+    cuts.discretize_claims(spark, odd_dir, str(tmp_path))
+    _, thresholds = read_attributes(spark, f"{tmp_path}/attributes")
+    expected = [row[2] for row in scores_and_cuts.best_thresholds(load(odd_dir))]
+    assert list(thresholds.values()) == expected
+
+
+def test_a_failed_computation_leaves_the_published_table(spark, tmp_path):
+    out = str(tmp_path / "table")
+    publish_table(spark.range(3), out)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_table(spark.range(3).selectExpr("long(raise_error('made-up failure')) AS id"), out)
+    assert publish_table(spark.read.parquet(out), out).count() == 3

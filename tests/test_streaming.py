@@ -59,6 +59,7 @@ def arrivals(folder, streamed):
     [
         (scores_and_cuts.stream_gain_ratios, ["claims"]),
         (scores_and_cuts.stream_window_class_entropy, ["claims"]),
+        (trees_and_rules.stream_score_claims, ["new_claims"]),
         (trees_and_rules.stream_revised_counts, ["claim_reviews"]),
         (trees_and_rules.stream_prediction_feedback, ["new_claims", "claim_reviews"]),
     ],
@@ -79,14 +80,21 @@ def test_scoring_resumes_with_its_stored_tree(spark, odd_dir, tmp_path):
     assert_same_rows(scored, trees_and_rules.stream_score_claims(load(odd_dir)))
 
 
-def test_watermarks_wider_than_the_lateness_change_nothing(spark, odd_dir, tmp_path):
-    claims = read_table_stream(spark, f"{odd_dir}/new_claims.parquet")
-    claims = claims.selectExpr("*", "'paid' AS predicted")
-    reviews = read_table_stream(spark, f"{odd_dir}/claim_reviews.parquet")
-    scoring.start_feedback(claims, reviews, str(tmp_path), max_delay="500 days").awaitTermination()
-    matched = sum(row.n_reviews for row in scoring.feedback_report(spark, str(tmp_path)).collect())
+def test_decisions_that_arrive_long_before_their_claims_are_matched(spark, odd_dir, tmp_path):
+    tables, out = odd_tables.build(), str(tmp_path / "out")
+    parts = {"claim_reviews": [tables["claim_reviews"]] * 3, "new_claims": [[], tables["new_claims"]]}
+    for name, files in parts.items():
+        (tmp_path / name).mkdir()
+        for number, rows in enumerate(files):
+            odd_tables.write_rows(tmp_path / name / f"{number}.parquet", name, rows)
+    reviews, claims = (read_table_stream(spark, f"{tmp_path}/{name}", 1) for name in parts)
+    scoring.start_feedback(
+        claims, lambda batch: batch.selectExpr("*", "'paid' AS predicted"), reviews, out
+    ).awaitTermination()
+    matched = sum(row.n_reviews for row in scoring.feedback_report(spark, out).collect())
     expected = trees_and_rules.stream_prediction_feedback(load(odd_dir))
     assert matched == sum(n_reviews for _, _, n_reviews, _ in expected)
+    assert not (tmp_path / "out/checkpoint/state").exists()
 
 
 def test_text_files_are_ingested_once_each(spark, odd_dir, tmp_path, crash):

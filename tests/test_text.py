@@ -87,3 +87,22 @@ def test_command_line_trains_exports_and_replaces_output(tmp_path):
     path = text_file(tmp_path, "a b;yes\nbroken\n")
     main([path, str(out), ";", "2", "0", "--prepare-only", "--keep-spaces", "--drop-malformed"])
     assert lines_in(out) == ["a b yes"]
+
+
+def test_a_short_first_line_does_not_discard_the_good_ones(spark, tmp_path, caplog):
+    path = text_file(tmp_path, "sunny,hot\n" + WEATHER.split("\n", 1)[1])
+    assert read_labeled_text(spark, path, TextFormat(on_malformed="drop")).count() == 14
+    assert "Dropping 1 lines" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_test_rows_never_replace_the_rules_or_land_in_a_pattern(tmp_path):
+    path, layout = text_file(tmp_path, WEATHER), [",", "1", "1"]
+    with pytest.raises(ValueError, match="overlap"):
+        main([path, f"{path}_test", *layout, "--export-test"])
+    by_pattern = [f"{tmp_path}/*.txt", f"{tmp_path}/rules", *layout]
+    with pytest.raises(ValueError, match="name a folder"):
+        main([*by_pattern, "--export-test"])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["input.txt"]
+    main([*by_pattern, "--test-output", f"{tmp_path}/held"])
+    assert lines_in(tmp_path / "rules") and len(lines_in(tmp_path / "held")) == 5
