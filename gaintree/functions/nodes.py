@@ -62,6 +62,17 @@ def conditions(node: Column) -> Column:
     return F.transform(F.array_remove(F.split(node, ":"), ""), parse)
 
 
+def subsets(steps: Column) -> Column:
+    """Every way to divide an array in two, as ``array<struct<kept, dropped>>``."""
+
+    def divide(mask: Column) -> Column:
+        kept = F.filter(steps, lambda _, place: F.getbit(mask, place) == 1)
+        dropped = F.filter(steps, lambda _, place: F.getbit(mask, place) == 0)
+        return F.struct(kept.alias("kept"), dropped.alias("dropped"))
+
+    return F.transform(F.sequence(F.lit(0), F.pow(2, F.size(steps)).cast("int") - 1), divide)
+
+
 def conditions_text(steps: Column, names: Sequence[str] | None = None) -> Column:
     """Print :func:`conditions` as ``position=value:position=value``, or with ``names``."""
 

@@ -42,10 +42,15 @@ def multiway_intervals(df: DataFrame, numeric: Features, label: str) -> DataFram
 
     An interval holds the values above ``low`` and up to ``high``, which are null at the open ends.
     """
-    cells = balanced_ranges(numeric_cells(df, numeric, label), ["attr"])
+    return cut_cells(numeric_cells(df, numeric, label))
+
+
+def cut_cells(cells: DataFrame) -> DataFrame:
+    """:func:`multiway_intervals` of weighted cells ``(attr, x, class_label, n_rows)``."""
+    cells = balanced_ranges(cells, ["attr"])
     counted = cells.groupBy("attr", "range_no", "x", "class_label").agg(*_merged("n_rows"))
     points = materialize(counted.repartition("range_no").sortWithinPartitions("range_no"))
-    is_large = f"""n_cells * n_classes > {task_cells(df.sparkSession)}
+    is_large = f"""n_cells * n_classes > {task_cells(cells.sparkSession)}
                    OR n_cells > {points.n_rows * MAX_TASK_SHARE}"""
     state = F.expr(f"CASE WHEN is_final THEN 'final' WHEN {is_large} THEN 'large' ELSE 'small' END")
 

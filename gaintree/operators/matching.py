@@ -4,6 +4,9 @@ Rules are matched by an equi-join, never by testing every rule on every row. A r
 set of categorical attributes that it tests, and its *key* combines the hashes of the values that it
 wants there. A row computes its own key once per shape in use and finds the rules with that key. The
 join condition then checks the actual values and the numeric bounds.
+
+Every row meets the rules without a categorical test. If the rules are too many to broadcast, those
+are copied to one key per task, over which the rows spread.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.cluster import parallelism
 from gaintree.operators.staging import checkpoint, compute_once
 
 # Keys use the most tested attributes only, which allows at most 2^8 shapes.
@@ -64,7 +68,14 @@ class RuleMatcher:
             *(f"(_above_{a} IS NULL OR _row.value_{a} > _above_{a})" for a in self._numbers),
             *(f"(_up_to_{a} IS NULL OR _row.value_{a} <= _up_to_{a})" for a in self._numbers),
         ]
-        matched = probes.join(self._index.lookup(), F.expr(" AND ".join(checks)))
+        index = self._index.lookup()
+        if not self._index.is_small:
+            n_keys = parallelism(rows.sparkSession)
+            spread = f"if(_shape = 0, pmod(xxhash64(_row), {n_keys}), _key)"
+            copies = f"explode(if(_rule_shape = 0, sequence(0L, {n_keys - 1}), array(_rule_key)))"
+            probes = probes.withColumn("_key", F.expr(spread))
+            index = index.withColumn("_rule_key", F.expr(copies))
+        matched = probes.join(index, F.expr(" AND ".join(checks)))
         return matched.select(*rows.columns, *self.rules.df.drop("conditions").columns)
 
     def coverage(self, rows: DataFrame) -> DataFrame:

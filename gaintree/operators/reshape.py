@@ -59,7 +59,7 @@ def stack_by_position(values: Mapping[int, Column], name: str) -> Column:
 def labelled_cells(
     df: DataFrame, label: str, values: Mapping[int, Column], name: str, *columns: Column | str
 ) -> DataFrame:
-    """:func:`labelled` rows, each repeated with ``(attr, <name>)`` for every entry of ``values``."""
+    """:func:`labelled` rows, each repeated with ``(attr, <name>)`` per entry of ``values``."""
     working = {attr: f"_value_{attr}" for attr in values}
     rows = labelled(df, label, *columns, *(values[attr].alias(working[attr]) for attr in values))
     cells = stack_by_position({attr: F.col(working[attr]) for attr in values}, name)

@@ -70,8 +70,7 @@ class RuleBooks:
 
     def parsed(self) -> DataFrame:
         """The lines with the columns of :func:`parse_rules`."""
-        positions = [self.features.index(name) for name in self.numeric]
-        return parse_rules(self.lines, len(self.features), positions)
+        return parse_rules(self.lines, len(self.features), self.numeric_positions())
 
     def malformed(self) -> DataFrame:
         """The lines that are not well-formed rules."""
@@ -86,10 +85,10 @@ class RuleBooks:
         # An unnumbered rule without conditions closes each book, so every row meets every book.
         closers = self.lines.select("rule_book").distinct().withColumn("conditions", F.array())
         rules = self.parsed().select(_RULE).unionByName(closers, allowMissingColumns=True)
-        matcher = self._matcher(rules)
+        matcher = self.matcher(rules)
         labels = matcher.rules.df.selectExpr("rule_book", "line_no", "label AS predicted")
         return (
-            matcher.matches(df.select(id_col, *self._inputs()))
+            matcher.matches(df.select(id_col, *self.inputs()))
             .groupBy("rule_book", id_col)
             .agg(F.expr("count(line_no) AS n_matches"), F.expr("min(line_no) AS line_no"))
             .join(matcher.rules.lookup(labels), ["rule_book", "line_no"], "left")
@@ -102,8 +101,8 @@ class RuleBooks:
         Returns ``(rule_book, line_no, well_formed, n_matched, n_correct, confidence)``; the figures
         are null for lines that are not well-formed.
         """
-        rows = labelled(df, label, *self._inputs(), F.expr("1L AS n_rows"))
-        covered = self._matcher(self.parsed().select(*_RULE, "well_formed")).coverage(rows)
+        rows = labelled(df, label, *self.inputs(), F.expr("1L AS n_rows"))
+        covered = self.matcher(self.parsed().select(*_RULE, "well_formed")).coverage(rows)
         return covered.selectExpr(
             "rule_book",
             "line_no",
@@ -120,8 +119,8 @@ class RuleBooks:
         merged first, and only the pairs that belong in the result are formed.
         """
         disputes = (
-            self._matcher(self.parsed().select(_RULE))
-            .matches(df.select(id_col, *self._inputs()))
+            self.matcher(self.parsed().select(_RULE))
+            .matches(df.select(id_col, *self.inputs()))
             .groupBy("rule_book", id_col)
             .agg(F.expr("sort_array(collect_list(struct(line_no, label))) AS lines"))
             .where("size(array_distinct(lines.label)) > 1")
@@ -136,11 +135,17 @@ class RuleBooks:
             .agg(F.expr("sum(n_rows) AS n_rows"))
         )
 
-    def _inputs(self) -> list[Column]:
+    def numeric_positions(self) -> list[int]:
+        """The positions of the ``numeric`` features."""
+        return [self.features.index(name) for name in self.numeric]
+
+    def inputs(self) -> list[Column]:
+        """The features under the working names by which a :meth:`matcher` reads them."""
         return [column(name).alias(f"_in_{attr}") for attr, name in enumerate(self.features)]
 
-    def _matcher(self, rules: DataFrame) -> RuleMatcher:
-        numeric = [self.features.index(name) for name in self.numeric]
+    def matcher(self, rules: DataFrame) -> RuleMatcher:
+        """Prepare any ``rules`` over these features for matching."""
+        numeric = self.numeric_positions()
         inputs = {attr: F.col(f"_in_{attr}") for attr in range(len(self.features))}
         return RuleMatcher(
             rules,

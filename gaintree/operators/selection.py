@@ -123,8 +123,8 @@ def top_attributes(scores: DataFrame, count: int) -> list[int]:
 
 def sparse_patterns(records: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Patterns of the labelled sparse records over the given ``positions``."""
-    values = F.transform(answers_at(positions), category)
-    return merge_patterns(labelled(records, "class_label", "answers").withColumn("attr_values", values))
+    values = F.transform(answers_at(positions), category).alias("attr_values")
+    return merge_patterns(labelled(records, "class_label", values))
 
 
 def forward_selection(patterns: DataFrame, count: int) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gaintree.functions.values import column, finite
 from gaintree.operators.ranges import assign_ranges, balanced_ranges
-from gaintree.operators.reshape import Features, by_position, labelled, labelled_cells
+from gaintree.operators.reshape import (
+    Features,
+    by_position,
+    labelled,
+    labelled_cells,
+    stack_by_position,
+)
 from gaintree.operators.scores import preference
 from gaintree.operators.staging import literal_table
 from gaintree.operators.sweep import all_cuts, best_cuts, range_end_cuts
@@ -33,8 +39,18 @@ def count_distinct_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def candidate_thresholds(df: DataFrame, numeric: Features, by: Sequence[str] = ()) -> DataFrame:
     """Midpoints of neighbouring distinct finite values: ``(*by, attr, threshold)``."""
-    scores = threshold_scores(df.withColumn("class_label", F.lit("")), numeric, "class_label", by)
-    return scores.select(*by, "attr", "threshold")
+    keys = [*by, "attr"]
+    numbers = {attr: finite(column(name)) for attr, name in by_position(numeric).items()}
+    cells = df.select(*by, stack_by_position(numbers, "x")).where("x IS NOT NULL")
+    values = balanced_ranges(cells, keys).distinct()
+    ranges = values.groupBy(*keys, "range_no").agg(F.min("x").alias("first"), F.max("x").alias("x"))
+    next_value = F.lead("x").over(Window.partitionBy(*keys, "range_no").orderBy("x"))
+    next_range = F.lead("first").over(Window.partitionBy(*keys).orderBy("x"))
+    inside, between = (
+        rows.select(*keys, ((F.col("x") + following) / 2).alias("threshold"))
+        for rows, following in ((values, next_value), (ranges, next_range))
+    )
+    return inside.union(between).where("threshold IS NOT NULL")
 
 
 def threshold_scores(

@@ -22,6 +22,7 @@ from gaintree.operators.levels import (
     Limits,
     any_split,
     decide_nodes,
+    limit_lineage,
     split_value,
     without_attributes,
 )
@@ -63,7 +64,7 @@ def grow_with_missing_weights(
         flows = _flows(counts, level)
         rows, shares = _divide_cohorts(rows, flows), store(_divide_shares(flows)).lookup()
         if len(levels) < limits.max_depth:
-            rows = materialize(rows).df
+            rows = limit_lineage(rows, flows, len(levels))
 
 
 def _score(counts: DataFrame) -> DataFrame:

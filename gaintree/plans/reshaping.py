@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaintree.operators import reshape, windows
 from gaintree.operators.holdout import held_out_rows, numbered_holdout, training_rows
 from gaintree.operators.scores import best_attribute
+from gaintree.operators.value_groups import group_values, recode
 from gaintree.plans.catalog import (
     CATEGORICAL,
     FEATURES,
@@ -69,3 +70,12 @@ def holdout_split(spark: SparkSession, data_dir: str, out: str | None = None) ->
     write_table(training_rows(split).drop("subset"), f"{out}/train")
     write_table(held_out_rows(split).drop("subset"), f"{out}/test")
     return split.select("row_index", "claim_id", "subset")
+
+
+def group_attribute_values(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Group values that predict alike; write ``out/groups`` and the recoded ``out/claims``."""
+    out = output_folder(spark, out)
+    claims = read_table(spark, data_dir, "claims")
+    groups = write_table(group_values(claims, CATEGORICAL, LABEL), f"{out}/groups")
+    write_table(recode(claims, CATEGORICAL, groups), f"{out}/claims")
+    return groups

@@ -7,8 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaintree.jobs.publish import publish_rules
 from gaintree.operators import rulesets
 from gaintree.operators.growth import grow_tree, stage_patterns
+from gaintree.operators.mining import mine_rules
+from gaintree.operators.rule_trees import rebuild_trees
 from gaintree.operators.rulebooks import RuleBooks
 from gaintree.operators.staging import Staged, store
 from gaintree.plans.catalog import (
@@ -21,7 +24,8 @@ from gaintree.plans.catalog import (
     labelled_claims,
     output_folder,
 )
-from gaintree.sources.tables import read_table
+from gaintree.sources.tables import read_table, write_table
+from gaintree.sources.text import store_rule_books
 
 _log = logging.getLogger(__name__)
 
@@ -30,12 +34,16 @@ def _rule_books(spark: SparkSession, data_dir: str) -> RuleBooks:
     return RuleBooks(read_table(spark, data_dir, "rule_lines"), FEATURES, NUMERIC)
 
 
+def _report_malformed(books: RuleBooks, out: str) -> None:
+    if n_malformed := store(books.malformed(), out).n_rows:
+        _log.warning("Ignoring %d lines that are not well-formed rules; see %s", n_malformed, out)
+
+
 def apply_rule_books(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Classify new claims by each book's first matching rule; list malformed lines in ``out``."""
     out = output_folder(spark, out)
     books = _rule_books(spark, data_dir)
-    if n_malformed := store(books.malformed(), out).n_rows:
-        _log.warning("Ignoring %d lines that are not well-formed rules; see %s", n_malformed, out)
+    _report_malformed(books, out)
     return books.classify(read_table(spark, data_dir, "new_claims"), "claim_id")
 
 
@@ -51,6 +59,31 @@ def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.withColumnRenamed("n_rows", "n_claims")
 
 
+def rebuild_trees_from_rules(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Read the books as rule files, from ``out/books``, and turn them into counted node tables.
+
+    Books that form a tree go to ``out/trees``. For the others, ``out/clashes`` lists the nodes at
+    fault. Lines that are no rules are listed in ``out/malformed``.
+    """
+    out = output_folder(spark, out)
+    lines = store_rule_books(read_table(spark, data_dir, "rule_lines"), f"{out}/books")
+    books = RuleBooks(lines, FEATURES, NUMERIC)
+    _report_malformed(books, f"{out}/malformed")
+    nodes = store(rebuild_trees(books, labelled_claims(spark, data_dir), LABEL)).df
+    clashes = store(nodes.where("kind = 'clash'"), f"{out}/clashes")
+    if clashes.n_rows:
+        _log.warning("The books form no tree at %d nodes; see %s/clashes", clashes.n_rows, out)
+    write_table(nodes.join(clashes.lookup(), "rule_book", "anti"), f"{out}/trees")
+    return nodes
+
+
+def mine_class_rules(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write to ``out`` all rules that hold for four claims in five and for a thousandth of all."""
+    return publish_rules(mine_rules(claim_patterns(spark, data_dir)), output_folder(spark, out))
+
+
 def _shortened(patterns: Staged) -> DataFrame:
     nodes = grow_tree(patterns, limits=READABLE)
     return rulesets.shorten_rules(nodes, patterns.df, len(CATEGORICAL))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.model import TreeModel
-from gaintree.operators import evaluation
+from gaintree.operators import evaluation, explanations
 from gaintree.operators.baselines import naive_bayes
 from gaintree.operators.descent import keep_tree
 from gaintree.operators.growth import grow_tree, stage_patterns
+from gaintree.operators.pruning import prune_pessimistic
 from gaintree.operators.reshape import value_array
 from gaintree.operators.tree import with_paths
 from gaintree.plans.catalog import (
@@ -17,6 +18,7 @@ from gaintree.plans.catalog import (
     FEATURES,
     LABEL,
     NUMERIC,
+    READABLE,
     claim_patterns,
     labelled_claims,
     output_folder,
@@ -46,6 +48,24 @@ def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("claim_id", "predicted", "probability")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute raises or lowers the limited tree's confidence in each new claim."""
+    nodes = grow_tree(claim_patterns(spark, data_dir), limits=READABLE, detail=True)
+    new_claims = read_table(spark, data_dir, "new_claims")
+    return explanations.explain_predictions(new_claims, CATEGORICAL, nodes).select(
+        "claim_id", "attr", "predicted", "base", "confidence", "contribution"
+    )
+
+
+def fewest_changes_to_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new claim and outcome, the nearest rule of the pruned tree and what it lacks."""
+    nodes = prune_pessimistic(keep_tree(grow_tree(claim_patterns(spark, data_dir))))
+    new_claims = read_table(spark, data_dir, "new_claims")
+    return explanations.fewest_changes(new_claims, CATEGORICAL, nodes).select(
+        "claim_id", "class_label", "rule", "n_changes", "changes"
+    )
+
+
 def unseen_branch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes and values at which new claims find no branch."""
     training = stage_patterns(claim_patterns(spark, data_dir))

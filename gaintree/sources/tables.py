@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +33,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_branches(df: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` by one folder per ``branch`` and return the stored rows.
+def folder_name(value: str) -> Column:
+    """A hint and a digest of the column ``value``, by which to name a folder for it.
 
     A value may be empty, too long for a file name, or differ from another only in ways that a file
-    system ignores. So a folder is named by a hint and a digest, and the rows keep the value.
+    system ignores.
     """
-    hint = F.regexp_extract("branch", "[A-Za-z0-9_]{1,32}", 0)
-    named = df.withColumn("branch_folder", F.concat_ws("-", hint, F.md5("branch")))
+    return F.concat_ws("-", F.regexp_extract(value, "[A-Za-z0-9_]{1,32}", 0), F.md5(value))
+
+
+def write_branches(df: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` by one folder per ``branch`` and return the stored rows."""
+    named = df.withColumn("branch_folder", folder_name("branch"))
     return write_table(named, path, ["branch_folder"]).drop("branch_folder")
 
 

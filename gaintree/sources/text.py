@@ -17,6 +17,7 @@ from gaintree.operators.parsing import (
     to_labeled_table,
     with_fields,
 )
+from gaintree.sources.tables import folder_name
 
 # Part files are numbered with five digits, so only this many sort by name in the order written.
 _MAX_ORDERED_FILES = 100_000
@@ -89,6 +90,17 @@ def write_rules(rules: DataFrame, path: str) -> None:
     write_text(rules.select("rule"), path)
 
 
+def store_rule_books(lines: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` by a text folder per ``rule_book``; return the stored ``rule_text``."""
+    placed = lines.withColumn("book", folder_name("rule_book"))
+    write_text(placed.select("book", "rule_text"), path, ["book"])
+    stored = lines.sparkSession.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value AS rule_text", "regexp_extract(_metadata.file_path, '=([^/]*)/[^/]*$') AS book"
+    )
+    names = placed.select("book", "rule_book").distinct()
+    return stored.join(names, "book").select("rule_book", "rule_text")
+
+
 def row_text(features: Sequence[str], label: str) -> Column:
     """A row as its attributes and then its class, joined by single spaces; null prints as ``?``."""
     return F.concat_ws(" ", *(category(column(name)) for name in [*features, label]))

@@ -147,7 +147,7 @@ def export_pure_rules(t):
     return [(leaf.rule(), leaf.rule(CATEGORICAL), leaf.depth, leaf.n_rows) for leaf in pure]
 
 
-def prune_pessimistic(t):
+def pruned_tree(t):
     def prune(node):
         own = node.n_rows * ml.error_bound(node.n_rows, node.n_rows - node.n_label)
         below = sum(prune(child) for child in node.children.values())
@@ -158,7 +158,11 @@ def prune_pessimistic(t):
 
     if root := ml.grow(t.examples):
         prune(root)
-    return _rules(root)
+    return root
+
+
+def prune_pessimistic(t):
+    return _rules(pruned_tree(t))
 
 
 def prune_reduced_error(t):
@@ -273,7 +277,7 @@ def naive_bayes_baseline(t):
 
 
 @cache
-def _parse_rule(text):
+def parse_rule(text):
     """A list of conditions and a class, or None."""
     body, colon, label = text.rpartition(":")
     if not colon or not label or "=" in label:
@@ -289,7 +293,7 @@ def _parse_rule(text):
     return conditions, label
 
 
-def _matches(t, claims):
+def matches(t, claims):
     """Each rule line with its class and the places of the claims that it matches."""
     rows = [values_of(claim, numbers=True) for claim in claims]
 
@@ -304,7 +308,7 @@ def _matches(t, claims):
 
     everything = set(range(len(rows)))
     for line in sorted(t.rule_lines, key=lambda line: line.line_no):
-        conditions, label = _parse_rule(line.rule_text) or ([], None)
+        conditions, label = parse_rule(line.rule_text) or ([], None)
         places = everything.intersection(*(meeting(*condition) for condition in conditions))
         yield line, label, places if label else ()
 
@@ -312,7 +316,7 @@ def _matches(t, claims):
 def _matches_per_claim(t):
     hits = (
         (line.rule_book, place, line.line_no, label)
-        for line, label, places in _matches(t, t.new_claims)
+        for line, label, places in matches(t, t.new_claims)
         for place in places
     )
     return ml.group(hits, lambda hit: hit[:2])
@@ -327,7 +331,7 @@ def apply_rule_books(t):
 
 
 def audit_rule_books(t):
-    for line, label, places in _matches(t, t.labelled):
+    for line, label, places in matches(t, t.labelled):
         right = sum(t.labelled[place].outcome == label for place in places)
         figures = (len(places), right, right / len(places) if places else None)
         yield line.rule_book, line.line_no, bool(label), *(figures if label else [None] * 3)
