@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaintree.plans.attributes import sampled_attribute_gains
@@ -62,3 +63,11 @@ def test_sampled_gains_are_repeatable_and_near_the_exact_ones(spark, folder):
             exact = ml.score(examples, row.attr)
             bias = 2 * exact.n_values * len(ml.classes(examples)) / m
             assert abs(row.gain - exact.gain) <= 8 * math.sqrt(exact.gain / m) + bias
+
+
+def test_the_sample_does_not_depend_on_file_splits(spark, settings, data_root, tmp_path):
+    claims = pq.read_table(data_root / "sf0.01/claims.parquet")
+    pq.write_table(claims, tmp_path / "claims.parquet", row_group_size=1000)
+    whole = sampled_attribute_gains(spark, str(tmp_path)).collect()
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    assert_same_rows(sampled_attribute_gains(spark, str(tmp_path)), whole)

@@ -91,7 +91,7 @@ def test_reviews_may_arrive_in_any_order_and_again(spark, odd_dir, tmp_path):
         return merged.select("claim_id", "office_id", "cause", "outcome", "review_id", "change")
 
     def claim_files():
-        return {path: at for path, at in files_in(tmp_path).items() if "quarantine" not in str(path)}
+        return {x: at for x, at in files_in(tmp_path).items() if "quarantine" not in x.parts}
 
     merge(reviews.where("review_id % 2 = 0"), "even")
     loaded = claim_files()
@@ -187,6 +187,7 @@ def test_malformed_rules_are_reported(spark, odd_dir, tmp_path, caplog):
 @pytest.mark.parametrize(
     "plan",
     [
+        rules.mine_class_rules,
         trees.export_pure_rules,
         trees.prune_pessimistic,
         trees.fit_tree_joined_offices,
@@ -200,7 +201,7 @@ def test_the_rule_folder_holds_the_returned_rules(spark, odd_dir, tmp_path, plan
 
 
 def test_the_binned_tree_writes_a_rule_per_leaf(spark, odd_dir, tmp_path):
-    leaves = trees.fit_tree_binned(spark, odd_dir, str(tmp_path)).where("stop IS NOT NULL").collect()
+    leaves = trees.fit_tree_binned(spark, odd_dir, str(tmp_path)).dropna(subset="stop").collect()
     assert lines_in(tmp_path / "rules") == sorted(f"{leaf.path}:{leaf.label}" for leaf in leaves)
 
 
@@ -215,5 +216,23 @@ def test_a_failed_computation_leaves_the_published_table(spark, tmp_path):
     out = str(tmp_path / "table")
     publish_table(spark.range(3), out)
     with pytest.raises(Exception, match="made-up failure"):
-        publish_table(spark.range(3).selectExpr("long(raise_error('made-up failure')) AS id"), out)
+        publish_table(spark.range(3).where("raise_error('made-up failure') IS NULL"), out)
     assert publish_table(spark.read.parquet(out), out).count() == 3
+
+
+def test_only_books_without_a_clash_become_trees(spark, odd_dir, tmp_path):
+    nodes = rules.rebuild_trees_from_rules(spark, odd_dir, str(tmp_path)).collect()
+    clashes = [node for node in nodes if node.kind == "clash"]
+    sound = [node for node in nodes if node.rule_book not in {clash.rule_book for clash in clashes}]
+    assert clashes and spark.read.parquet(f"{tmp_path}/malformed").count()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/clashes"), clashes)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/trees"), sound)
+
+
+def test_recoding_replaces_grouped_values_and_nothing_else(spark, odd_dir, tmp_path):
+    groups = reshaping.group_attribute_values(spark, odd_dir, str(tmp_path)).collect()
+    names = {(CATEGORICAL[row.attr], row.attr_value): row.group_name for row in groups}
+    columns = ["claim_id", *CATEGORICAL, "remarks", LABEL]
+    cells = ([(name, getattr(claim, name)) for name in columns] for claim in load(odd_dir).claims)
+    expected = [[names.get((c, "?" if v is None else v), v) for c, v in row] for row in cells]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/claims").select(columns), expected)

@@ -11,8 +11,9 @@ import pytest
 
 import gaintree.plans
 from gaintree.cluster import BROADCAST_SETTING, TASK_CELLS_SETTING
-from tests.brute import scores_and_cuts, tables, text_jobs, trees_and_rules
+from tests.brute import rule_analysis, scores_and_cuts, tables, text_jobs, trees_and_rules
 from tests.compare import assert_same_rows
+from tests.schemas import SCHEMAS
 
 PLANS = {
     name: function
@@ -23,7 +24,7 @@ PLANS = {
 
 EXPECTED = {
     name: getattr(module, name)
-    for module in (scores_and_cuts, text_jobs, trees_and_rules)
+    for module in (rule_analysis, scores_and_cuts, text_jobs, trees_and_rules)
     for name in PLANS
     if hasattr(module, name)
 }
@@ -49,14 +50,23 @@ STRAINED_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 STRAINED_PLANS = [
+    *(name for name, plan in PLANS.items() if plan.__module__ == "gaintree.plans.trees"),
     "apply_rule_books",
     "best_thresholds_per_office",
-    "fit_trees_per_office",
+    "cross_validate_tree",
+    "explain_predictions",
+    "fit_tree_from_cells",
+    "merge_claim_reviews",
     "merge_monthly_counts",
+    "multiway_discretize",
+    "naive_bayes_baseline",
     "prune_reduced_error",
     "quarterly_backtest",
     "score_new_claims",
     "stream_prediction_feedback",
+    "stream_score_claims",
+    "train_all_datasets",
+    "train_rules_numeric_text",
 ]
 
 CASES = [(case, name) for case in ("odd", "empty") for name in EXPECTED]
@@ -76,12 +86,13 @@ def results(request, spark, folders):
         strained.conf.set(key, value)
 
     def run(case, name):
-        return PLANS[name](strained if case == "strained" else spark, folders[case]).collect()
+        result = PLANS[name](strained if case == "strained" else spark, folders[case])
+        return ", ".join(map(" ".join, result.dtypes)), result.collect()
 
     items = (item for item in request.session.items if "results" in item.fixturenames)
-    selected = (item.callspec.params for item in items)
+    selected = dict.fromkeys((x.callspec.params["case"], x.callspec.params["name"]) for x in items)
     pool = ThreadPoolExecutor(5)
-    yield {(params["case"], params["name"]): pool.submit(run, **params) for params in selected}
+    yield {key: pool.submit(run, *key) for key in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -91,4 +102,11 @@ def test_every_plan_is_checked():
 
 @pytest.mark.parametrize(("case", "name"), CASES)
 def test_plan_matches_brute_force(results, folders, case, name):
-    assert_same_rows(results[case, name].result(), EXPECTED[name](tables.load(folders[case])))
+    _, rows = results[case, name].result()
+    assert_same_rows(rows, EXPECTED[name](tables.load(folders[case])))
+
+
+@pytest.mark.parametrize(("case", "name"), [("empty", name) for name in PLANS])
+def test_plan_has_its_columns(results, case, name):
+    schema, _ = results[case, name].result()
+    assert schema == SCHEMAS.get(name)

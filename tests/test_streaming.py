@@ -82,7 +82,10 @@ def test_scoring_resumes_with_its_stored_tree(spark, odd_dir, tmp_path):
 
 def test_decisions_that_arrive_long_before_their_claims_are_matched(spark, odd_dir, tmp_path):
     tables, out = odd_tables.build(), str(tmp_path / "out")
-    parts = {"claim_reviews": [tables["claim_reviews"]] * 3, "new_claims": [[], tables["new_claims"]]}
+    parts = {
+        "claim_reviews": [tables["claim_reviews"]] * 3,
+        "new_claims": [[], tables["new_claims"]],
+    }
     for name, files in parts.items():
         (tmp_path / name).mkdir()
         for number, rows in enumerate(files):
