@@ -54,15 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and whether they decode to its text. Null is the empty text."""
-    vocabulary = queries.load_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded = coalesce(text, '') AS round_trip",
-    )
+    encoded = bpe.encode(docs, queries.load_vocabulary(), round_trip=True)
+    round_trip = F.expr("decoded = coalesce(text, '') AS round_trip")
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", round_trip)
 
 
 STAGES = [

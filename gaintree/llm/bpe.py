@@ -19,11 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gaintree.llm.batches import as_lists, batch_udf, concatenated, slices, starts_of
 from gaintree.llm.bpe_words import WordSplitter
-from gaintree.llm.columns import column, text_of
+from gaintree.llm.columns import column, text_of, with_fields
 
 _MEGABYTES_PER_TRIE = 10
 _REMEMBERED_PAIRS = 300_000
@@ -175,46 +174,67 @@ def _shared_prefixes(words: pa.Array) -> list[int]:
     return shared.tolist()
 
 
-def encoder(vocabulary: Vocabulary, match_special: bool = True) -> Callable[[Column], Column]:
-    """A column function from non-null text to token ids.
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    match_special: bool = True,
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens`` of the whole text, without added tokens or truncation.
 
     With ``match_special``, the string of a special token in a text becomes that token; otherwise
-    it is ordinary text.
+    it is ordinary text. ``packed`` gives the ids as bytes, four per id and little-endian, instead
+    of a list. ``round_trip`` also adds what :func:`decode` would, without a second Python worker.
+
+    Null and empty texts have no tokens. Repeated rows get equal results.
     """
-    return batch_udf(TrieEncoder(vocabulary, match_special), "array<int>", _MEGABYTES_PER_TRIE)
+    to_ids, to_text = TrieEncoder(vocabulary, match_special), _decoder(vocabulary)
 
+    def encode_texts(texts: pa.Array) -> dict:
+        ids = to_ids(texts)
+        return {
+            "token_ids": _packed(ids) if packed else ids,
+            "n_tokens": pc.list_value_length(ids),
+            "decoded": pa.concat_arrays(list(map(to_text, slices(ids)))) if round_trip else None,
+        }
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", match_special: bool = True
-) -> DataFrame:
-    """Add ``token_ids``: the encoding of the whole text, without added tokens or truncation.
+    result = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    result += ", decoded string" if round_trip else ""
+    encode_column = batch_udf(encode_texts, result, _MEGABYTES_PER_TRIE)
+    return with_fields(docs, encode_column(text_of(text_col)))
 
-    Null and empty texts have no tokens. Repeated rows get equal results.
-    """
-    return docs.withColumn("token_ids", encoder(vocabulary, match_special)(text_of(text_col)))
+
+def _packed(ids: pa.Array) -> list[bytes]:
+    return [np.asarray(row.values).astype("<u4").tobytes() for row in ids]
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the text that the ids spell, special tokens included.
+    """Add ``decoded``: the text that a list of ids spells, special tokens included.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD.
     """
+    ids = column(ids_col).try_cast("array<int>")
+    return encoded.withColumn("decoded", batch_udf(_decoder(vocabulary), "string")(ids))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings = pa.array([*vocabulary.token_bytes, b""], pa.binary())
     unknown = len(spellings) - 1
 
-    def decode_ids(lists: pa.Array) -> list[str]:
+    def decode_ids(lists: pa.Array) -> pa.Array:
         ids = np.asarray(pc.list_flatten(lists).fill_null(unknown))
         pieces = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         sizes = np.asarray(pc.list_value_length(lists).fill_null(0))
         joined = pc.binary_join(as_lists(pieces, sizes), b"")
-        return [spelled.decode(errors="replace") for spelled in joined.to_pylist()]
+        return pa.array([spelled.decode(errors="replace") for spelled in joined.to_pylist()])
 
-    ids = column(ids_col).try_cast("array<int>")
-    return encoded.withColumn("decoded", batch_udf(decode_ids, "string")(ids))
+    return decode_ids
 
 
 def token_counter(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """A column function from non-null text to its number of tokens."""
-    to_ids = encoder(vocabulary)
-    return lambda text: F.size(to_ids(text))
+    """A column function from non-null text to the ``n_tokens`` of :func:`encode`."""
+    to_ids = TrieEncoder(vocabulary, match_special=True)
+    return batch_udf(lambda texts: pc.list_value_length(to_ids(texts)), "long", _MEGABYTES_PER_TRIE)

@@ -13,16 +13,12 @@ results on it measure them fairly.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.llm import bpe, embedding_dedup, kd_search, language, minhash, mixing, quality
-from gaintree.llm.batches import batch_udf
 from gaintree.llm.secret_samples import training_samples
 from gaintree.llm.secret_scan import PATTERN_KINDS, fit_secret_model, scan_secrets
 from gaintree.sources.tables import read_table
@@ -112,22 +108,15 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, giving its token count and digests of ids and text."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, load_vocabulary(tokenizer_dir), packed=True, round_trip=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def _digests_of_ids(lists: pa.ListArray) -> list[str]:
-    edges = np.asarray(lists.offsets)
-    parts = np.split(np.asarray(lists.flatten()).astype("<u4"), edges[1:-1] - edges[0])
-    return [hashlib.sha256(ids).hexdigest() for ids in parts]
-
-
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that chains of cosines of 0.9 or more connect."""
     return embedding_dedup.dedup_embeddings(read_table(spark, data_dir, "embeddings"))
