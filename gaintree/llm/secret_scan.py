@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.llm.batches import batch_udf
-from gaintree.llm.columns import column, text_of, with_fields
+from gaintree.llm.columns import column, text_of, unused_prefix, with_fields
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
@@ -40,6 +40,8 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-
 _ALPHABET = "".join(_CLASSES)
 _TO_STATE = bytes.maketrans(_ALPHABET.encode(), bytes(range(len(_ALPHABET))))
 
+_SECRETS = "secrets array<struct<kind string, start int, end int>>"
+
 Span = tuple[str, int, int]
 
 
@@ -79,7 +81,10 @@ class SecretModel:
 
 
 def fit_secret_model(
-    samples: DataFrame, sample_col: str = "sample", label_col: str = "is_secret", min_bits: float = 1
+    samples: DataFrame,
+    sample_col: str = "sample",
+    label_col: str = "is_secret",
+    min_bits: float = 1,
 ) -> SecretModel:
     """Train both second-order Markov models on all strings of ``samples``.
 
@@ -127,10 +132,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
     only where the patterns do not cover it. Null and empty texts have no secrets, and each row is
     scanned by itself, so repeated rows get equal results.
     """
-    scan = batch_udf(
-        lambda texts: {"secrets": model.spans(texts)},
-        "secrets array<struct<kind string, start int, end int>>",
-    )
+    scan = batch_udf(lambda texts: {"secrets": model.spans(texts)}, _SECRETS)
     return with_fields(docs, scan(text_of(text_col)))
 
 
@@ -141,21 +143,24 @@ def redact_secrets(
 
     A text without secrets stays as it is, null included. ``secrets`` refers to the original text.
     """
-    masked = _masked(text_of(text_col), F.col("secrets"), mask)
-    redacted = F.when(F.size("secrets") > 0, masked).otherwise(column(text_col))
-    return scan_secrets(docs, model, text_col).withColumn(text_col, redacted)
-
-
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
-        piece = F.when(span["start"] >= done["upto"], F.concat(gap, F.lit(mask))).otherwise("")
-        upto = F.greatest(done["upto"], span["end"])
-        return F.struct(F.concat(done["text"], piece).alias("text"), upto.alias("upto"))
-
-    return F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")),
-        cover,
-        lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)),
-    )
+    masked = f"{unused_prefix(docs)}masked"
+
+    def scan_and_mask(texts: pa.Array) -> dict:
+        found = model.spans(texts)
+        pairs = zip(texts, found, strict=True)
+        return {"secrets": found, masked: [_masked(text, spans, mask) for text, spans in pairs]}
+
+    scan = batch_udf(scan_and_mask, f"{_SECRETS}, {masked} string")
+    scanned = with_fields(docs, scan(text_of(text_col)))
+    return scanned.withColumn(text_col, F.coalesce(masked, column(text_col))).drop(masked)
+
+
+def _masked(value: pa.Scalar, spans: list[Span], mask: str) -> str | None:
+    if not spans:
+        return None
+    text, pieces, done = value.as_py(), [], 0
+    for _, start, end in spans:
+        if start >= done:
+            pieces.append(text[done:start])
+        done = max(done, end)
+    return mask.join([*pieces, text[done:]])
