@@ -71,10 +71,8 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
 def _split_gains(cells: np.ndarray, pull: np.ndarray, mass: np.ndarray) -> np.ndarray:
     """Per feature and bin, the fall in loss if the rows up to that bin get a leaf of their own."""
     width = cells.shape[1]
-    low_pull, low_mass = (
-        np.bincount(cells.ravel(), np.repeat(x, width), width * _N_BINS).reshape(width, -1).cumsum(1)
-        for x in (pull, mass)
-    )
+    sums = (np.bincount(cells.ravel(), np.repeat(x, width), width * _N_BINS) for x in (pull, mass))
+    low_pull, low_mass = (per_bin.reshape(width, -1).cumsum(axis=1) for per_bin in sums)
     high_pull, high_mass = pull.sum() - low_pull, mass.sum() - low_mass
     apart = low_pull**2 / (low_mass + _PENALTY) + high_pull**2 / (high_mass + _PENALTY)
     return apart - pull.sum() ** 2 / (mass.sum() + _PENALTY)

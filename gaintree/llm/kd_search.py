@@ -3,6 +3,9 @@
 Rows are hashed into shards and queries into blocks, both of bounded size, and a task searches one
 shard for one block. Each block first searches a single shard. The k-th score found there is passed
 on to all other shards, where it prunes the trees from the start and keeps their answers few.
+
+Boxes prune well where vectors cluster or have few dimensions. On evenly spread vectors of many
+dimensions no exact method can prune much, and the search costs one product per query and row.
 """
 
 from __future__ import annotations
@@ -127,7 +130,7 @@ def top_k(
         return _search_tile(points, block, width, k + exclude_own, leaf_rows)
 
     def search(tiled_queries: DataFrame, wanted: Column) -> DataFrame:
-        tiled_rows = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        tiled_rows = shards.withColumn("block", _each_of(n_blocks))
         left, right = (
             side.where(wanted).repartition(parallelism(spark), "shard", "block")
             for side in (tiled_rows, tiled_queries)
@@ -140,8 +143,7 @@ def top_k(
     first = stage(search(unbounded, F.col("shard") == first_shard)).df
     kth_score = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
     floors = first.groupBy(F.col("query_key").alias("key")).agg(kth_score.alias("floor"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-    bounded = blocks.join(floors, "key", "left").withColumn("shard", every_shard)
+    bounded = blocks.join(floors, "key", "left").withColumn("shard", _each_of(n_shards))
     hits = first.unionByName(search(bounded, F.col("shard") != first_shard))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -149,6 +151,10 @@ def top_k(
     return ranked.where(F.col("rank") <= k)
 
 
+def _each_of(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> Staged:
     rows = df.select(
         column(id_col).cast("long").alias("id"),

@@ -107,7 +107,7 @@ def fit_quality_model(
     chosen = balanced_sample(marks.where("label IN (0, 1)"), max_docs, "id")
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     described = texts.join(F.broadcast(chosen), "id").select(
-        "draw", "label", "weight", batch_udf(packed_bins, "binary")(text_of("text")).alias("bins")
+        "draw", "label", batch_udf(packed_bins, "binary")(text_of("text")).alias("bins")
     )
     sample = described.distinct().orderBy("draw", "label", "bins").limit(max_docs).collect()
     return _fit(
@@ -121,7 +121,7 @@ def _fit(bins: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> QualityMo
     chains = Chains(lengths)
     active, is_good = chains.active_weights(bins), np.repeat(labels, lengths)
     n_pairs = len(bins) - np.count_nonzero(lengths)
-    # The parameters are the steps from bin to bin, so that bins without data follow their neighbours.
+    # The parameters are steps from bin to bin, so bins without data follow their neighbours.
     to_weights = np.triu(np.ones((_SHAPE[1], _SHAPE[1])))
     to_weights[:N_BINS, N_BINS] = 0
     penalty = np.full(np.prod(_SHAPE) + 1, _PENALTY)

@@ -36,7 +36,8 @@ def held_out() -> Column:
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The corpus tokenizer from ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
-    return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary(os.path.join(folder, TOKENIZER_FILE))
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:

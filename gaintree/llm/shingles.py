@@ -33,7 +33,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     hashes = scramble(hashes)
     sizes = np.where(lengths > 0, np.maximum(lengths - n_words + 1, 1), 0)
     starts = starts_of(lengths + n_words)[:-1]
-    return [_as_set(hashes[i : i + n]) for i, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
+    return [_as_set(hashes[start : start + n]) for start, n in zip(starts, sizes, strict=True)]
 
 
 def _as_set(hashes: np.ndarray) -> np.ndarray:
@@ -73,7 +73,9 @@ def band_keys(signature: np.ndarray, n_bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, groups: np.ndarray):
+def overlaps(
+    sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, groups: np.ndarray
+) -> np.ndarray:
     """Intersection sizes of the sets ``left`` with the sets ``right``, where ``groups`` differ.
 
     Only shingles that occur in more than one group matter. They are the columns of an incidence

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
@@ -50,8 +50,7 @@ class Lookup:
         own_key, hot_key, n_salts, salt = (prefix + name for name in ("key", "hot", "n", "salt"))
         columns = [F.col("key").alias(own_key), *(F.col(v).alias(k) for k, v in names.items())]
         matches = key == F.col(own_key)
-        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        if self.facts["n_bytes"] <= threshold:
+        if self.facts["n_bytes"] <= _broadcast_threshold(spark):
             return rows.join(F.broadcast(self.df.select(*columns)), matches, how).drop(own_key)
 
         share = (self.facts["all_uses"] or 0) // (_SHARES_PER_TASK * parallelism(spark)) + 1
@@ -68,3 +67,9 @@ class Lookup:
             .join(copies.hint("merge"), matches & (row_salt == F.col(salt)), how)
             .drop(own_key, hot_key, n_salts, salt)
         )
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's setting, such as ``10m`` or ``-1``, in bytes."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    return int(size.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(size[-1]) + 1)

@@ -11,6 +11,7 @@ from gaintree.llm import queries
 from gaintree.llm.quality import Chains, fit_quality_model, score_quality
 from gaintree.operators.staging import literal_table
 from gaintree.sources.tables import read_table
+from tests.compare import assert_same_rows
 from tests.llm.rows import documents, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -45,15 +46,21 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert log_z == pytest.approx(np.log(weights.sum()))
 
 
-def test_held_out_accuracy(spark, data_root):
+def test_held_out_accuracy_needs_no_held_out_labels(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
-    truth = dict(read_table(spark, folder, "labels").select("doc_id", "quality").collect())
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    truth = dict(labels.collect())
     rows = queries.document_quality(spark, folder).collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 for row in rows)
     for label in (0, 1):
         held = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in held]) >= 0.9
 
+    flipped = labels.where(queries.held_out()).selectExpr("doc_id", "1 - quality")
+    labels.where(~queries.held_out()).union(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, folder, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.document_quality(spark, str(tmp_path)), rows)
+
 
 def test_a_mixed_document_scores_by_the_length_of_its_good_lines(spark, model):
     text = f"{good(-1, 6)}\n\n  \n{junk(-2, 3)}"
