@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,16 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-
 _ALPHABET = "".join(_CLASSES)
 _TO_STATE = bytes.maketrans(_ALPHABET.encode(), bytes(range(len(_ALPHABET))))
 
-_SECRETS = "secrets array<struct<kind string, start int, end int>>"
+_SECRETS = "secrets array<struct<kind string, start int, value_start int, end int>>"
 
-Span = tuple[str, int, int]
+
+class Span(NamedTuple):
+    """A match, whose secret part begins at ``value_start``."""
+
+    kind: str
+    start: int
+    value_start: int
+    end: int
 
 
 @dataclass(frozen=True)
@@ -60,24 +68,21 @@ class SecretModel:
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text, by start and then kind."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
-        for kind, (pattern, min_length) in _PATTERNS.items():
+        for kind, (pattern, fewest) in _PATTERNS.items():
             # Arrow's automaton passes over texts without a match far faster than Python can.
             for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
                 text = texts[row].as_py()
-                matches = (match.span(1) for match in re.finditer(pattern, text, re.ASCII))
-                spans = [(kind, start, end) for start, end in matches if end - start >= min_length]
+                matches = re.finditer(pattern, text, re.ASCII)
+                spans = [Span(kind, x.start(), *x.span(1)) for x in matches if len(x[1]) >= fewest]
                 found[row] += self._random(text, spans, found[row]) if kind == MODEL_KIND else spans
-        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+        return [sorted(spans, key=lambda span: span.start) for spans in found]
 
     def _random(self, text: str, candidates: list[Span], known: list[Span]) -> list[Span]:
         covered = np.zeros(len(text), bool)
-        for _, start, end in known:
-            covered[start:end] = True
-        return [
-            (kind, start, end)
-            for kind, start, end in candidates
-            if not covered[start:end].all() and self.bits_per_char(text[start:end]) >= self.min_bits
-        ]
+        for span in known:
+            covered[span.start : span.end] = True
+        uncovered = (span for span in candidates if not covered[span.start : span.end].all())
+        return [x for x in uncovered if self.bits_per_char(text[x.start : x.end]) >= self.min_bits]
 
 
 def fit_secret_model(
@@ -125,12 +130,12 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
-    """Add ``secrets``: every ``(kind, start, end)`` in the whole text, by start and then kind.
+    """Add ``secrets``: every :class:`Span` in the whole text, by start and then kind.
 
     Positions count code points from 0, and ``end`` is exclusive. Matches of one kind are leftmost
-    and do not overlap; an ``assign`` span is the assigned value. The model adds a ``random`` span
-    only where the patterns do not cover it. Null and empty texts have no secrets, and each row is
-    scanned by itself, so repeated rows get equal results.
+    and do not overlap; an ``assign`` span runs from the keyword to the end of the value. The model
+    adds a ``random`` span only where the patterns do not cover it. Null and empty texts have no
+    secrets, and each row is scanned by itself, so repeated rows get equal results.
     """
     scan = batch_udf(lambda texts: {"secrets": model.spans(texts)}, _SECRETS)
     return with_fields(docs, scan(text_of(text_col)))
@@ -139,7 +144,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
 def redact_secrets(
     docs: DataFrame, model: SecretModel, text_col: str = "text", mask: str = "[SECRET]"
 ) -> DataFrame:
-    """:func:`scan_secrets`, with each stretch of secrets in the text replaced by ``mask``.
+    """:func:`scan_secrets`, with each stretch of secret values in the text replaced by ``mask``.
 
     A text without secrets stays as it is, null included. ``secrets`` refers to the original text.
     """
@@ -159,7 +164,7 @@ def _masked(value: pa.Scalar, spans: list[Span], mask: str) -> str | None:
     if not spans:
         return None
     text, pieces, done = value.as_py(), [], 0
-    for _, start, end in spans:
+    for start, end in sorted((span.value_start, span.end) for span in spans):
         if start >= done:
             pieces.append(text[done:start])
         done = max(done, end)

@@ -33,11 +33,11 @@ def by_pattern(text):
     assign = "(password|passwd|secret|token|api_?key)"
     assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *(("assign", m.span(2), 6) for m in re.finditer(assign, text or "", re.I | re.A)),
-        *(("access", m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text or "")),
-        *(("hex", m.span(), 24) for m in re.finditer("[0-9a-f]+", text or "")),
+        *(("assign", m, len(m[2]) >= 6) for m in re.finditer(assign, text or "", re.I | re.A)),
+        *(("access", m, len(m[0]) >= 20) for m in re.finditer("AKIA[A-Z0-9]+", text or "")),
+        *(("hex", m, len(m[0]) >= 24) for m in re.finditer("[0-9a-f]+", text or "")),
     ]
-    spans = [(kind, start, end) for kind, (start, end), least in found if end - start >= least]
+    spans = [(kind, *match.span()) for kind, match, is_long_enough in found if is_long_enough]
     return sorted(spans, key=lambda span: span[1])
 
 
