@@ -10,6 +10,7 @@ from gaintree.operators.levels import UNLIMITED, Limits
 from gaintree.operators.parsing import TextFormat
 from gaintree.session import session_builder
 from gaintree.sources.folders import refuse_overlap
+from gaintree.sources.text import count_malformed
 
 
 def _positions(text: str) -> tuple[int, ...]:
@@ -62,3 +63,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         train_from_text(spark, args.input, args.output, layout, limits, args.strict)
     if test_output:
         export_holdout(spark, args.input, layout, test_output)
+    if args.drop_malformed:
+        print(f"Malformed lines dropped: {count_malformed(spark, args.input, layout)}")

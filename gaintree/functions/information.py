@@ -17,30 +17,31 @@ DEFAULT_Z = 0.69
 """Normal deviate of the customary 25% confidence level for pessimistic error estimates."""
 
 
-def total_bits(n: Column) -> Column:
-    """Aggregate: the entropy of the counts ``n`` times their sum, exactly 0 for a single count.
+def total_bits(n: str) -> Column:
+    """Aggregate: the entropy of the counts that the SQL ``n`` gives, times their sum.
 
     The usual one-pass form ``N log N - sum(n log n)`` cancels when one count is nearly all of
     ``N``. So the largest count's term is written with ``log1p`` of the rest, and only the others,
-    which are at most half of ``N``, take the usual form. The result is good to about 14 digits.
+    which are at most half of ``N``, take the usual form. The result is good to about 14 digits,
+    and exactly 0 for a single count.
     """
-    largest = F.max(n).cast("double")
-    rest = _sum_except(n.cast("double"), largest)
-    rest_terms = _sum_except(n * F.log2(n), largest * F.log2(largest))
-    largest_bits = largest * F.log1p(rest / largest) * (1 / math.log(2))
-    bits = largest_bits + rest * F.log2(largest + rest) - rest_terms
-    return F.when(F.count(n) > 1, bits).otherwise(0.0)
+    largest = f"double(max({n}))"
+    rest = _sum_except(f"double({n})", largest)
+    rest_terms = _sum_except(f"{n} * log2({n})", f"{largest} * log2({largest})")
+    largest_bits = f"{largest} * log1p({rest} / {largest}) / ln(2)"
+    bits = f"{largest_bits} + {rest} * log2({largest} + {rest}) - {rest_terms}"
+    return F.expr(f"if(count({n}) > 1, {bits}, 0D)")
 
 
-def _sum_except(term: Column, one_term: Column) -> Column:
-    """Aggregate: a sum without one of its terms. Whole parts are summed apart, which is exact."""
-    wholes = F.sum(F.rint(term)) - F.rint(one_term)
-    return wholes + (F.sum(term - F.rint(term)) - (one_term - F.rint(one_term)))
+def _sum_except(term: str, one_term: str) -> str:
+    """SQL for a sum without one of its terms. Whole parts are summed apart, which is exact."""
+    wholes = f"sum(rint({term})) - rint({one_term})"
+    return f"({wholes} + (sum({term} - rint({term})) - ({one_term} - rint({one_term}))))"
 
 
-def entropy(n: Column) -> Column:
-    """Aggregate: the entropy of the counts ``n``."""
-    return F.zeroifnull(total_bits(n) / F.sum(n))
+def entropy(n: str) -> Column:
+    """Aggregate: the entropy of the counts in the column ``n``."""
+    return F.coalesce(total_bits(n) / F.sum(n), F.lit(0.0))
 
 
 def gained_bits(split_bits: Column, residual_bits: Column) -> Column:

@@ -33,7 +33,7 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     """Each class with its share: ``(class_label, n_rows, n_total, share, entropy)``."""
     counts = class_counts(df, label)
     whole = counts.agg(
-        F.struct(F.sum("n_rows").alias("n_total"), entropy(F.col("n_rows")).alias("entropy"))
+        F.struct(F.sum("n_rows").alias("n_total"), entropy("n_rows").alias("entropy"))
     )
     return counts.withColumn("whole", whole.scalar()).selectExpr(
         "class_label", "n_rows", "whole.n_total", "n_rows / whole.n_total AS share", "whole.entropy"
@@ -55,7 +55,7 @@ def summarize_classes(
     summary = counts.groupBy(*by).agg(
         F.sum(n).alias("n_rows"),
         F.count("*").cast("int").alias("n_classes"),
-        entropy(n).alias("entropy"),
+        entropy("n_rows").alias("entropy"),
         majority(F.col("class_label"), n).alias("label"),
         F.max(n).alias("n_label"),
         *extras,
@@ -134,18 +134,17 @@ def score_counts(
     ).agg(
         F.expr("if(class_label IS NULL, sum(n_rows), NULL) AS n_value"),
         F.expr("if(class_label IS NULL, NULL, sum(n_rows)) AS n_class"),
-        total_bits(F.col("n_rows")).alias("cell_bits"),
+        total_bits("n_rows").alias("cell_bits"),
         *per_margin,
     )
-    n_value, n_class = F.col("n_value"), F.col("n_class")
     scores = margins.groupBy(*keys).agg(
         F.expr("sum(n_class) AS n_rows"),
         F.expr("count(n_class) AS n_classes"),
         F.expr("max(n_class) AS n_label"),
         F.expr("count(n_value) AS n_values"),
-        majority(F.col("class_label"), n_class).alias("label"),
-        entropy(n_class).alias("entropy"),
-        total_bits(n_value).alias("split_bits"),
+        majority(F.col("class_label"), F.col("n_class")).alias("label"),
+        entropy("n_class").alias("entropy"),
+        total_bits("n_value").alias("split_bits"),
         F.expr("sum(if(n_class IS NULL, 0, cell_bits)) AS residual_bits"),
         *per_attribute,
     )

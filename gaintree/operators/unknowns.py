@@ -76,15 +76,15 @@ def _score(counts: DataFrame) -> DataFrame:
     cells = counts.groupBy("node", "attr", "attr_value", "class_label").agg(
         F.expr("sum(n_rows * share) AS n_rows"), F.expr("attr_value IS NOT NULL AS is_known")
     )
-    of_value = F.expr("if(attr_value IS NULL, NULL, n_value)")
+    of_value = "if(attr_value IS NULL, NULL, n_value)"
     gained = gained_bits(total_bits(of_value), F.expr("sum(if(n_class IS NULL, 0, known_bits))"))
     scores = score_counts(
         cells,
         ["node"],
-        per_margin=[total_bits(F.expr("if(is_known, n_rows, NULL)")).alias("known_bits")],
+        per_margin=[total_bits("if(is_known, n_rows, NULL)").alias("known_bits")],
         per_attribute=[
-            F.sum(of_value).alias("known"),
-            F.count(of_value).alias("n_branches"),
+            F.expr(f"sum({of_value}) AS known"),
+            F.expr(f"count({of_value}) AS n_branches"),
             (gained / F.sum("n_value")).alias("known_gain"),
             majority(F.col("class_label"), F.round("n_class", _WEIGHT_DECIMALS)).alias("heaviest"),
         ],

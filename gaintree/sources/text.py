@@ -70,13 +70,22 @@ def read_labeled_text(
 
     ``keep`` names columns of :func:`read_lines` to pass on.
     """
+    lines = _data_lines(spark, path, layout)
+    names = None if layout.n_attributes is None else attribute_names(layout.n_attributes)
+    return to_labeled_table(lines, names, layout.on_malformed, layout.numeric, keep)
+
+
+def count_malformed(spark: SparkSession, path: str, layout: TextFormat) -> int:
+    """How many lines :func:`read_labeled_text` drops, not counting blank ones and the header."""
+    n_lines = _data_lines(spark, path, layout).where("NOT is_blank").count()
+    return n_lines - read_labeled_text(spark, path, layout).count()
+
+
+def _data_lines(spark: SparkSession, path: str, layout: TextFormat) -> DataFrame:
     lines = read_delimited(spark, path, layout.sep, layout.split_whitespace, layout.header)
     if layout.header:
         lines = drop_header(lines)
-    if layout.has_id:
-        lines = drop_id(lines)
-    names = None if layout.n_attributes is None else attribute_names(layout.n_attributes)
-    return to_labeled_table(lines, names, layout.on_malformed, layout.numeric, keep)
+    return drop_id(lines) if layout.has_id else lines
 
 
 def write_text(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -77,7 +77,7 @@ def test_output_must_not_contain_the_input(spark, tmp_path, source, out):
 
 
 @pytest.mark.usefixtures("spark")
-def test_command_line_trains_exports_and_replaces_output(tmp_path):
+def test_command_line_trains_exports_and_replaces_output(tmp_path, capsys):
     path, out = text_file(tmp_path, WEATHER), tmp_path / "input"
     main([path, str(out), ",", "1", "1", "4,5", "--max-depth", "1", "--export-test"])
     assert lines_in(out) == ["4=<84.0:yes", "4=>84.0:no"]
@@ -87,6 +87,7 @@ def test_command_line_trains_exports_and_replaces_output(tmp_path):
     path = text_file(tmp_path, "a b;yes\nbroken\n")
     main([path, str(out), ";", "2", "0", "--prepare-only", "--keep-spaces", "--drop-malformed"])
     assert lines_in(out) == ["a b yes"]
+    assert "Malformed lines dropped: 1" in capsys.readouterr().out
 
 
 def test_a_short_first_line_does_not_discard_the_good_ones(spark, tmp_path, caplog):
