@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 _ROWS_PER_MEGABYTE = 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 
 def batch_udf(
@@ -23,14 +25,23 @@ def batch_udf(
 
     The kernel returns one value of the DDL type ``result`` per row: an array, a list or, for a
     struct, a dictionary of those. A single larger value is passed whole.
+
+    A batch of Spark's default size is held several times over outside the executor's heap. So
+    unless the session has chosen a batch size, a small one is set.
     """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
     spark_type = T.DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and would otherwise keep the models and buffers of earlier tasks.
+        gc.collect()
         for batch in batches:
             for part in slices(batch, megabytes):
                 yield _as_arrow(kernel(part), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, spark_type)
 
