@@ -1,32 +1,37 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Equal vectors are merged first. Every other one goes to its home cell and some neighbouring cells in
-each of several E8 tables, where its cosine with the cell's residents is computed. Pairs never leave
-the task: it returns a link count and one spanning link per vector. A crowded cell is cut into tiles
-of bounded size, none of which is skipped.
+1. Equal vectors are merged. A crowd of nearly equal ones becomes a *ball*: a leader, a weight and
+   a radius. Balls and all remaining vectors are the *nodes*.
+2. In each of several E8 tables, a node goes to its home cell and some neighbouring cells, where its
+   cosine with the residents is computed. Pairs never leave the task: it returns a link count and
+   one spanning link per node. A large cell is cut into tiles of bounded size.
+3. The triangle inequality decides for a whole ball at once, so a crowd costs about as much as its
+   size and not its square. Only where it leaves a doubt are the ball's members compared singly.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
-from gaintree.llm.batches import as_lists, as_matrix, batch_udf
+from gaintree.llm.batches import as_lists, batch_udf
 from gaintree.llm.columns import column, is_finite_vector
-from gaintree.llm.components import connected_components, local_components
-from gaintree.llm.lattice import LatticeTable, meet, plan_tables
+from gaintree.llm.components import connected_components
+from gaintree.llm.cosines import FINDINGS, Cosines
+from gaintree.llm.lattice import LatticeTable, plan_tables
 from gaintree.llm.tables import Lookup, stage
 from gaintree.llm.tiles import compare_in_tiles
 from gaintree.operators.staging import union_all
 
-_TABLES_PER_PASS = 8
-_STRIPE_ROWS = 64
 _MIN_TILE_ROWS = 256
+_NODE = ("node", "id", "vector", "weight", "radius")
 
 
 def dedup_embeddings(
@@ -51,46 +56,36 @@ def dedup_embeddings(
     make up for it.
 
     Vectors that are null, empty or zero, hold a null or non-finite component, or have no id link
-    with nothing and are kept. A shorter vector is padded with zeros. Repeated rows link with each
-    other, and linked rows that share an id share a component.
+    with nothing and are kept. A shorter vector is padded with zeros. An id names one vector:
+    repeated rows link with each other, and rows that share an id share their links.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-    vector = F.col("vector")
-    rows = vectors.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
-    usable = F.col("id").isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
-    digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
-    rows = rows.withColumn("key", F.when(usable, digest))
+    rows = vectors.select(column(id_col).cast("long"), column(vector_col)).toDF("id", "vector")
+    own_id, vector = F.col("id"), F.col("vector")
+    usable = own_id.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
+    # Rows that take no part get keys of their own, so that they do not meet in one task.
+    high = F.when(usable, F.xxhash64(vector)).otherwise(own_id).alias("high")
+    low = F.when(usable, F.xxhash64(F.lit(1), vector)).alias("low")
+    rows = rows.withColumn("key", F.struct(high, low))
     distinct = stage(
-        rows.where("key IS NOT NULL")
+        rows.where(usable)
         .groupBy("key", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_uses")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+        .selectExpr("*", "id AS node", "0D AS radius"),
         width=F.max(F.size("vector")),
     )
+
     width = max(distinct.facts["width"] or 0, 2)
-    tables = plan_tables(width, distinct.n_rows / cell_rows, threshold, recall, n_probes, seed)
     task_share = distinct.n_rows // parallelism(vectors.sparkSession)
-    tile_rows = min(tile_rows, max(task_share, _MIN_TILE_ROWS))
-    found = union_all(
-        _links(distinct.df, tables[: first + _TABLES_PER_PASS], first, threshold, tile_rows)
-        for first in range(0, len(tables), _TABLES_PER_PASS)
+    search = _Search(
+        Cosines(width, threshold),
+        plan_tables(width, distinct.n_rows / cell_rows, threshold, recall, n_probes, seed),
+        crowd_rows=tile_rows,
+        tile_rows=min(tile_rows, max(task_share, _MIN_TILE_ROWS)),
     )
-
-    components = connected_components(found.where("a != b").select("a", "b"))
-    counts = found.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    classes = Lookup(
-        distinct.df.join(counts, "key", "left")
-        .join(components, "id", "left")
-        .selectExpr(
-            "key",
-            "n_uses",
-            "zeroifnull(n_links) + n_uses - 1 AS n_links",
-            "coalesce(component_id, id) AS root",
-        )
-    )
-    # Rows that take no part have no key. One of their own keeps them from meeting in one task.
-    own_key = F.coalesce("key", F.struct(F.col("id").alias("high"), F.lit(None).alias("low")))
-    judged = classes.attach(rows, own_key, F.col("id"), "left", n_links="n_links", root="root")
+    results = Lookup(search.run(distinct.df))
+    judged = results.attach(rows, F.col("key"), own_id, "left", n_links="n_links", root="root")
     return judged.selectExpr(
         "id AS vec_id",
         "zeroifnull(n_links) AS n_links",
@@ -99,86 +94,140 @@ def dedup_embeddings(
     )
 
 
-def _links(
-    distinct: DataFrame, tables: list[LatticeTable], first: int, threshold: float, tile_rows: int
-) -> DataFrame:
-    """Staged ``(key, a, b, n_links)`` for the pairs that first meet in ``tables[first:]``.
+@dataclass(frozen=True)
+class _Search:
+    """The steps on distinct vectors ``(key, vector, id, weight, node, radius)``."""
+
+    cosines: Cosines
+    tables: list[LatticeTable]
+    crowd_rows: int
+    tile_rows: int
+
+    def run(self, distinct: DataFrame) -> DataFrame:
+        """``(key, n_uses, n_links, root)`` for every distinct vector."""
+        placed = self._gather_balls(distinct)
+        has_balls = placed is not distinct
+        nodes = placed.where("radius = 0").selectExpr(*_NODE, "1L AS n_uses", "id AS least_id")
+        if has_balls:
+            nodes = nodes.unionByName(stage(_balls(placed)).df)
+
+        found = self._probe(nodes)
+        doubts = found.where("n_links = 0")
+        settled = self._settle(doubts, nodes, placed) if has_balls else doubts.limit(0)
+        links = found.union(settled).where("n_links > 0").select("a", "b")
+        links = links.union(nodes.select("least_id", "node")).where("a != b")
+        components = connected_components(links)
+        of_node = Lookup(
+            nodes.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
+            .join(components, "id", "left")
+            .selectExpr(
+                "id AS key",
+                "n_uses",
+                "zeroifnull(n_links) + weight - 1 AS n_links",
+                "coalesce(component_id, id) AS root",
+            )
+            .groupBy("key", "root")
+            .agg(F.sum("n_uses").alias("n_uses"), F.max("n_links").alias("n_links"))
+        )
+        own = placed.join(settled.groupBy("id").agg(F.sum("n_links").alias("own")), "id", "left")
+        return of_node.attach(own, F.col("node"), F.col("id"), n="n_links", root="root").selectExpr(
+            "key", "weight AS n_uses", "n + zeroifnull(own) AS n_links", "root"
+        )
 
-    Taking a few tables at a time bounds the shuffle files that exist at once.
-    """
-    width, per_table = len(tables[0].planes), tables[0].n_probes + 1
-
-    def all_cells(batch: pa.Array) -> pa.Array:
-        points, norms = _scaled(batch, width)
-        cells = np.hstack([table.cells(points / norms[:, None]) for table in tables[first:]])
-        return as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
-
-    cells = F.posexplode(batch_udf(all_cells, "array<long>")("vector")).alias("place", "cell")
-    members = (
-        distinct.select("key.*", "id", "n_uses", "vector", cells)
-        .withColumn("table", F.expr(f"{first} + place div {per_table}"))
-        .withColumns(
-            {
-                "bucket": F.xxhash64("table", "cell"),
-                "member_key": F.col("high"),
-                "is_target": F.col("place") % per_table == 0,
+    def _gather_balls(self, placed: DataFrame) -> DataFrame:
+        """Put the vectors that lie close to the leader of a crowded cell into its ball.
+
+        Within a third of the threshold angle, members link with each other, and with those of a
+        ball whose leader is as close. Further tables are tried while they gather enough to pay.
+        """
+        cell, own_id, n_gathered = F.col("cell"), F.col("id"), 0
+        for table in self.tables:
+            loose = placed.where("radius = 0").withColumn("cell", self._cells([table])[0])
+            sizes = loose.groupBy(cell.alias("key")).agg(F.count("*").alias("n_uses"))
+            crowded = Lookup(sizes.where(F.col("n_uses") > self.crowd_rows))
+            if not crowded.n_rows:
+                break
+            leader = F.min_by(F.struct("id", "vector"), F.xxhash64("key", cell)).alias("leader")
+            crowds = crowded.attach(loose, cell, own_id, n_uses="n_uses")
+            leaders = Lookup(crowds.groupBy(cell, "n_uses").agg(leader).withColumn("key", cell))
+            pair = F.struct("vector", F.coalesce("leader.vector", "vector").alias("other"))
+            angle = batch_udf(self.cosines.angles, "double")(pair)
+            joins = F.col("leader").isNotNull() & (3 * angle <= math.acos(self.cosines.threshold))
+            ball = {
+                "node": F.when(joins, F.col("leader.id")).otherwise(own_id),
+                "radius": F.when(joins, angle).otherwise(0.0),
             }
+            loose = leaders.attach(loose, cell, own_id, "left", leader="leader").withColumns(ball)
+            staged = stage(
+                loose.select(placed.columns).union(placed.where("radius > 0")),
+                n_gathered=F.count_if(F.col("node") != own_id),
+            )
+            if staged.facts["n_gathered"] - n_gathered <= self.crowd_rows // 2:
+                break
+            placed, n_gathered = staged.df, staged.facts["n_gathered"]
+        return placed
+
+    def _cells(self, tables: list[LatticeTable]) -> Column:
+        units = self.cosines.units
+
+        def cells_of(vectors: pa.Array) -> pa.Array:
+            points = units(vectors)
+            cells = np.hstack([table.cells(points) for table in tables])
+            return as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
+
+        return batch_udf(cells_of, "array<long>")("vector")
+
+    def _probe(self, nodes: DataFrame) -> DataFrame:
+        """The findings in all cells. One table at a time bounds the shuffle files that exist."""
+
+        def visits(tables: list[LatticeTable]) -> DataFrame:
+            cells = nodes.select("*", F.posexplode(self._cells(tables)).alias("place", "bucket"))
+            is_home = f"place % {tables[0].n_probes + 1} = 0 AS is_target"
+            return cells.selectExpr(*_NODE, "bucket", is_home)
+
+        large = self._large_buckets(visits(self.tables))
+        return union_all(
+            self._compare(visits([table]), large, self.tables[: number + 1])
+            for number, table in enumerate(self.tables)
         )
-        .drop("place", "cell")
-    )
-    crowded = Lookup(
-        members.groupBy(F.col("bucket").alias("key"))
-        .agg(F.count("*").alias("n_uses"), F.count_if("is_target").alias("n_residents"))
-        .where(F.col("n_uses") > tile_rows)
-        .withColumn("n_across", F.ceil(F.col("n_uses") / tile_rows))
-        .withColumn("n_down", F.greatest(F.ceil(F.col("n_residents") / tile_rows), F.lit(1)))
-    )
-    members = crowded.attach(
-        members, F.col("bucket"), F.col("high"), "left", n_across="n_across", n_down="n_down"
-    ).fillna(1, ["n_across", "n_down"])
-    kernel = partial(_link_tile, tables=tables, threshold=threshold)
-    found = compare_in_tiles(members, kernel, ["high", "low", "a", "b", "n_links"])
-    merged = found.groupBy(F.struct("high", "low").alias("key"), "a", "b")
-    return stage(merged.agg(F.sum("n_links").alias("n_links"))).df
-
-
-def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors in double precision, scaled by powers of two against overflow, and their norms."""
-    points = as_matrix(vectors, width).astype(np.float64)
-    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    return points, np.sqrt((points * points).sum(axis=1))
-
 
-def _link_tile(tile: pa.Table, tables: list[LatticeTable], threshold: float) -> np.ndarray:
-    """Per linked vector: its digest, an id that it is connected to, its own id, and its links.
+    def _settle(self, doubts: DataFrame, nodes: DataFrame, placed: DataFrame) -> DataFrame:
+        """The findings between each ball's members and those of the nodes in doubt about it."""
+        roles = doubts.selectExpr("stack(2, a, a, b, a) AS (key, bucket)").groupBy("key")
+        sizes = nodes.groupBy(F.col("node").alias("key")).agg(F.sum("n_uses").alias("n_uses"))
+        roles = Lookup(roles.agg(F.collect_set("bucket").alias("buckets")).join(sizes, "key"))
+        if not roles.n_rows:
+            return doubts
+        members = roles.attach(placed, F.col("node"), F.col("id"), buckets="buckets")
+        members = members.withColumn("radius", F.lit(0.0))
+        members = members.select(*_NODE, F.explode("buckets").alias("bucket"))
+        members = members.withColumn("is_target", F.expr("node = bucket"))
+        return self._compare(members, self._large_buckets(members), [])
+
+    def _large_buckets(self, members: DataFrame) -> Lookup:
+        return Lookup(
+            members.groupBy(F.col("bucket").alias("key"))
+            .agg(F.count("*").alias("n_uses"), F.count_if("is_target").alias("n_targets"))
+            .where(F.col("n_uses") > self.tile_rows)
+            .withColumn("n_across", F.ceil(F.col("n_uses") / self.tile_rows))
+            .withColumn("n_down", F.greatest(F.ceil(F.col("n_targets") / self.tile_rows), F.lit(1)))
+        )
 
-    A pair may meet in several tables, and twice in one. It is counted where it meets first.
-    """
-    nothing = np.empty((0, 5), np.int64)
-    if len(tile) < 2 or not len(sought := np.flatnonzero(tile["sought"])):
-        return nothing
-    seeks, (points, norms) = np.flatnonzero(tile["seeks"]), _scaled(tile["vector"], len(tables[0].planes))
-    high, low, ids, copies = (np.asarray(tile[name]) for name in ("high", "low", "id", "n_uses"))
-    targets, cells = points[sought].T, []
-    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for start in range(0, len(seeks), _STRIPE_ROWS):
-        stripe = seeks[start : start + _STRIPE_ROWS]
-        close = points[stripe] @ targets / np.outer(norms[stripe], norms[sought]) >= threshold
-        rows, columns = np.nonzero(close & (stripe[:, None] != sought))
-        if not len(rows):
-            continue
-        a, b = stripe[rows], sought[columns]
-        so_far = tables[: tile["table"][0].as_py() + 1]
-        cells = cells or [table.cells(points / norms[:, None]) for table in so_far]
-        for earlier in cells[:-1]:
-            is_new = ~meet(earlier[a], earlier[b])
-            a, b = a[is_new], b[is_new]
-        once = (high[a] < high[b]) | (cells[-1][b] != cells[-1][a, :1]).all(axis=1)
-        a, b = a[once], b[once]
-        np.add.at(n_links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
-        roots = local_components(len(tile), roots[a], roots[b])[roots]
-    if not n_links.any():
-        return nothing
-    smallest = ids.copy()
-    np.minimum.at(smallest, roots, ids)
-    return np.column_stack([high, low, smallest[roots], ids, n_links])[n_links > 0]
+    def _compare(self, members: DataFrame, large: Lookup, tables: list[LatticeTable]) -> DataFrame:
+        members = large.attach(
+            members, F.col("bucket"), F.col("id"), "left", n_across="n_across", n_down="n_down"
+        )
+        members = members.fillna(1, ["n_across", "n_down"]).withColumn("member_key", F.col("id"))
+        kernel = partial(self.cosines.link_tile, tables=tables)
+        return stage(compare_in_tiles(members, kernel, FINDINGS)).df
+
+
+def _balls(placed: DataFrame) -> DataFrame:
+    members = placed.where("radius > 0").withColumnRenamed("id", "member")
+    return members.groupBy("node", F.col("node").alias("id")).agg(
+        F.expr("first(if(member = node, vector, NULL), true) AS vector"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("max(radius) AS radius"),
+        F.expr("count(*) AS n_uses"),
+        F.expr("min(member) AS least_id"),
+    )
