@@ -13,11 +13,11 @@ from itertools import product
 
 import numpy as np
 
-_NEAR_SPREAD = 0.1
-"""How far apart two vectors at the threshold are projected, per coordinate, in lattice units."""
+_NEAR_SPREAD = 0.14
+"""The most that two vectors at the threshold are projected apart, per coordinate."""
 
 _TRIAL_PAIRS = 4000
-_MIN_BLOCKS = 2
+_MIN_CELLS = 64
 
 _CANDIDATES = np.array([*product((-1, 0, 1), repeat=8), *product((-0.5, 0.5), repeat=8)])
 ROOTS = _CANDIDATES[((_CANDIDATES**2).sum(axis=1) == 2) & (_CANDIDATES.sum(axis=1) % 2 == 0)]
@@ -73,15 +73,20 @@ def plan_tables(
 ) -> list[LatticeTable]:
     """Tables that spread unrelated vectors over ``n_cells`` or more, and reach ``recall``.
 
-    Tables are added until that share of random pairs at exactly the cosine ``threshold`` meet in
-    one of them. Closer pairs meet more often.
+    Both are measured on random pairs. Tables are added until that share of the pairs at exactly
+    the cosine ``threshold`` meet in one of them. Closer pairs meet more often.
     """
-    random = np.random.default_rng(seed)
+    random, n_cells = np.random.default_rng(seed), max(n_cells, _MIN_CELLS)
+    start, apart = random.uniform(0, 2, (_TRIAL_PAIRS, 8)), random.normal(size=(_TRIAL_PAIRS, 8))
+
+    def cells_per_block(scale: float) -> float:
+        together = nearest_point(start) == nearest_point(start + math.sqrt(2) * scale * apart)
+        return _TRIAL_PAIRS / (together.all(axis=1).sum() + 1)
+
     scale = _NEAR_SPREAD / max(math.sqrt(2 - 2 * threshold), 0.05)
-    # A cell has volume 1, and a second moment of 0.0717 per coordinate that blurs the projection.
-    cells_per_block = (4 * math.pi * (scale**2 + 0.0717)) ** 4
-    n_blocks = math.ceil(math.log(max(n_cells, 1)) / math.log(max(cells_per_block, 2)))
-    size = 8 * max(n_blocks, _MIN_BLOCKS)
+    n_blocks = math.ceil(math.log(n_cells, cells_per_block(scale)))
+    while cells_per_block(0.97 * scale) ** n_blocks >= n_cells:
+        scale *= 0.97
 
     a, aside = _normalized(random.normal(size=(2, _TRIAL_PAIRS, width)))
     aside = _normalized(aside - a * (a * aside).sum(axis=1, keepdims=True))
@@ -89,9 +94,9 @@ def plan_tables(
     tables: list[LatticeTable] = []
     while len(a) > (1 - recall) * _TRIAL_PAIRS:
         table = LatticeTable(
-            _on_grid(scale * random.normal(size=(width, size)), 8),
-            _on_grid(random.uniform(0, 2, size), 8),
-            random.integers(-(2**63), 2**63, size),
+            _on_grid(scale * random.normal(size=(width, 8 * n_blocks)), 8),
+            _on_grid(random.uniform(0, 2, 8 * n_blocks), 8),
+            random.integers(-(2**63), 2**63, 8 * n_blocks),
             n_probes,
         )
         missed = ~meet(table.cells(a), table.cells(b))
