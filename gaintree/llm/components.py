@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.llm.tables import Lookup, stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 100_000) -> DataFrame:
     """Return ``(id, component_id)`` for every id that occurs in the links ``(a, b)``.
 
     ``component_id`` is the smallest id reachable. In each pass every id picks its smallest
     neighbour as parent, links move to the parents of their ends, and ids move up to their
     grandparents (Liu and Tarjan, 2019). Chains shrink geometrically, and stars take one pass.
+    Once at most ``task_links`` links remain between parents, one task resolves those.
     """
     a, b = F.col("a"), F.col("b")
     while True:
@@ -32,11 +36,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if not between.n_rows:
             return parents.df.selectExpr("key AS id", "parent AS component_id")
+        if between.n_rows <= task_links:
+            roots = stage(between.df.repartition(1).mapInArrow(_resolve, "parent long, root long"))
+            resolved = parents.df.join(F.broadcast(roots.df), "parent", "left")
+            return resolved.selectExpr("key AS id", "coalesce(root, parent) AS component_id")
         children = parents.df.selectExpr("parent AS a", "key AS b")
         lifted = parents.attach(children, a, b, up_a="parent").selectExpr("up_a AS a", "b")
         links = stage(lifted.unionByName(between.df)).df
 
 
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.concatenate(pa.Table.from_batches(batches).columns)
+    ids, numbers = np.unique(ends, return_inverse=True)
+    roots = ids[local_components(len(ids), *numbers.reshape(2, -1))]
+    yield pa.record_batch([ids, roots], names=["parent", "root"])
+
+
 def local_components(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes ``0 .. n_nodes - 1``, the smallest that the links ``a, b`` reach."""
     roots = np.arange(n_nodes)

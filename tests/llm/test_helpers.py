@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaintree.llm.components import connected_components
@@ -16,10 +17,12 @@ from tests.compare import assert_same_rows
 from tests.llm.rows import smallest_reachable
 
 
-def test_components_of_long_chains_and_a_star(spark):
+@pytest.mark.parametrize("task_links", [0, 100_000])
+def test_components_of_long_chains_and_a_star(spark, task_links):
     shuffled = random.Random(0).sample(range(-100, 100), 200)
     links = [*pairwise(shuffled), *pairwise(range(100, 300)), *((999, i) for i in range(300, 1000))]
-    found = connected_components(literal_table(spark, links + links[:9], "a long, b long"))
+    table = literal_table(spark, links + links[:9], "a long, b long")
+    found = connected_components(table, task_links)
     assert_same_rows(found, smallest_reachable(range(-100, 1000), links).items())
 
 
