@@ -6,18 +6,20 @@
 3. A star misses links between members that are unlike its centre. So a bucket whose other members
    still lie in several components stays open. Members that provably share too little with other
    components leave it, which empties the buckets that a common passage causes.
-4. What remains is settled exactly inside tasks, in tiles of bounded size that return only a
-   spanning link per merged component.
+4. Buckets that are still crowded get a new star, centred on their smallest set, for as long as
+   that halves the crowd. What remains is settled exactly inside tasks, in tiles of bounded size
+   that return only a spanning link per merged component.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.llm.batches import as_lists, batch_udf, slices
@@ -26,7 +28,6 @@ from gaintree.llm.components import connected_components, local_components
 from gaintree.llm.shingles import band_keys, overlaps, shingle_sets, signatures
 from gaintree.llm.tables import Lookup, stage
 from gaintree.llm.tiles import compare_in_tiles
-from gaintree.operators.staging import Staged
 
 _SHINGLES_PER_TILE_ROW = 1000
 
@@ -113,8 +114,9 @@ def find_near_duplicates(
         .where("n_uses > 1 OR root != id")
         .selectExpr("digest AS key", "n_uses", "root")
     )
-    linked = classes.attach(sketches.where(takes_part), F.col("digest"), F.col("id"), "left", root="root")
-    return linked.unionByName(sketches.where(~takes_part), allowMissingColumns=True).selectExpr(
+    linked, alone = sketches.where(takes_part), sketches.where(~takes_part)
+    linked = classes.attach(linked, F.col("digest"), F.col("id"), "left", root="root")
+    return linked.unionByName(alone, allowMissingColumns=True).selectExpr(
         "id AS doc_id",
         "n AS n_shingles",
         "coalesce(root, id) AS component_id",
@@ -155,16 +157,28 @@ def _components(distinct: DataFrame, rows: DataFrame, minhash: MinHash) -> DataF
     edges = spokes.selectExpr("centre AS a", "id AS b").distinct()
     ends = edges.selectExpr("explode(array(a, b)) AS id").groupBy("id").count()
     texts = Lookup(rows.join(ends, "id").distinct().toDF("key", "text", "n_uses"))
-
+    components, n_crowded = connected_components(_confirmed(edges, texts, minhash)), math.inf
+
+    while (members := _open_members(spokes, components, texts, minhash)) is not None:
+        layout = _tile_layout(members, minhash.tile_rows)
+        if not layout.n_rows:
+            break
+        parts = {name: name for name in ("main_root", "centre", "n_across", "n_down")}
+        spokes = layout.attach(members, F.col("bucket"), F.col("id"), **parts)
+        if not 0 < layout.facts["n_crowded"] <= n_crowded / 2:
+            return connected_components(_tile_links(spokes, texts, minhash).union(components))
+        n_crowded = layout.facts["n_crowded"]
+        edges = spokes.where("n_down > 1 AND root != centre.root")
+        edges = edges.selectExpr("centre.id AS a", "id AS b").distinct()
+        components = connected_components(_confirmed(edges, texts, minhash).union(components))
+    return components
+
+
+def _confirmed(edges: DataFrame, texts: Lookup, minhash: MinHash) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     pairs = texts.attach(texts.attach(edges, b, a, text_b="text"), a, b, text_a="text")
-    confirmed = batch_udf(minhash.confirm, "boolean")(F.struct("text_a", "text_b"))
-    components = connected_components(stage(pairs.where(confirmed).select("a", "b")).df)
-
-    missed = _missed_links(stage(_with_roots(spokes.drop("centre"), components)).df, texts, minhash)
-    if missed is None or not missed.n_rows:
-        return components
-    return connected_components(missed.df.union(components))
+    is_link = batch_udf(minhash.confirm, "boolean")(F.struct("text_a", "text_b"))
+    return stage(pairs.where(is_link).select("a", "b")).df
 
 
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -172,38 +186,59 @@ def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("component_id", "id")).drop("component_id")
 
 
-def _missed_links(members: DataFrame, texts: Lookup, minhash: MinHash) -> Staged | None:
-    """Links ``(a, b)`` between the components that ``(bucket, id, n, root)`` still keeps apart."""
-    bucket, member = F.col("bucket"), F.col("id")
-    mixed = _mixed_buckets(members, minhash)
+def _open_members(
+    spokes: DataFrame, components: DataFrame, texts: Lookup, minhash: MinHash
+) -> DataFrame | None:
+    """The ``(bucket, id, n, root)`` that may still link with another component, if any might."""
+    bucket, member, n, shared = map(F.col, ("bucket", "id", "n", "shared"))
+    members = stage(_with_roots(spokes.select(bucket, member, n), components)).df
+    mixed = Lookup(
+        members.groupBy(bucket.alias("key"))
+        .agg(
+            F.expr("count(*) AS n_uses"),
+            F.expr("min(n) AS least_n"),
+            F.expr("min(root) != max(root) AS is_mixed"),
+        )
+        .where("is_mixed")
+    )
     if not mixed.n_rows:
         return None
     members = stage(mixed.attach(members, bucket, member, least_n="least_n")).df
     reach = _shared_shingles(members, texts, minhash)
     members = reach.attach(members, F.col("root"), member, shared="shared")
-    could_link = minhash.is_link(F.col("shared"), F.col("n"), F.col("least_n"))
-    members = stage(members.where(could_link & (100 * F.col("shared") >= minhash.percent * F.col("n")))).df
+    # The best conceivable partner holds all the shared shingles and as few others as it can.
+    return stage(members.where(minhash.is_link(shared, n, F.greatest(shared, "least_n")))).df
+
+
+def _tile_links(members: DataFrame, texts: Lookup, minhash: MinHash) -> DataFrame:
+    roles = "id AS member_key", "root != main_root AS is_target"
+    members = texts.attach(members, F.col("id"), F.col("bucket"), text="text")
+    members = members.selectExpr("bucket", "n_across", "n_down", "root", "text", *roles)
+    return stage(compare_in_tiles(members, minhash.link_tile, ["a", "b"]).distinct()).df
 
-    mixed = _mixed_buckets(members, minhash)
-    if not mixed.n_rows:
-        return None
-    members = mixed.attach(members, bucket, member, n_across="n_parts", n_down="n_parts")
-    members = texts.attach(members, member, bucket, text="text").selectExpr(
-        "bucket", "id AS member_key", "true AS is_target", "n_across", "n_down", "root", "text"
-    )
-    return stage(compare_in_tiles(members, minhash.link_tile, ["a", "b"]).distinct())
 
+def _tile_layout(members: DataFrame, tile_rows: int) -> Lookup:
+    """Per bucket with several components: the largest, the smallest set, and the tiles each way.
 
-def _mixed_buckets(members: DataFrame, minhash: MinHash) -> Lookup:
-    """The buckets with more than one component, their smallest set size and their tile count."""
-    load = F.sum(1 + F.col("n") / _SHINGLES_PER_TILE_ROW)
-    buckets = members.groupBy(F.col("bucket").alias("key")).agg(
-        F.count("*").alias("n_uses"),
-        F.min("n").alias("least_n"),
-        F.ceil(load / minhash.tile_rows).alias("n_parts"),
-        (F.min("root") != F.max("root")).alias("is_mixed"),
+    The largest component need not meet itself, so only the others are targets. A crowd of near
+    copies beside a few strays is thus cut into many small tiles, at a cost linear in its size.
+    """
+    loads = members.groupBy(F.col("bucket").alias("key"), "root").agg(
+        F.expr("count(*) AS n_uses"),
+        F.expr(f"sum(1 + n div {_SHINGLES_PER_TILE_ROW}) AS load"),
+        F.expr("min(struct(n, id, root)) AS centre"),
+    )
+    buckets = loads.groupBy("key").agg(
+        F.expr("sum(n_uses) AS n_uses"),
+        F.expr("max(struct(load, root)).root AS main_root"),
+        F.expr("min(centre) AS centre"),
+        F.expr("sum(load) AS load"),
+        F.expr("sum(load) - max(load) AS strays"),
     )
-    return Lookup(buckets.where("is_mixed").drop("is_mixed"))
+    side = f"least(greatest(strays, {tile_rows} / 8), {tile_rows})"
+    parts = f"ceil(load / {side}) AS n_across", f"ceil(strays / {tile_rows}) AS n_down"
+    n_crowded = F.expr("sum(if(n_down > 1, strays, 0))")
+    return Lookup(buckets.where("strays > 0").selectExpr("*", *parts), n_crowded=n_crowded)
 
 
 def _shared_shingles(members: DataFrame, texts: Lookup, minhash: MinHash) -> Lookup:
