@@ -7,6 +7,7 @@ to their margins, trusting each classifier as far as it was right about that lan
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,12 +66,12 @@ def fit_language_model(
 
     Each serves twice, whole and as a short excerpt, so that short texts are learned as well. Rows
     without a language or a letter are left out, and repeated rows count once. Executors compute
-    the features; ``8 * max_docs * n_features`` bytes of them are collected.
+    the features, which are collected compressed and fill ``8 * max_docs * n_features`` bytes.
     """
 
     def both_views(texts: pa.Array) -> list[bytes]:
         views = ([text, text[len(text) // 2 :][:_EXCERPT_CHARS]] for text in texts.to_pylist())
-        return [_features(pair, n_features).tobytes() for pair in views]
+        return [zlib.compress(_features(pair, n_features).tobytes(), 1) for pair in views]
 
     rows = docs.select(
         column(id_col).alias("id"),
@@ -79,11 +80,13 @@ def fit_language_model(
     )
     packed = batch_udf(both_views, "binary")(text_of("text")).alias("features")
     sample = balanced_sample(rows, max_docs, packed).collect()
-    features = np.frombuffer(b"".join(row.features for row in sample), np.float32)
-    features = features.reshape(-1, n_features)
-    usable = features.any(axis=1)
-    labels = np.repeat(np.array([row.label for row in sample], object), 2)
-    return _fit(features[usable], labels[usable])
+    features, labels = np.empty((2 * len(sample), n_features), np.float32), []
+    for row in sample:
+        for view in np.frombuffer(zlib.decompress(row.features), np.float32).reshape(2, -1):
+            if view.any():
+                features[len(labels)] = view
+                labels.append(row.label)
+    return _fit(features[: len(labels)], np.array(labels, object))
 
 
 def identify_language(
