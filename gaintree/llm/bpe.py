@@ -20,9 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from gaintree.functions.values import column
 from gaintree.llm.batches import as_lists, batch_udf, concatenated, slices, starts_of
 from gaintree.llm.bpe_words import WordSplitter
-from gaintree.llm.columns import column, text_of, with_fields
+from gaintree.llm.columns import text_of, with_fields
 
 _MEGABYTES_PER_TRIE = 10
 _REMEMBERED_PAIRS = 300_000

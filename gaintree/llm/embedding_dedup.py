@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
+from gaintree.functions.values import column
 from gaintree.llm.batches import as_lists, batch_udf
-from gaintree.llm.columns import column, is_finite_vector
+from gaintree.llm.columns import is_finite_vector
 from gaintree.llm.components import connected_components
 from gaintree.llm.cosines import FINDINGS, Cosines
 from gaintree.llm.lattice import LatticeTable, plan_tables

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
+from gaintree.functions.values import column
 from gaintree.llm.batches import as_matrix
-from gaintree.llm.columns import column, is_finite_vector
+from gaintree.llm.columns import is_finite_vector
 from gaintree.llm.tables import stage
 from gaintree.operators.staging import Staged
 

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gaintree.functions.values import column
 from gaintree.llm.batches import batch_udf
-from gaintree.llm.columns import column, text_of, with_fields
+from gaintree.llm.columns import text_of, with_fields
 from gaintree.llm.training import balanced_sample, minimize, sigmoid
 
 UNDETERMINED = "und"

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.functions.values import column
 from gaintree.llm.batches import as_lists, batch_udf, slices
-from gaintree.llm.columns import column, text_of, unused_prefix, with_fields
+from gaintree.llm.columns import text_of, unused_prefix, with_fields
 from gaintree.llm.components import connected_components, local_components
 from gaintree.llm.shingles import band_keys, overlaps, shingle_sets, signatures
 from gaintree.llm.tables import Lookup, stage

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
-from gaintree.llm.columns import column, unit_hash, unused_prefix, word_count
+from gaintree.functions.values import column
+from gaintree.llm.columns import unit_hash, unused_prefix, word_count
 from gaintree.llm.tables import Lookup, stage
 from gaintree.operators.windows import sum_before
 

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.functions.values import column
 from gaintree.llm.batches import as_lists, batch_udf, starts_of
-from gaintree.llm.columns import column, text_of, with_fields
+from gaintree.llm.columns import text_of, with_fields
 from gaintree.llm.line_features import N_BINS, N_FEATURES, describe_lines
 from gaintree.llm.training import balanced_sample, minimize, sigmoid
 

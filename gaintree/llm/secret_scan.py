@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.functions.values import column
 from gaintree.llm.batches import batch_udf
-from gaintree.llm.columns import column, text_of, unused_prefix, with_fields
+from gaintree.llm.columns import text_of, unused_prefix, with_fields
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"

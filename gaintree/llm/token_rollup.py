@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.llm.columns import column, text_of
+from gaintree.functions.values import column
+from gaintree.llm.columns import text_of
 from gaintree.sources.tables import VersionedTable
 
 GROUP = ("source", "lang", "tokenizer")

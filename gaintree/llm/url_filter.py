@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.functions.values import column
 from gaintree.llm.boosting import Split, fit_trees, log_odds_sql
-from gaintree.llm.columns import column, text_of, unused_prefix
+from gaintree.llm.columns import text_of, unused_prefix
 from gaintree.llm.tables import Lookup, stage
 from gaintree.llm.training import balanced_sample
 
