@@ -1,8 +1,8 @@
 """Merging categorical values that say much the same about the class (Quinlan, 1993, chapter 7).
 
 Spark reduces the rows to the contingency table, and recodes them afterwards. The mergers of one
-attribute depend on each other, so one task makes them, on that attribute's counts alone. Its time
-is cubic in the number of values, which suits attributes of up to about a thousand.
+attribute depend on each other, so one task makes them, on that attribute's counts alone. It keeps no
+table of pairs: memory is linear in the number of values, and time about quadratic.
 """
 
 from __future__ import annotations
@@ -60,23 +60,13 @@ def _merge_values(cells: pa.Table, min_gain_share: float) -> pa.Table:
     counts[value_of, class_of] = cells["n_rows"].to_numpy()
     sizes, group_of = counts.sum(axis=1), np.arange(len(values))
 
-    # What merging two groups takes from gain and from split information; NaN if they cannot merge.
-    losses = np.stack([_losses(counts, group) for group in range(len(values))], axis=1)
-    gain, split_info = _scores(counts)
-    least_gain = _rounded(gain * min_gain_share)
-    for _ in range(len(values) - 2):
-        gains = np.where(gain - losses[0] < NOISE, 0, gain - losses[0])
-        ratios = np.where(_rounded(gains) >= least_gain, gains / (split_info - losses[1]), -1)
-        low, high = np.unravel_index(_rounded(ratios).argmax(), ratios.shape)
-        if _rounded(ratios[low, high]) < _rounded(gain / split_info):
-            break
-        counts[low], counts[high] = counts[low] + counts[high], 0
+    groups = _Groups(counts, min_gain_share)
+    while (pair := groups.best_merger()) is not None:
+        low, high = groups.names[list(pair)]
         group_of[group_of == high] = low
-        losses[:, high] = losses[:, :, high] = np.nan
-        losses[:, low] = losses[:, :, low] = _losses(counts, low)
-        gain, split_info = _scores(counts)
+        groups.merge(*pair)
 
-    text, ratio = cells["attr_value"].type, gain / split_info if len(values) > 1 else None
+    text, ratio = cells["attr_value"].type, groups.ratio if len(values) > 1 else None
     columns = {
         "attr": pa.repeat(cells["attr"][0], len(values)),
         "attr_value": pa.array(values, text),
@@ -87,6 +77,78 @@ def _merge_values(cells: pa.Table, min_gain_share: float) -> pa.Table:
     return pa.table(columns)
 
 
+class _Groups:
+    """The groups of one attribute in the order of their names, and the search for the next merger.
+
+    A merger lowers both gain and split information. It raises the ratio if its *profit*,
+    ``ratio * split loss - gain loss``, is positive. Each group keeps upper bounds on the profit and
+    the split loss of merging with a later group, and is searched only when they could win.
+    """
+
+    def __init__(self, counts: np.ndarray, min_gain_share: float) -> None:
+        self.names, self._counts = np.arange(len(counts)), counts
+        self._gain, self._split_info = _scores(counts)
+        self._n_rows, self._least_gain = counts.sum(), _rounded(self._gain * min_gain_share)
+        self._profit, self._split_loss = np.full(len(counts), np.inf), np.zeros(len(counts))
+
+    @property
+    def ratio(self) -> float:
+        return self._gain / self._split_info
+
+    def best_merger(self) -> tuple[int, int] | None:
+        """The places of the two groups to merge next, or None if no merger is allowed."""
+        if len(self.names) <= 2:
+            return None
+        bounds, partners = self._ratio_bounds(), {}
+        while bounds[low := bounds[:-1].argmax()] >= _rounded(self.ratio):
+            if low in partners:
+                return low, partners[low]
+            partners[low] = self._search(low, bounds)
+        return None
+
+    def merge(self, low: int, high: int) -> None:
+        """Add the group at ``high`` to that at ``low``, and loosen the bounds so that they hold."""
+        before = self.ratio
+        self._counts[low] += self._counts[high]
+        self.names, self._counts, self._profit, self._split_loss = (
+            np.delete(per_group, high, axis=0)
+            for per_group in (self.names, self._counts, self._profit, self._split_loss)
+        )
+        self._gain, self._split_info = _scores(self._counts)
+        self._profit += max(self.ratio - before, 0) * self._split_loss
+        gain_loss, split_loss = self._losses(low, slice(low))
+        self._profit[:low] = np.maximum(self._profit[:low], self.ratio * split_loss - gain_loss)
+        self._split_loss[:low] = np.maximum(self._split_loss[:low], split_loss)
+        self._profit[low] = np.inf
+
+    def _ratio_bounds(self) -> np.ndarray:
+        """Per group, a rounded ratio that no merger with a later group exceeds."""
+        margin = NOISE * self._split_info
+        profit = self._profit + margin
+        remaining = self._split_info - np.where(profit > 0, self._split_loss, 0)
+        rise = np.where(remaining > margin, profit / np.maximum(remaining, margin), np.inf)
+        return np.where(profit > -np.inf, _rounded(np.maximum(self.ratio + rise, 0)), -1)
+
+    def _search(self, low: int, bounds: np.ndarray) -> int:
+        """The best later partner of ``low``. Its bounds, which equal groups share, become exact."""
+        gain_loss, split_loss = self._losses(low, slice(low + 1, None))
+        gains = np.where(self._gain - gain_loss < NOISE, 0, self._gain - gain_loss)
+        allowed = _rounded(gains) >= self._least_gain
+        ratios = np.where(allowed, _rounded(gains / (self._split_info - split_loss)), -1)
+        equal = low + np.flatnonzero((self._counts[low:] == self._counts[low]).all(axis=1))
+        bounds[equal] = ratios.max()
+        self._profit[equal] = (self.ratio * split_loss - gain_loss)[allowed].max(initial=-np.inf)
+        self._split_loss[equal] = split_loss[allowed].max(initial=0)
+        return low + 1 + ratios.argmax()
+
+    def _losses(self, group: int, others: slice) -> tuple[np.ndarray, np.ndarray]:
+        """What merging ``group`` with each of ``others`` takes from gain and split information."""
+        own, theirs = self._counts[group], self._counts[others]
+        of_split = _telling_apart(own.sum(), theirs.sum(axis=1))
+        of_gain = of_split - _telling_apart(own, theirs).sum(axis=1)
+        return of_gain / self._n_rows, of_split / self._n_rows
+
+
 def _scores(counts: np.ndarray) -> tuple[float, float]:
     """The gain and split information of groups by classes."""
     split_info = _bits(counts.sum(axis=1), counts.sum()).sum() / counts.sum()
@@ -94,15 +156,8 @@ def _scores(counts: np.ndarray) -> tuple[float, float]:
     return gain if gain >= NOISE else 0.0, split_info
 
 
-def _losses(counts: np.ndarray, group: int) -> np.ndarray:
-    def telling_apart(n: np.ndarray) -> np.ndarray:
-        return _bits(n, n + n[group]) + _bits(n[group], n + n[group])
-
-    sizes = counts.sum(axis=1)
-    of_split = telling_apart(sizes)
-    losses = np.array([of_split - telling_apart(counts).sum(axis=1), of_split]) / sizes.sum()
-    losses[:, (sizes == 0) | (np.arange(len(sizes)) == group)] = np.nan
-    return losses
+def _telling_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _bits(a, a + b) + _bits(b, a + b)
 
 
 def _bits(n: np.ndarray, total: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def rebuild_trees_from_rules(t):
         )
 
 
-def _value_groups(classes_of):
+def value_groups(classes_of):
     def score(groups):
         return ml.score_branches([sum(map(classes_of.get, g), Counter()) for g in groups])
 
@@ -90,7 +90,7 @@ def _value_groups(classes_of):
 def group_attribute_values(t):
     for attr in ATTRS:
         branches = ml.group(ml.column(t.examples, attr), lambda cell: cell[0])
-        groups, ratio = _value_groups({v: ml.classes(cells) for v, cells in branches.items()})
+        groups, ratio = value_groups({v: ml.classes(cells) for v, cells in branches.items()})
         yield from ((attr, v, len(branches[v]), group[0], ratio) for group in groups for v in group)
 
 
