@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaintree.functions.values import column
+from gaintree.operators.staging import checkpoint
 from gaintree.operators.windows import index_rows, number_sorted
 
 TRAIN, TEST = "train", "test"
@@ -46,6 +48,32 @@ def numbered_holdout(df: DataFrame, order_by: Sequence[str], from_scan: bool = F
     return numbered.df.withColumn("subset", subset_of(F.col("row_index"), numbered.n_rows))
 
 
+def holdout_with_keys(
+    df: DataFrame, order_by: Sequence[str], from_scan: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``subset``, and the :func:`numbered_holdout` of its ``order_by`` columns alone.
+
+    Only those keys are sorted. A wide row is placed by comparing it with the first test key, and is
+    shuffled only if it is one of several rows with that key that fall on both sides.
+    """
+    numbered = number_sorted(df.select(*map(column, order_by)), order_by, from_scan)
+    index, key = F.col("row_index"), F.struct(*map(column, order_by))
+    keys = numbered.df.withColumn("subset", subset_of(index, numbered.n_rows))
+    n_train = training_size(numbered.n_rows)
+    edge = checkpoint(
+        keys.where(index.between(n_train - 1, n_train)).select(index, key.alias("key")),
+        is_divided=F.expr("count(*) = 2 AND min(key) = max(key)"),
+    )
+    first_test = edge.df.where(index == n_train).select("key").scalar()
+    split = df.withColumn("subset", F.when(key < first_test, TRAIN).otherwise(TEST))
+    if not edge.facts["is_divided"]:
+        return split, keys
+    n_below = keys.where(key < first_test).count()
+    tied = index_rows(df.where(key == first_test), order_by, from_scan)
+    tied = tied.withColumn("subset", subset_of(index + n_below, numbered.n_rows))
+    return split.where(key != first_test).unionByName(tied.drop("row_index")), keys
+
+
 def holdout_split(df: DataFrame, order_by: Sequence[str], from_scan: bool = False) -> DataFrame:
     """Add ``subset``: ``train`` for the first :func:`training_size` rows, else ``test``.
 
@@ -56,7 +84,7 @@ def holdout_split(df: DataFrame, order_by: Sequence[str], from_scan: bool = Fals
     if not isinstance(df.schema[order_by[0]].dataType, (T.NumericType, T.TimestampType)):
         return numbered_holdout(df, order_by, from_scan).drop("row_index")
 
-    lead = F.coalesce(F.col(order_by[0]).cast("double"), F.lit(float("-inf")))
+    lead = F.coalesce(column(order_by[0]).cast("double"), F.lit(float("-inf")))
     shares = [_TRAINING_SHARE - 2 * _QUANTILE_ERROR, _TRAINING_SHARE + 2 * _QUANTILE_ERROR]
     edges = df.select(lead.alias("lead")).approxQuantile("lead", shares, _QUANTILE_ERROR)
     low, high = edges or (0.0, 0.0)

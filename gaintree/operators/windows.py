@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
+from gaintree.functions.values import column
 from gaintree.operators.joins import join_null_safe
 from gaintree.operators.staging import Staged, literal_table, materialize
 
@@ -30,8 +31,8 @@ def number_sorted(df: DataFrame, order_by: Sequence[str], from_scan: bool = Fals
     block = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_BLOCK}")
     ordered = (
         df.withColumn("_origin", block if from_scan else F.spark_partition_id())
-        .repartitionByRange(parallelism(df.sparkSession), *order_by, "_origin")
-        .sortWithinPartitions(*order_by)
+        .repartitionByRange(parallelism(df.sparkSession), *map(column, order_by), "_origin")
+        .sortWithinPartitions(*map(column, order_by))
         .drop("_origin")
     )
     return number_runs(ordered, F.spark_partition_id())
@@ -53,7 +54,8 @@ def number_runs(df: DataFrame, run: Column) -> Staged:
         f"_run {sizes.schema['_run'].dataType.simpleString()}, _shift bigint",
     )
     row_index = F.expr("_serial + _shift AS row_index")
-    return Staged(stored.df.join(shifts, "_run").select(*df.columns, row_index), stored.facts)
+    numbered = stored.df.join(shifts, "_run").select(*map(column, df.columns), row_index)
+    return Staged(numbered, stored.facts)
 
 
 def sum_before(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.operators import reshape, windows
-from gaintree.operators.holdout import held_out_rows, numbered_holdout, training_rows
+from gaintree.operators.holdout import held_out_rows, holdout_with_keys, training_rows
 from gaintree.operators.scores import best_attribute
 from gaintree.operators.value_groups import group_values, recode
 from gaintree.plans.catalog import (
@@ -66,10 +66,10 @@ def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Number the labelled claims by filing time; write ``out/train`` and ``out/test``."""
     out = output_folder(spark, out)
-    split = numbered_holdout(labelled_claims(spark, data_dir), FILING_ORDER, from_scan=True)
+    split, keys = holdout_with_keys(labelled_claims(spark, data_dir), FILING_ORDER, from_scan=True)
     write_table(training_rows(split).drop("subset"), f"{out}/train")
     write_table(held_out_rows(split).drop("subset"), f"{out}/test")
-    return split.select("row_index", "claim_id", "subset")
+    return keys.select("row_index", "claim_id", "subset")
 
 
 def group_attribute_values(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

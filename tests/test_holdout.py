@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import gaintree
-from gaintree.operators.holdout import text_order_index, training_size
+from gaintree.operators.holdout import holdout_with_keys, text_order_index, training_size
 from tests.compare import assert_same_rows
 
 
@@ -41,6 +41,21 @@ def test_sorting_only_a_band_equals_a_full_sort(spark, n, key):
     assert_same_rows(gaintree.holdout_split(rows, ["key", "id"]).select("id", "subset"), expected)
 
 
+@pytest.mark.parametrize(
+    ("n", "key"),
+    [(1, "id"), (14, "-id"), (14, "id div 4"), (14, "if(id < 12, NULL, id)")],
+)
+def test_wide_rows_fall_on_the_same_side_as_their_keys(spark, n, key):
+    rows = spark.range(n, numPartitions=3).selectExpr(f"{key} AS `sort.key`", "id")
+    split, keys = holdout_with_keys(rows, ["sort.key"], from_scan=True)
+    ordered = [row[0] for row in rows.orderBy("`sort.key`").collect()]
+    sides = ["train" if place < training_size(n) else "test" for place in range(n)]
+    assert_same_rows(keys, zip(ordered, range(n), sides, strict=True))
+    placed = split.collect()
+    assert_same_rows([(row[0], row.subset) for row in placed], zip(ordered, sides, strict=True))
+    assert sorted(row.id for row in placed) == list(range(n))
+
+
 @pytest.mark.parametrize(("n_partitions", "from_scan"), [(8, False), (1, True)])
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, n_partitions, from_scan):
     copies = spark.range(40_000, numPartitions=n_partitions).selectExpr("if(id < 0, id, 7) AS key")
