@@ -105,9 +105,9 @@ def melt_attributes(
         for attr, name in by_position(features).items()
     }
     class_label = column(label).cast("string").alias("class_label")
-    printed = df.select(*id_cols, *texts.values(), class_label)
+    printed = df.select(*map(column, id_cols), *texts.values(), class_label)
     cells = stack_by_position({attr: F.col(f"_text_{attr}") for attr in texts}, "attr_value")
-    return printed.select(*id_cols, cells, "class_label")
+    return printed.select(*map(column, id_cols), cells, "class_label")
 
 
 def gather_records(cells: DataFrame, id_cols: Sequence[str]) -> DataFrame:
@@ -117,7 +117,7 @@ def gather_records(cells: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     entry per attribute however often it was sent; two different values for one cell raise. The
     class is that of the cell with the highest position, even if it is null.
     """
-    return cells.groupBy(*id_cols).agg(
+    return cells.groupBy(*map(column, id_cols)).agg(
         F.map_from_entries(F.collect_set(F.struct("attr", "attr_value"))).alias("answers"),
         F.max_by("class_label", "attr").alias("class_label"),
     )
@@ -134,7 +134,8 @@ def pivot_attributes(cells: DataFrame, id_cols: Sequence[str], features: Feature
     names = dict(sorted(by_position(features).items()))
     records = compute_once(gather_records(cells, id_cols), "_values", answers_at(list(names)))
     values = [F.col("_values")[place].alias(name) for place, name in enumerate(names.values())]
-    return records.select(*id_cols, F.size("answers").alias("n_cells"), *values, "class_label")
+    n_cells = F.size("answers").alias("n_cells")
+    return records.select(*map(column, id_cols), n_cells, *values, "class_label")
 
 
 def split_rows(

@@ -10,6 +10,7 @@ from gaintree.operators.growth import grow_tree
 from gaintree.operators.node_cuts import to_mixed_patterns
 from gaintree.operators.rulebooks import RuleBooks
 from gaintree.operators.staging import literal_table
+from gaintree.sources.tables import write_table
 from tests.compare import assert_same_rows
 
 PLAIN = ["outlook", "wind", "humidity", "temp_f", "humidity_pct", "play"]
@@ -41,6 +42,13 @@ def test_results_do_not_depend_on_names(weather, use):
     assert_same_rows(*(USES[use](table.toDF(*x), x[:-1], x[-1]) for x in (AWKWARD, PLAIN)))
 
 
+def test_a_dotted_id_survives_melting_storing_and_pivoting(spark, tmp_path):
+    rows = literal_table(spark, [(1, "a", "y"), (2, "b", "n")], "`row.id` int, x string, y string")
+    cells = write_table(gaintree.melt_attributes(rows, ["x"], "y", ["row.id"]), str(tmp_path / "t"))
+    wide = gaintree.pivot_attributes(cells, ["row.id"], ["x"])
+    assert_same_rows(wide.drop("n_cells"), rows.collect())
+
+
 def test_splitting_refuses_to_shadow_a_column(weather):
     with pytest.raises(ValueError, match="another name"):
         gaintree.split_rows(weather.withColumnRenamed("wind", "branch"), "outlook")
