@@ -7,7 +7,6 @@ joins, so no Python runs on the executors.
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +18,7 @@ from gaintree.llm.boosting import Split, fit_trees, log_odds_sql
 from gaintree.llm.columns import text_of, unused_prefix
 from gaintree.llm.tables import Lookup, stage
 from gaintree.llm.training import balanced_sample
-
-ALLOW, BLOCK = "allow", "block"
+from gaintree.llm.url_rules import ALLOW, BLOCK, Rules, apply_rules
 
 _PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _SUFFIX_LABELS = (1, 2, 3)
@@ -93,46 +91,35 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Mapping[str, str] | None = None,
+    rules: Rules | None = None,
     url_col: str = "url",
     threshold: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, the fitting ``rule``, the trees' ``block_score`` and the ``verdict``.
 
-    ``rules`` maps a host followed by a path, such as ``example.org/es/``, to ``allow`` or
-    ``block``. A rule fits its host and all subdomains if the URL's path starts with the rule's. The
-    longest rule wins, and among equally long ones a blocking one. Without a rule, a URL is blocked
-    if its score exceeds ``threshold``.
+    ``rules`` gives ``allow`` or ``block`` for hosts with paths, such as ``example.org/es/``, as a
+    mapping or as a table of any length; see :mod:`gaintree.llm.url_rules`. The longest fitting rule
+    decides. Without one, a URL is blocked if its score exceeds ``threshold``.
 
     A null URL is judged as an empty one; without ``://``, host and path are empty. Every row is
     kept, and repeated rows get equal results.
     """
-    rules, url, prefix = rules or {}, text_of(url_col), unused_prefix(pages)
-    if not set(rules.values()) <= {ALLOW, BLOCK}:
-        raise ValueError(f"a rule must {ALLOW} or {BLOCK}")
-    judged, rates = pages, []
+    url, prefix = text_of(url_col), unused_prefix(pages)
+    # Salting by input partition as well spreads the copies of one URL, such as the null one.
+    parts = {f"{prefix}url": url, f"{prefix}spread": F.xxhash64(url, F.spark_partition_id())}
+    parsed = pages.withColumns(parts | {"host": host_of(url), "path": path_of(url)})
+    url, spread = map(F.col, parts)
+    judged, rates = apply_rules(parsed, {} if rules is None else rules, spread), []
     for n_labels, counts in zip(_SUFFIX_LABELS, model.suffix_counts, strict=True):
         name = f"{prefix}suffix{n_labels}"
-        judged = counts.attach(judged, _suffix(url, n_labels), url, "left", **{name: "whole"})
+        judged = counts.attach(judged, _suffix(url, n_labels), spread, "left", **{name: "whole"})
         rates.append(_block_rate(F.col(name), model.base_rate))
     features = {f"{prefix}{i}": x for i, x in enumerate([*_lexical_features(url), *rates])}
-    judged = judged.withColumns(features | {"host": host_of(url), "path": path_of(url)})
     score = 1 / (1 + F.exp(-F.expr(log_odds_sql(model.trees, list(features)))))
-    judged = judged.withColumns({"rule": _fitting_rule(rules), "block_score": score})
-    blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
-    by_score = F.when(F.col("rule").isNull(), F.col("block_score") > threshold)
-    verdict = F.when(by_score.otherwise(F.col("rule").isin(blocking)), BLOCK).otherwise(ALLOW)
+    judged = judged.withColumns(features).withColumn("block_score", score)
+    by_score = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     working = (name for name in judged.columns if name.startswith(prefix))
-    return judged.withColumn("verdict", verdict).drop(*working)
-
-
-def _fitting_rule(rules: Mapping[str, str]) -> Column:
-    dotted_host, fitting = F.concat(F.lit("."), "host"), []
-    for rule in sorted(rules, key=lambda rule: (-len(rule), rules[rule] != BLOCK, rule)):
-        host, slash, path = rule.partition("/")
-        fits = dotted_host.endswith(f".{host}") & F.col("path").startswith(slash + path)
-        fitting.append(F.when(fits, rule))
-    return F.coalesce(*fitting, F.lit(None).cast("string"))
+    return judged.withColumn("verdict", F.coalesce("verdict", by_score)).drop(*working)
 
 
 def _suffix(url: Column, n_labels: int) -> Column:

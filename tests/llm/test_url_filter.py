@@ -8,6 +8,7 @@ import pytest
 
 from gaintree.llm.url_filter import fit_url_model, judge_urls
 from gaintree.operators.staging import literal_table
+from tests.compare import assert_same_rows
 from tests.llm.rows import prose, with_clashes
 
 SCHEMA = "url string, blocked boolean"
@@ -43,6 +44,8 @@ def test_the_longest_fitting_rule_decides(spark):
     judged = judge_urls(pages, model, RULES)
     assert judged.select("url", "host", "path", "rule", "verdict").collect() == CASES * 2
     assert set(judged.columns) == {*pages.columns, "block_score", "verdict"}
+    table = literal_table(spark, RULES.items(), "rule string, verdict string")
+    assert_same_rows(judge_urls(pages, model, table).to(judged.schema), judged)
     assert judge_urls(pages.limit(0), model).collect() == []
 
 
