@@ -30,15 +30,8 @@ class ValueSample:
 
     @classmethod
     def draw(cls, cells: DataFrame) -> ValueSample:
-        """Keep the value with the lowest hash in each of a fixed number of slots, in one pass."""
-        n_tasks = parallelism(cells.sparkSession)
-        n_slots = min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES)
-        slots = (
-            cells.where("x IS NOT NULL")
-            .groupBy(F.expr(f"pmod(hash(x), {n_slots})"))
-            .agg(F.expr("min_by(x, xxhash64(x)) AS x"), F.expr("count(*) AS n"))
-            .collect()
-        )
+        """Keep one value from each of the :func:`value_slots`, in one pass."""
+        slots, n_tasks = value_slots(cells).collect(), parallelism(cells.sparkSession)
         return cls(sorted(slot.x for slot in slots), sum(slot.n for slot in slots), n_tasks)
 
     def assign_ranges(self, cells: DataFrame, n_groups: int = 1) -> DataFrame:
@@ -52,6 +45,19 @@ class ValueSample:
         return assign_ranges(cells, self.values[stride - 1 :: stride])
 
 
+def value_slots(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hash each group's cells into a fixed number of slots.
+
+    Gives per slot its number of cells ``n``, and its value ``x`` with the lowest hash.
+    """
+    n_slots = min(_RANGES_PER_TASK * parallelism(cells.sparkSession), _MAX_RANGES)
+    return (
+        cells.where("x IS NOT NULL")
+        .groupBy(*keys, F.expr(f"pmod(hash(x), {n_slots})"))
+        .agg(F.expr("min_by(x, xxhash64(x)) AS x"), F.expr("count(*) AS n"))
+    )
+
+
 def assign_ranges(cells: DataFrame, tops: Iterable[float]) -> DataFrame:
     """Add ``range_no``, which rises after each of ``tops`` and is null where ``x`` is."""
     starts = {math.nextafter(top, math.inf) for top in [0.0, *tops]}

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaintree.cluster import parallelism
 from gaintree.functions.values import column, finite
-from gaintree.operators.ranges import assign_ranges, balanced_ranges
+from gaintree.operators.ranges import ValueSample, assign_ranges, balanced_ranges, value_slots
 from gaintree.operators.reshape import (
     Features,
     by_position,
@@ -74,6 +75,24 @@ def best_threshold(
     return cuts.select(*keys, *_CUT)
 
 
+def best_threshold_report(df: DataFrame, numeric: Features, label: str) -> DataFrame:
+    """Every attribute's exact ``n_candidates`` and its :func:`best_threshold`, null without one.
+
+    The pass that counts the distinct values also draws the bounds of the ranges.
+    """
+    cells = numeric_cells(df, numeric, label)
+    slots = value_slots(cells.select("attr", "x").distinct(), ["attr"]).collect()
+    n_values = dict.fromkeys(by_position(numeric), 0)
+    for slot in slots:
+        n_values[slot.attr] += slot.n
+    drawn = sorted(slot.x for slot in slots)[:: len(n_values)]
+    sample = ValueSample(drawn, sum(n_values.values()), parallelism(df.sparkSession))
+    cuts = best_cuts(sample.assign_ranges(cells, len(n_values)), ["attr"])
+    counts = ((attr, max(n - 1, 0)) for attr, n in n_values.items())
+    report = literal_table(df.sparkSession, counts, "attr int, n_candidates bigint")
+    return report.join(cuts.select("attr", *_CUT), "attr", "left")
+
+
 def percentile_scores(
     df: DataFrame, numeric: Features, label: str, relative_error: float = 0.0002
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from gaintree.model import write_attributes
 from gaintree.operators import thresholds
 from gaintree.operators.discretize import binarize, discretize, fit_thresholds
 from gaintree.operators.intervals import multiway_intervals
-from gaintree.operators.reshape import position_table
 from gaintree.plans.catalog import (
     FEATURES,
     LABEL,
@@ -37,20 +36,8 @@ def threshold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best cut of each numeric attribute, and how many candidates it beat."""
     claims = labelled_claims(spark, data_dir)
-    cells = thresholds.numeric_cells(claims, NUMERIC_BY_POSITION, LABEL)
-    return (
-        position_table(spark, NUMERIC_BY_POSITION)
-        .join(thresholds.count_distinct_values(cells, ["attr"]), "attr", "left")
-        .join(thresholds.best_threshold(claims, NUMERIC_BY_POSITION, LABEL), "attr", "left")
-        .selectExpr(
-            "attr",
-            "coalesce(n_distinct - 1, 0) AS n_candidates",
-            "threshold",
-            "gain_ratio",
-            "n_left",
-            "n_right",
-        )
-    )
+    report = thresholds.best_threshold_report(claims, NUMERIC_BY_POSITION, LABEL)
+    return report.select("attr", "n_candidates", "threshold", "gain_ratio", "n_left", "n_right")
 
 
 def best_thresholds_per_office(spark: SparkSession, data_dir: str) -> DataFrame:
