@@ -17,7 +17,7 @@ from gaintree.operators.growth import grow_tree, stage_patterns
 from gaintree.operators.joins import answer_once_per_value
 from gaintree.operators.levels import Limits
 from gaintree.operators.reshape import labelled, to_patterns, value_array
-from gaintree.operators.staging import Staged, materialize, union_all
+from gaintree.operators.staging import Staged, union_all
 
 BAGGING_LIMITS = Limits(max_depth=6, min_rows=50)
 BOOSTING_LIMITS = Limits(max_depth=4, min_rows=50)
@@ -108,16 +108,15 @@ def boost_trees(
     so ``df`` is scanned once and only its patterns are reweighted. Training ends early at a perfect
     tree, which then decides alone, or at one that does no better than guessing.
     """
-    patterns = materialize(to_patterns(df, features, label)).df
-    n_rows, n_classes = patterns.agg(F.sum("n_rows"), F.count_distinct("class_label")).first()
+    staged = stage_patterns(to_patterns(df, features, label))
+    n_rows, n_classes = staged.df.agg(F.sum("n_rows"), F.count_distinct("class_label")).first()
     unit = max(1, _TOTAL_WEIGHT // (n_rows or 1))
-    weighted = patterns.withColumn("n_rows", F.col("n_rows") * unit)
+    staged = replace(staged, df=staged.df.withColumn("n_rows", F.col("n_rows") * unit))
     limits = replace(limits, min_rows=limits.min_rows * unit)
     training_error = F.expr("sum(if(split_attr IS NULL, n_rows - n_label, 0)) / max(n_rows)")
 
     trees, votes = [], []
     while len(trees) < n_trees:
-        staged = stage_patterns(weighted)
         tree = keep_tree(grow_tree(staged, limits=limits), error=training_error)
         error = tree.facts["error"]
         say = learning_rate * math.log((1 - error) / error * (n_classes - 1)) if error else 0
@@ -127,7 +126,8 @@ def boost_trees(
             break
         trees.append(tree.df)
         votes.append(math.ceil(say * _VOTES_PER_SAY))
-        weighted = _reweigh(staged.df.drop("node"), tree, math.exp(say), error)
+        if len(trees) < n_trees:
+            staged = stage_patterns(_reweigh(staged.df.drop("node"), tree, math.exp(say), error))
 
     numbered = (nodes.withColumn("tree_no", F.lit(no)) for no, nodes in enumerate(trees))
     return Ensemble(stored_tree(union_all(numbered)), features, votes)
