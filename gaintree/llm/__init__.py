@@ -11,6 +11,7 @@
 ``mixing``             sources mixed to exact token budgets
 ``bpe``                byte-level BPE encoding and decoding
 ``token_rollup``       token totals kept current by signed deltas
+``model_store``        trained models, saved as versions and loaded by later jobs
 ``queries``            all of these, applied to a folder of corpus tables
 =====================  ==========================================================================
 
