@@ -8,6 +8,7 @@ line's probability of being good; the document's score is their mean, weighted b
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from gaintree.llm.training import balanced_sample, minimize, sigmoid
 # A weight per place (own, previous, next line), feature and bin, and one bin for "no such line".
 _SHAPE = (3 * N_FEATURES, N_BINS + 1)
 _PENALTY = 4.0
-# Training lines never change label within a document, so the transition weight is held back more.
+# Inherited labels never change within a document, so the transition weight is held back more.
 _STAY_PENALTY_PER_LINE = 0.005
 
 
@@ -64,6 +65,10 @@ class Chains:
         following = np.where(self._is_last[:, None], N_BINS, np.roll(bins, -1, axis=0))
         return np.hstack([bins, previous, following]) + np.arange(_SHAPE[0]) * _SHAPE[1]
 
+    def n_equal_neighbours(self, labels: np.ndarray) -> int:
+        """How many lines have the label of the line before them."""
+        return np.count_nonzero(labels[~self._is_last] == labels[~self._is_first])
+
     def infer(self, own: np.ndarray, stay: float) -> tuple[np.ndarray, float, float]:
         """Forward-backward on log-odds.
 
@@ -99,34 +104,67 @@ def fit_quality_model(
     a document and texts without a line are left out; repeated rows count once. Executors compute
     the features, of which 15 bytes per line are collected. Without labels every line scores 0.5.
     """
+    marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
+    chosen = balanced_sample(marks.where("label IN (0, 1)"), max_docs, "id")
+    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
+    bins, lengths, of_docs = _describe(texts.join(F.broadcast(chosen), "id"), "label", max_docs)
+    is_good = np.repeat(np.array(of_docs, float), lengths)
+    return _fit(bins, lengths, is_good, _PENALTY + _STAY_PENALTY_PER_LINE * len(bins))
+
+
+def fit_quality_on_lines(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    labels_col: str = "line_labels",
+    max_docs: int = 6000,
+) -> QualityModel:
+    """Train on at most ``max_docs`` documents that have a label for each non-blank line.
+
+    Such labels also teach where good and bad lines border on each other, as with menus and footers
+    around an article. ``labels_col`` is an array of 1 for good and 0 for bad, in the order of
+    ``line_scores``. A document is left out if the array is null, holds anything else, or differs
+    in length from its lines. Repeated rows count once, and without labels every line scores 0.5.
+    """
+    rows = docs.select(
+        column(id_col).alias("id"),
+        column(text_col).alias("text"),
+        column(labels_col).cast("array<int>").alias("marks"),
+    )
+    usable = rows.where("forall(marks, x -> x IN (0, 1))").withColumn("label", F.lit(0))
+    chosen = balanced_sample(usable, max_docs, "id").select("id", "draw").distinct()
+    bins, lengths, marks = _describe(usable.join(F.broadcast(chosen), "id"), "marks", max_docs)
+    fits = lengths == [len(of_doc) for of_doc in marks]
+    is_good = np.array([x for of_doc in compress(marks, fits) for x in of_doc], float)
+    return _fit(bins[np.repeat(fits, lengths)], lengths[fits], is_good, _PENALTY)
+
+
+def _describe(drawn: DataFrame, label: str, max_docs: int) -> tuple[np.ndarray, np.ndarray, list]:
+    """The feature bins of the drawn texts' lines, and each text's number of lines and ``label``."""
 
     def packed_bins(texts: pa.Array) -> list[bytes]:
         lines = describe_lines(texts)
         return [bins.tobytes() for bins in np.split(lines.bins, np.cumsum(lines.per_text)[:-1])]
 
-    marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
-    chosen = balanced_sample(marks.where("label IN (0, 1)"), max_docs, "id")
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    described = texts.join(F.broadcast(chosen), "id").select(
-        "draw", "label", batch_udf(packed_bins, "binary")(text_of("text")).alias("bins")
-    )
-    sample = described.distinct().orderBy("draw", "label", "bins").limit(max_docs).collect()
-    return _fit(
+    packed = batch_udf(packed_bins, "binary")(text_of("text")).alias("bins")
+    described = drawn.select("draw", label, packed).distinct()
+    sample = described.orderBy("draw", label, "bins").limit(max_docs).collect()
+    return (
         np.frombuffer(b"".join(row.bins for row in sample), np.uint8).reshape(-1, N_FEATURES),
         np.array([len(row.bins) // N_FEATURES for row in sample], int),
-        np.array([row.label for row in sample], float),
+        [row[label] for row in sample],
     )
 
 
-def _fit(bins: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> QualityModel:
+def _fit(
+    bins: np.ndarray, lengths: np.ndarray, is_good: np.ndarray, stay_penalty: float
+) -> QualityModel:
     chains = Chains(lengths)
-    active, is_good = chains.active_weights(bins), np.repeat(labels, lengths)
-    n_pairs = len(bins) - np.count_nonzero(lengths)
+    active, n_pairs = chains.active_weights(bins), chains.n_equal_neighbours(is_good)
     # The parameters are steps from bin to bin, so bins without data follow their neighbours.
     to_weights = np.triu(np.ones((_SHAPE[1], _SHAPE[1])))
     to_weights[:N_BINS, N_BINS] = 0
-    penalty = np.full(np.prod(_SHAPE) + 1, _PENALTY)
-    penalty[-1] += _STAY_PENALTY_PER_LINE * len(bins)
+    penalty = np.append(np.full(np.prod(_SHAPE), _PENALTY), stay_penalty)
 
     def as_model(parameters: np.ndarray) -> QualityModel:
         return QualityModel((parameters[:-1].reshape(_SHAPE) @ to_weights).ravel(), parameters[-1])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from gaintree.llm import queries
-from gaintree.llm.quality import Chains, fit_quality_model, score_quality
+from gaintree.llm.quality import Chains, fit_quality_model, fit_quality_on_lines, score_quality
 from gaintree.operators.staging import literal_table
 from gaintree.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -70,6 +70,23 @@ def test_a_mixed_document_scores_by_the_length_of_its_good_lines(spark, model):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=lengths))
 
 
+def test_labels_per_line_teach_what_document_labels_cannot(spark):
+    def page(seed):
+        """Lines that all look alike, of which the first and the last are unwanted."""
+        n_lines = 4 + seed % 5
+        return seed, good(seed, n_lines).replace("\n", "\n\n"), [0, *[1] * (n_lines - 2), 0]
+
+    odd = [(-1, None, []), (-2, "a", None), (-3, "a", [None]), (-4, "a", [2]), (None, "a", [0, 1])]
+    schema = "doc_id long, text string, line_labels array<int>"
+    pages = literal_table(spark, [*map(page, range(100)), page(0), *odd], schema)
+    unseen = literal_table(spark, map(page, range(100, 130)), schema)
+    model = fit_quality_on_lines(with_clashes(pages))
+    for row in score_quality(unseen, model).collect():
+        assert np.round(row.line_scores).tolist() == row.line_labels
+    for no_labels in (pages.limit(0), literal_table(spark, odd, schema)):
+        assert score_quality(unseen, fit_quality_on_lines(no_labels)).first().score == 0.5
+
+
 def test_empty_long_and_repeated_texts(spark, model):
     texts = [None, "", " \n\t", good(-3, 3) + "\n" + junk(-4, 5000), good(-5, 5000)]
     rows = score_quality(with_clashes(documents(spark, texts * 2)), model).collect()
