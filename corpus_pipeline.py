@@ -4,7 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)``, works on all documents that the sta
 and is written as Parquet before the next one reads it. ``sf_dir`` is the folder of the corpus
 tables; see :mod:`gaintree.llm.queries`. A stage ignores extra columns and maps no rows to no rows.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--resume]
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from gaintree.cluster import fresh_folder
 from gaintree.llm import bpe, minhash, mixing, quality, queries, secret_scan
 from gaintree.llm.secret_samples import training_samples
 from gaintree.session import session_builder
-from gaintree.sources.folders import scratch_scope
-from gaintree.sources.tables import read_table
+from gaintree.sources.folders import scratch_scope, subfolders
+from gaintree.sources.tables import newest_version, next_version, read_table, write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,18 +69,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's table.
 
-    The tables are written to new subfolders of ``out``, by default in the cluster's shared folder.
+    Each table is written to ``<out>/<stage>/<number>-attempt``. ``out`` holds one run, and is by
+    default a new folder in the cluster's shared folder. With ``resume``, an interrupted run over
+    the same tables goes on after its last finished stage; otherwise a used folder is refused.
     """
     out = out or fresh_folder(spark, "corpus")
+    if subfolders(spark, out) and not resume:
+        raise ValueError(f"{out!r} is in use; resume its run or name a new folder")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        if finished := newest_version(spark, f"{out}/{name}"):
+            docs = spark.read.parquet(finished)
+            continue
         with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{out}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{out}/{name}")
+            attempt = next_version(spark, f"{out}/{name}", "attempt")
+            docs = write_table(stage(spark, docs, sf_dir), attempt)
     return docs
 
 
@@ -88,8 +96,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised mix.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="finish the run in that folder")
     args = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), args.tables, args.output)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run(spark, args.tables, args.output, args.resume)
+    for name, _ in STAGES:
+        print(newest_version(spark, f"{args.output}/{name}"))
 
 
 if __name__ == "__main__":

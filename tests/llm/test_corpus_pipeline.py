@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gaintree.operators.staging import literal_table
@@ -66,6 +67,28 @@ def test_every_row_of_the_mix_is_encoded(stages):
     assert sorted((x["doc_id"], x["token_ids"], x["round_trip"]) for x in after) == expected
 
 
+def test_an_interrupted_run_goes_on_after_its_last_stage(spark, data_root, tmp_path, monkeypatch):
+    folder, out, calls = str(data_root / "sf0.001"), str(tmp_path), []
+
+    def keep_all(spark, docs, sf_dir):
+        calls.append("first")
+        return docs
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        broken = docs.withColumn("text", F.raise_error("lost").cast("string"))
+        return broken if calls.count("second") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_all), ("second", fail_once)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, folder, out)
+    with pytest.raises(ValueError, match="in use"):
+        corpus_pipeline.run(spark, folder, out)
+    finished = corpus_pipeline.run(spark, folder, out, resume=True)
+    assert calls == ["first", "second", "second"]
+    assert sorted(finished.collect()) == sorted(read_table(spark, folder, "documents").collect())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_nulls_repeats_and_no_rows(spark, data_root, name, stage):
     rows = [(None,) * 5, (-1, None, "en", "a", None), *[(-2, "", None, None, 0)] * 2]
