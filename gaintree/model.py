@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaintree.functions.values import category, column
 from gaintree.operators.descent import classify, keep_tree
 from gaintree.operators.discretize import Thresholds, bin_of, binarize, discretize, fit_thresholds
+from gaintree.operators.grouping import any_group_names
 from gaintree.operators.growth import grow_tree
 from gaintree.operators.levels import UNLIMITED, Limits
 from gaintree.operators.reshape import to_patterns
@@ -23,6 +24,7 @@ _ATTRIBUTE_SCHEMA = "attr int, name string, is_numeric boolean, threshold double
 _LAST_PART = "attributes"
 
 
+@any_group_names
 def fit_tree(
     df: DataFrame,
     features: Sequence[str],

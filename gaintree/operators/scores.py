@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from gaintree.functions.information import comparable, entropy, gained_bits, majority, total_bits
 from gaintree.functions.values import category, column
+from gaintree.operators.grouping import any_group_names
 from gaintree.operators.reshape import Features, by_position, labelled, labelled_cells
 
 
+@any_group_names
 def class_counts(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per class: ``(*by, class_label, n_rows)``."""
     return labelled(df, label, *by).groupBy(*by, "class_label").agg(F.count("*").alias("n_rows"))
 
 
+@any_group_names
 def class_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Entropy of the class: ``(*by, n_rows, n_classes, entropy)``."""
     summary = summarize_classes(class_counts(df, label, by), by)
@@ -40,6 +43,7 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     )
 
 
+@any_group_names
 def node_purity(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Whether each group has one class: ``(*by, n_rows, n_classes, is_pure, label, n_label)``."""
     return summarize_classes(class_counts(df, label, by), by).select(
@@ -63,6 +67,7 @@ def summarize_classes(
     return summary if by else summary.where("n_classes > 0")
 
 
+@any_group_names
 def value_class_counts(
     df: DataFrame, features: Features, label: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -96,6 +101,7 @@ def pattern_counts(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+@any_group_names
 def branch_sizes(
     df: DataFrame, features: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -103,6 +109,7 @@ def branch_sizes(
     return branch_entropy(df, features, label, by).select(*by, "attr", "attr_value", "n_rows")
 
 
+@any_group_names
 def branch_entropy(
     df: DataFrame, features: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -157,6 +164,7 @@ def score_counts(
     )
 
 
+@any_group_names
 def attribute_scores(
     df: DataFrame, features: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -164,6 +172,7 @@ def attribute_scores(
     return score_counts(value_class_counts(df, features, label, by), by)
 
 
+@any_group_names
 def information_gain(
     df: DataFrame, features: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -171,11 +180,13 @@ def information_gain(
     return attribute_scores(df, features, label, by).select(*by, "attr", "gain")
 
 
+@any_group_names
 def split_info(df: DataFrame, features: Features, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Entropy of each attribute's own values: ``(*by, attr, split_info)``."""
     return attribute_scores(df, features, label, by).select(*by, "attr", "split_info")
 
 
+@any_group_names
 def gain_ratio(df: DataFrame, features: Features, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Gain over split information, null for a constant attribute: ``(*by, attr, gain_ratio)``."""
     return attribute_scores(df, features, label, by).select(*by, "attr", "gain_ratio")
@@ -204,6 +215,7 @@ def rank_candidates(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.select(*by, ranked).select(*by, "score.*", F.expr("place + 1 AS attr_rank"))
 
 
+@any_group_names
 def best_attribute(
     df: DataFrame, features: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:

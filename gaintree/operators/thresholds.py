@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaintree.cluster import parallelism
 from gaintree.functions.values import column, finite
+from gaintree.operators.grouping import any_group_names
 from gaintree.operators.ranges import ValueSample, assign_ranges, balanced_ranges, value_slots
 from gaintree.operators.reshape import (
     Features,
@@ -38,6 +39,7 @@ def count_distinct_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.groupBy(*keys).agg(F.count_distinct("x").alias("n_distinct"))
 
 
+@any_group_names
 def candidate_thresholds(df: DataFrame, numeric: Features, by: Sequence[str] = ()) -> DataFrame:
     """Midpoints of neighbouring distinct finite values: ``(*by, attr, threshold)``."""
     keys = [*by, "attr"]
@@ -54,6 +56,7 @@ def candidate_thresholds(df: DataFrame, numeric: Features, by: Sequence[str] = (
     return inside.union(between).where("threshold IS NOT NULL")
 
 
+@any_group_names
 def threshold_scores(
     df: DataFrame, numeric: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -63,6 +66,7 @@ def threshold_scores(
     return cuts.select(*keys, *_CUT)
 
 
+@any_group_names
 def best_threshold(
     df: DataFrame, numeric: Features, label: str, by: Sequence[str] = ()
 ) -> DataFrame:

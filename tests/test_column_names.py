@@ -42,6 +42,33 @@ def test_results_do_not_depend_on_names(weather, use):
     assert_same_rows(*(USES[use](table.toDF(*x), x[:-1], x[-1]) for x in (AWKWARD, PLAIN)))
 
 
+GROUPED_USES = {
+    "purity": lambda df, by: gaintree.node_purity(df, "play", by),
+    "branches": lambda df, by: gaintree.branch_entropy(df, ["outlook"], "play", by),
+    "scores": lambda df, by: gaintree.gain_ratio(df, ["outlook", "by_0"], "play", by=by),
+    "choice": lambda df, by: gaintree.best_attribute(df, ["outlook", by[0]], "play", by),
+    "candidates": lambda df, by: gaintree.candidate_thresholds(df, ["by_0"], by),
+    "cuts": lambda df, by: gaintree.best_threshold(df, ["by_0"], "play", by),
+    "trees": lambda df, by: gaintree.fit_tree(df, ["outlook"], "play", by=by).drop("candidates"),
+}
+
+
+@pytest.mark.parametrize("use", GROUPED_USES)
+def test_results_do_not_depend_on_the_names_of_groups(weather, use):
+    table = weather.select("outlook", "temp_f", "play", "wind", "humidity", "wind", "humidity")
+    awkward, plain = ["site.id", "x", "best", "the `site`"], ["g", "h", "i", "j"]
+    found, expected = (
+        GROUPED_USES[use](table.toDF("outlook", "by_0", "play", *by), by) for by in (awkward, plain)
+    )
+    assert found.columns == [*awkward, *expected.columns[4:]]
+    assert_same_rows(found, expected)
+
+
+def test_a_group_cannot_take_the_name_of_a_result_column(weather):
+    with pytest.raises(ValueError, match="another name"):
+        gaintree.class_counts(weather.withColumnRenamed("wind", "n_rows"), "play", ["n_rows"])
+
+
 def test_a_dotted_id_survives_melting_storing_and_pivoting(spark, tmp_path):
     rows = literal_table(spark, [(1, "a", "y"), (2, "b", "n")], "`row.id` int, x string, y string")
     cells = write_table(gaintree.melt_attributes(rows, ["x"], "y", ["row.id"]), str(tmp_path / "t"))
