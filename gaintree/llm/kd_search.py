@@ -1,8 +1,9 @@
 """Exact top-k inner-product search with one KD-tree per shard.
 
 Rows are hashed into shards and queries into blocks, both of bounded size, and a task searches one
-shard for one block. Each block first searches a single shard. The k-th score found there is passed
-on to all other shards, where it prunes the trees from the start and keeps their answers few.
+shard for one block. A block visits the shards in waves, starting with a single one. The k-th score
+so far is passed on to the next wave, where it prunes the trees from the start and keeps their
+answers few. A wave shuffles only a few times the input, and its files go once its result is stored.
 
 Boxes prune well where vectors cluster or have few dimensions. On evenly spread vectors of many
 dimensions no exact method can prune much, and the search costs one product per query and row.
@@ -10,6 +11,7 @@ dimensions no exact method can prune much, and the search costs one product per
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +28,8 @@ from gaintree.operators.staging import Staged
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _HITS = "query_key long, query_id long, vec_id long, score long"
+_WAVE_GROWTH = 8
+_COPIES_PER_WAVE = 3
 
 
 class KdTree:
@@ -125,35 +129,58 @@ def top_k(
     n_shards = max(rows.n_rows // shard_rows + 1, spark.sparkContext.defaultParallelism // n_blocks)
     shards = rows.df.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int"))
     blocks = asked.df.withColumn("block", F.pmod("key", F.lit(n_blocks)).cast("int"))
-    first_shard = F.col("block") % n_shards
+    affordable = _COPIES_PER_WAVE * (rows.n_rows + asked.n_rows) // (shard_rows + block_rows)
+    widest_wave = max(max(affordable, parallelism(spark)) // n_blocks, 1)
 
     def search_tile(points: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(points, block, width, k + exclude_own, leaf_rows)
 
-    def search(tiled_queries: DataFrame, wanted: Column) -> DataFrame:
-        tiled_rows = shards.withColumn("block", _each_of(n_blocks))
+    def search(steps: range, bounded: DataFrame) -> DataFrame:
         left, right = (
-            side.where(wanted).repartition(parallelism(spark), "shard", "block")
-            for side in (tiled_rows, tiled_queries)
+            side.repartition(parallelism(spark), "shard", "block").groupBy("shard", "block")
+            for side in _tiles(shards, bounded, steps, n_shards, n_blocks)
         )
-        tiles = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-        hits = tiles.applyInArrow(search_tile, _HITS)
+        hits = left.cogroup(right).applyInArrow(search_tile, _HITS)
         return hits.where("query_id != vec_id") if exclude_own else hits
 
-    unbounded = blocks.withColumns({"shard": first_shard, "floor": F.lit(None).cast("long")})
-    first = stage(search(unbounded, F.col("shard") == first_shard)).df
-    kth_score = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
-    floors = first.groupBy(F.col("query_key").alias("key")).agg(kth_score.alias("floor"))
-    bounded = blocks.join(floors, "key", "left").withColumn("shard", _each_of(n_shards))
-    hits = first.unionByName(search(bounded, F.col("shard") != first_shard))
+    hits = search(range(1), blocks.withColumn("floor", F.lit(None).cast("long")))
+    for steps in _later_waves(n_shards, widest_wave):
+        best = stage(_ranked(hits, "query_key", k)).df
+        floors = best.where(F.col("rank") == k).selectExpr("query_key AS key", "score AS floor")
+        hits = best.drop("rank").unionByName(search(steps, blocks.join(floors, "key", "left")))
+    return _ranked(hits, "query_id", k).select("query_id", "rank", "vec_id", "score")
 
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
 
+def _later_waves(n_shards: int, widest: int) -> Iterator[range]:
+    """The steps after the first, in waves that grow up to ``widest`` steps.
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    A wave ``g`` times as long as all before it finds about ``g * k`` hits above the k-th score.
+    """
+    start = 1
+    while start < n_shards:
+        stop = min(start + min(_WAVE_GROWTH * start, widest), n_shards)
+        yield range(start, stop)
+        start = stop
+
+
+def _tiles(
+    shards: DataFrame, blocks: DataFrame, steps: range, n_shards: int, n_blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and the queries of a wave's tiles. In step s, block b visits shard b + s."""
+    step, each_step = F.col("step"), F.explode(F.sequence(F.lit(steps[0]), F.lit(steps[-1])))
+    first_visitor = F.pmod(F.col("shard") - step, F.lit(n_shards))
+    visitors = F.explode(F.sequence(first_visitor, F.lit(n_blocks - 1), F.lit(n_shards)))
+    visited = shards.withColumn("step", each_step).where(first_visitor < n_blocks)
+    visiting = blocks.withColumn("step", each_step)
+    return (
+        visited.withColumn("block", visitors).drop("step"),
+        visiting.withColumn("shard", (F.col("block") + step) % n_shards).drop("step"),
+    )
+
+
+def _ranked(hits: DataFrame, per: str, k: int) -> DataFrame:
+    order = Window.partitionBy(per).orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> Staged:

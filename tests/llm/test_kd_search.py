@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaintree.llm import queries, queries_sql
+from gaintree.llm import kd_search, queries, queries_sql
 from gaintree.llm.kd_search import KdTree, quantize, top_k
 from gaintree.operators.staging import literal_table
 from tests.compare import assert_same_rows
@@ -39,6 +39,21 @@ def test_many_shards_and_blocks_find_the_same_as_every_pair(spark, width):
     assert_same_rows(found, every_pair(rows, [row for row in rows if (row[0] or 0) % 5 == 0], 7))
 
 
+def test_a_wave_shuffles_a_few_copies_of_the_input_however_many_tiles(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(0).integers(-50, 50, (600, 8)).tolist()))
+    vectors, tiles, shuffled = literal_table(spark, rows, SCHEMA), kd_search._tiles, []
+
+    def counted_tiles(*arguments):
+        sides = tiles(*arguments)
+        shuffled.append(sum(side.count() for side in sides))
+        return sides
+
+    monkeypatch.setattr(kd_search, "_tiles", counted_tiles)
+    found = top_k(vectors, vectors.where("vec_id % 10 = 0"), 3, shard_rows=61, block_rows=5)
+    assert_same_rows(found, every_pair(rows, rows[::10], 3))
+    assert max(shuffled) <= 3 * 660 < sum(shuffled) / 4
+
+
 def test_few_candidates_and_scores_beyond_doubles(spark):
     rows = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3]), (4, [-(2**62), 0])]
     vectors = literal_table(spark, rows, SCHEMA)
