@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
@@ -18,6 +18,7 @@ from gaintree.functions.information import SCORE_DECIMALS
 from gaintree.operators.descent import descend, keep_tree
 from gaintree.operators.joins import answer_once_per_value
 from gaintree.operators.matching import RuleMatcher
+from gaintree.operators.nearest import NearestRules
 from gaintree.operators.reshape import value_array
 from gaintree.operators.staging import Staged
 from gaintree.operators.tree import tree_rules
@@ -108,22 +109,9 @@ def fewest_changes(df: DataFrame, features: Sequence[str], nodes: DataFrame) ->
     ``changes`` lists, by position, the ``n_changes`` conditions of the rule that the row does not
     meet. Among equally near rules, the one with the most training rows wins, then the smallest.
     """
-    offer = F.struct(
-        F.size("dropped").alias("n_changes"),
-        (-F.col("n_rows")).alias("rarity"),
-        "rule",
-        node_keys.conditions_text(F.col("dropped")).alias("changes"),
-    )
-    by_position = F.sort_array(node_keys.conditions(F.col("node")))
-    offers = tree_rules(nodes).select("*", F.inline(node_keys.subsets(by_position)))
-    best_offers = offers.groupBy(F.col("kept").alias("conditions"), "label").agg(_least(offer))
-    matcher = _matcher(best_offers, features)
-
-    def nearest(cases: DataFrame) -> DataFrame:
-        per_class = matcher.matches(cases).groupBy(*cases.columns, F.col("label").alias("_label"))
-        return per_class.agg(_least(F.col("_offer")))
-
-    rows = _per_distinct_row(df, features, nearest)
+    rules = tree_rules(nodes).withColumn("conditions", node_keys.conditions(F.col("node")))
+    nearest = NearestRules(rules, len(features))
+    rows = _per_distinct_row(df, features, lambda cases: nearest.search(cases, F.col("_values")))
     results = {name: F.col("_offer")[name] for name in ("rule", "n_changes", "changes")}
     answered = rows.withColumns({"class_label": F.col("_label"), **results})
     return answered.drop("_values", "_label", "_offer")
@@ -133,9 +121,5 @@ def _per_distinct_row(df: DataFrame, features: Sequence[str], answer: Callable)
     return answer_once_per_value(df.withColumn("_values", value_array(features)), "_values", answer)
 
 
-def _least(offer: Column) -> Column:
-    return F.min(offer).alias("_offer")
-
-
 def _matcher(rules: DataFrame, features: Sequence[str]) -> RuleMatcher:
     return RuleMatcher(rules, {attr: F.col("_values")[attr] for attr in range(len(features))})

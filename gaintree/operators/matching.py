@@ -68,7 +68,7 @@ class RuleMatcher:
             *(f"(_above_{a} IS NULL OR _row.value_{a} > _above_{a})" for a in self._numbers),
             *(f"(_up_to_{a} IS NULL OR _row.value_{a} <= _up_to_{a})" for a in self._numbers),
         ]
-        index = self._index.lookup()
+        index = self._index.strict_lookup()
         if not self._index.is_small:
             n_keys = parallelism(rows.sparkSession)
             spread = f"if(_shape = 0, pmod(xxhash64(_row), {n_keys}), _key)"

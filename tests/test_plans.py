@@ -55,6 +55,7 @@ STRAINED_PLANS = [
     "best_thresholds_per_office",
     "cross_validate_tree",
     "explain_predictions",
+    "fewest_changes_to_class",
     "fit_tree_from_cells",
     "merge_claim_reviews",
     "merge_monthly_counts",

@@ -17,6 +17,7 @@ from gaintree.cluster import (
 )
 from gaintree.operators import growth
 from gaintree.operators.joins import answer_once_per_value
+from gaintree.operators.matching import RuleMatcher
 from gaintree.operators.reshape import to_patterns
 from gaintree.operators.staging import checkpoint, materialize
 from gaintree.plans import attributes, reshaping, rules, text
@@ -65,6 +66,21 @@ def test_only_measured_small_tables_are_broadcast(spark, settings, plan_of):
     assert "Broadcast" not in plan_of(rows.join(materialize(rows).lookup(), "id"))
 
 
+def test_rows_are_shuffled_to_rules_that_are_too_many_to_broadcast(spark, settings, plan_of):
+    settings({BROADCAST_SETTING: "0"})
+    conditions = "array(struct(0 AS attr, string(id) AS attr_value)) AS conditions"
+    matcher = RuleMatcher(spark.range(5).selectExpr(conditions), {0: F.expr("string(id)")})
+    matched = matcher.matches(spark.range(50))
+    assert "Broadcast" not in plan_of(matched) and matched.count() == 5
+
+
+def test_large_answers_are_not_broadcast_because_they_compress_well(spark, settings, plan_of):
+    settings({BROADCAST_SETTING: "5000"})
+    long_text = F.lit("x" * 1000)
+    answered = answer_once_per_value(spark.range(50), "id", lambda x: x.withColumn("y", long_text))
+    assert "SortMergeJoin" in plan_of(answered) and answered.count() == 50
+
+
 def test_no_task_finishes_a_node_above_the_size_limit(spark, settings, monkeypatch):
     settings({TASK_CELLS_SETTING: "400"})
     finish = growth.finish_subtrees
