@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
+from gaintree.functions.values import parse_number
 from gaintree.operators.reshape import labelled
 from gaintree.operators.rulebooks import RuleBooks
-from gaintree.operators.staging import checkpoint
+from gaintree.operators.staging import Staged, checkpoint
 
 _NODE = ["rule_book", "path"]
 
@@ -23,28 +24,15 @@ def rebuild_trees(books: RuleBooks, df: DataFrame, label: str) -> DataFrame:
     """
     matcher = books.matcher(_nodes(books))
     nodes, rows = matcher.rules, labelled(df, label, *books.inputs())
-    sizes = checkpoint(
+    reached = checkpoint(
         matcher.matches(rows)
-        .groupBy(*_NODE, "parent")
+        .groupBy("rule_id")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(class_label = label) AS n_label"))
-    ).df
-    in_children = sizes.groupBy("rule_book", "parent").sum("n_rows").toDF(*_NODE, "n_in_children")
-
-    # Only the children of a clash can overlap, so only there must rows be told apart.
-    clashes = nodes.df.where("kind = 'clash'").select(_NODE).toDF("rule_book", "parent")
-    rivals = nodes.df.join(nodes.lookup(clashes), clashes.columns, "semi")
-    patterns = rows.groupBy(rows.columns).count()
-    covered = (
-        books.matcher(rivals.select(*clashes.columns, "conditions"))
-        .matches(patterns)
-        .drop("rule_id")
-        .distinct()
-        .groupBy(clashes.columns)
-        .sum("count")
-        .toDF(*_NODE, "n_covered")
     )
+    sizes = nodes.df.join(reached.lookup(), "rule_id").select(*_NODE, "parent", "n_rows", "n_label")
+    in_children = sizes.groupBy("rule_book", "parent").sum("n_rows").toDF(*_NODE, "n_in_children")
     counted = nodes.df
-    for figures in (sizes.drop("parent"), in_children, covered):
+    for figures in (sizes.drop("parent"), in_children, _stopped_at_clashes(books, nodes, rows)):
         counted = counted.join(nodes.lookup(figures), _NODE, "left")
     return counted.fillna(0, ["n_rows", "n_label"]).selectExpr(
         *_NODE,
@@ -53,8 +41,44 @@ def rebuild_trees(books: RuleBooks, df: DataFrame, label: str) -> DataFrame:
         "label",
         "n_rows",
         "if(kind = 'leaf', n_label, NULL) AS n_label",
-        "if(has_children, n_rows - coalesce(n_covered, n_in_children, 0), NULL) AS n_uncovered",
+        """CASE WHEN kind = 'split' THEN n_rows - ifnull(n_in_children, 0)
+                WHEN has_children THEN ifnull(n_stopped, 0) END AS n_uncovered""",
+    )
+
+
+def _stopped_at_clashes(books: RuleBooks, nodes: Staged, rows: DataFrame) -> DataFrame:
+    """``(rule_book, path, n_stopped)``: the rows that reach a clash and meet none of its children.
+
+    Unlike those of a split, these children can overlap, so their counts cannot be added. Instead,
+    the rows that go on are struck off attribute by attribute, and no task has to remember a row.
+    """
+    clashes = nodes.df.where("kind = 'clash'").withColumnRenamed("rule_id", "clash_id")
+    parents = clashes.selectExpr("rule_book", "path AS parent", "clash_id AS parent_id")
+    children = nodes.df.join(nodes.lookup(parents), ["rule_book", "parent"])
+    branches = checkpoint(children.select("parent_id", F.inline(F.slice("conditions", -1, 1))))
+    is_own = F.col("clash_id") == F.col("parent_id")
+
+    def bound(attr: int, sign: str) -> Column:
+        is_wanted = (F.col("attr") == attr) & F.col("attr_value").startswith(sign)
+        return F.when(is_wanted, parse_number(F.substr("attr_value", F.lit(2))))
+
+    # A number that meets any bound of one sign meets the widest of them.
+    categories, numbers = books.categories(), books.numbers()
+    widest = F.struct(
+        *(F.max(bound(attr, "<")).alias(f"up_to_{attr}") for attr in numbers),
+        *(F.min(bound(attr, ">")).alias(f"above_{attr}") for attr in numbers),
     )
+    bounds = branches.df.groupBy("parent_id").agg(widest.alias("widest"))
+    bounded = clashes.join(bounds, is_own).select("clash_id", "conditions", "widest.*")
+    stopped = books.matcher(bounded).matches(rows)
+    for attr, number in numbers.items():
+        goes_on = (number <= F.col(f"up_to_{attr}")) | (number > F.col(f"above_{attr}"))
+        stopped = stopped.where(~goes_on.eqNullSafe(True))
+    for value, branch in zip(categories.values(), branches.parts("attr", list(categories))):
+        goes_on = is_own & (value == F.col("attr_value"))
+        stopped = stopped.join(branch.strict_lookup(), goes_on, "anti")
+    counts = stopped.groupBy("clash_id").agg(F.expr("count(*) AS n_stopped"))
+    return clashes.join(counts, "clash_id").select(*_NODE, "n_stopped")
 
 
 def _nodes(books: RuleBooks) -> DataFrame:

@@ -143,12 +143,15 @@ class RuleBooks:
         """The features under the working names by which a :meth:`matcher` reads them."""
         return [column(name).alias(f"_in_{attr}") for attr, name in enumerate(self.features)]
 
+    def categories(self) -> dict[int, Column]:
+        """By categorical position, the value that a condition sees in :meth:`inputs`."""
+        attrs, numeric = range(len(self.features)), self.numeric_positions()
+        return {attr: category(F.col(f"_in_{attr}")) for attr in attrs if attr not in numeric}
+
+    def numbers(self) -> dict[int, Column]:
+        """The same by numeric position; null unless finite."""
+        return {attr: finite(F.col(f"_in_{attr}")) for attr in sorted(self.numeric_positions())}
+
     def matcher(self, rules: DataFrame) -> RuleMatcher:
         """Prepare any ``rules`` over these features for matching."""
-        numeric = self.numeric_positions()
-        inputs = {attr: F.col(f"_in_{attr}") for attr in range(len(self.features))}
-        return RuleMatcher(
-            rules,
-            {attr: category(value) for attr, value in inputs.items() if attr not in numeric},
-            {attr: finite(inputs[attr]) for attr in numeric},
-        )
+        return RuleMatcher(rules, self.categories(), self.numbers())
