Query rebuild_trees_from_rules: look up less for each claim

Symptom: Counting claims for rebuilt trees took 2,013 CPU seconds a GB (JVM 1,941, Python 0, GC 49).
Evidence: Two scans of 1.5 million claims held nearly all of it: 54 s compared each claim with the bounds of every candidate node, and 52 s sent each match on a clash through seven anti joins.
Fix: Claims are matched once per distinct set of categories and counted per numeric bin, and only those counts meet the nodes. A clash carries short lists of its children's values, so only attributes with many values take a join.
Effect: at 1 GB of input CPU 1348 -> 818 s, shuffle 0.00 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 88 -> 45 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 7017 -> 3050 s, shuffle 0.00 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 216 -> 45 s, peak JVM execution memory of a task 235 -> 101 MB; with hot keys, at 1 GB of input CPU 1402 -> 801 s, shuffle 0.00 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 122 -> 36 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.cluster import task_cells
 from gaintree.functions import nodes as node_keys
 from gaintree.functions.values import parse_number
+from gaintree.operators.matching import RuleMatcher
 from gaintree.operators.reshape import labelled
 from gaintree.operators.rulebooks import RuleBooks
 from gaintree.operators.staging import Staged, checkpoint
 
 _NODE = ["rule_book", "path"]
 
+# Numbers are binned by a chain of comparisons, which has to stay short.
+_MAX_THRESHOLDS = 64
+# Lists are searched from end to end, so longer ones are left to a join.
+_MAX_LISTED_VALUES = 16
+
 
 def rebuild_trees(books: RuleBooks, df: DataFrame, label: str) -> DataFrame:
     """One row per book and sequence of conditions with which one of its rules begins.
@@ -22,14 +31,12 @@ def rebuild_trees(books: RuleBooks, df: DataFrame, label: str) -> DataFrame:
     test, and otherwise a ``clash``. Of the labelled rows of ``df`` that reach it, ``n_label`` have
     a leaf's class and ``n_uncovered`` meet none of its children.
     """
-    matcher = books.matcher(_nodes(books))
-    nodes, rows = matcher.rules, labelled(df, label, *books.inputs())
-    reached = checkpoint(
-        matcher.matches(rows)
-        .groupBy("rule_id")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(class_label = label) AS n_label"))
-    )
-    sizes = nodes.df.join(reached.lookup(), "rule_id").select(*_NODE, "parent", "n_rows", "n_label")
+    nodes = checkpoint(_nodes(books).withColumn("node_id", F.monotonically_increasing_id()))
+    rows = labelled(df, label, *books.inputs())
+    covered = _coverage(books, nodes.df.select(*_NODE, "parent", "conditions", "label"), rows)
+    sizes = checkpoint(
+        covered.selectExpr(*_NODE, "parent", "n_matched AS n_rows", "n_correct AS n_label")
+    ).df
     in_children = sizes.groupBy("rule_book", "parent").sum("n_rows").toDF(*_NODE, "n_in_children")
     counted = nodes.df
     for figures in (sizes.drop("parent"), in_children, _stopped_at_clashes(books, nodes, rows)):
@@ -46,13 +53,82 @@ def rebuild_trees(books: RuleBooks, df: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _coverage(books: RuleBooks, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``nodes`` with the figures of :meth:`RuleMatcher.coverage`.
+
+    Nodes that want the same categories form a group, whatever their book, order and bounds. Rows
+    are matched with the groups and counted per class and bin of the numbers that the group tests.
+    Only these counts meet the nodes. If the books allow more bins than a task should hold, every
+    row is matched with the nodes instead.
+    """
+    numbers, thresholds = books.numbers(), _thresholds(books, nodes)
+    bounds = F.filter("conditions", lambda step: step["attr"].isin(list(numbers)))
+    wanted = F.sort_array(F.array_except("conditions", bounds))
+    parted = nodes.withColumns({"conditions": wanted, "bounds": bounds})
+    groups = parted.groupBy("conditions").agg(
+        F.expr("bool_or(label IS NOT NULL) AS has_leaf"),
+        *(F.expr(f"bool_or(array_contains(bounds.attr, {a})) AS tests_{a}") for a in numbers),
+    )
+    if not _bins_fit(groups, thresholds):
+        return books.matcher(nodes).coverage(rows.withColumn("n_rows", F.expr("1L")))
+
+    by_category = RuleMatcher(groups, books.categories())
+    bins = {f"bin_{a}": _round_up(number, thresholds[a]) for a, number in numbers.items()}
+    counts = (
+        by_category.matches(rows.withColumns(bins))
+        .groupBy(
+            F.col("rule_id").alias("group_id"),
+            F.expr("if(has_leaf, class_label, NULL) AS class_label"),
+            *(F.expr(f"if(tests_{a}, bin_{a}, NULL) AS bin_{a}") for a in numbers),
+        )
+        .agg(F.expr("count(*) AS n_rows"))
+    )
+    # The group stands in for a node's categories, as one condition on an unused position.
+    spare = len(books.features)
+    in_group = F.expr(f"struct({spare} AS attr, string(rule_id) AS attr_value)")
+    grouped = parted.join(by_category.rules.lookup(), "conditions")
+    by_bounds = RuleMatcher(
+        grouped.withColumn("conditions", F.array_append("bounds", in_group)).select(nodes.columns),
+        {spare: F.expr("string(group_id)")},
+        {a: F.col(f"bin_{a}") for a in numbers},
+    )
+    return by_bounds.coverage(counts)
+
+
+def _thresholds(books: RuleBooks, nodes: DataFrame) -> dict[int, list[float]] | None:
+    """The thresholds that the nodes name, by numeric position; none if they are too many."""
+    numeric = books.numeric_positions()
+    bounds = nodes.select(F.inline("conditions")).where(F.col("attr").isin(numeric))
+    named = bounds.select("attr", parse_number(F.substr("attr_value", F.lit(2)))).distinct()
+    found = named.take(_MAX_THRESHOLDS + 1)
+    if len(found) > _MAX_THRESHOLDS:
+        return None
+    return {attr: [threshold for a, threshold in found if a == attr] for attr in numeric}
+
+
+def _bins_fit(groups: DataFrame, thresholds: dict[int, list[float]] | None) -> bool:
+    """Whether a task can hold a count for every bin of every group, missing numbers included."""
+    if thresholds is None:
+        return False
+    per_number = (F.expr(f"if(tests_{a}, {len(own) + 2}, 1)") for a, own in thresholds.items())
+    n_bins = groups.agg(F.sum(math.prod(per_number, start=F.lit(1.0)))).first()[0] or 0
+    n_columns = len(["group_id", "class_label", *thresholds, "n_rows"])
+    return n_bins * n_columns <= task_cells(groups.sparkSession)
+
+
+def _round_up(number: Column, thresholds: list[float]) -> Column:
+    """The next threshold or else infinity, which meets the same bounds as ``number``."""
+    return F.coalesce(*(F.when(number <= edge, edge) for edge in [*sorted(thresholds), math.inf]))
+
+
 def _stopped_at_clashes(books: RuleBooks, nodes: Staged, rows: DataFrame) -> DataFrame:
     """``(rule_book, path, n_stopped)``: the rows that reach a clash and meet none of its children.
 
     Unlike those of a split, these children can overlap, so their counts cannot be added. Instead,
     the rows that go on are struck off attribute by attribute, and no task has to remember a row.
+    A clash carries its children's bounds and values; only attributes with many values take a join.
     """
-    clashes = nodes.df.where("kind = 'clash'").withColumnRenamed("rule_id", "clash_id")
+    clashes = nodes.df.where("kind = 'clash'").withColumnRenamed("node_id", "clash_id")
     parents = clashes.selectExpr("rule_book", "path AS parent", "clash_id AS parent_id")
     children = nodes.df.join(nodes.lookup(parents), ["rule_book", "parent"])
     branches = checkpoint(children.select("parent_id", F.inline(F.slice("conditions", -1, 1))))
@@ -62,20 +138,31 @@ def _stopped_at_clashes(books: RuleBooks, nodes: Staged, rows: DataFrame) -> Dat
         is_wanted = (F.col("attr") == attr) & F.col("attr_value").startswith(sign)
         return F.when(is_wanted, parse_number(F.substr("attr_value", F.lit(2))))
 
-    # A number that meets any bound of one sign meets the widest of them.
+    def values(attr: int) -> Column:
+        own = F.collect_list(F.when(F.col("attr") == attr, F.col("attr_value")))
+        return F.when(F.size(own) > 0, own)
+
     categories, numbers = books.categories(), books.numbers()
-    widest = F.struct(
+    widths = branches.df.groupBy("attr", "parent_id").count().groupBy("attr").max("count").collect()
+    listed = sorted(attr for attr, n in widths if attr in categories and n <= _MAX_LISTED_VALUES)
+    joined = sorted(attr for attr, n in widths if attr in categories and n > _MAX_LISTED_VALUES)
+    # A number that meets any bound of one sign meets the widest of them.
+    tests = F.struct(
         *(F.max(bound(attr, "<")).alias(f"up_to_{attr}") for attr in numbers),
         *(F.min(bound(attr, ">")).alias(f"above_{attr}") for attr in numbers),
+        *(values(attr).alias(f"among_{attr}") for attr in listed),
     )
-    bounds = branches.df.groupBy("parent_id").agg(widest.alias("widest"))
-    bounded = clashes.join(bounds, is_own).select("clash_id", "conditions", "widest.*")
-    stopped = books.matcher(bounded).matches(rows)
+    exits = branches.df.groupBy("parent_id").agg(tests.alias("tests"))
+    with_exits = clashes.join(exits, is_own).select("clash_id", "conditions", "tests.*")
+    stopped = books.matcher(with_exits).matches(rows)
     for attr, number in numbers.items():
         goes_on = (number <= F.col(f"up_to_{attr}")) | (number > F.col(f"above_{attr}"))
         stopped = stopped.where(~goes_on.eqNullSafe(True))
-    for value, branch in zip(categories.values(), branches.parts("attr", list(categories))):
-        goes_on = is_own & (value == F.col("attr_value"))
+    for attr in listed:
+        goes_on = F.array_contains(f"among_{attr}", categories[attr])
+        stopped = stopped.where(~goes_on.eqNullSafe(True))
+    for attr, branch in zip(joined, branches.parts("attr", joined)):
+        goes_on = is_own & (categories[attr] == F.col("attr_value"))
         stopped = stopped.join(branch.strict_lookup(), goes_on, "anti")
     counts = stopped.groupBy("clash_id").agg(F.expr("count(*) AS n_stopped"))
     return clashes.join(counts, "clash_id").select(*_NODE, "n_stopped")

@@ -1,4 +1,4 @@
-"""Counting the rows that stop at a clash, whose children can overlap."""
+"""Counting the rows that reach a node or stop at a clash, whose children can overlap."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from gaintree.cluster import BROADCAST_SETTING
+from gaintree.cluster import BROADCAST_SETTING, TASK_CELLS_SETTING
+from gaintree.operators.matching import RuleMatcher
 from gaintree.operators.rule_trees import rebuild_trees
 from gaintree.operators.rulebooks import RuleBooks
 from gaintree.operators.staging import literal_table
@@ -65,3 +66,56 @@ def test_features_may_all_be_of_one_kind(spark):
     categorical = rebuilt(spark, {"book": ["0=a:x", "1=?:y"]}, ["a", "b"], [])
     numeric = rebuilt(spark, {"book": ["0=<2:x", "0=>5:y"]}, ["n"], ["n"])
     assert clash_counts(categorical) == clash_counts(numeric) == {("book", ""): (10, 6)}
+
+
+@pytest.fixture
+def met_by_nodes(monkeypatch):
+    """The records that get compared with the bounds of the nodes."""
+    seen, coverage = [], RuleMatcher.coverage
+
+    def record(matcher, rows):
+        seen.extend(rows.collect())
+        return coverage(matcher, rows)
+
+    monkeypatch.setattr(RuleMatcher, "coverage", record)
+    return seen
+
+
+def test_nodes_meet_one_count_per_bin_and_class_instead_of_rows(spark, met_by_nodes):
+    rebuilt(spark, {"one": ["2=<5:x", "2=>5:y"], "other": ["2=>5.0:x"]})
+    assert sorted(record.n_rows for record in met_by_nodes) == [2, 2, 3, 3]
+
+
+@pytest.mark.parametrize("limits", [{}, {TASK_CELLS_SETTING: "0"}])
+def test_counts_hold_at_thresholds_and_for_missing_or_repeated_values(spark, settings, limits):
+    settings(limits)
+    book = ["2=<5:0=a:x", "0=a:2=<5e0:y", "2=>8:y", "2=>1:2=<8:y", "1=?:1=?:y", "0=a:0=b:x"]
+    nodes = rebuilt(spark, {"book": book, None: [":x"]}).collect()
+    assert [node.n_rows for node in nodes if node.rule_book is None] == [0]
+    assert {node.path: (node.n_rows, node.n_label) for node in nodes if node.rule_book} == {
+        "": (10, None),
+        "2=<5": (5, None),
+        "2=<5:0=a": (3, 3),
+        "0=a": (3, None),
+        "0=a:2=<5e0": (3, 0),
+        "0=a:0=b": (0, 0),
+        "2=>8": (1, 1),
+        "2=>1": (6, None),
+        "2=>1:2=<8": (5, 3),
+        "1=?": (1, None),
+        "1=?:1=?": (1, 1),
+    }
+
+
+def test_rows_are_not_binned_at_very_many_thresholds(spark, met_by_nodes):
+    nodes = rebuilt(spark, {"fine": [f"2=<{tenths / 10}:x" for tenths in range(100)]})
+    sizes = {node.path: node.n_rows for node in nodes.collect()}
+    assert [sizes[f"2=<{threshold}"] for threshold in (0.9, 4.9, 5.0, 9.9)] == [0, 2, 5, 7]
+    assert [record.n_rows for record in met_by_nodes] == [1] * 10
+
+
+def test_only_attributes_with_many_children_take_a_join(spark):
+    book = ["0=a:x", "1=?:y", *(f"1=unused{number}:y" for number in range(50))]
+    nodes = rebuilt(spark, {"book": book})
+    assert nodes._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == 1
+    assert clash_counts(nodes) == {("book", ""): (10, 6)}
