Query mine_class_rules: merge rows as their attributes are used up

Symptom: Mining rules took 2,924 CPU seconds a GB (JVM 2,844, Python 0, GC 68).
Evidence: Each set of conditions carried its own copy of every full pattern: 374,680 patterns grew to 7.5 million stored rows, and the levels read 41.2 million rows in all.
Fix: Rows keep only the attributes that can still be added, and rows that become equal are merged. Attributes with the most values are added first, so the rows shrink early; rules still print in position order.
Effect: at 1 GB of input CPU 937 -> 348 s, shuffle 0.98 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.10 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 143 -> 105 MB; at 6 GB of input CPU 1491 -> 502 s, shuffle 2.16 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.37 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 201 -> 143 MB; with hot keys, at 1 GB of input CPU 775 -> 325 s, shuffle 0.98 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.10 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 143 -> 105 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaintree.functions import nodes as node_keys
 from gaintree.operators.levels import at_root, limit_lineage
+from gaintree.operators.reshape import merge_patterns
 from gaintree.operators.staging import materialize, measure, store, union_all
 
 
@@ -31,6 +32,7 @@ def mine_rules(
     general = general.toDF("kept", "label", "general_rows", "general_correct")
     share, whole = (F.lit(number) for number in min_confidence.as_integer_ratio())
     improves = _product("n_correct", "general_rows") > _product("general_correct", "n_rows")
+    path = node_keys.path_text(_in_position_order(conditions))
     return (
         frequent.df.where(_product("n_correct", whole) >= _product("n_rows", share))
         .select("*", F.inline(node_keys.subsets(conditions)))
@@ -43,7 +45,7 @@ def mine_rules(
         )
         .where("improves")
         .select(
-            node_keys.rule_text(node_keys.path_text(F.col("node")), F.col("label")).alias("rule"),
+            node_keys.rule_text(path, F.col("label")).alias("rule"),
             node_keys.depth(F.col("node")).alias("n_conditions"),
             "n_rows",
             "n_correct",
@@ -54,18 +56,24 @@ def mine_rules(
 
 
 def _frequent_rules(rows: DataFrame, min_correct: int) -> DataFrame:
-    """``(node, n_rows, label, n_correct)``, found level by level with conditions in position order.
+    """``(node, n_rows, label, n_correct)``, found level by level.
 
-    A set of conditions is extended only if it is frequent for some class and not yet pure.
+    A set of conditions is extended only if it is frequent for some class and not yet pure. Its rows
+    keep only the attributes that can still be added, and at every second level the rows that have
+    become equal are merged. Attributes with many values are added first, so they go first.
     """
-    levels = []
+    order = _fewest_values_first(rows)
+    values = F.array(*(F.get("attr_values", attr) for attr in order)).cast("array<string>")
+    rows, levels = rows.withColumn("attr_values", values), []
     while not levels or levels[-1].n_rows:
         if levels:
             extensible = levels[-1].df.where("n_correct < n_rows")
             rows = rows.join(levels[-1].lookup(extensible), "node", "semi")
-            rows = _extend(limit_lineage(rows, levels[-1], len(levels)))
-        else:
-            rows = rows.withColumn("last_attr", F.lit(-1))
+            if len(levels) % 2:
+                rows = limit_lineage(rows, levels[-1], len(levels))
+            else:
+                rows = materialize(merge_patterns(rows.where("size(attr_values) > 0"), ["node"])).df
+            rows = _extend(rows, order)
         hit = f"if(n >= {min_correct}, struct(class_label AS label, n AS n_correct), NULL)"
         level = (
             rows.groupBy("node", "class_label")
@@ -77,10 +85,26 @@ def _frequent_rules(rows: DataFrame, min_correct: int) -> DataFrame:
     return union_all(level.df for level in levels)
 
 
-def _extend(rows: DataFrame) -> DataFrame:
-    cells = rows.selectExpr("*", "posexplode(attr_values) AS (attr, v)").where("attr > last_attr")
-    longer = node_keys.child(F.col("node"), F.col("attr"), F.col("v"))
-    return cells.withColumns({"node": longer, "last_attr": F.col("attr")}).select(rows.columns)
+def _fewest_values_first(rows: DataFrame) -> list[int]:
+    values = rows.selectExpr("posexplode(attr_values) AS (attr, v)").distinct()
+    counts = values.groupBy("attr").count().select("count", "attr").collect()
+    return [attr for _, attr in sorted(counts)]
+
+
+def _extend(rows: DataFrame, order: list[int]) -> DataFrame:
+    """Add each of a row's values to its node in turn, keeping those before it in ``order``."""
+    cells = rows.selectExpr("*", "posexplode(attr_values) AS (place, v)")
+    attr = F.get(F.lit(order).cast("array<string>"), "place")
+    longer = node_keys.child(F.col("node"), attr, F.col("v"))
+    rest = F.slice("attr_values", 1, F.col("place"))
+    return cells.withColumns({"node": longer, "attr_values": rest}).select(rows.columns)
+
+
+def _in_position_order(conditions: Column) -> Column:
+    def descend(node: Column, step: Column) -> Column:
+        return node_keys.child(node, step["attr"], step["attr_value"])
+
+    return F.aggregate(F.sort_array(conditions), F.lit(node_keys.ROOT), descend)
 
 
 def _product(a: str, b: Column | str) -> Column:
