Query merge_claim_reviews: stop shuffling the same claims repeatedly

Symptom: Merging reviews wrote 420 MB and read 605 MB of shuffle for 74 MB of input.
Evidence: Full claim rows were shuffled to drop copies (176 MB), read twice because the sort samples its input, and shuffled again to cluster them (153 MB). All stored ids were then shuffled for three separate joins.
Fix: Copies are dropped inside the shuffle that clusters the table; only those of very frequent ids are merged first. Ids are narrowed once to the reviewed claims, and later steps use that list. Nothing new is broadcast.
Effect: at 1 GB of input CPU 735 -> 657 s, shuffle 4.45 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.72 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 210 MB; at 6 GB of input CPU 2792 -> 2255 s, shuffle 26.73 -> 15.10 GB, spill 1.93 -> 0.58 GB, read 6.84 -> 10.17 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 639 -> 544 s, shuffle 4.44 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.72 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 210 MB.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.operators.reviews import latest_reviews, rejected_reviews, superseding, with_reviews
-from gaintree.operators.staging import checkpoint
+from gaintree.operators.staging import checkpoint, materialize
 from gaintree.sources.folders import is_complete
-from gaintree.sources.keyed import BatchLog, key_ranges, write_clustered
+from gaintree.sources.keyed import BatchLog, key_ranges, one_per_key, write_clustered
 from gaintree.sources.tables import write_table
 
 _KEY = ["claim_id"]
@@ -33,7 +33,7 @@ def merge_reviews(
     """
     spark, incoming = claims.sparkSession, checkpoint(latest_reviews(reviews))
     if not is_complete(spark, f"{out}/claims"):
-        write_clustered(claims.dropDuplicates(_KEY), f"{out}/claims", _KEY)
+        write_clustered(one_per_key(claims, "claim_id"), f"{out}/claims", _KEY)
     filed = spark.read.schema(claims.schema).parquet(f"{out}/claims")
     inserted = BatchLog(spark, f"{out}/inserted", claims.schema, _KEY)
     changes = BatchLog(spark, f"{out}/changes", incoming.df.schema, _KEY)
@@ -41,20 +41,32 @@ def merge_reviews(
 
     stored_ids = filed.union(inserted.before(number)).where(touched).select(_KEY)
     undecided = open_claims.where(touched).withColumn("outcome", F.lit(None).cast("string"))
-    rejected = rejected_reviews(reviews, stored_ids.union(undecided.select(_KEY)))
+    known = _known_ids(incoming.df, stored_ids, undecided.select(_KEY))
+    rejected = rejected_reviews(reviews, known.select(_KEY))
     write_table(rejected, f"{out}/quarantine/delivery={delivery}")
 
     applied = checkpoint(
         superseding(incoming, changes.before(number).where(touched))
-        .join(stored_ids.union(undecided.select(_KEY)), _KEY, "semi")
+        .join(known, _KEY, "semi")
         .drop("replaced")
     )
     if applied.n_rows:
-        missing = applied.lookup(applied.df.join(stored_ids, _KEY, "anti"))
-        inserted.append(number, undecided.join(missing, _KEY, "semi").dropDuplicates(_KEY))
+        missing = applied.lookup(applied.df.join(known.where("is_stored"), _KEY, "anti"))
+        arrivals = materialize(undecided.join(missing, _KEY, "semi")).df
+        inserted.append(number, one_per_key(arrivals, "claim_id"))
         # This write commits the delivery. Until then, no reader looks at the one above.
         changes.append(number, applied.df)
         number += 1
     latest = changes.before(number).groupBy(_KEY).agg(F.max("review").alias("review"))
     reviewed = with_reviews(filed, inserted.before(number), latest)
     return reviewed.where("change != 'withdrawn'").drop("filed_outcome")
+
+
+def _known_ids(reviews: DataFrame, stored_ids: DataFrame, open_ids: DataFrame) -> DataFrame:
+    """``(claim_id, is_stored)``: the stored and the open ids that have a review.
+
+    Later steps ask only about these, so the ids of all other claims are shuffled just once.
+    """
+    ids = stored_ids.withColumn("is_stored", F.lit(True))
+    ids = ids.union(open_ids.withColumn("is_stored", F.lit(False)))
+    return checkpoint(ids.join(reviews, _KEY, "semi")).df

@@ -64,7 +64,10 @@ def rejected_reviews(reviews: DataFrame, known_ids: DataFrame) -> DataFrame:
     """The reviews that cannot be applied, each once, with ``invalid`` or ``unknown_claim``."""
     valid = reviews.where(is_valid_review())
     # Ids are compared once each, so a claim with very many reviews makes no hot join key.
-    strays = checkpoint(valid.select("claim_id").distinct().join(known_ids, "claim_id", "anti"))
+    ids = valid.selectExpr("claim_id", "false AS is_known")
+    ids = ids.union(known_ids.selectExpr("claim_id", "true AS is_known"))
+    compared = ids.groupBy("claim_id").agg(F.expr("bool_or(is_known) AS is_known"))
+    strays = checkpoint(compared.where("NOT is_known").select("claim_id"))
     unknown = valid.join(strays.lookup(), "claim_id", "semi")
     invalid = reviews.where(~is_valid_review()).withColumn("reason", F.lit("invalid"))
     return invalid.unionByName(unknown.withColumn("reason", F.lit("unknown_claim"))).distinct()

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaintree.cluster import parallelism
 from gaintree.sources.folders import is_complete, subfolders
 from gaintree.sources.tables import write_table
 
 _KEY_RANGES = 64
+# The smallest share of rows for which Spark finds frequent items.
+_MIN_HOT_SHARE = 1e-4
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -20,6 +23,18 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return write_table(df.orderBy(*keys), path)
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in key ranges that :func:`write_clustered` need not shuffle again.
+
+    Copies meet in their range. Those of a key that could fill half a task are merged beforehand.
+    """
+    half_a_task = max(1 / (2 * parallelism(df.sparkSession)), _MIN_HOT_SHARE)
+    frequent = [value for value in df.freqItems([key], half_a_task).first()[0] if value is not None]
+    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    thinned = df.where(~is_hot).union(df.where(is_hot).dropDuplicates([key]))
+    return thinned.repartitionByRange(key).dropDuplicates([key])
+
+
 def key_ranges(df: DataFrame, key: str) -> Column:
     """A condition that all keys of ``df`` meet: a few ranges, which a scan can push down."""
     lowest, highest = df.agg(F.min(key), F.max(key)).first()
